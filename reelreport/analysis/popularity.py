@@ -153,16 +153,26 @@ def daily_top_films(
 def _steady_spells(sources: Sources, first_day: date, last_day: date, days: int) -> DataFrame:
     """Each film's trailing count from day ``since`` to day ``until``, counted from the first."""
     detail = trace_window(sources, ReportWindow(first_day - timedelta(days=days), last_day))
-    enters, last_in = (F.datediff(end, F.lit(first_day)) for end in trailing_reach("return_date", days))
+    enters, last_in = trailing_reach("return_date", days)
     horizon = (last_day - first_day).days
     by_day = Window.partitionBy("film_id", "genre_name").orderBy("since")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        detail.select("film_id", "genre_name", enters.alias("enters"), last_in.alias("last_in"))
-        .selectExpr("*", "stack(2, greatest(enters, 0), 1, last_in + 1, -1) AS (since, step)")
+        detail.groupBy(
+            "film_id",
+            "genre_name",
+            F.datediff(enters, F.lit(first_day)).alias("enters"),
+            F.datediff(last_in, F.lit(first_day)).alias("last_in"),
+        )
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", "stack(2, greatest(enters, 0), n, last_in + 1, -n) AS (since, step)")
         .where(F.col("since") <= horizon)
-        .groupBy("film_id", "genre_name", "since")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("times_rented", F.sum("step").over(by_day))
-        .withColumn("until", F.lead("since", default=horizon + 1).over(by_day) - 1)
-        .where("times_rented > 0")
+        .select(
+            "film_id",
+            "genre_name",
+            "since",
+            (F.lead("since", default=horizon + 1).over(by_day) - 1).alias("until"),
+            F.sum("step").over(so_far).alias("times_rented"),
+        )
+        .where("times_rented > 0 AND since <= until")
     )

@@ -46,18 +46,22 @@ def peak_copies_out(rental: DataFrame, inventory: DataFrame) -> DataFrame:
         "rental_date IS NOT NULL AND (return_date IS NULL OR return_date > rental_date)"
     ).select("rental_id", "inventory_id", "rental_date", "return_date")
     inventory = inventory.where("film_id IS NOT NULL")
-    instants = (
+    events = (
         join_lookups(rentals, copy_lookup(inventory), spread_by="rental_id")
-        .selectExpr("film_id", "stack(2, rental_date, 1, return_date, -1) AS (moment, step)")
+        .selectExpr("*", "stack(2, rental_date, 1, return_date, -1) AS (moment, step)")
         .where("moment IS NOT NULL")
-        .groupBy("film_id", "moment")
-        .agg(F.sum("step").alias("step"))
     )
-    within_block = Window.partitionBy("film_id", "block").orderBy("moment")
+    # Returns come before checkouts of the same instant, so no block border shows a false peak.
+    timeline = ["film_id", "moment", "step", "rental_id"]
+    within_block = (
+        Window.partitionBy("film_id", "block")
+        .orderBy("moment", "step")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     across_blocks = Window.partitionBy("film_id").orderBy("block")
     highest_earliest = F.expr("min(struct(-out AS lack, moment)) AS peak")
     peaks = (
-        in_ordered_blocks(instants, ["film_id", "moment"])
+        in_ordered_blocks(events.select(timeline), timeline)
         .withColumn("out", F.sum("step").over(within_block))
         .groupBy("film_id", "block")
         .agg(F.sum("step").alias("net"), highest_earliest)

@@ -1,0 +1,275 @@
+"""The command line: every job as a command that a person or a scheduler can run."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelreport.analysis.audit import audit_sources
+from reelreport.analysis.popularity import TOP
+from reelreport.functions.periods import ReportWindow
+from reelreport.plans.archive import backfill_quarters, quarter_number, rebuild_quarters
+from reelreport.plans.report import Report
+from reelreport.queries import editing, estimating, insights, loading, streams
+from reelreport.schemas import DETAIL_COLUMNS, INPUT_SCHEMAS
+from reelreport.session import build_session
+from reelreport.sources.dumps import read_dumps
+from reelreport.sources.store import TableStore
+from reelreport.sources.tables import Sources
+from reelreport.streaming.edits import follow_changes, take_in_entries
+from reelreport.streaming.replay import watch_folder
+from reelreport.streaming.runner import StreamOptions
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+SOURCE_READERS = {
+    "parquet": Sources.from_parquet,
+    "csv": read_dumps,
+    "catalog": Sources.from_catalog,
+}
+
+READY_MADE_QUERIES = {
+    name: function
+    for module in (loading, editing, insights, estimating, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+OPTIONS = {
+    "--report": dict(required=True, help="folder of the stored report"),
+    "--archive": dict(required=True, help="folder of the quarterly summaries"),
+    "--sources": dict(required=True, help="folder, or catalog namespace, of the source tables"),
+    "--format": dict(choices=SOURCE_READERS, default="parquet", help="how the sources are kept"),
+    "--input": dict(required=True, help="Parquet file or folder with the incoming rows"),
+    "--output": dict(help="write the result to this new Parquet folder instead of showing it"),
+    "--show": dict(type=int, default=50, help="rows to show (default: %(default)s)"),
+    "--as-of": dict(type=date.fromisoformat, help="the run date (default: today)"),
+    "--run-id": dict(help="names this run, so that a restart can reuse its finished detail"),
+    "--effective-at": dict(
+        type=datetime.fromisoformat, help="keep feed changes committed from this time on"
+    ),
+    "--every": dict(help="keep running at this interval, such as '1 minute'"),
+    "--where": dict(required=True, help="SQL condition on the detail columns"),
+    "--set": dict(required=True, action="append", metavar="COLUMN=SQL", help="may be repeated"),
+    "--quarter": dict(type=date.fromisoformat, help="rebuild just the quarter of this date"),
+    "--count": dict(type=int, default=TOP, help="films to list (default: %(default)s)"),
+    "--keep-versions": dict(type=int, default=10, help="default: %(default)s"),
+    "--older-than-days": dict(type=float, default=7, help="default: %(default)s"),
+    "earlier_date": dict(type=date.fromisoformat),
+    "later_date": dict(type=date.fromisoformat),
+    "film_id": dict(type=int),
+    "statement": dict(),
+    "name": dict(choices=sorted(READY_MADE_QUERIES), metavar="name", help="one of: %(choices)s"),
+}
+SOURCES = ("--sources", "--format")
+RESULT = ("--output", "--show")
+
+_commands: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Offer a function as a command that takes these ``OPTIONS``. Its docstring is its help."""
+
+    def register(function: Command) -> Command:
+        _commands[name] = function, options
+        return function
+
+    return register
+
+
+@command("refresh", "earlier_date", "later_date", "--report", *SOURCES, "--run-id", "--effective-at")
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild both report tables for the returns between two dates."""
+    window = ReportWindow(args.earlier_date, args.later_date)
+    Report(spark, args.report).refresh(
+        _sources(spark, args), window, run_id=args.run_id, effective_at=args.effective_at
+    )
+
+
+@command("rolling-refresh", "--report", *SOURCES, "--as-of")
+def _rolling_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild both report tables for the 90 days up to the run date."""
+    as_of = args.as_of or date.today()
+    Report(spark, args.report).rolling_refresh(_sources(spark, args), as_of)
+
+
+@command("advance", "--report", *SOURCES, "--as-of")
+def _advance(spark: SparkSession, args: Namespace) -> None:
+    """Move the 90-day report on to the run date, without reloading the days that stay."""
+    as_of = args.as_of or date.today()
+    Report(spark, args.report).advance(_sources(spark, args), as_of)
+
+
+@command("merge-payments", "--report", *SOURCES, "--input")
+def _merge_payments(spark: SparkSession, args: Namespace) -> None:
+    """Add payments that were posted after the report was loaded."""
+    payments = _input(spark, args, "payment")
+    Report(spark, args.report).merge_payments(_sources(spark, args), payments)
+
+
+@command("apply-changes", "--report", "--input")
+def _apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of inserts, updates and deletes into the report."""
+    Report(spark, args.report).apply_changes(_input(spark, args, "detail_change"))
+
+
+@command("follow-changes", "--report", "--input", "--every")
+def _follow_changes(spark: SparkSession, args: Namespace) -> None:
+    """Merge change files as they arrive in a folder."""
+    changes = watch_folder(spark, args.input, INPUT_SCHEMAS["detail_change"])
+    report = Report(spark, args.report)
+    follow_changes(report, changes, StreamOptions(args.every)).awaitTermination()
+
+
+@command("load-entries", "--report", "--input", *RESULT)
+def _load_entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add hand-typed entries to the report, and list the fields in quarantine."""
+    entries = _input(spark, args, "detail_entry")
+    return Report(spark, args.report).load_entries(entries).refused_fields()
+
+
+@command("follow-entries", "--report", "--input", "--every")
+def _follow_entries(spark: SparkSession, args: Namespace) -> None:
+    """Check and add files of hand-typed entries as they arrive in a folder."""
+    entries = watch_folder(spark, args.input, INPUT_SCHEMAS["detail_entry"])
+    report = Report(spark, args.report)
+    take_in_entries(report, entries, StreamOptions(args.every)).awaitTermination()
+
+
+@command("insert", "statement", "--report")
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows of a VALUES or SELECT statement, with the 13 detail columns in order."""
+    Report(spark, args.report).insert(spark.sql(args.statement).toDF(*DETAIL_COLUMNS))
+
+
+@command("update", "--report", "--set", "--where")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Change the detail rows that meet a condition."""
+    pairs = (assignment.split("=", 1) for assignment in args.set)
+    Report(spark, args.report).update(args.where, {name.strip(): sql for name, sql in pairs})
+
+
+@command("delete", "--report", "--where")
+def _delete(spark: SparkSession, args: Namespace) -> None:
+    """Remove the detail rows that meet a condition."""
+    Report(spark, args.report).delete(args.where)
+
+
+@command("refresh-film", "film_id", "--report")
+def _refresh_film(spark: SparkSession, args: Namespace) -> None:
+    """Recompute one film's summary rows, or with -1 those of all films."""
+    Report(spark, args.report).refresh_film(args.film_id)
+
+
+@command("repair", "--report", *RESULT)
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the summary against the detail, put it right, and list what was wrong."""
+    return Report(spark, args.report).repair()
+
+
+@command("create", "--report")
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Create both report tables unless they exist."""
+    Report(spark, args.report).create()
+
+
+@command("truncate", "--report")
+def _truncate(spark: SparkSession, args: Namespace) -> None:
+    """Empty both report tables."""
+    Report(spark, args.report).truncate()
+
+
+@command("drop", "--report")
+def _drop(spark: SparkSession, args: Namespace) -> None:
+    """Drop both report tables."""
+    Report(spark, args.report).drop()
+
+
+@command("compact", "--report")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many edits leave behind."""
+    Report(spark, args.report).compact()
+
+
+@command("unused", "--report", "--keep-versions", "--older-than-days")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that no recent version needs."""
+    age = timedelta(days=args.older_than_days)
+    for folder in TableStore(spark, args.report).unused_folders(args.keep_versions, age):
+        print(folder)
+
+
+@command("top", "--report", "--count", *RESULT)
+def _top(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the most-rented films."""
+    return Report(spark, args.report).read().top_films(args.count)
+
+
+@command("lookup", "film_id", "--report", *RESULT)
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List one film's detail rows."""
+    return Report(spark, args.report).read().film_detail(args.film_id)
+
+
+@command("sql", "statement", "--report", *RESULT)
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the views quarterly_detailed_report and quarterly_summary_report."""
+    Report(spark, args.report).read().register_sql()
+    return spark.sql(args.statement)
+
+
+@command("audit", *SOURCES, *RESULT)
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the source tables for faults that would distort the report."""
+    return audit_sources(_sources(spark, args))
+
+
+@command("backfill", "--archive", *SOURCES, "--quarter")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Store a summary for each calendar quarter that has none yet."""
+    store, sources = TableStore(spark, args.archive), _sources(spark, args)
+    if args.quarter:
+        store.publish("rebuild quarter", rebuild_quarters, sources, [quarter_number(args.quarter)])
+    else:
+        backfill_quarters(store, sources)
+
+
+@command("query", "name", "--sources", *RESULT)
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    return READY_MADE_QUERIES[args.name](spark, args.sources)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="reelreport", description="Rental reporting on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (function, options) in _commands.items():
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(run=function)
+        for option in options:
+            subparser.add_argument(option, **OPTIONS[option])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelreport").setLevel(logging.INFO)
+    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
+def _sources(spark: SparkSession, args: Namespace) -> Sources:
+    return SOURCE_READERS[args.format](spark, args.sources)
+
+
+def _input(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(args.input)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +14,11 @@ from reelreport.sources.scratch import materialize
 
 TERMS = ("intercept", "log_times_rented", "rental_duration")
 
-MAX_STEPS = 100
-TOLERANCE = 1e-8
-MAX_CONDITION = 1e13
+# The fit ends when the next step is this small, in standard errors.
+TOLERANCE = 1e-7
+MAX_STEPS = 300
+
+_ROUNDING = 1e-12
 
 
 class _Likelihood(NamedTuple):
@@ -45,7 +48,7 @@ def fit_late_odds(summary: DataFrame) -> DataFrame:
         ),
         "odds-cells",
     )
-    estimates = _maximise(cells) or [(None, None)] * len(TERMS)
+    estimates = _estimate(cells) if _outcomes_overlap(cells) else [(None, None)] * len(TERMS)
     return small_table(
         summary.sparkSession,
         [(term, *estimate) for term, estimate in zip(TERMS, estimates)],
@@ -53,31 +56,81 @@ def fit_late_odds(summary: DataFrame) -> DataFrame:
     )
 
 
-def _maximise(cells: DataFrame) -> list[tuple[float, float]] | None:
-    """Newton's method, halving any step that makes the fit worse.
+def _outcomes_overlap(cells: DataFrame) -> bool:
+    """Whether the likelihood has a unique finite maximum.
 
-    Collinear terms make the information matrix singular from the start. When the terms separate
-    late from timely rentals, the steps never shrink and the matrix decays. Both give None.
+    It has none just when some straight line in the plane of the two terms has all late rentals on
+    one side and all timely ones on the other, touching allowed (Albert and Anderson, Biometrika
+    1984). Only the extreme counts of each duration can decide that, and durations are smallints.
     """
-    coefficients = np.zeros(len(TERMS))
-    here, stride = _likelihood(cells, coefficients), 1.0
+    extremes = (
+        cells.unpivot(["x1", "x2"], ["late", "timely"], "outcome", "rentals")
+        .where("rentals > 0")
+        .groupBy("outcome", "x2")
+        .agg(F.array(F.min("x1"), F.max("x1")).alias("ends"))
+        .collect()
+    )
+    late, timely = (
+        sorted({(x1, row.x2) for row in extremes if row.outcome == outcome for x1 in row.ends})
+        for outcome in ("late", "timely")
+    )
+    if not late or not timely:
+        return False
+    # If such a line exists, one runs along an edge of either convex hull.
+    chains = (_hull_side(side) for points in (late, timely) for side in (points, points[::-1]))
+    normals = [(b[1] - a[1], a[0] - b[0]) for chain in chains for a, b in pairwise(chain)]
+    for normal in [(1, 0), (0, 1), *normals]:
+        ups, downs = np.dot(late, normal), np.dot(timely, normal)
+        overlap = min(ups.max() - downs.min(), downs.max() - ups.min())
+        if overlap <= _ROUNDING * (1 + np.abs(ups).max()):
+            return False
+    return True
+
+
+def _hull_side(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """One side of the convex hull of sorted points."""
+    chain: list[tuple[float, float]] = []
+    for x, y in points:
+        while len(chain) > 1:
+            (ax, ay), (bx, by) = chain[-2:]
+            if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
+                break
+            chain.pop()
+        chain.append((x, y))
+    return chain
+
+
+def _estimate(cells: DataFrame) -> list[tuple[float, float]]:
+    """Fit on centred terms, where one huge film cannot drown the others' digits, and shift back."""
+    means = cells.selectExpr(
+        *(f"sum((late + timely) * {x}) / sum(late + timely) AS {x}" for x in ("x1", "x2"))
+    ).first()
+    centred = cells.withColumns({x: F.col(x) - mean for x, mean in means.asDict().items()})
+    coefficients, covariance = _maximise(centred)
+    back = np.array([[1, -means.x1, -means.x2], [0, 1, 0], [0, 0, 1]])
+    std_errors = np.sqrt(np.diag(back @ covariance @ back.T))
+    return list(zip((back @ coefficients).tolist(), std_errors.tolist()))
+
+
+def _maximise(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The best coefficients and their covariance, by Newton steps within a trust radius."""
+    coefficients, radius = np.zeros(len(TERMS)), 4.0
+    here = _likelihood(cells, coefficients)
+    # Sums over very many rentals are too coarse for the usual tolerance.
+    tolerance = max(TOLERANCE, 1e-15 * abs(here.value))
     for _ in range(MAX_STEPS):
-        scale = np.sqrt(np.diag(here.information))
-        if not scale.all():
-            return None
-        balanced = here.information / scale / scale[:, None]
-        if np.linalg.cond(balanced) > MAX_CONDITION:
-            return None
-        covariance = np.linalg.inv(balanced) / scale / scale[:, None]
-        step = covariance @ here.gradient
-        if np.all(np.abs(step) <= TOLERANCE * (1 + np.abs(coefficients))):
-            return list(zip((coefficients + step).tolist(), np.sqrt(np.diag(covariance)).tolist()))
-        there = _likelihood(cells, coefficients + stride * step)
-        if there.value >= here.value - TOLERANCE * abs(here.value):
-            coefficients, here, stride = coefficients + stride * step, there, 1.0
+        curvatures, axes = np.linalg.eigh(here.information)
+        slopes = axes.T @ here.gradient
+        if curvatures.min() > 0 and np.sum(slopes**2 / curvatures) <= tolerance**2:
+            return coefficients + axes @ (slopes / curvatures), axes / curvatures @ axes.T
+        step = axes @ (slopes / np.maximum(curvatures, np.abs(slopes) / radius + _ROUNDING**2))
+        there = _likelihood(cells, coefficients + step)
+        if there.value >= here.value - _ROUNDING * abs(here.value):
+            coefficients, here = coefficients + step, there
+            radius = max(radius, 2 * np.linalg.norm(step))
         else:
-            stride /= 2
-    return None
+            radius = np.linalg.norm(step) / 4
+    raise RuntimeError(f"the late odds did not settle in {MAX_STEPS} steps")
 
 
 def _likelihood(cells: DataFrame, coefficients: np.ndarray) -> _Likelihood:

@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,17 +69,19 @@ def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> Non
     # One neutral example of each outcome keeps the fit defined for a chain with no history yet.
     neutral = spark.range(2, numPartitions=1).selectExpr("id", *("0D" for _ in _FEATURES))
     features = _with_features(examples, path, leave_out="label").select("label", *_FEATURES)
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(regParam=1e-4, tol=1e-4, probabilityCol="odds"),
-    ]
-    Pipeline(stages=stages).fit(features.union(neutral)).save(f"{path}/classifier")
+    classifier = LogisticRegression(regParam=1e-4, tol=1e-3, probabilityCol="chances")
+    classifier.fit(_assembled(features.union(neutral))).save(f"{path}/classifier")
 
 
 def score_late_risk(rentals: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` of a late return to ``checkouts``, by the model saved at ``path``."""
-    scored = PipelineModel.load(f"{path}/classifier").transform(_with_features(rentals, path))
-    return scored.select(*rentals.columns, vector_to_array("odds")[1].alias("probability"))
+    classifier = LogisticRegressionModel.load(f"{path}/classifier")
+    scored = classifier.transform(_assembled(_with_features(rentals, path)))
+    return scored.select(*rentals.columns, vector_to_array("chances")[1].alias("probability"))
+
+
+def _assembled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*_FEATURES)))
 
 
 def _with_features(rentals: DataFrame, path: str, leave_out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelreport.operators.joins import shuffle_partitions
+from reelreport.operators.joins import shuffle_partitions, split_by_likeness
 from reelreport.schemas import DETAIL_COLUMNS
 
 ADDS_ROW = "op IN ('INSERT', 'UPDATE')"
@@ -23,24 +23,22 @@ REMOVES_ROW = "op IN ('UPDATE', 'DELETE')"
 COPIES_PER_RUN = 100_000
 
 
-def image_columns(side: str) -> list[str]:
-    """The names of a change's 'old' or 'new' row image, in detail order."""
-    return [f"{side}_{name}" for name in DETAIL_COLUMNS]
+def delivered_moves(changes: DataFrame) -> DataFrame:
+    """The moves of a change feed, with ``change_id`` and ``changed_at``. Unknown ops give none."""
+    old, new = ([f"{side}_{name}" for name in DETAIL_COLUMNS] for side in ("old", "new"))
+    both = changes.selectExpr("change_id", "changed_at", "op", _out_and_in(old, new))
+    return both.where(f"IF(copies > 0, {ADDS_ROW}, {REMOVES_ROW})").drop("op")
 
 
 def feed_moves(changes: DataFrame) -> DataFrame:
-    """The moves of a change feed, with their ``change_id`` and ``changed_at``.
+    """``delivered_moves``, counting a change once however often it was delivered."""
+    return delivered_moves(changes).distinct()
 
-    A change that was delivered twice counts once, and unknown operations are ignored.
-    """
-    return (
-        changes.selectExpr(
-            "change_id", "changed_at", "op", _out_and_in(image_columns("old"), image_columns("new"))
-        )
-        .where(f"IF(copies > 0, {ADDS_ROW}, {REMOVES_ROW})")
-        .drop("op")
-        .distinct()
-    )
+
+def touched_by(detail: DataFrame, changes: DataFrame) -> DataFrame:
+    """Moves that add the detail rows which a feed may add or remove, and perhaps some others."""
+    touched, _ = split_by_likeness(detail, delivered_moves(changes), DETAIL_COLUMNS)
+    return as_moves(touched)
 
 
 def as_moves(rows: DataFrame, copies: int = 1) -> DataFrame:
@@ -62,11 +60,10 @@ def net_moves(moves: DataFrame) -> DataFrame:
 
 def apply_moves(detail: DataFrame, moves: DataFrame) -> DataFrame:
     """The detail after the moves. Only rows that may lose a copy are grouped and counted."""
-    detail, net = detail.select(*DETAIL_COLUMNS), net_moves(moves)
-    removals = net.where("copies < 0")
-    contested = as_moves(resembling(detail, removals))
-    survivors = net_moves(contested.unionByName(net)).where("copies > 0")
-    return resembling(detail, removals, "anti").unionByName(_write_out_copies(survivors))
+    moves = moves.select(*DETAIL_COLUMNS, "copies")
+    contested, safe = split_by_likeness(detail, moves.where("copies < 0"), DETAIL_COLUMNS)
+    survivors = net_moves(as_moves(contested).unionByName(moves)).where("copies > 0")
+    return safe.select(*DETAIL_COLUMNS).unionByName(_write_out_copies(survivors))
 
 
 def effective_moves(held: DataFrame, moves: DataFrame) -> DataFrame:
@@ -74,10 +71,10 @@ def effective_moves(held: DataFrame, moves: DataFrame) -> DataFrame:
 
     A removal has no effect while its row is missing, and then swallows that row when it comes.
     """
-    net = net_moves(moves)
-    before = resembling(held, net).selectExpr(*DETAIL_COLUMNS, "copies AS held", "0L AS moved")
+    held, _ = split_by_likeness(held, moves, DETAIL_COLUMNS)
     return (
-        before.unionByName(net.selectExpr(*DETAIL_COLUMNS, "0L AS held", "copies AS moved"))
+        held.selectExpr(*DETAIL_COLUMNS, "copies AS held", "0L AS moved")
+        .unionByName(moves.selectExpr(*DETAIL_COLUMNS, "0L AS held", "copies AS moved"))
         .groupBy(*DETAIL_COLUMNS)
         .agg(F.expr("greatest(sum(held + moved), 0) - greatest(sum(held), 0) AS copies"))
         .where("copies != 0")
@@ -100,10 +97,9 @@ def affected_films(changes: DataFrame) -> DataFrame:
 
 def unmatched_changes(detail: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that a feed removes more often than the detail and the feed together supply them."""
-    moves = feed_moves(changes).drop("changed_at")
-    removed = moves.where("copies < 0").select(*DETAIL_COLUMNS).distinct()
     return (
-        moves.unionByName(as_moves(resembling(detail, removed)), allowMissingColumns=True)
+        feed_moves(changes)
+        .unionByName(touched_by(detail, changes), allowMissingColumns=True)
         .groupBy(*DETAIL_COLUMNS)
         .agg(
             F.expr("min(change_id) FILTER (WHERE copies < 0) AS first_change_id"),
@@ -115,21 +111,6 @@ def unmatched_changes(detail: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint() -> Column:
-    """Eight bytes that are equal for equal detail rows, and rarely for others."""
-    return F.expr(f"xxhash64({', '.join(DETAIL_COLUMNS)})")
-
-
-def resembling(rows: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
-    """The rows that may equal one of ``others``; with ``how='anti'``, those that surely don't.
-
-    Fingerprints are small enough for Spark to broadcast those of millions of rows, and then
-    ``rows`` are not shuffled. Callers compare whole rows afterwards, so collisions are harmless.
-    """
-    prints = others.select(fingerprint().alias("other_print"))
-    return rows.join(prints, fingerprint() == F.col("other_print"), how)
-
-
 def _out_and_in(leaving: list[str], arriving: list[str]) -> str:
     return (
         f"stack(2, {', '.join(leaving)}, -1L, {', '.join(arriving)}, 1L)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelreport.functions.lateness import is_late
-from reelreport.operators.changes import as_moves, feed_moves, fingerprint, resembling
+from reelreport.operators.changes import as_moves, feed_moves, touched_by
 from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.operators.ordering import in_ordered_blocks
 from reelreport.schemas import DETAIL_COLUMNS
@@ -23,10 +23,9 @@ def film_history(detail: DataFrame, changes: DataFrame) -> DataFrame:
     film. Both windows see at most one row per day. ``detail`` is read twice, so pass a stored one.
     """
     moves = feed_moves(changes).selectExpr(*DETAIL_COLUMNS, "copies", "date(changed_at) AS day")
-    loaded = as_moves(resembling(detail, moves.select(*DETAIL_COLUMNS).distinct()))
     held = F.sum("copies").over(Window.partitionBy(*DETAIL_COLUMNS).orderBy("day"))
     daily_differences = (
-        moves.unionByName(loaded, allowMissingColumns=True)
+        moves.unionByName(touched_by(detail, changes), allowMissingColumns=True)
         .groupBy(*DETAIL_COLUMNS, "day")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("held", held)
@@ -86,8 +85,9 @@ def _predecessors(changes: DataFrame) -> DataFrame:
     This is an as-of join within each row image. One image can be edited any number of times, so
     its moves are cut into blocks, and each block inherits the last producer of those before it.
     """
+    image = F.struct(*DETAIL_COLUMNS)
     moves = feed_moves(changes).select(
-        fingerprint().alias("print"), F.struct(*DETAIL_COLUMNS).alias("image"), "change_id", "copies"
+        F.xxhash64(image).alias("print"), image.alias("image"), "change_id", "copies"
     )
     blocks = materialize(in_ordered_blocks(moves, ["print", "change_id"]), "lineage-blocks")
     blocks = blocks.withColumn("producer", F.expr("IF(copies > 0, change_id, NULL)"))

@@ -22,10 +22,12 @@ from reelreport.sources.scratch import materialize
 SAMPLE_BYTES = 2 << 20
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 4
+MAX_FINGERPRINTS = 2_000_000
+MAX_FILTER_VALUES = 2_000
 
 
 class Lookup(NamedTuple):
-    """A table to join on ``key``, of which it has only a few rows per value."""
+    """A table with only a few rows per value of ``key``, to join as 'inner' or 'left'."""
 
     table: DataFrame
     key: str
@@ -77,34 +79,64 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[str, list
     """The hot values of each key that needs a shuffle, from a sample sent down the same joins."""
     if is_small(rows):
         return {}
-    shuffled = [step for step, lookup in enumerate(lookups) if not is_small(lookup.table)]
-    if not shuffled:
-        return {}
-
-    sample = rows.sample(_sample_fraction(rows), seed=0)
+    unexamined = {lookup.key for lookup in lookups if not is_small(lookup.table)}
+    sample = rows.sample(min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows))), seed=0)
+    keys = {lookup.key for lookup in lookups}
     hot_keys = {}
-    for step, (table, key, how) in enumerate(lookups[: shuffled[-1] + 1]):
-        if step in shuffled and key not in hot_keys:
-            keys_ahead = {lookup.key for lookup in lookups[step : shuffled[-1] + 1]}
-            if step > 0 and len(keys_ahead) > 1:
-                kept = [column for column in sample.columns if column in keys_ahead]
-                sample = materialize(sample.select(kept), "key-sample")
-            matchable = sample.where(F.isnotnull(key)) if how in ("inner", "semi") else sample
-            hot_keys[key] = _frequent_values(matchable, key)
+    for table, key, how in lookups:
+        if key in unexamined:
+            unexamined.remove(key)
+            if unexamined:
+                sample = materialize(sample.select(*keys.intersection(sample.columns)), "sample")
+            shuffled = sample if how == "left" else sample.where(F.isnotnull(key))
+            hot_keys[key] = _frequent_values(shuffled, key)
+        if not unexamined:
+            break
         sample = sample.join(table, key, how)
     return hot_keys
 
 
-def _sample_fraction(rows: DataFrame) -> float:
-    return min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows)))
-
-
 def _frequent_values(sample: DataFrame, key: str) -> list:
     """The values that would each fill over half a shuffle partition; null can be one of them."""
-    counts = sample.groupBy(key).count()
-    half_a_partition = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(sample))
-    frequent = counts.where(F.col("count") > half_a_partition).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
+    if not largest:
+        return []
+    half_a_partition = largest[0].n / (2 * shuffle_partitions(sample))
+    return [row[key] for row in largest[1:] if row.n > max(1, half_a_partition)]
+
+
+def split_by_likeness(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of ``others`` in ``columns``, and those that surely don't.
+
+    This lets a grouping step leave most of a large table unshuffled. The test is a broadcast of
+    8-byte fingerprints. When ``others`` are too many for that, every row counts as a possible
+    match. So callers must compare the columns themselves, which makes collisions harmless too.
+    """
+    if not is_small(others) and others.count() > MAX_FINGERPRINTS:
+        return rows, rows.where("false")
+    fingerprint = f"xxhash64({', '.join(columns)})"
+    known = F.broadcast(others.selectExpr(f"{fingerprint} AS known_fingerprint"))
+    alike = F.expr(f"{fingerprint} = known_fingerprint")
+    return rows.join(known, alike, "semi"), rows.join(known, alike, "anti")
+
+
+def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Skip stored rows that cannot agree with ``others`` in ``columns``, if those are only a few.
+
+    Their values become a filter, by which Parquet passes over whole files of a clustered table.
+    """
+    if is_small(rows):
+        return rows
+    few = others.select(*columns).take(MAX_FILTER_VALUES + 1)
+    if len(few) > MAX_FILTER_VALUES:
+        return rows
+    for column in columns:
+        values = sorted({row[column] for row in few} - {None})
+        rows = rows.where(F.col(column).isin(values) | F.isnull(column))
+    return rows
 
 
 def not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:

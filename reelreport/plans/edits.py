@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import wall_clock
-from reelreport.operators.changes import as_moves, feed_moves, update_moves
+from reelreport.operators.changes import as_moves, feed_moves, net_moves, update_moves
 from reelreport.operators.conform import (
     REFUSED_ENTRY,
     accepted_entries,
@@ -37,12 +37,14 @@ def update_rows(
         name: assigned_to(name, F.expr(value) if isinstance(value, str) else value)
         for name, value in assignments.items()
     }
-    return record_moves(snapshot, update_moves(read_detail(snapshot).where(condition), values))
+    matching = read_detail(snapshot).where(condition)
+    return record_moves(snapshot, net_moves(update_moves(matching, values)))
 
 
 def delete_rows(snapshot: Snapshot, condition: Column | str) -> Snapshot:
     """Remove every row where ``condition`` is true."""
-    return record_moves(snapshot, as_moves(read_detail(snapshot).where(condition), copies=-1))
+    matching = read_detail(snapshot).where(condition)
+    return record_moves(snapshot, net_moves(as_moves(matching, copies=-1)))
 
 
 def apply_changes(snapshot: Snapshot, changes: DataFrame, defer_summary: bool = False) -> Snapshot:

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelreport.analysis import popularity
 from reelreport.functions.days import register_days_rented
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.conform import refused_fields
@@ -19,7 +20,7 @@ from reelreport.operators.summary import (
     total_up,
     with_measures,
 )
-from reelreport.plans import edits, incremental, refresh, tables, upkeep
+from reelreport.plans import edits, incremental, refresh, tables, top_list, upkeep
 from reelreport.plans.tables import Layout
 from reelreport.schemas import SUMMARY_MEASURES
 from reelreport.session import small_table
@@ -50,6 +51,12 @@ class ReportVersion:
     def summary(self) -> DataFrame:
         return tables.read_summary(self.snapshot)
 
+    def top_films(self, count: int = popularity.TOP) -> DataFrame:
+        """The most-rented films with their ``position``, from the kept list if that is enough."""
+        if count <= self.snapshot.notes.get("top_count", -1):
+            return self.snapshot.read(top_list.TOP_FILMS).orderBy("position").limit(count)
+        return popularity.top_films(self.summary(), count)
+
     def film_detail(self, film_id: int | None) -> DataFrame:
         """One film's detail rows. Only its bucket is opened, and that is sorted by film."""
         bucket = tables.layout_of(self.snapshot).bucket_of(film_id)
@@ -202,5 +209,13 @@ class Report:
         repaired = self._publish("repair", repair_newest)
         return upkeep.describe_drift(tables.read_summary(checked[-1]), repaired.summary())
 
+    def keep_top_list(self, count: int = popularity.TOP) -> ReportVersion:
+        """From now on, publish the ``count`` most-rented films with every version."""
+        return self._publish("keep top list", top_list.keep_top_list, count)
+
+    def compact(self, max_folders: int = 8) -> ReportVersion:
+        """Merge the small files that many appends leave behind. No reader sees a difference."""
+        return self._publish("compact", Snapshot.compact, max_folders)
+
     def _publish(self, action: str, step: Step, *arguments: object) -> ReportVersion:
-        return ReportVersion(self.store.publish(action, step, *arguments))
+        return ReportVersion(self.store.publish(action, top_list.with_top_list(step), *arguments))

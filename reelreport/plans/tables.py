@@ -23,25 +23,27 @@ from reelreport.operators.joins import estimated_bytes
 from reelreport.operators.summary import TOTALS
 from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
 from reelreport.schemas import SUMMARY as SUMMARY_SCHEMA
-from reelreport.sources.store import Snapshot, Table
+from reelreport.sources.store import MissingTable, Snapshot, Table
 
 EXTRACTED = "detail"
 EDITS = "detail_edits"
 SUMMARY = "summary"
 REPORT_TABLES = (EXTRACTED, EDITS, SUMMARY)
+ROW_ORDER = ["film_id", "rental_id"]
 
 # What is published along with the tables:
 #   layout         the Layout of their partitions
 #   window         the dates that the detail was extracted for
 #   edits_from     the commit time before which feed changes are discarded
 #   feed_applied   EDITS holds feed changes, so a removal may still be waiting for its row
+#   streamed       the detail is being filled from streams of rentals and payments
 #   summary_stale  the detail has changed without the summary following
-REPORT_NOTES = ("layout", "window", "edits_from", "feed_applied", "summary_stale")
+REPORT_NOTES = ("layout", "window", "edits_from", "feed_applied", "streamed", "summary_stale")
 
 # Where a move came from. The ids are also the record of what has been applied already.
 EDIT_ORIGIN = {"change_id": BIGINT, "changed_at": WALL_CLOCK, "entry_id": BIGINT}
 
-RENTAL_BYTES_PER_BUCKET = 8 << 30
+RENTAL_BYTES_PER_BUCKET = 1 << 30
 MAX_FILM_BUCKETS = 1021
 
 
@@ -81,10 +83,11 @@ def create_report(snapshot: Snapshot, layout: Layout) -> Snapshot:
     by_return_and_film = {"return_period": layout.period_sql, **by_film}
     edits = schema_of(**types_of(DETAIL), copies=BIGINT, **EDIT_ORIGIN)
     summary = schema_of(**types_of(SUMMARY_SCHEMA), **dict.fromkeys(TOTALS, BIGINT))
+    clustered = layout != Layout()
     return (
-        snapshot.create(EXTRACTED, Table(TRACED_DETAIL, by_return_and_film, ["film_id", "rental_id"]))
-        .create(EDITS, Table(edits, by_film, ["film_id", "rental_id"]))
-        .create(SUMMARY, Table(summary, by_film, ["film_id"]))
+        snapshot.create(EXTRACTED, Table(TRACED_DETAIL, by_return_and_film, ROW_ORDER, clustered))
+        .create(EDITS, Table(edits, by_film, ROW_ORDER, clustered))
+        .create(SUMMARY, Table(summary, by_film, ["film_id"], clustered))
         .noting(layout=asdict(layout))
     )
 
@@ -96,11 +99,14 @@ def drop_report(snapshot: Snapshot) -> Snapshot:
 
 def truncate_report(snapshot: Snapshot) -> Snapshot:
     """Empty the detail, and the summary with it. The tables and their columns stay."""
+    if SUMMARY not in snapshot:
+        return snapshot
     return create_report(drop_report(snapshot), layout_of(snapshot))
 
 
 def layout_of(snapshot: Snapshot) -> Layout:
-    snapshot.table(SUMMARY)
+    if SUMMARY not in snapshot:
+        raise MissingTable(f"there is no report in {snapshot.store.folder.path}")
     return Layout(**snapshot.notes["layout"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.operators.changes import effective_moves
+from reelreport.operators.joins import narrow_scan, split_by_likeness
 from reelreport.operators.summary import (
     TOTALS,
     add_totals,
@@ -15,7 +16,7 @@ from reelreport.operators.summary import (
     total_up,
     with_measures,
 )
-from reelreport.plans.tables import SUMMARY, layout_of, read_detail, read_detail_moves
+from reelreport.plans.tables import ROW_ORDER, SUMMARY, layout_of, read_detail, read_detail_moves
 from reelreport.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
 from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot
@@ -46,10 +47,9 @@ def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
     The films are picked after totalling, so a hot film never meets a shuffle join row by row.
     Where they are few enough to broadcast, Spark moves the pick down to the scan.
     """
-    bucket_rows = films.selectExpr(layout_of(snapshot).bucket_sql).distinct().collect()
-    buckets = {bucket for (bucket,) in bucket_rows}
+    buckets = _buckets_of(snapshot, films)
     totals = total_up(read_detail(snapshot, film_bucket=buckets))
-    return _replace_films(snapshot, films, buckets, _of_films(totals, films))
+    return _replace_films(snapshot, films, buckets, totals)
 
 
 def follow_moves(
@@ -60,14 +60,17 @@ def follow_moves(
     Only the moves are totalled; a film's other rows are not. The stored detail is consulted only
     once a feed is involved, as only a feed can remove a row that isn't there.
     """
+    if not buckets:
+        return after
     if after.notes.get("summary_stale"):
         return refresh_films(after, moves)
-    effective = moves
+    stored = before.read(SUMMARY, film_bucket=buckets)
+    affected, others = split_by_likeness(stored, moves, ["film_id"])
     if after.notes.get("feed_applied"):
-        effective = effective_moves(read_detail_moves(before, film_bucket=buckets), moves)
-    stored = _of_films(before.read(SUMMARY, film_bucket=buckets), moves)
-    totals = add_totals(stored, total_up(effective, weight="copies"))
-    return _replace_films(after, moves, buckets, totals)
+        held = narrow_scan(read_detail_moves(before, film_bucket=buckets), moves, ROW_ORDER)
+        moves = effective_moves(held, moves)
+    adjusted = with_measures(add_totals(affected, total_up(moves, weight="copies")))
+    return after.overwrite(SUMMARY, others.unionByName(adjusted), film_bucket=buckets)
 
 
 def repair_summary(snapshot: Snapshot) -> Snapshot:
@@ -75,10 +78,12 @@ def repair_summary(snapshot: Snapshot) -> Snapshot:
 
     The unrounded totals are compared too, since a wrong one would surface with a later edit.
     """
-    rebuilt = with_measures(total_up(read_detail(snapshot)))
-    wrong = differing_groups(snapshot.read(SUMMARY), rebuilt, (*SUMMARY_MEASURES, *TOTALS))
+    totals = materialize(total_up(read_detail(snapshot)), "true-totals")
+    compared = (*SUMMARY_MEASURES, *TOTALS)
+    wrong = differing_groups(snapshot.read(SUMMARY), with_measures(totals), compared)
     films = materialize(wrong.select("film_id"), "drifted-films")
-    return refresh_films(snapshot, films).noting(summary_stale=None)
+    repaired = _replace_films(snapshot, films, _buckets_of(snapshot, films), totals)
+    return repaired.noting(summary_stale=None)
 
 
 def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
@@ -92,17 +97,19 @@ def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     )
 
 
-def _of_films(rows: DataFrame, films: DataFrame, how: str = "semi") -> DataFrame:
-    wanted = films.selectExpr("film_id AS wanted_film").distinct()
-    return rows.join(wanted, F.expr("film_id <=> wanted_film"), how)
+def _buckets_of(snapshot: Snapshot, films: DataFrame) -> set[int]:
+    buckets = films.selectExpr(layout_of(snapshot).bucket_sql).distinct()
+    return {bucket for (bucket,) in buckets.collect()}
 
 
 def _replace_films(
     snapshot: Snapshot, films: DataFrame, buckets: Collection[int], totals: DataFrame
 ) -> Snapshot:
-    """Rewrite the films' buckets with ``totals`` in place of their rows. Other buckets stay."""
+    """Rewrite the films' buckets, taking their rows from ``totals``. Other buckets stay."""
     if not buckets:
         return snapshot
-    others = _of_films(snapshot.read(SUMMARY, film_bucket=buckets), films, "anti")
-    rows = others.unionByName(with_measures(totals))
-    return snapshot.overwrite(SUMMARY, rows, film_bucket=buckets)
+    wanted = films.selectExpr("film_id AS wanted_film").distinct()
+    is_wanted = F.expr("film_id <=> wanted_film")
+    others = snapshot.read(SUMMARY, film_bucket=buckets).join(wanted, is_wanted, "anti")
+    fresh = with_measures(totals.join(wanted, is_wanted, "semi"))
+    return snapshot.overwrite(SUMMARY, others.unionByName(fresh), film_bucket=buckets)

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreport.analysis import popularity
 from reelreport.functions import days
 from reelreport.functions.numbers import money_total
 from reelreport.functions.periods import ReportWindow, wall_clock
@@ -97,7 +96,7 @@ def film_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter's ten most-rented films, from the stored summary."""
-    return popularity.top_films(summer_report(spark, data_dir).read().summary())
+    return summer_report(spark, data_dir).read().top_films()
 
 
 def film_lookup(spark: SparkSession, data_dir: str, film_id: int = SAMPLE_FILM) -> DataFrame:

@@ -45,8 +45,9 @@ def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of the ten most-rented films, as the last batch of changes left it."""
     report, feed = _report_and_feed(spark, data_dir)
-    play(partial(edits.follow_changes, report, feed.stream, top=10), feed)
-    return report.store.latest().read(edits.TOP_FILMS)
+    report.keep_top_list()
+    play(partial(edits.follow_changes, report, feed.stream), feed)
+    return report.read().top_films()
 
 
 def stream_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the block sizes it reports, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting wherever every partition turns out small enough for it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,8 +10,9 @@ import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from reelreport.schemas import SOURCE_SCHEMAS
+from reelreport.schemas import SOURCE_SCHEMAS, TEXT, schema_of
 from reelreport.session import run_together
 from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
@@ -19,11 +20,11 @@ from reelreport.sources.tables import Sources
 # A file with line breaks inside its fields cannot be split, so each must be one task's worth.
 ROWS_PER_FILE = 2_000_000
 
+_BYTE_FOR_BYTE = "ISO-8859-1"
 _DIALECT = {
     "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,6 +36,8 @@ def write_dumps(sources: Sources, folder: str) -> None:
     def write(name: str) -> None:
         getattr(sources, name).select(SOURCE_SCHEMAS[name].names).write.options(
             **_DIALECT,
+            encoding="UTF-8",
+            lineSep="\n",
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             maxRecordsPerFile=ROWS_PER_FILE,
         ).csv(f"{folder}/{name}")
@@ -42,25 +45,47 @@ def write_dumps(sources: Sources, folder: str) -> None:
     run_together(sources.rental.sparkSession, *(partial(write, name) for name in SOURCE_SCHEMAS))
 
 
-def read_dumps(spark: SparkSession, folder: str) -> Sources:
+def read_dumps(spark: SparkSession, folder: str, line_end: str = "\n") -> Sources:
     """Read the dumps under ``folder``. A wrong header or an unreadable record fails right here.
 
     A lazy read would check only the columns and rows that some query happens to need. So every
     dump is parsed once, in full, into Parquet, which later steps can also prune and split.
     """
 
-    def land(name: str) -> DataFrame:
-        # Spark reads every field that equals nullValue as null, even a quoted one. With a marker
-        # that no text equals, only the truly empty fields are.
-        reader = spark.read.schema(SOURCE_SCHEMAS[name]).options(
-            **_DIALECT,
-            multiLine=True,
-            mode="FAILFAST",
-            enforceSchema=False,
-            unescapedQuoteHandling="RAISE_ERROR",
-            nullValue=uuid.uuid4().hex,
-        )
-        return materialize(reader.csv(f"{folder}/{name}"), name)
-
-    tables = run_together(spark, *(partial(land, name) for name in SOURCE_SCHEMAS))
+    def land(name: str, schema: StructType) -> DataFrame:
+        return materialize(_read_strictly(spark, f"{folder}/{name}", schema, line_end), name)
+
+    tables = run_together(spark, *(partial(land, *table) for table in SOURCE_SCHEMAS.items()))
     return Sources(**dict(zip(SOURCE_SCHEMAS, tables)))
+
+
+def _read_strictly(spark: SparkSession, path: str, schema: StructType, line_end: str) -> DataFrame:
+    """Read CSV without the three liberties that Spark takes even when told to fail fast.
+
+    It reads a quoted ``nullValue`` as null, so that is set to a marker which no text equals. It
+    drops commas from decimals, turning 1,50 into 150, so those are read as text and cast. And it
+    papers over invalid UTF-8, so text is read byte for byte and decoded afterwards.
+    """
+    as_read = {f.name: TEXT if isinstance(f.dataType, DecimalType) else f.dataType for f in schema}
+    reader = spark.read.schema(schema_of(**as_read)).options(
+        **_DIALECT,
+        encoding=_BYTE_FOR_BYTE,
+        lineSep=line_end,
+        multiLine=True,
+        mode="FAILFAST",
+        enforceSchema=False,
+        unescapedQuoteHandling="RAISE_ERROR",
+        nullValue=uuid.uuid4().hex,
+    )
+    return reader.csv(path).selectExpr(*(f"{_checked(field)} AS {field.name}" for field in schema))
+
+
+def _checked(field: StructField) -> str:
+    name = field.name
+    if isinstance(field.dataType, DecimalType):
+        value = f"try_cast({name} AS {field.dataType.simpleString()})"
+    elif field.dataType == TEXT:
+        value = f"try_validate_utf8(string(encode({name}, '{_BYTE_FOR_BYTE}')))"
+    else:
+        return name
+    return f"IF({name} IS NULL, NULL, coalesce({value}, raise_error('unreadable {name}: ' || {name})))"

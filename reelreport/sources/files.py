@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import time
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +24,13 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def find(self, pattern: str) -> list[str]:
+    def find(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
         """The sorted names that match a glob pattern."""
-        matches = self._fs.globStatus(self._resolve(pattern)) or ()
+        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        matches = self._fs.globStatus(self._hadoop_path(f"{root}/{pattern}")) or ()
+        if older_than is not None:
+            latest_millis = 1000 * (time.time() - older_than.total_seconds())
+            matches = [match for match in matches if match.getModificationTime() <= latest_millis]
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
     def make_folder(self, name: str) -> None:

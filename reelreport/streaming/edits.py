@@ -5,41 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelreport.analysis.popularity import top_films
 from reelreport.plans.edits import QUARANTINE, apply_changes, create_quarantine, load_entries
 from reelreport.plans.report import Report
-from reelreport.plans.tables import EDITS, read_summary
-from reelreport.sources.store import Snapshot, Table
+from reelreport.plans.tables import EDITS
+from reelreport.plans.top_list import with_top_list
+from reelreport.sources.store import Snapshot
 from reelreport.streaming.runner import StreamOptions, publish_stream
 
-TOP_FILMS = "top_films"
-
 
 def follow_changes(
-    report: Report,
-    changes: DataFrame,
-    options: StreamOptions = StreamOptions(),
-    top: int | None = None,
+    report: Report, changes: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Merge a stream of detail changes into the report, keeping the summary current.
 
     Changes may come late, out of order or more than once, and a full refresh may run meanwhile.
-    With ``top``, that many most-rented films are published with each batch, as ``TOP_FILMS``.
     """
-
-    def merge(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        changed = apply_changes(snapshot, batch)
-        return list_top_films(changed, top) if top else changed
-
-    if top and TOP_FILMS not in report.store.latest():
-        report.store.publish("list top films", list_top_films, top)
-    return publish_stream(changes, report.store, "changes", merge, options)
-
-
-def list_top_films(snapshot: Snapshot, count: int) -> Snapshot:
-    """Store the top list. It comes from the whole summary, since counts can fall as well as rise."""
-    best = top_films(read_summary(snapshot), count)
-    return snapshot.put(TOP_FILMS, Table(best.schema)).append(TOP_FILMS, best)
+    return publish_stream(changes, report.store, "changes", with_top_list(apply_changes), options)
 
 
 def take_in_entries(
@@ -48,7 +29,7 @@ def take_in_entries(
     """Send each hand-typed entry of a stream either to the detail or to quarantine."""
     report.create()
     report.store.publish("create quarantine", create_quarantine)
-    return publish_stream(entries, report.store, "entries", load_entries, options)
+    return publish_stream(entries, report.store, "entries", with_top_list(load_entries), options)
 
 
 def entry_outcomes(snapshot: Snapshot) -> DataFrame:

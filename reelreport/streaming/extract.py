@@ -19,6 +19,7 @@ from reelreport.operators.joins import not_among
 from reelreport.plans.incremental import append_extracted
 from reelreport.plans.report import Report
 from reelreport.plans.tables import Layout, covering, create_report, window_of
+from reelreport.plans.top_list import with_top_list
 from reelreport.schemas import AMOUNT, BIGINT, WALL_CLOCK, schema_of
 from reelreport.sources.store import Snapshot, Table
 from reelreport.sources.tables import Sources
@@ -50,19 +51,15 @@ def extract_continuously(
     )
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        rentals, payments = (
-            batch.select(f"{side}.*").where("rental_id IS NOT NULL")
-            for side in ("rental", "payment")
-        )
-        return _match(snapshot, replace(sources, rental=rentals, payment=payments))
+        if not snapshot.notes.get("streamed") or window_of(snapshot) != window:
+            raise ValueError("another job has reloaded this report; the streams would repeat rows")
+        return _match(snapshot, _remember(snapshot, batch), sources)
 
-    return publish_stream(arrivals, report.store, "extract", merge, options)
+    return publish_stream(arrivals, report.store, "extract", with_top_list(merge), options)
 
 
 def _prepare(snapshot: Snapshot, window: ReportWindow, layout: Layout) -> Snapshot:
     if RENTALS_SEEN in snapshot:
-        if window_of(snapshot) != window:
-            raise ValueError(f"this report is being built for {window_of(snapshot)}")
         return snapshot
     if not window_of(snapshot).is_empty:
         raise ValueError("this report is already loaded; the streams would repeat its rows")
@@ -70,22 +67,33 @@ def _prepare(snapshot: Snapshot, window: ReportWindow, layout: Layout) -> Snapsh
         covering(create_report(snapshot, layout), window)
         .create(RENTALS_SEEN, Table(_RENTAL, sort_by=["rental_id"]))
         .create(PAYMENTS_WAITING, Table(_PAYMENT))
+        .noting(streamed=True)
     )
 
 
-def _match(snapshot: Snapshot, new: Sources) -> Snapshot:
-    """Join new and waiting payments to the rentals, and remember what a later batch may need.
+def _remember(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+    def arrived(side: str) -> DataFrame:
+        return batch.select(f"{side}.*").where("rental_id IS NOT NULL")
 
-    Waiting payments can only match new rentals. Of the earlier rentals, only the range of ids that
+    return snapshot.side_by_side(
+        lambda now: now.append(RENTALS_SEEN, arrived("rental")),
+        lambda now: now.append(PAYMENTS_WAITING, arrived("payment")),
+    )
+
+
+def _match(before: Snapshot, after: Snapshot, sources: Sources) -> Snapshot:
+    """Move the waiting payments whose rental is known into the report.
+
+    Older payments can only match new rentals. Of the earlier rentals, only the range of ids that
     the new payments name is read: ids rise with time, so that skips most of the stored files.
     """
-    lowest, highest = new.payment.agg(F.min("rental_id"), F.max("rental_id")).first()
-    earlier = snapshot.read(RENTALS_SEEN).where(F.col("rental_id").between(lowest, highest))
-    rentals = new.rental.unionByName(earlier)
-    payments = new.payment.unionByName(snapshot.read(PAYMENTS_WAITING))
-    rows = trace_window(replace(new, rental=rentals, payment=payments), window_of(snapshot))
-    return snapshot.side_by_side(
+    new_rentals = after.added_since(before, RENTALS_SEEN).read(RENTALS_SEEN)
+    new_payments = after.added_since(before, PAYMENTS_WAITING).read(PAYMENTS_WAITING)
+    lowest, highest = new_payments.agg(F.min("rental_id"), F.max("rental_id")).first()
+    named = before.read(RENTALS_SEEN).where(F.col("rental_id").between(lowest, highest))
+    rentals, payments = new_rentals.unionByName(named), after.read(PAYMENTS_WAITING)
+    rows = trace_window(replace(sources, rental=rentals, payment=payments), window_of(after))
+    return after.side_by_side(
         lambda now: append_extracted(now, rows),
-        lambda now: now.append(RENTALS_SEEN, new.rental),
         lambda now: now.overwrite(PAYMENTS_WAITING, not_among(payments, rentals, "rental_id")),
     )
