@@ -18,7 +18,7 @@ DEMAND_ATTRIBUTES = ("rental_rate", "rating", "genre_name", "length")
 
 
 def by_attribute(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Each row once per attribute, which is named in ``attribute`` and has its text in ``value``."""
+    """Each row once per attribute, with its name in ``attribute`` and its text in ``value``."""
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in attributes})
     others = [name for name in rows.columns if name not in attributes]
     return as_text.unpivot(others, list(attributes), "attribute", "value")
@@ -45,7 +45,8 @@ def store_genre_rating_totals(detail: DataFrame) -> DataFrame:
     just twice, with and without genre, and the other subtotals are sums of that small result.
     """
     store, genre, rating = "store_id", "genre_name", "rating"
-    finest = detail.groupingSets([[store, rating, genre], [store, rating]], store, rating, genre).agg(
+    with_and_without_genre = [[store, rating, genre], [store, rating]]
+    finest = detail.groupingSets(with_and_without_genre, store, rating, genre).agg(
         (F.grouping(genre) == 0).alias("by_genre"),
         F.count("*").alias("times_rented"),
         F.count_if(overpaid()).alias("times_returned_late"),

@@ -31,7 +31,8 @@ def idle_films(sources: Sources, window: ReportWindow) -> DataFrame:
     return (
         sources.film.join(per_film, "film_id", "left")
         .where(F.isnull("return_date") | earlier)
-        .selectExpr("film_id", "title", "coalesce(copies, 0) AS copies", "return_date AS last_return")
+        .selectExpr("film_id", "title", "copies", "return_date AS last_return")
+        .fillna(0, "copies")
     )
 
 

@@ -67,6 +67,7 @@ OPTIONS = {
     "statement": dict(),
     "name": dict(choices=sorted(READY_MADE_QUERIES), metavar="name", help="one of: %(choices)s"),
 }
+WINDOW = ("earlier_date", "later_date")
 SOURCES = ("--sources", "--format")
 RESULT = ("--output", "--show")
 
@@ -83,7 +84,7 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("refresh", "earlier_date", "later_date", "--report", *SOURCES, "--run-id", "--effective-at")
+@command("refresh", *WINDOW, "--report", *SOURCES, "--run-id", "--effective-at")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both report tables for the returns between two dates."""
     window = ReportWindow(args.earlier_date, args.later_date)

@@ -50,7 +50,7 @@ def forecast_shares(sources: Sources, quarter_start: date) -> DataFrame:
 
 
 def _quarterly_counts(sources: Sources, quarter_start: date) -> DataFrame:
-    """Each film's ``copies``, and as ``back_n`` its checkouts n quarters before the forecast one."""
+    """Each film's ``copies``, and as ``back_n`` its checkouts n quarters before the given one."""
     started = F.col("rental_date")
     borders = [wall_clock(add_quarters(quarter_start, 1 - n)) for n in range(QUARTERS_BACK + 2)]
     names = [f"back_{n}" for n in range(QUARTERS_BACK + 1)]

@@ -14,8 +14,10 @@ from reelreport.sources.scratch import materialize
 
 TERMS = ("intercept", "log_times_rented", "rental_duration")
 
-# The fit ends when the next step is this small, in standard errors.
-TOLERANCE = 1e-7
+# The fit ends this many standard errors from the maximum, or at the larger figure if rounding
+# keeps it from getting any closer.
+TOLERANCE = 1e-8
+STALL_TOLERANCE = 1e-4
 MAX_STEPS = 300
 
 _ROUNDING = 1e-12
@@ -115,13 +117,12 @@ def _estimate(cells: DataFrame) -> list[tuple[float, float]]:
 def _maximise(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The best coefficients and their covariance, by Newton steps within a trust radius."""
     coefficients, radius = np.zeros(len(TERMS)), 4.0
-    here = _likelihood(cells, coefficients)
-    # Sums over very many rentals are too coarse for the usual tolerance.
-    tolerance = max(TOLERANCE, 1e-15 * abs(here.value))
+    here, distance = _likelihood(cells, coefficients), np.inf
     for _ in range(MAX_STEPS):
         curvatures, axes = np.linalg.eigh(here.information)
-        slopes = axes.T @ here.gradient
-        if curvatures.min() > 0 and np.sum(slopes**2 / curvatures) <= tolerance**2:
+        slopes, previous = axes.T @ here.gradient, distance
+        distance = np.sqrt(np.sum(slopes**2 / curvatures)) if curvatures.min() > 0 else np.inf
+        if distance <= TOLERANCE or previous <= distance <= STALL_TOLERANCE:
             return coefficients + axes @ (slopes / curvatures), axes / curvatures @ axes.T
         step = axes @ (slopes / np.maximum(curvatures, np.abs(slopes) / radius + _ROUNDING**2))
         there = _likelihood(cells, coefficients + step)
@@ -138,7 +139,7 @@ def _likelihood(cells: DataFrame, coefficients: np.ndarray) -> _Likelihood:
     size = range(len(coefficients))
     log_odds = " + ".join(f"{float(coefficients[i])!r}D * x{i}" for i in size)
     gradient = ", ".join(f"sum(residual * x{i})" for i in size)
-    information = ", ".join(f"sum(weight * x{min(i, j)} * x{max(i, j)})" for i in size for j in size)
+    information = ", ".join(f"sum(weight * x{i} * x{j})" for i in size for j in size)
     sums = (
         cells.selectExpr("*", f"{log_odds} AS z")
         .selectExpr(

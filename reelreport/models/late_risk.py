@@ -45,13 +45,15 @@ def with_outcome(rentals: DataFrame, payment: DataFrame) -> DataFrame:
         F.max("amount").alias("largest_payment"), F.lit(True).alias("paid")
     )
     late = "IF(paid AND return_date IS NOT NULL, (largest_payment > rental_rate) IS TRUE, NULL)"
-    return rentals.join(largest, "rental_id", "left").selectExpr(*rentals.columns, f"{late} AS late")
+    joined = rentals.join(largest, "rental_id", "left")
+    return joined.selectExpr(*rentals.columns, f"{late} AS late")
 
 
 def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> None:
     """Learn from the rentals that began and ended before ``cutoff``, and save to a new ``path``."""
     spark, moment = sources.rental.sparkSession, wall_clock(cutoff)
-    finished = sources.rental.where((F.col("rental_date") < moment) & (F.col("return_date") < moment))
+    began, ended = F.col("rental_date") < moment, F.col("return_date") < moment
+    finished = sources.rental.where(began & ended)
     examples = materialize(
         with_outcome(checkouts(sources, finished), sources.payment)
         .where("late IS NOT NULL")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreport.session import run_together
 from reelreport.sources.scratch import materialize
 
 TRAITS = ("log1p(times_rented)", "double(average_days_rented)", "double(percentage_returned_late)")
-MAX_STARTS = 10
+
+# Spread-out starts tend to spend centres on outliers, and random ones to miss them; try both.
+STARTS = ("k-means||", "k-means||", "random")
+MAX_ATTEMPTS = 5
 
 
 def segment_films(summary: DataFrame, segments: int = 5) -> DataFrame:
@@ -38,11 +45,17 @@ def segment_films(summary: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit to convergence, and start afresh in the rare case that a segment ends up empty."""
-    possible = min(segments, points.count())
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300)
-    for seed in range(MAX_STARTS):
-        model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            return model
+    """The tightest of several converged fits, among those that leave no segment empty."""
+
+    def fit_from(start: str, seed: int) -> KMeansModel:
+        settings = {"weightCol": "count", "predictionCol": "segment", "maxIter": 300}
+        return KMeans(k=segments, initMode=start, seed=seed, **settings).fit(points)
+
+    possible, seeds = min(segments, points.count()), count()
+    for _ in range(MAX_ATTEMPTS):
+        fits = (partial(fit_from, start, next(seeds)) for start in STARTS)
+        models = run_together(points.sparkSession, *fits)
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+            if sum(size > 0 for size in model.summary.clusterSizes) == possible:
+                return model
     raise RuntimeError(f"no start filled {possible} segments")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelreport.functions.days import fractional_days, time_kept
 from reelreport.operators.extract import copy_lookup
 from reelreport.operators.joins import Lookup, join_lookups
+from reelreport.operators.sizes import is_small
 from reelreport.sources.scratch import materialize
 
 # The fit ends when the stores' mean residuals are this small, in days, by root mean square.
@@ -27,7 +28,19 @@ MAX_STEPS = 1_000
 
 def adjusted_days_by_store(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each store's rentals, plain ``mean_days`` and film-adjusted ``adjusted_days``."""
-    cells = materialize(_film_store_totals(rental, inventory), "film-stores")
+    written = materialize(_film_store_totals(rental, inventory), "film-stores")
+    if is_small(written):
+        return _solve(written)
+    # Held by film, the totals need no shuffle in any step. A lost part is read again from disk.
+    cells = written.repartition("film_id").sortWithinPartitions("film_id").persist()
+    try:
+        return _solve(cells)
+    finally:
+        cells.unpersist()
+
+
+def _solve(cells: DataFrame) -> DataFrame:
+    """Conjugate gradients. The vectors are columns of a table with one row per store."""
     plain = cells.groupBy("store_id").agg(
         F.sum("n").alias("rentals"), F.expr("sum(days) / sum(n) AS mean_days")
     )
@@ -42,7 +55,7 @@ def adjusted_days_by_store(rental: DataFrame, inventory: DataFrame) -> DataFrame
         "store-effects",
     )
     for _ in range(MAX_STEPS):
-        pushed = materialize(_with_excess(cells, stores, "direction", "n * direction"), "store-step")
+        pushed = materialize(_with_excess(cells, stores, "direction", "n * direction"), "step")
         sums = pushed.selectExpr(
             "sum(rentals) AS rentals",
             "sum(residual * residual / rentals) AS misfit",

@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelreport.operators.joins import shuffle_partitions, split_by_likeness
+from reelreport.operators.joins import split_by_likeness
+from reelreport.operators.sizes import shuffle_partitions
 from reelreport.schemas import DETAIL_COLUMNS
 
 ADDS_ROW = "op IN ('INSERT', 'UPDATE')"

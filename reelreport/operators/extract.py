@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelreport.functions.days import as_days_rented, nearest_days, time_kept
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.joins import Lookup, join_lookups
+from reelreport.operators.sizes import is_small
 from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
 from reelreport.sources.tables import Sources
 
@@ -73,8 +74,12 @@ def trace_detail(sources: Sources, rentals: DataFrame) -> DataFrame:
         "return_date",
         nearest_days(time_kept()).alias("days"),
     )
+    payments = sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
+    if is_small(payments) and is_small(rentals):
+        # Broadcasting one would leave all that follows to the single task that scans the other.
+        payments = payments.hint("shuffle_hash")
     joined = join_lookups(
-        sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid"),
+        payments,
         Lookup(rentals, "rental_id"),
         copy_lookup(sources.inventory),
         film_lookup(sources.film, *_FILM_COLUMNS),

@@ -87,24 +87,26 @@ def _predecessors(changes: DataFrame) -> DataFrame:
     """
     image = F.struct(*DETAIL_COLUMNS)
     moves = feed_moves(changes).select(
-        F.xxhash64(image).alias("print"), image.alias("image"), "change_id", "copies"
+        F.xxhash64(image).alias("digest"), image.alias("image"), "change_id", "copies"
     )
-    blocks = materialize(in_ordered_blocks(moves, ["print", "change_id"]), "lineage-blocks")
+    blocks = materialize(in_ordered_blocks(moves, ["digest", "change_id"]), "lineage-blocks")
     blocks = blocks.withColumn("producer", F.expr("IF(copies > 0, change_id, NULL)"))
 
     earlier_blocks = (
-        Window.partitionBy("print", "image")
+        Window.partitionBy("digest", "image")
         .orderBy("block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    last_of_each_block = blocks.groupBy("block").agg(F.max("digest").alias("digest"))
     inherited = (
-        blocks.groupBy("print", "image", "block")
+        blocks.join(F.broadcast(last_of_each_block), "digest", "semi")
+        .groupBy("digest", "image", "block")
         .agg(F.max("producer").alias("producer"))
         .withColumn("producer", F.max("producer").over(earlier_blocks))
         .where("producer IS NOT NULL")
     )
     # Inherited rows have no change_id and sort first. A change's removal sorts before its addition.
-    so_far = Window.partitionBy("print", "image", "block").orderBy("change_id", "copies")
+    so_far = Window.partitionBy("digest", "image", "block").orderBy("change_id", "copies")
     return (
         blocks.unionByName(inherited, allowMissingColumns=True)
         .withColumn("producer", F.max("producer").over(so_far))

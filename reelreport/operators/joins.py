@@ -11,12 +11,14 @@ whose partitioning the next join or aggregate reuses, which is just how the film
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence, Set
+from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelreport.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 from reelreport.sources.scratch import materialize
 
 SAMPLE_BYTES = 2 << 20
@@ -27,44 +29,49 @@ MAX_FILTER_VALUES = 2_000
 
 
 class Lookup(NamedTuple):
-    """A table with only a few rows per value of ``key``, to join as 'inner' or 'left'."""
+    """A table with only a few rows per value of the id ``key``, to join as 'inner' or 'left'."""
 
     table: DataFrame
     key: str
     how: str = "inner"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the figure by which Spark itself decides to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of ``rows`` starts with."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
     """Join ``rows`` to each lookup in turn. A key may be a column of an earlier lookup.
 
     A hot key's rows are dealt out by the column ``spread_by``, which should have many values.
-    That salt is deterministic, so a rerun task sends each row where its first attempt did. The
-    sample only steers where rows go: the result is always that of the plain joins.
+    Sizes and samples only steer where rows go: the result is always that of the plain joins.
+    """
+    large = [not is_small(lookup.table) for lookup in lookups]
+    if not any(large):
+        return _join_salted(rows, lookups, {}, spread_by)
+    if not is_small(rows):
+        shuffled_keys = {lookup.key for lookup in compress(lookups, large)}
+        return _join_salted(rows, lookups, _find_hot_keys(rows, lookups, shuffled_keys), spread_by)
+
+    # A small batch is broadcast to each large table in turn, which is then scanned, not shuffled.
+    table, key, how = lookups[0]
+    if large[0] and how == "left":
+        table = table.join(rows.select(key), key, "semi")
+    rows = rows.join(table, key, how)
+    rows = materialize(rows, "batch") if any(large[1:]) else rows
+    return join_lookups(rows, *lookups[1:], spread_by=spread_by)
+
+
+def _join_salted(
+    rows: DataFrame, lookups: Sequence[Lookup], hot_keys: Mapping[str, list], spread_by: str
+) -> DataFrame:
+    """The salt is deterministic, so a rerun task sends each row where its first attempt did.
+
+    Lookups on the same key share their salt, and with it one shuffle.
     """
-    hot_keys = _find_hot_keys(rows, lookups)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salt_columns: list[str] = []
     for table, key, how in lookups:
         if not hot_keys.get(key):
             rows = rows.join(table, key, how)
             continue
-        is_hot, salt = F.col(key).isin(hot_keys[key]), f"salt_of_{key}"
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+        is_hot, salt = _is_one_of(key, hot_keys[key]), f"salt_of_{key}"
         if salt not in salt_columns:
             salt_columns.append(salt)
             dealt = F.pmod(F.hash(spread_by), F.lit(salts))
@@ -75,23 +82,17 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame
     return rows.drop(*salt_columns) if salt_columns else rows
 
 
-def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[str, list]:
-    """The hot values of each key that needs a shuffle, from a sample sent down the same joins."""
-    if is_small(rows):
-        return {}
-    unexamined = {lookup.key for lookup in lookups if not is_small(lookup.table)}
+def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -> dict[str, list]:
+    """The hot values of each of ``keys``, from a sample that is sent down the same joins."""
     sample = rows.sample(min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows))), seed=0)
-    keys = {lookup.key for lookup in lookups}
-    hot_keys = {}
+    needed = {lookup.key for lookup in lookups}
+    hot_keys: dict[str, list] = {}
     for table, key, how in lookups:
-        if key in unexamined:
-            unexamined.remove(key)
-            if unexamined:
-                sample = materialize(sample.select(*keys.intersection(sample.columns)), "sample")
+        if key in keys - hot_keys.keys():
+            if len(hot_keys) + 1 < len(keys):
+                sample = materialize(sample.select(*needed.intersection(sample.columns)), "sample")
             shuffled = sample if how == "left" else sample.where(F.isnotnull(key))
             hot_keys[key] = _frequent_values(shuffled, key)
-        if not unexamined:
-            break
         sample = sample.join(table, key, how)
     return hot_keys
 
@@ -106,6 +107,12 @@ def _frequent_values(sample: DataFrame, key: str) -> list:
     return [row[key] for row in largest[1:] if row.n > max(1, half_a_partition)]
 
 
+def _is_one_of(column: str, ids: Sequence[int | None]) -> Column:
+    """Like ``isin``, which would make a call to the JVM for each of the many ids."""
+    listed = ", ".join(f"{value:d}" for value in sorted(set(ids) - {None}))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def split_by_likeness(
     rows: DataFrame, others: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -124,9 +131,9 @@ def split_by_likeness(
 
 
 def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Skip stored rows that cannot agree with ``others`` in ``columns``, if those are only a few.
+    """Skip stored rows that differ from all ``others`` in the id ``columns``, if those are few.
 
-    Their values become a filter, by which Parquet passes over whole files of a clustered table.
+    Their ids become a filter, by which Parquet passes over whole files of a clustered table.
     """
     if is_small(rows):
         return rows
@@ -134,8 +141,7 @@ def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> D
     if len(few) > MAX_FILTER_VALUES:
         return rows
     for column in columns:
-        values = sorted({row[column] for row in few} - {None})
-        rows = rows.where(F.col(column).isin(values) | F.isnull(column))
+        rows = rows.where(_is_one_of(column, [row[column] for row in few]) | F.isnull(column))
     return rows
 
 

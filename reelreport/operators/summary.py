@@ -116,5 +116,6 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         *SUMMARY_KEYS,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
         " ELSE 'altered' END AS change",
-        *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in SUMMARY_MEASURES),
+        *(f"old.{name} AS old_{name}" for name in SUMMARY_MEASURES),
+        *(f"new.{name} AS new_{name}" for name in SUMMARY_MEASURES),
     )

@@ -14,6 +14,7 @@ from reelreport.operators.joins import not_among
 from reelreport.plans.tables import EDITS, EXTRACTED, covering, layout_of, window_of
 from reelreport.plans.upkeep import follow_moves
 from reelreport.schemas import DETAIL_COLUMNS
+from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot
 from reelreport.sources.tables import Sources
 
@@ -28,9 +29,11 @@ def append_extracted(snapshot: Snapshot, traced: DataFrame) -> Snapshot:
 
 def merge_payments(snapshot: Snapshot, sources: Sources, payments: DataFrame) -> Snapshot:
     """Add the detail rows of payments that were posted after the load, each payment only once."""
+    if snapshot.notes.get("streamed"):
+        raise ValueError("this report takes its payments from a stream; send these there too")
     payments = payments.select("payment_id", "rental_id", "amount")
     fresh = not_among(payments, snapshot.read(EXTRACTED), "payment_id")
-    sources = replace(sources, payment=fresh.dropDuplicates(["payment_id"]))
+    sources = replace(sources, payment=materialize(fresh.dropDuplicates(["payment_id"]), "fresh"))
     return append_extracted(snapshot, trace_window(sources, window_of(snapshot)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.changes import apply_moves, as_moves
 from reelreport.operators.extract import TRACED_DETAIL
-from reelreport.operators.joins import estimated_bytes
+from reelreport.operators.sizes import estimated_bytes
 from reelreport.operators.summary import TOTALS
 from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
 from reelreport.schemas import SUMMARY as SUMMARY_SCHEMA

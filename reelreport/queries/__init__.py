@@ -1,8 +1,8 @@
 """Ready-made runs of every job and analysis, for the summer 2005 report.
 
 Each takes ``(spark, data_dir)``, reads the input tables from that folder and returns a DataFrame.
-Those that store tables do so in a fresh folder under ``spark.checkpoint.dir``. They double as
-examples of how the library's parts fit together.
+Those that store tables do so in a fresh folder under ``spark.checkpoint.dir``, which lasts until
+the application ends. They double as examples of how the library's parts fit together.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. The tests hold
 the two against each other.

@@ -54,7 +54,8 @@ def late_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     late_risk.train_late_risk(sources, REPORT_DATE, path)
     later = sources.rental.where(F.col("rental_date") >= wall_clock(REPORT_DATE))
     scored = late_risk.score_late_risk(late_risk.checkouts(sources, later), path)
-    return late_risk.with_outcome(scored, sources.payment).select("rental_id", "late", "probability")
+    labelled = late_risk.with_outcome(scored, sources.payment)
+    return labelled.select("rental_id", "late", "probability")
 
 
 def next_quarter_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ TOP_TEN_PER_GENRE = f"""
 
 TOP_TEN_PER_STORE = f"""
     WITH stores AS (
-        SELECT *, (row_number() OVER (PARTITION BY store_id ORDER BY {MOST_RENTED}))::INT AS position
+        SELECT *,
+            (row_number() OVER (PARTITION BY store_id ORDER BY {MOST_RENTED}))::INT AS position
         FROM (SELECT store_id, {KEYS}, count(*) AS times_rented FROM {DETAIL} GROUP BY ALL)
     ), overall AS (
         SELECT {KEYS}, row_number() OVER (ORDER BY {MOST_RENTED}) AS chain_position FROM {SUMMARY}

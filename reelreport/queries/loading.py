@@ -135,7 +135,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see before a refresh, after it stops between its two loads, and once restarted."""
+    """What readers see before a refresh, when it stops between its loads, and after a restart."""
     sources, path = Sources.from_parquet(spark, data_dir), scratch_path(spark, "report")
     reader = Report(spark, path)
 
@@ -148,7 +148,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advance the stored 90-day report by a week: each group's rows out and in, and new measures."""
+    """Advance the stored 90-day report by a week: each group's rows out and in, and measures."""
     sources, report = Sources.from_parquet(spark, data_dir), new_report(spark)
     old = report.rolling_refresh(sources, REPORT_DATE)
     new = report.advance(sources, REPORT_DATE + timedelta(days=7))
@@ -168,7 +168,7 @@ def rolling_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def late_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the report with the payments posted by then, merge the later ones, and count their rows."""
+    """Load the report with the payments posted by then, and merge and count the later ones."""
     sources, report = Sources.from_parquet(spark, data_dir), new_report(spark)
     is_later = F.coalesce(F.col("payment_date") > wall_clock(REPORT_DATE), F.lit(False))
     loaded = report.refresh(replace(sources, payment=sources.payment.where(~is_later)), SUMMER)

@@ -32,7 +32,7 @@ HANDOVER = datetime(2005, 10, 1)
 
 
 class PlannedStop(Exception):
-    """Ends a stream at its most awkward moment: a batch is published, its progress not yet saved."""
+    """Ends a stream at its worst moment: a batch is published, but its progress not yet saved."""
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -39,12 +40,15 @@ def build_session(
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs side by side, in the caller's job group, and wait for all of them."""
     with ThreadPoolExecutor(len(jobs)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for job in jobs
+        ]
         return [job.result() for job in running]
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows as a DataFrame. Through Arrow, Spark knows its size and starts no Python worker."""
+    """A few rows as a DataFrame. Sent as Arrow, they have a known size and need no Python task."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)

@@ -88,4 +88,5 @@ def _checked(field: StructField) -> str:
         value = f"try_validate_utf8(string(encode({name}, '{_BYTE_FOR_BYTE}')))"
     else:
         return name
-    return f"IF({name} IS NULL, NULL, coalesce({value}, raise_error('unreadable {name}: ' || {name})))"
+    failure = f"raise_error('unreadable {name}: ' || {name})"
+    return f"IF({name} IS NULL, NULL, coalesce({value}, {failure}))"

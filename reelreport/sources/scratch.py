@@ -1,14 +1,39 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+They go into folders that this module makes up and creates, and it removes no others.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelreport.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+class _OwnFolder(Folder):
+    """A newly made folder with a unique name: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/reelreport-{uuid.uuid4().hex}")
+        self.make_folder("")
+
+    def remove(self) -> None:
+        self._fs.delete(self._resolve(""), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._resolve(""))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,8 +48,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/reelreport/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts until the application, or the ``temporary_scratch`` block, ends."""
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results when it ends, so that a stream doesn't hoard them."""
+    folder = _OwnFolder(spark, _application_folder(spark))
+    outer = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,3 +73,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = _OwnFolder(spark, shared)
+        folder.remove_at_exit()
+        _application_folders[shared] = folder.path
+    return _application_folders[shared]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelreport.operators.joins import shuffle_partitions
+from reelreport.operators.sizes import shuffle_partitions
 from reelreport.schemas import BIGINT, schema_of
 from reelreport.sources.store import Snapshot, Table, TableStore
 from reelreport.streaming.runner import StreamOptions, publish_stream
@@ -52,7 +52,7 @@ def track_hit_films(
 
 
 def merge_counters(counts: DataFrame, counters: int) -> DataFrame:
-    """Reduce film counts to ``counters`` per store: shard by shard first, so a big store is split."""
+    """Reduce film counts to ``counters`` per store; by shards first, so a big store is split."""
     per_film = counts.groupBy("store_id", "film_id").agg(
         F.sum("rentals").alias("rentals"), F.sum("seen").alias("seen")
     )

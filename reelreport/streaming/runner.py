@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelreport.sources.scratch import temporary_scratch
 from reelreport.sources.store import Snapshot, TableStore
 
 Merge = Callable[[Snapshot, DataFrame], Snapshot]
@@ -46,7 +47,8 @@ def publish_stream(
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        published = store.publish(name, merge_once, batch, f"{name} {query_id}", number)
+        with temporary_scratch(store.spark):
+            published = store.publish(name, merge_once, batch, f"{name} {query_id}", number)
         if options.after_batch:
             options.after_batch(number, published)
 

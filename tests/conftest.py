@@ -69,7 +69,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, empty_dir):
     """In turn: tables large enough to judge an estimate by, awkward ones and empty ones."""
-    return {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 @pytest.fixture(scope="session")

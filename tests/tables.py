@@ -149,7 +149,10 @@ def write_empty_tables(folder: Path) -> str:
     return str(folder)
 
 
-_TITLES = ["", " a", "a", "A", "a ", 'say "hi", ok', "c:\\", "a\r\nb", "\u00e9", "e\u0301", "\uffee", "😀"]
+_TITLES = [
+    *("", " a", "a", "A", "a ", 'say "hi", ok', "c:\\", "a\r\nb"),
+    *("\u00e9", "e\u0301", "\uffee", "😀"),
+]
 _FILMS = [-(2**63), -1, 0, 1000, 2**40, 2**63 - 1, *range(1, 25)]
 _MOMENTS = [
     datetime.fromisoformat(day) + timedelta(microseconds=nudge)
@@ -159,7 +162,10 @@ _MOMENTS = [
     )
     for nudge in (-1, 0, 0, 1)
 ]
-_TYPOS = ["", " 7 ", "+7", "-0", "7.", ".5", "1e1", "7\n", "\t7", "٣", "99.995", "32768", "9" * 50, "g"]
+_TYPOS = [
+    *("", " 7 ", "+7", "-0", "7.", ".5", "1e1", "7\n", "\t7", "٣"),
+    *("99.995", "32768", "9" * 50, "g"),
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -178,7 +184,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
     def film(film_id):
         looks = any_of(1950, 1999, 2004, 2010), any_of(1, 90, 120, 32767), any_of(*RATINGS, "pg")
-        terms = any_of(*map(Decimal, ("0", "0.75", "2.95", "-1"))), any_of(-32768, -1, 0, 3, 3, 5, 7)
+        rate = any_of(*map(Decimal, ("0", "0.75", "2.95", "-1")))
+        terms = rate, any_of(-32768, -1, 0, 3, 3, 5, 7)
         return film_id, any_of(*_TITLES), any_of(*_TITLES), *looks, *terms
 
     def rental(rental_id):
@@ -194,12 +201,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     write_empty_tables(folder)
     copies = [(i, hot_or_any(2, *_FILMS, 99), any_of(1, 2, 3, 2**35)) for i in range(2, 60)]
     links = [(dice.choice([*_FILMS, 99]), dice.randrange(8)) for _ in range(55)]
+    most_paid = (0, 7, 1, datetime(2005, 7, 1), datetime(2005, 7, 9))
     sources = {
         "category": list(enumerate(["Drama", "Drama", "drama", "Drama ", "", None, "Épopées"])),
         "film_category": [(1000, 0), (1000, 0), (1000, 1), (1000, 5), *links],
         "film": [film(film_id) for film_id in _FILMS],
         "inventory": [(1, 1000, 1), *copies],
-        "rental": [(0, 7, 1, datetime(2005, 7, 1), datetime(2005, 7, 9)), *map(rental, range(1, 400))],
+        "rental": [most_paid, *map(rental, range(1, 400))],
         "payment": [payment(payment_id) for payment_id in range(700)],
     }
     for name, rows in sources.items():
@@ -220,7 +228,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         )
         known.append(dice.choice([altered(old, **edit)] * 9 + [dice.choice(known)]))
         op = dice.choice(["UPDATE"] * 6 + ["INSERT", "INSERT", "DELETE", "DELETE", "update"])
-        changes += [change(change_id, op, old, known[-1], dice.choice(_MOMENTS))] * dice.randint(1, 2)
+        made = change(change_id, op, old, known[-1], dice.choice(_MOMENTS))
+        changes += [made] * dice.randint(1, 2)
     dice.shuffle(changes)
     write_rows(folder / "detail_change.parquet", CHANGE, changes)
 

@@ -19,7 +19,7 @@ def run(report, tmp_path, capsys):
     """Runs a command line on the shop and returns what it printed."""
     for name, rows in SHOP_ROWS.items():
         write_rows(tmp_path / f"shop/{name}.parquet", SOURCE_SCHEMAS[name], rows)
-    places = {"report": f"--report {report.store.folder.path}", "shop": f"--sources {tmp_path}/shop"}
+    places = {"report": f"--report {tmp_path}/report", "shop": f"--sources {tmp_path}/shop"}
 
     def run_command(line):
         main(shlex.split(line.format(tmp=tmp_path, **places)))

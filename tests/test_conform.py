@@ -36,7 +36,8 @@ VALID = [
     ("rating", "PG-13", "PG-13"),
 ]
 INVALID = [
-    *(("film_id", text, "not_a_number") for text in ("", " ", "+", "+-1", "3.5", "3.", "1 2", "- 1")),
+    *(("film_id", text, "not_a_number") for text in ("", " ", "+", "+-1", "- 1")),
+    *(("film_id", text, "not_a_number") for text in ("3.5", "3.", "1 2")),
     *(("film_id", text, "not_a_number") for text in ("1\n", "\t1", "\u00a01", "２", "1e3", "1L")),
     *(("amount_paid", text, "not_a_number") for text in (".", "1,5", "1.2.3", "$1", "NaN", "1E1")),
     ("film_id", "9223372036854775808", "out_of_range"),
@@ -91,7 +92,12 @@ def test_assigned_values_are_rounded_to_their_column(spark, column, sql, expecte
 
 @pytest.mark.parametrize(
     "column, sql",
-    [("length", "40000"), ("rental_rate", "100"), ("rating", "'X'"), ("genre_name", "repeat('x', 26)")],
+    [
+        ("length", "40000"),
+        ("rental_rate", "100"),
+        ("rating", "'X'"),
+        ("genre_name", "repeat('x', 26)"),
+    ],
 )
 def test_assigned_values_that_cannot_fit_fail_even_without_ansi(cluster_like, column, sql):
     with pytest.raises(SparkRuntimeException, match=f"{column} cannot hold"):

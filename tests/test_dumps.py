@@ -15,7 +15,7 @@ from reelreport.sources.dumps import read_dumps, write_dumps
 from tests.compare import bag
 from tests.tables import SHOP, SHOP_SUMMARY, WINDOW, shop
 
-PIECES = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\u2028", "😀", "\\N", "null"]
+PIECES = ["", "\\N", "null", *' ,"\\\n\r\t\0#\ufeff\u2028😀']
 
 
 def export_by_hand(folder, line_end="\n", **replaced):
@@ -30,14 +30,18 @@ def export_by_hand(folder, line_end="\n", **replaced):
 def test_every_value_survives_the_round_trip(cluster_like, tmp_path):
     texts = [None, "x" * 100_000, *map("".join, product(PIECES, repeat=3))]
     films = [(i, text, text, None, None, text, None, None) for i, text in enumerate(texts)]
-    moments = [datetime.min, datetime.max, datetime(2005, 10, 16, 0, 30, 0, 1), datetime(1582, 10, 10)]
+    skipped_by_clocks = datetime(2005, 10, 16, 0, 30, 0, 1), datetime(1582, 10, 10)
+    moments = [datetime.min, datetime.max, *skipped_by_clocks]
     replaced = {
         "category": list(enumerate(texts)),
         "film": films,
         "rental": [(i, None, None, moment, None) for i, moment in enumerate(moments)],
         "inventory": [],
     }
-    tables = {name: small_table(cluster_like, rows, SOURCE_SCHEMAS[name]) for name, rows in replaced.items()}
+    tables = {
+        name: small_table(cluster_like, rows, SOURCE_SCHEMAS[name])
+        for name, rows in replaced.items()
+    }
     sources = replace(shop(cluster_like), **tables)
     write_dumps(sources, str(tmp_path))
     restored = read_dumps(cluster_like, str(tmp_path))

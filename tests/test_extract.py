@@ -38,7 +38,8 @@ def test_rentals_that_the_shop_report_leaves_out(spark):
 
 
 @pytest.mark.parametrize(
-    "dates", [(None, date(2005, 8, 23)), (date(2005, 5, 24), None), (date(2005, 8, 23), date(2005, 5, 24))]
+    "dates",
+    [(None, date(2005, 8, 23)), (date(2005, 5, 24), None), (date(2005, 8, 23), date(2005, 5, 24))],
 )
 def test_missing_or_reversed_dates_select_nothing(spark, dates):
     assert extract_detail(shop(spark), ReportWindow(*dates)).isEmpty()

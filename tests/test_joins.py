@@ -7,6 +7,7 @@ from reelreport import Sources
 from reelreport.operators import joins
 from reelreport.operators.extract import extract_detail
 from reelreport.operators.joins import Lookup, join_lookups
+from reelreport.operators.sizes import estimated_bytes, is_small
 from reelreport.session import small_table
 from tests.compare import bag, plan_of
 from tests.tables import WINDOW
@@ -29,7 +30,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("hot, how", [("7", "inner"), ("7", "left"), ("NULL", "left"), ("-5", "left")])
+@pytest.mark.parametrize(
+    "hot, how", [("7", "inner"), ("7", "left"), ("NULL", "left"), ("-5", "left")]
+)
 def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_is_lost(wide, hot, how):
     rows = wide.range(ROWS).selectExpr("id", f"IF(id % 3 = 0, {hot}, id % 1100) AS key")
     table = wide.range(2000).selectExpr("id % 1000 AS key", "id AS value")
@@ -51,7 +54,8 @@ def test_a_key_that_only_becomes_hot_through_an_earlier_join_is_spread(wide):
 def test_small_lookups_are_left_to_spark_to_broadcast(sample_sources):
     plan = plan_of(extract_detail(sample_sources, WINDOW))
     assert "salt_of" not in plan
-    assert "Exchange hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 4
+    assert plan.count("Exchange hashpartitioning") == plan.count("hashpartitioning(rental_id") == 2
 
 
 def test_large_sources_are_never_broadcast_and_film_joins_share_one_shuffle(wide, data_root):
@@ -85,3 +89,20 @@ def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(sp
     fresh = joins.not_among(spark.range(-2, 2), spark.range(5_000_000), "id")
     assert sorted(row.id for row in fresh.collect()) == [-2, -1]
     assert "LeftSemi, BuildRight" in plan_of(fresh)
+
+
+@pytest.mark.parametrize("how, unmatched", [("inner", []), ("left", [(-1, None, None)])])
+def test_a_small_batch_meets_large_lookups_without_shuffling_them(spark, how, unmatched):
+    copies = spark.range(2_000_000).selectExpr("id AS copy", "id + 1 AS film")
+    films = spark.range(2_000_000).selectExpr("id AS film", "-id AS title")
+    batch = spark.range(-1, 2).toDF("copy")
+    lookups = Lookup(copies, "copy", how), Lookup(films, "film", how)
+    joined = join_lookups(batch, *lookups, spread_by="copy").select("copy", "film", "title")
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert sorted(joined.collect()) == [*unmatched, (0, 1, -1), (1, 2, -2)]
+
+
+def test_a_table_without_statistics_is_sized_by_counting(spark):
+    rows = spark.createDataFrame([(1,), (2,)], "id bigint")
+    assert not is_small(rows)
+    assert 0 < estimated_bytes(rows) < 1000

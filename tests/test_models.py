@@ -28,7 +28,7 @@ from tests.tables import WINDOW
 def summary_of(spark, films):
     """A summary from (times rented, times late, days allowed) per film."""
     rows = [
-        (film_id, None, None, days, rented, late, Decimal(days), Decimal(0), Decimal(100 * late // rented))
+        (film_id, None, None, days, rented, late, *map(Decimal, (days, 0, 100 * late // rented)))
         for film_id, (rented, late, days) in enumerate(films)
     ]
     return small_table(spark, rows, SUMMARY)
@@ -67,12 +67,14 @@ def assert_maximises_likelihood(fitted, films):
     chance = np.exp(-np.logaddexp(0, -design @ [row.coefficient for row in fitted]))
     covariance = np.linalg.inv(design.T * (rented * chance * (1 - chance)) @ design)
     assert covariance @ design.T @ (late - rented * chance) == pytest.approx([0, 0, 0], abs=1e-9)
-    assert [row.std_error for row in fitted] == pytest.approx(np.sqrt(np.diag(covariance)), rel=1e-7)
+    std_errors = np.sqrt(np.diag(covariance))
+    assert [row.std_error for row in fitted] == pytest.approx(std_errors, rel=1e-7)
 
 
 def test_late_odds_maximise_the_likelihood(spark, data_dir):
     columns = "times_rented, times_returned_late, rental_duration"
-    films = exact(data_dir, f"SELECT {columns} FROM {SUMMARY_SQL} WHERE rental_duration IS NOT NULL")
+    known = f"{SUMMARY_SQL} WHERE rental_duration IS NOT NULL"
+    films = exact(data_dir, f"SELECT {columns} FROM {known}")
     fitted = estimating.late_odds_by_popularity(spark, data_dir).collect()
     assert [row.term for row in fitted] == ["intercept", "log_times_rented", "rental_duration"]
     if films:
@@ -136,9 +138,10 @@ def test_adjusted_days_with_a_chain_of_stores_a_separate_pair_and_a_loner(spark)
     rentals = [(film, store, (i * 37 % 23 - 2) / 4) for i, (film, store) in enumerate(cells)]
     out = datetime(2005, 1, 1)
     rental = [(i, i, None, out, out + timedelta(days)) for i, (*_, days) in enumerate(rentals)]
+    inventory = [(i, *cell) for i, cell in enumerate(cells)]
     fitted = adjusted_days_by_store(
         small_table(spark, rental, SOURCE_SCHEMAS["rental"]),
-        small_table(spark, [(i, *cell) for i, cell in enumerate(cells)], SOURCE_SCHEMAS["inventory"]),
+        small_table(spark, inventory, SOURCE_SCHEMAS["inventory"]),
     )
     *_, loner = stores = sorted(fitted.collect())
     assert np.array(stores) == pytest.approx(dense_store_effects(rentals), abs=1e-8)
@@ -180,7 +183,8 @@ def test_late_risk_ignores_what_happens_after_the_cutoff(sample_sources, tmp_pat
         rental=rental.withColumn("return_date", backdated),
         payment=sample_sources.payment.join(rental.where(is_later), "rental_id", "anti"),
     )
-    assert probabilities(tampered, "b") == pytest.approx(probabilities(sample_sources, "a"), abs=1e-9)
+    untampered = probabilities(sample_sources, "a")
+    assert probabilities(tampered, "b") == pytest.approx(untampered, abs=1e-9)
 
 
 def test_forecast_shares_are_a_distribution_next_to_the_true_one(spark, data_dir):
@@ -212,7 +216,8 @@ def test_forecast_ignores_the_quarter_that_it_predicts(sample_sources):
         return dict(forecast_shares(sources, date(2005, 10, 1)).drop("actual_share").collect())
 
     past = sample_sources.rental.where("rental_date < '2005-10-01'").drop("return_date")
-    assert predicted(replace(sample_sources, rental=past)) == pytest.approx(predicted(sample_sources))
+    without_the_future = predicted(replace(sample_sources, rental=past))
+    assert without_the_future == pytest.approx(predicted(sample_sources))
 
 
 def test_forecast_without_history_follows_the_stock(sample_sources):

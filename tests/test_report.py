@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -145,7 +145,7 @@ def test_any_batching_and_redelivery_of_a_feed_keeps_both_tables_right(spark, lo
     loaded.store.publish("reset", lambda now: loaded.store.at(1))
     arrived = []
     for number in range(3):
-        batch = [change(i, *edit) for i, (edit, batches) in enumerate(deliveries) if number in batches]
+        batch = [change(i, *edit) for i, (edit, when) in enumerate(deliveries) if number in when]
         arrived += batch
         assert_holds(loaded.apply_changes(feed(spark, *batch)), model.changed(SHOP_DETAIL, arrived))
     assert loaded.read() == loaded.apply_changes(feed(spark, *arrived))
@@ -200,7 +200,8 @@ def test_repair_reports_visible_drift_and_also_mends_what_rounding_hides(spark,
 
 def test_entries_are_loaded_once_and_a_bad_one_blocks_no_other(spark, loaded):
     typed = tuple(map(str, ALPHA))
-    entries = small_table(spark, [(1, *typed), (2, *typed), (3, *altered(typed, rating="g"))], ENTRY)
+    mistyped = altered(typed, rating="g")
+    entries = small_table(spark, [(1, *typed), (2, *typed), (3, *mistyped)], ENTRY)
     first, again = loaded.load_entries(entries), loaded.load_entries(entries)
     assert_holds(again, [*SHOP_DETAIL, ALPHA, ALPHA])
     assert bag(first.refused_fields()) == bag(again.refused_fields())

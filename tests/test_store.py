@@ -2,14 +2,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reelreport.schemas import BIGINT, schema_of
 from reelreport.session import run_together
 from reelreport.sources import store as store_module
-from reelreport.sources.scratch import materialize, shared_folder
+from reelreport.sources.scratch import materialize, shared_folder, temporary_scratch
 from reelreport.sources.store import MissingTable, PublishConflict, Table, TableStore
 
 NUMBERS = Table(schema_of(id=BIGINT), {"parity": "id % 2"}, ["id"])
@@ -103,7 +105,8 @@ def test_unused_folders_spare_kept_versions_and_recent_writes(spark, store):
 
 
 def test_a_store_can_live_under_a_path_with_spaces(spark, tmp_path):
-    assert ids(TableStore(spark, tmp_path / "year=2005" / "my reports").publish("add", add, 2)) == [0, 1]
+    store = TableStore(spark, tmp_path / "year=2005" / "my reports")
+    assert ids(store.publish("add", add, 2)) == [0, 1]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -111,6 +114,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_temporary_results_are_removed_and_no_others(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with temporary_scratch(spark):
+        (passing,) = run_together(spark, partial(materialize, spark.range(1), "passing"))
+        file = Path(urlparse(passing.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert lasting.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
