@@ -15,9 +15,10 @@ from collections.abc import Mapping, Sequence, Set
 from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreport.operators.pruning import narrow_scan
 from reelreport.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 from reelreport.sources.scratch import materialize
 
@@ -25,7 +26,6 @@ SAMPLE_BYTES = 2 << 20
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 MAX_FINGERPRINTS = 2_000_000
-MAX_FILTER_VALUES = 2_000
 
 
 class Lookup(NamedTuple):
@@ -51,6 +51,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame
 
     # A small batch is broadcast to each large table in turn, which is then scanned, not shuffled.
     table, key, how = lookups[0]
+    table = narrow_scan(table, rows, [key])
     if large[0] and how == "left":
         table = table.join(rows.select(key), key, "semi")
     rows = rows.join(table, key, how)
@@ -71,7 +72,7 @@ def _join_salted(
             rows = rows.join(table, key, how)
             continue
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-        is_hot, salt = _is_one_of(key, hot_keys[key]), f"salt_of_{key}"
+        is_hot, salt = F.col(key).isin(hot_keys[key]), f"salt_of_{key}"
         if salt not in salt_columns:
             salt_columns.append(salt)
             dealt = F.pmod(F.hash(spread_by), F.lit(salts))
@@ -107,12 +108,6 @@ def _frequent_values(sample: DataFrame, key: str) -> list:
     return [row[key] for row in largest[1:] if row.n > max(1, half_a_partition)]
 
 
-def _is_one_of(column: str, ids: Sequence[int | None]) -> Column:
-    """Like ``isin``, which would make a call to the JVM for each of the many ids."""
-    listed = ", ".join(f"{value:d}" for value in sorted(set(ids) - {None}))
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
 def split_by_likeness(
     rows: DataFrame, others: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -130,21 +125,6 @@ def split_by_likeness(
     return rows.join(known, alike, "semi"), rows.join(known, alike, "anti")
 
 
-def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Skip stored rows that differ from all ``others`` in the id ``columns``, if those are few.
-
-    Their ids become a filter, by which Parquet passes over whole files of a clustered table.
-    """
-    if is_small(rows):
-        return rows
-    few = others.select(*columns).take(MAX_FILTER_VALUES + 1)
-    if len(few) > MAX_FILTER_VALUES:
-        return rows
-    for column in columns:
-        rows = rows.where(_is_one_of(column, [row[column] for row in few]) | F.isnull(column))
-    return rows
-
-
 def not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` does not occur in ``known``.
 
@@ -153,7 +133,7 @@ def not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """
     known = known.select(key)
     if not is_small(known) and is_small(rows.select(key)):
-        known = known.join(rows.select(key), key, "semi")
+        known = narrow_scan(known, rows, [key]).join(rows.select(key), key, "semi")
     return rows.join(known, key, "anti")
 
 

@@ -21,40 +21,20 @@ from reelreport.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEASURES,
 TOTALS = ("detail_rows", "late_rows", "days_count", "days_sum", "overrun_count", "overrun_sum")
 
 
-def total_up(detail: DataFrame, within: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """The additive totals of each summary group.
+def total_up(detail: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The additive totals of each summary group, separately for each value of ``within``."""
+    keys = (*within, *SUMMARY_KEYS)
+    return _add_up(detail.select(*keys, *_contributions(F.expr("1L"))), keys)
 
-    ``within`` names further columns to group by. ``weight`` names a column that says how often
-    each row counts; a negative weight takes the row out.
-    """
-    copies = F.col(weight) if weight else F.lit(1).cast("long")
-    late = overpaid()
-    days = F.col("days_rented")
-    overrun = F.when(late, days_over())
-    terms = (
-        copies,
-        F.when(late, copies),
-        F.when(days.isNotNull(), copies),
-        days * copies,
-        F.when(overrun.isNotNull(), copies),
-        overrun * copies,
-    )
-    zero = F.lit(0)
-    return detail.groupBy(*within, *SUMMARY_KEYS).agg(
-        *(F.sum(F.coalesce(term, zero)).alias(name) for name, term in zip(TOTALS, terms))
-    )
 
+def adjust_totals(totals: DataFrame, moves: DataFrame) -> DataFrame:
+    """The totals after adding each detail row of ``moves`` as often as its ``copies`` say.
 
-def add_totals(totals: DataFrame, difference: DataFrame) -> DataFrame:
-    """The sum of two sets of totals. A group left without rows disappears."""
-    columns = (*SUMMARY_KEYS, *TOTALS)
-    return (
-        totals.select(*columns)
-        .unionByName(difference.select(*columns))
-        .groupBy(*SUMMARY_KEYS)
-        .agg(*(F.sum(name).alias(name) for name in TOTALS))
-        .where("detail_rows > 0")
-    )
+    Negative copies take the row out, and a group left without rows disappears.
+    """
+    differences = moves.select(*SUMMARY_KEYS, *_contributions(F.col("copies")))
+    both = totals.select(*SUMMARY_KEYS, *TOTALS).unionByName(differences)
+    return _add_up(both, SUMMARY_KEYS).where("detail_rows > 0")
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
@@ -119,3 +99,22 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         *(f"old.{name} AS old_{name}" for name in SUMMARY_MEASURES),
         *(f"new.{name} AS new_{name}" for name in SUMMARY_MEASURES),
     )
+
+
+def _contributions(copies: Column) -> list[Column]:
+    """What so many copies of a detail row add to each total."""
+    late, days, zero = overpaid(), F.col("days_rented"), F.lit(0)
+    overrun = F.when(late, days_over())
+    terms = {
+        "detail_rows": copies,
+        "late_rows": F.when(late, copies),
+        "days_count": F.when(days.isNotNull(), copies),
+        "days_sum": days * copies,
+        "overrun_count": F.when(overrun.isNotNull(), copies),
+        "overrun_sum": overrun * copies,
+    }
+    return [F.coalesce(terms[name], zero).alias(name) for name in TOTALS]
+
+
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))

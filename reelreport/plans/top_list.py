@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from reelreport.analysis.popularity import top_films
+from reelreport.operators.sizes import is_small
 from reelreport.plans.tables import SUMMARY, read_summary
 from reelreport.sources.store import Snapshot, Step, Table
 
@@ -28,8 +32,22 @@ def with_top_list(step: Step) -> Step:
 
 
 def _relist(snapshot: Snapshot) -> Snapshot:
-    """Counts can fall, so an untouched film may enter: the list comes from the whole summary."""
     if SUMMARY not in snapshot:
         return snapshot.drop(TOP_FILMS)
-    best = top_films(read_summary(snapshot), snapshot.notes["top_count"])
+    count = snapshot.notes["top_count"]
+    best = top_films(_contenders(snapshot, count), count)
     return snapshot.put(TOP_FILMS, Table(best.schema)).append(TOP_FILMS, best)
+
+
+def _contenders(snapshot: Snapshot, count: int) -> DataFrame:
+    """The summary rows that can be on the list.
+
+    Usually enough rows still reach the old list's lowest count, and Parquet's statistics skip
+    almost all others. But counts can fall, and then any film may enter, even an untouched one.
+    """
+    summary = read_summary(snapshot)
+    if TOP_FILMS not in snapshot or is_small(summary):
+        return summary
+    (lowest,) = snapshot.read(TOP_FILMS).agg(F.min("times_rented")).first()
+    reaching = summary.where(F.col("times_rented") >= lowest)
+    return reaching if reaching.count() >= count else summary

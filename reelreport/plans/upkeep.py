@@ -11,7 +11,7 @@ from reelreport.operators.changes import effective_moves
 from reelreport.operators.joins import narrow_scan, split_by_likeness
 from reelreport.operators.summary import (
     TOTALS,
-    add_totals,
+    adjust_totals,
     differing_groups,
     total_up,
     with_measures,
@@ -69,7 +69,7 @@ def follow_moves(
     if after.notes.get("feed_applied"):
         held = narrow_scan(read_detail_moves(before, film_bucket=buckets), moves, ROW_ORDER)
         moves = effective_moves(held, moves)
-    adjusted = with_measures(add_totals(affected, total_up(moves, weight="copies")))
+    adjusted = with_measures(adjust_totals(affected, moves))
     return after.overwrite(SUMMARY, others.unionByName(adjusted), film_bucket=buckets)
 
 

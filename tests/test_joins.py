@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelreport import Sources
-from reelreport.operators import joins
+from reelreport.operators import joins, pruning
 from reelreport.operators.extract import extract_detail
 from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.operators.sizes import estimated_bytes, is_small
@@ -80,9 +80,15 @@ def test_nothing_is_broadcast_beyond_the_limit_on_fingerprints(wide, monkeypatch
 
 def test_a_scan_is_narrowed_only_by_few_values_and_keeps_nulls(wide):
     rows = small_table(wide, [(1,), (2,), (None,)], "id bigint")
-    assert set(bag(joins.narrow_scan(rows, wide.range(2), ["id"]))) == {(1,), (None,)}
-    many = wide.range(5, 6 + joins.MAX_FILTER_VALUES)
-    assert joins.narrow_scan(rows, many, ["id"]).count() == 3
+    assert set(bag(pruning.narrow_scan(rows, wide.range(2), ["id"]))) == {(1,), (None,)}
+    many = wide.range(5, 6 + pruning.MAX_ROWS)
+    assert pruning.narrow_scan(rows, many, ["id"]).count() == 3
+
+
+def test_ids_are_covered_by_ranges_parted_at_the_widest_gaps():
+    assert pruning.covering_ranges([-9, 1, 2, 4, 50, 51], 3) == [(-9, -9), (1, 4), (50, 51)]
+    assert pruning.covering_ranges([1, 2], 3) == [(1, 1), (2, 2)]
+    assert pruning.covering_ranges([], 3) == []
 
 
 def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(spark):

@@ -216,10 +216,14 @@ def test_a_film_lookup_opens_one_bucket_and_pushes_its_filter_down(loaded):
     assert loaded.read().film_detail(404).isEmpty()
 
 
-def test_the_kept_top_list_follows_every_kind_of_write(spark, loaded):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_the_kept_top_list_follows_every_kind_of_write(request, session, tmp_path):
     def leader(version):
         return [row.film_id for row in version.top_films(1).collect()]
 
+    spark = request.getfixturevalue(session)
+    loaded = Report(spark, str(tmp_path))
+    loaded.refresh(shop(spark), WINDOW)
     assert leader(loaded.keep_top_list(2)) == [1]
     assert leader(loaded.delete("film_id IN (1, 2)")) == [3]
     assert leader(loaded.refresh(shop(spark), WINDOW)) == [1]
