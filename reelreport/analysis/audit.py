@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.extract import genre_links, returned_in
+from reelreport.operators.extract import genre_links, payments_near, returned_in
 from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.schemas import RATINGS
 from reelreport.sources.tables import Sources
@@ -73,14 +73,16 @@ def extract_exclusions(sources: Sources, window: ReportWindow) -> DataFrame:
     """The window's rentals that have no detail row, each with the first join that it fails."""
     copies = sources.inventory.selectExpr("inventory_id", "film_id", "store_id", "true AS stocked")
     films = sources.film.selectExpr("film_id", "true AS listed")
+    returned = returned_in(sources.rental, window).select("rental_id", "inventory_id")
     rentals = join_lookups(
-        returned_in(sources.rental, window).select("rental_id", "inventory_id"),
+        returned,
         Lookup(copies, "inventory_id", "left"),
         Lookup(films, "film_id", "left"),
         Lookup(genre_links(sources), "film_id", "left"),
         spread_by="rental_id",
     )
-    paid = sources.payment.select("rental_id").distinct().withColumn("paid", F.lit(True))
+    payments = payments_near(sources, returned)
+    paid = payments.select("rental_id").distinct().withColumn("paid", F.lit(True))
     reason = (
         F.when(F.isnull("stocked"), "no_copy")
         .when(F.isnull("listed"), "no_film")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelreport.functions.lateness import overpaid
 from reelreport.functions.numbers import money_total
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.extract import copy_lookup, returned_in
+from reelreport.operators.extract import copy_lookup, payments_near, returned_in
 from reelreport.operators.joins import join_lookups
 from reelreport.sources.tables import Sources
 
@@ -70,8 +70,9 @@ def film_summary_per_rental(sources: Sources, window: ReportWindow) -> DataFrame
 
     A rental is late here when its payments add up to more than the rate.
     """
-    paid = sources.payment.groupBy("rental_id").agg(money_total("amount").alias("total"))
     rentals = returned_in(sources.rental, window).select("rental_id", "inventory_id")
+    payments = payments_near(sources, rentals)
+    paid = payments.groupBy("rental_id").agg(money_total("amount_paid").alias("total"))
     return (
         join_lookups(rentals, copy_lookup(sources.inventory), spread_by="rental_id")
         .join(paid, "rental_id", "left")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from reelreport.functions.lateness import overpaid, surcharge
 from reelreport.functions.numbers import money_total
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.extract import copy_lookup, film_lookup, genre_links, returned_in
+from reelreport.operators.extract import (
+    copy_lookup,
+    film_lookup,
+    genre_links,
+    payments_near,
+    returned_in,
+)
 from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.sources.tables import Sources
 
@@ -53,5 +59,5 @@ def revenue_reconciliation(sources: Sources, window: ReportWindow) -> DataFrame:
 
 def _payments_for_returns(sources: Sources, window: ReportWindow, *lookups: Lookup) -> DataFrame:
     rentals = returned_in(sources.rental, window).select("rental_id", "inventory_id")
-    payments = sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
+    payments = payments_near(sources, rentals)
     return join_lookups(payments, Lookup(rentals, "rental_id"), *lookups, spread_by="payment_id")

@@ -93,11 +93,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("rolling-refresh", "--report", *SOURCES, "--as-of")
+@command("rolling-refresh", "--report", *SOURCES, "--as-of", "--run-id", "--effective-at")
 def _rolling_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both report tables for the 90 days up to the run date."""
     as_of = args.as_of or date.today()
-    Report(spark, args.report).rolling_refresh(_sources(spark, args), as_of)
+    Report(spark, args.report).rolling_refresh(
+        _sources(spark, args), as_of, run_id=args.run_id, effective_at=args.effective_at
+    )
 
 
 @command("advance", "--report", *SOURCES, "--as-of")

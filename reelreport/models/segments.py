@@ -38,7 +38,7 @@ def segment_films(summary: DataFrame, segments: int = 5) -> DataFrame:
         for trait, (mean, spread) in zip(TRAITS, scales)
     )
     rows = rows.withColumn("point", F.array(*standardised))
-    points = materialize(rows.groupBy("point").count(), "segment-points")
+    points = materialize(rows.groupBy("point").count().sortWithinPartitions("point"), "points")
     model = _fit(points.withColumn("features", array_to_vector("point")), segments)
     segmented = model.transform(rows.withColumn("features", array_to_vector("point")))
     return segmented.select("film_id", "genre_name", "segment")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelreport.functions.days import as_days_rented, nearest_days, time_kept
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.joins import Lookup, join_lookups
+from reelreport.operators.pruning import within_range_of
 from reelreport.operators.sizes import is_small
 from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
 from reelreport.sources.tables import Sources
@@ -18,17 +19,32 @@ TRACED_DETAIL = schema_of(**types_of(DETAIL), payment_id=BIGINT, return_date=WAL
 _FILM_COLUMNS = ("title", "release_year", "length", "rating", "rental_rate", "rental_duration")
 
 
-def returned_in(rental: DataFrame, window: ReportWindow) -> DataFrame:
-    """The rentals that came back within the window.
+def is_partitioned_by_day(rental: DataFrame) -> bool:
+    """Whether the table has the partition column ``return_day``, the date of ``return_date``.
 
-    Spark cannot skip Parquet data by a TIMESTAMP_NTZ range. A rental table that is partitioned by
-    ``return_day``, the date of ``return_date``, is therefore pruned by that column as well.
+    A table with years of history should: Spark cannot skip Parquet data by a TIMESTAMP_NTZ range.
     """
-    if "return_day" in rental.columns:
+    return "return_day" in rental.columns
+
+
+def returned_in(rental: DataFrame, window: ReportWindow) -> DataFrame:
+    """The rentals that came back within the window."""
+    if is_partitioned_by_day(rental):
         rental = rental.where(F.col("return_day").between(window.earlier_date, window.later_date))
     return rental.where(window.holds("return_date"))
 
 
+def payments_near(sources: Sources, rentals: DataFrame) -> DataFrame:
+    """The payments that may belong to ``rentals``, with their amount as ``amount_paid``.
+
+    Finding the rentals' id range takes a scan, which pays off only on a long, partitioned history.
+    """
+    payments = sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
+    if is_partitioned_by_day(sources.rental):
+        return within_range_of(payments, rentals, "rental_id")
+    return payments
+
+
 def film_catalog(sources: Sources) -> DataFrame:
     """Each film once per link to a known genre."""
     links = join_lookups(
@@ -74,7 +90,7 @@ def trace_detail(sources: Sources, rentals: DataFrame) -> DataFrame:
         "return_date",
         nearest_days(time_kept()).alias("days"),
     )
-    payments = sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
+    payments = payments_near(sources, rentals)
     if is_small(payments) and is_small(rentals):
         # Broadcasting one would leave all that follows to the single task that scans the other.
         payments = payments.hint("shuffle_hash")

@@ -1,4 +1,4 @@
-"""Reading only those parts of a large table that a handful of rows can match."""
+"""Reading only those parts of a large table that the other side of a join can match."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelreport.operators.sizes import is_small
 
@@ -13,6 +14,18 @@ MAX_ROWS = 5_000
 MAX_RANGES = 48
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Drop the rows of a large table whose id lies outside the range that ``others`` span.
+
+    Rental ids rise with time, so a quarter's rentals span a small part of a long history, and the
+    rest need be neither read nor shuffled. Were the ids in no order, nothing would be dropped.
+    """
+    if is_small(rows):
+        return rows
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop stored rows that differ from all ``others`` in an id column, if ``others`` are few.
 

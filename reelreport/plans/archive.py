@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.analysis.estimates import audience_sketches
-from reelreport.operators.extract import trace_detail
+from reelreport.operators.extract import is_partitioned_by_day, trace_detail
 from reelreport.operators.history import film_history
 from reelreport.operators.summary import summarize_by_quarter
 from reelreport.sources.store import Snapshot, Table, TableStore
@@ -71,7 +71,7 @@ def _quarter_number_sql(day: str) -> str:
 
 
 def _return_quarter_sql(sources: Sources) -> str:
-    partitioned = "return_day" in sources.rental.columns
+    partitioned = is_partitioned_by_day(sources.rental)
     return _quarter_number_sql("return_day" if partitioned else "date(return_date)")
 
 

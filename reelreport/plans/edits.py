@@ -57,7 +57,7 @@ def apply_changes(snapshot: Snapshot, changes: DataFrame, defer_summary: bool =
 
 def load_entries(snapshot: Snapshot, entries: DataFrame) -> Snapshot:
     """Add the valid hand-typed entries to the detail and the others to quarantine, each id once."""
-    accepted = accepted_entries(not_among(entries, snapshot.read(EDITS), "entry_id"))
+    accepted = accepted_entries(not_among(entries, snapshot.read(EDITS), "entry_id")).distinct()
     return snapshot.side_by_side(
         lambda now: record_moves(now, accepted.withColumn("copies", F.lit(1))),
         lambda now: quarantine_refused(now, entries),
@@ -73,7 +73,7 @@ def quarantine_refused(snapshot: Snapshot, entries: DataFrame) -> Snapshot:
     """Keep the invalid entries, as typed and with their faults, for the staff to correct."""
     snapshot = create_quarantine(snapshot)
     fresh = not_among(entries, snapshot.read(QUARANTINE), "entry_id")
-    return snapshot.append(QUARANTINE, refused_entries(fresh))
+    return snapshot.append(QUARANTINE, refused_entries(fresh).distinct())
 
 
 def record_moves(snapshot: Snapshot, moves: DataFrame, defer_summary: bool = False) -> Snapshot:

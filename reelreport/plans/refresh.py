@@ -36,7 +36,7 @@ def stage_detail(
     This is the expensive half of a refresh. With a ``run_id`` its completion is recorded, and a
     restart under the same id and window takes the finished detail instead of extracting it again.
     """
-    empty = create_report(Snapshot(store), layout or Layout.for_rentals(sources.rental))
+    empty = create_report(Snapshot(store), layout or Layout.sized_for(sources.rental))
     draft = covering(empty, window).noting(summary_stale=True)
     ticket, live = {"run_id": run_id, **draft.notes}, store.latest()
     if live.notes.get("staged") == ticket:

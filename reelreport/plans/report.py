@@ -93,7 +93,7 @@ class ReportVersion:
 
     def summary_changes_since(self, earlier: ReportVersion) -> DataFrame:
         """The summary rows that were added, removed or altered after an earlier version."""
-        return summary_changes(earlier.summary(), self.summary())
+        return summary_changes(*tables.read_unshared_summaries(earlier.snapshot, self.snapshot))
 
     def register_sql(self) -> None:
         """Offer this version to SQL as two temporary views, along with the days-kept function."""
@@ -108,8 +108,8 @@ class Report:
     Each writing method changes both tables together or not at all, and returns the version that
     it published. Any number of processes may write and read at once.
 
-    With ``defer_summary``, a method changes only the detail. That suits a run of bulk loads that
-    ends in one ``rebuild_summary``.
+    With ``defer_summary`` the summary doesn't follow: changes leave it stale, and a refresh leaves
+    it empty. That suits a run of bulk loads that ends in one ``rebuild_summary``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -151,9 +151,17 @@ class Report:
             draft = upkeep.rebuild_summary(draft)
         return self._publish("refresh", refresh.swap_in, draft, effective_at)
 
-    def rolling_refresh(self, sources: Sources, as_of: date | None = None) -> ReportVersion:
-        """The scheduled refresh: the 90 days up to ``as_of``, by default today."""
-        return self.refresh(sources, ReportWindow.trailing(as_of))
+    def rolling_refresh(
+        self,
+        sources: Sources,
+        as_of: date | None = None,
+        *,
+        run_id: str | None = None,
+        effective_at: datetime | None = None,
+    ) -> ReportVersion:
+        """The scheduled ``refresh``: the 90 days up to ``as_of``, by default today."""
+        window = ReportWindow.trailing(as_of)
+        return self.refresh(sources, window, run_id=run_id, effective_at=effective_at)
 
     def advance(self, sources: Sources, as_of: date | None = None) -> ReportVersion:
         """Reach the result of ``rolling_refresh`` by touching only the days that come and go."""
@@ -206,8 +214,8 @@ class Report:
             checked.append(snapshot)
             return upkeep.repair_summary(snapshot)
 
-        repaired = self._publish("repair", repair_newest)
-        return upkeep.describe_drift(tables.read_summary(checked[-1]), repaired.summary())
+        repaired = self._publish("repair", repair_newest).snapshot
+        return upkeep.describe_drift(*tables.read_unshared_summaries(checked[-1], repaired))
 
     def keep_top_list(self, count: int = popularity.TOP) -> ReportVersion:
         """From now on, publish the ``count`` most-rented films with every version."""

@@ -43,7 +43,8 @@ REPORT_NOTES = ("layout", "window", "edits_from", "feed_applied", "streamed", "s
 # Where a move came from. The ids are also the record of what has been applied already.
 EDIT_ORIGIN = {"change_id": BIGINT, "changed_at": WALL_CLOCK, "entry_id": BIGINT}
 
-RENTAL_BYTES_PER_BUCKET = 1 << 30
+INPUT_BYTES_PER_BUCKET = 1 << 30
+FEW_FILM_BUCKETS = 3
 MAX_FILM_BUCKETS = 1021
 
 
@@ -51,14 +52,16 @@ MAX_FILM_BUCKETS = 1021
 class Layout:
     """How finely the tables are partitioned. It affects speed only, never results."""
 
-    film_buckets: int = 3
+    film_buckets: int = FEW_FILM_BUCKETS
     period_days: int = 30
 
     @classmethod
-    def for_rentals(cls, rental: DataFrame) -> Layout:
-        """Partitions of a useful size for a report on this rental table."""
-        wanted = math.ceil(estimated_bytes(rental) / RENTAL_BYTES_PER_BUCKET)
-        return cls() if wanted <= cls.film_buckets else cls(min(wanted, MAX_FILM_BUCKETS), 7)
+    def sized_for(cls, rows: DataFrame) -> Layout:
+        """Partitions of a useful size for a report whose main input is ``rows``."""
+        wanted = math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_BUCKET)
+        if wanted <= FEW_FILM_BUCKETS:
+            return cls()
+        return cls(film_buckets=min(wanted, MAX_FILM_BUCKETS), period_days=7)
 
     @property
     def bucket_sql(self) -> str:
@@ -83,7 +86,7 @@ def create_report(snapshot: Snapshot, layout: Layout) -> Snapshot:
     by_return_and_film = {"return_period": layout.period_sql, **by_film}
     edits = schema_of(**types_of(DETAIL), copies=BIGINT, **EDIT_ORIGIN)
     summary = schema_of(**types_of(SUMMARY_SCHEMA), **dict.fromkeys(TOTALS, BIGINT))
-    clustered = layout != Layout()
+    clustered = layout.film_buckets > FEW_FILM_BUCKETS
     return (
         snapshot.create(EXTRACTED, Table(TRACED_DETAIL, by_return_and_film, ROW_ORDER, clustered))
         .create(EDITS, Table(edits, by_film, ROW_ORDER, clustered))
@@ -139,3 +142,9 @@ def read_detail_moves(snapshot: Snapshot, **partitions: Container[int]) -> DataF
 def read_summary(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
     """The 9-column summary."""
     return snapshot.read(SUMMARY, **partitions).select(SUMMARY_SCHEMA.names)
+
+
+def read_unshared_summaries(one: Snapshot, other: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The summaries of two versions, without the buckets that are the same files in both."""
+    only_one, only_other = one.added_since(other, SUMMARY), other.added_since(one, SUMMARY)
+    return read_summary(only_one), read_summary(only_other)

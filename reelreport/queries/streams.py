@@ -25,7 +25,7 @@ from reelreport.sources.store import Snapshot
 from reelreport.sources.tables import Sources
 from reelreport.streaming import alerts, demand, edits, hits
 from reelreport.streaming.extract import extract_continuously
-from reelreport.streaming.replay import Replay, play
+from reelreport.streaming.replay import DELIVERIES, Replay, play
 from reelreport.streaming.runner import StreamOptions
 
 HANDOVER = datetime(2005, 10, 1)
@@ -51,8 +51,8 @@ def stream_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored detail after a change stream that fails in its middle batch and is restarted."""
-    report, feed = _report_and_feed(spark, data_dir)
+    """The stored detail after a change stream that fails in a middle batch and is restarted."""
+    report, feed = _report_and_feed(spark, data_dir, deliveries=4)
     follow = partial(edits.follow_changes, report, feed.stream)
     play(follow, feed, deliveries=[0])
     try:
@@ -60,7 +60,7 @@ def stream_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
-    play(follow, feed, deliveries=[2])
+    play(follow, feed, deliveries=[2, 3])
     return report.read().detail()
 
 
@@ -83,14 +83,16 @@ def stream_detail_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(Replay.shuffled, sources.payment, "payment_id"),
     )
     streams = replace(sources, rental=rentals.stream, payment=payments.stream)
-    layout = Layout.for_rentals(sources.rental)
+    layout = Layout.sized_for(sources.rental)
     play(partial(extract_continuously, report, streams, SUMMER, layout=layout), rentals, payments)
     return report.store.latest().read(EXTRACTED).select(*DETAIL_COLUMNS, "payment_id")
 
 
 def stream_entry_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each hand-typed entry of a stream ended up: in the detail or in quarantine."""
-    report, entries = new_report(spark), Replay.shuffled(typed_entries(spark, data_dir), "entry_id")
+    report, typed = new_report(spark), typed_entries(spark, data_dir)
+    report.create(Layout.sized_for(typed))
+    entries = Replay.shuffled(typed, "entry_id")
     play(partial(edits.take_in_entries, report, entries.stream), entries)
     return edits.entry_outcomes(report.store.latest())
 
@@ -120,11 +122,13 @@ def approx_hit_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.read_hit_films(store.latest())
 
 
-def _report_and_feed(spark: SparkSession, data_dir: str) -> tuple[Report, Replay]:
+def _report_and_feed(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> tuple[Report, Replay]:
     report, feed = run_together(
         spark,
         partial(summer_report, spark, data_dir),
-        partial(Replay.shuffled, change_feed(spark, data_dir), "change_id"),
+        partial(Replay.shuffled, change_feed(spark, data_dir), "change_id", deliveries),
     )
     return report, feed
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.extract import trace_window
 from reelreport.operators.joins import not_among
+from reelreport.operators.pruning import within_range_of
 from reelreport.plans.incremental import append_extracted
 from reelreport.plans.report import Report
 from reelreport.plans.tables import Layout, covering, create_report, window_of
@@ -84,13 +85,12 @@ def _remember(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
 def _match(before: Snapshot, after: Snapshot, sources: Sources) -> Snapshot:
     """Move the waiting payments whose rental is known into the report.
 
-    Older payments can only match new rentals. Of the earlier rentals, only the range of ids that
-    the new payments name is read: ids rise with time, so that skips most of the stored files.
+    Older payments can only match new rentals. So of the earlier rentals, only the range of ids
+    that the new payments name is needed.
     """
     new_rentals = after.added_since(before, RENTALS_SEEN).read(RENTALS_SEEN)
     new_payments = after.added_since(before, PAYMENTS_WAITING).read(PAYMENTS_WAITING)
-    lowest, highest = new_payments.agg(F.min("rental_id"), F.max("rental_id")).first()
-    named = before.read(RENTALS_SEEN).where(F.col("rental_id").between(lowest, highest))
+    named = within_range_of(before.read(RENTALS_SEEN), new_payments, "rental_id")
     rentals, payments = new_rentals.unionByName(named), after.read(PAYMENTS_WAITING)
     rows = trace_window(replace(sources, rental=rentals, payment=payments), window_of(after))
     return after.side_by_side(

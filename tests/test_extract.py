@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelreport import ReportWindow, Sources
 from reelreport.analysis.audit import extract_exclusions
 from reelreport.analysis.popularity import top_films
-from reelreport.operators.extract import extract_detail, returned_in
+from reelreport.operators.extract import extract_detail, payments_near, returned_in
 from reelreport.operators.summary import summarize
 from reelreport.schemas import DETAIL, SOURCE_SCHEMAS, SUMMARY
 from tests.compare import bag
@@ -52,15 +52,16 @@ def test_an_absurd_span_fails_the_run_only_if_its_rental_is_reported(spark):
         extract_detail(shop(spark, rental=paid), WINDOW).collect()
 
 
-def test_rentals_partitioned_by_return_day_are_pruned(spark, tmp_path):
-    sources, folder = shop(spark), tmp_path / "rental"
+def test_a_history_partitioned_by_return_day_is_pruned_with_its_payments(cluster_like, tmp_path):
+    sources, folder = shop(cluster_like), tmp_path / "rental"
     by_day = sources.rental.withColumn("return_day", F.to_date("return_date"))
     by_day.write.partitionBy("return_day").parquet(str(folder))
     # A file that is deliberately not Parquet: the query fails if it opens that day.
     (folder / "return_day=2005-05-23" / "broken.parquet").write_text("made up for the test")
-    rental = spark.read.schema(SOURCE_SCHEMAS["rental"]).parquet(str(folder))
-    assert returned_in(rental, WINDOW).count() == 9
-    assert bag(extract_detail(replace(sources, rental=rental), WINDOW)) == Counter(SHOP_DETAIL)
+    rental = cluster_like.read.schema(SOURCE_SCHEMAS["rental"]).parquet(str(folder))
+    sources, returned = replace(sources, rental=rental), returned_in(rental, WINDOW)
+    assert (returned.count(), payments_near(sources, returned).count()) == (9, 11)
+    assert bag(extract_detail(sources, WINDOW)) == Counter(SHOP_DETAIL)
 
 
 def test_sources_from_a_catalog_are_widened_to_the_declared_types(spark):

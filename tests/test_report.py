@@ -161,7 +161,7 @@ def test_a_finely_partitioned_report_gives_the_same_results(cluster_like, tmp_pa
 
 
 def test_the_layout_grows_with_the_rentals_up_to_a_limit(spark):
-    layouts = [Layout.for_rentals(spark.range(rows)) for rows in (10**6, 10**10, 10**14)]
+    layouts = [Layout.sized_for(spark.range(rows)) for rows in (10**6, 10**10, 10**14)]
     assert [layout.film_buckets for layout in layouts] == [3, 75, 1021]
 
 
@@ -202,7 +202,7 @@ def test_entries_are_loaded_once_and_a_bad_one_blocks_no_other(spark, loaded):
     typed = tuple(map(str, ALPHA))
     mistyped = altered(typed, rating="g")
     entries = small_table(spark, [(1, *typed), (2, *typed), (3, *mistyped)], ENTRY)
-    first, again = loaded.load_entries(entries), loaded.load_entries(entries)
+    first, again = loaded.load_entries(entries.union(entries)), loaded.load_entries(entries)
     assert_holds(again, [*SHOP_DETAIL, ALPHA, ALPHA])
     assert bag(first.refused_fields()) == bag(again.refused_fields())
     assert again.refused_fields().collect() == [(3, "rating", "g", "unknown_rating")]
