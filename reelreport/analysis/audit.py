@@ -38,14 +38,13 @@ def audit_sources(sources: Sources) -> DataFrame:
     """
     genres = sources.category.selectExpr("category_id", "1 AS known")
     links = sources.film_category.groupBy("film_id", "category_id").agg(F.count("*").alias("links"))
+    links = join_lookups(links, Lookup(genres, "category_id", "left"), spread_by="film_id")
     films = _tally(
         "film_id",
         sources.film.selectExpr(
             "film_id", "1 AS films", f"IF(rating NOT IN {RATINGS}, 1, 0) AS bad_ratings"
         ),
-        links.join(genres, "category_id", "left").selectExpr(
-            "film_id", "links", "1 AS pairs", "links * known AS known_links"
-        ),
+        links.selectExpr("film_id", "links", "1 AS pairs", "links * known AS known_links"),
         sources.inventory.selectExpr("film_id", "1 AS copies"),
     )
     copies = _tally(

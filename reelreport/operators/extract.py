@@ -58,8 +58,9 @@ def film_catalog(sources: Sources) -> DataFrame:
 
 def genre_links(sources: Sources) -> DataFrame:
     """For each known film with a known genre, its ``links``: the detail rows one payment gives."""
+    known_genre = Lookup(_genres(sources), "category_id", "semi")
     return (
-        sources.film_category.join(sources.category, "category_id", "semi")
+        join_lookups(sources.film_category, known_genre, spread_by="film_id")
         .groupBy("film_id")
         .agg(F.count("*").alias("links"))
         .join(sources.film, "film_id", "semi")

@@ -29,7 +29,7 @@ MAX_FINGERPRINTS = 2_000_000
 
 
 class Lookup(NamedTuple):
-    """A table with only a few rows per value of the id ``key``, to join as 'inner' or 'left'."""
+    """A table with few rows per value of the id ``key``. ``how`` is inner, left, semi or anti."""
 
     table: DataFrame
     key: str
@@ -52,7 +52,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame
     # A small batch is broadcast to each large table in turn, which is then scanned, not shuffled.
     table, key, how = lookups[0]
     table = narrow_scan(table, rows, [key])
-    if large[0] and how == "left":
+    if large[0] and how != "inner":
         table = table.join(rows.select(key), key, "semi")
     rows = rows.join(table, key, how)
     rows = materialize(rows, "batch") if any(large[1:]) else rows
@@ -64,11 +64,13 @@ def _join_salted(
 ) -> DataFrame:
     """The salt is deterministic, so a rerun task sends each row where its first attempt did.
 
-    Lookups on the same key share their salt, and with it one shuffle.
+    Lookups on the same key share their salt, and with it one shuffle. The null keys that a left
+    join keeps match nothing, so they are always dealt out.
     """
     salt_columns: list[str] = []
     for table, key, how in lookups:
-        if not hot_keys.get(key):
+        keeps_nulls = how == "left" and key in hot_keys
+        if not hot_keys.get(key) and not keeps_nulls:
             rows = rows.join(table, key, how)
             continue
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
@@ -84,28 +86,35 @@ def _join_salted(
 
 
 def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -> dict[str, list]:
-    """The hot values of each of ``keys``, from a sample that is sent down the same joins."""
-    sample = rows.sample(min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows))), seed=0)
-    needed = {lookup.key for lookup in lookups}
+    """The hot values of each of ``keys``, from a sample that is sent down the same joins.
+
+    The sample travels as counts per key, so it has no skew of its own.
+    """
+    fraction = min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows)))
+    sample = rows.sample(fraction, seed=0).withColumn("sampled", F.lit(1))
+    all_keys = {lookup.key for lookup in lookups}
     hot_keys: dict[str, list] = {}
     for table, key, how in lookups:
         if key in keys - hot_keys.keys():
             if len(hot_keys) + 1 < len(keys):
-                sample = materialize(sample.select(*needed.intersection(sample.columns)), "sample")
-            shuffled = sample if how == "left" else sample.where(F.isnotnull(key))
-            hot_keys[key] = _frequent_values(shuffled, key)
-        sample = sample.join(table, key, how)
+                ahead = sorted(all_keys.intersection(sample.columns) - hot_keys.keys())
+                counted = sample.groupBy(ahead).agg(F.sum("sampled").alias("sampled"))
+                sample = materialize(counted, "sample")
+            hot_keys[key] = _frequent_values(sample, key)
+        if how == "inner" or all_keys.intersection(table.columns) != {key}:
+            sample = sample.join(table, key)
     return hot_keys
 
 
 def _frequent_values(sample: DataFrame, key: str) -> list:
-    """The values that would each fill over half a shuffle partition; null can be one of them."""
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
+    """The values that would each fill over half a shuffle partition."""
+    counts = sample.where(F.isnotnull(key)).rollup(key).agg(F.sum("sampled").alias("n"))
+    largest = counts.orderBy(F.desc("n"), F.asc_nulls_first(key)).take(1 + MAX_HOT_KEYS)
     if not largest:
         return []
-    half_a_partition = largest[0].n / (2 * shuffle_partitions(sample))
-    return [row[key] for row in largest[1:] if row.n > max(1, half_a_partition)]
+    total, *values = largest
+    half_a_partition = total.n / (2 * shuffle_partitions(sample))
+    return [row[key] for row in values if row.n > max(1, half_a_partition)]
 
 
 def split_by_likeness(

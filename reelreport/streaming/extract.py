@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.extract import trace_window
-from reelreport.operators.joins import not_among
+from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.operators.pruning import within_range_of
 from reelreport.plans.incremental import append_extracted
 from reelreport.plans.report import Report
@@ -93,7 +93,9 @@ def _match(before: Snapshot, after: Snapshot, sources: Sources) -> Snapshot:
     named = within_range_of(before.read(RENTALS_SEEN), new_payments, "rental_id")
     rentals, payments = new_rentals.unionByName(named), after.read(PAYMENTS_WAITING)
     rows = trace_window(replace(sources, rental=rentals, payment=payments), window_of(after))
+    no_rental = Lookup(rentals.select("rental_id"), "rental_id", "anti")
+    still_waiting = join_lookups(payments, no_rental, spread_by="payment_id")
     return after.side_by_side(
         lambda now: append_extracted(now, rows),
-        lambda now: now.overwrite(PAYMENTS_WAITING, not_among(payments, rentals, "rental_id")),
+        lambda now: now.overwrite(PAYMENTS_WAITING, still_waiting),
     )

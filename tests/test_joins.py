@@ -31,7 +31,8 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize(
-    "hot, how", [("7", "inner"), ("7", "left"), ("NULL", "left"), ("-5", "left")]
+    "hot, how",
+    [*(("7", how) for how in ("inner", "left", "semi")), ("NULL", "left"), ("-5", "left")],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_is_lost(wide, hot, how):
     rows = wide.range(ROWS).selectExpr("id", f"IF(id % 3 = 0, {hot}, id % 1100) AS key")
@@ -42,6 +43,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_is_lost(wide, hot,
     assert largest_share(salted) < 0.13 < 0.2 < largest_share(plain)
 
 
+@pytest.mark.parametrize("hot", [7, -5])
+def test_a_salted_anti_join_keeps_exactly_the_unmatched_rows(wide, hot):
+    rows = wide.range(ROWS).selectExpr("id", f"IF(id % 3 = 0, {hot}, nullif(id % 1100, 1)) AS key")
+    table = wide.range(1000).toDF("key")
+    salted = join_lookups(rows, Lookup(table, "key", "anti"), spread_by="id")
+    assert "salt_of_key" in plan_of(salted)
+    assert bag(salted) == bag(rows.join(table, "key", "anti"))
+
+
 def test_a_key_that_only_becomes_hot_through_an_earlier_join_is_spread(wide):
     rentals = wide.range(ROWS).selectExpr("id", "id % 3000 AS copy")
     copies = wide.range(3000).selectExpr("id AS copy", "IF(id % 3 = 0, 0, id) AS film")
