@@ -10,7 +10,7 @@ from reelreport.functions.numbers import money_total
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.extract import (
     copy_lookup,
-    film_lookup,
+    film_data_lookup,
     genre_links,
     payments_near,
     returned_in,
@@ -25,7 +25,7 @@ def store_revenue(sources: Sources, window: ReportWindow) -> DataFrame:
         sources,
         window,
         copy_lookup(sources.inventory),
-        film_lookup(sources.film, "rental_rate"),
+        film_data_lookup(sources.film, "rental_rate"),
         Lookup(genre_links(sources), "film_id"),
     )
     stores = payments.groupBy("store_id").agg(

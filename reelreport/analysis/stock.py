@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelreport.functions.days import due_at, nearest_days
 from reelreport.functions.periods import ReportWindow, wall_clock
-from reelreport.operators.extract import copy_lookup, film_lookup
+from reelreport.operators.extract import copy_lookup, film_data_lookup
 from reelreport.operators.joins import join_lookups
 from reelreport.operators.ordering import in_ordered_blocks
 from reelreport.sources.tables import Sources
@@ -86,7 +86,7 @@ def overdue_rentals(sources: Sources, as_of: date | datetime) -> DataFrame:
     rentals = join_lookups(
         still_out,
         copy_lookup(sources.inventory),
-        film_lookup(sources.film, "rental_duration"),
+        film_data_lookup(sources.film, "rental_duration"),
         spread_by="rental_id",
     )
     return (

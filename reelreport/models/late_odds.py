@@ -1,14 +1,18 @@
-"""Whether sought-after films come back late more often, once the days allowed are accounted for."""
+"""Whether sought-after films come back late more often, once the days allowed are accounted for.
+
+MLlib's generalised linear regression takes undamped steps and returns figures even where no maximum
+exists. So the Newton steps are taken here, each from one Spark aggregate.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreport.models.separation import are_separable
 from reelreport.session import small_table
 from reelreport.sources.scratch import materialize
 
@@ -73,33 +77,10 @@ def _outcomes_overlap(cells: DataFrame) -> bool:
         .collect()
     )
     late, timely = (
-        sorted({(x1, row.x2) for row in extremes if row.outcome == outcome for x1 in row.ends})
+        [(x1, row.x2) for row in extremes if row.outcome == outcome for x1 in row.ends]
         for outcome in ("late", "timely")
     )
-    if not late or not timely:
-        return False
-    # If such a line exists, one runs along an edge of either convex hull.
-    chains = (_hull_side(side) for points in (late, timely) for side in (points, points[::-1]))
-    normals = [(b[1] - a[1], a[0] - b[0]) for chain in chains for a, b in pairwise(chain)]
-    for normal in [(1, 0), (0, 1), *normals]:
-        ups, downs = np.dot(late, normal), np.dot(timely, normal)
-        overlap = min(ups.max() - downs.min(), downs.max() - ups.min())
-        if overlap <= _ROUNDING * (1 + np.abs(ups).max()):
-            return False
-    return True
-
-
-def _hull_side(points: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    """One side of the convex hull of sorted points."""
-    chain: list[tuple[float, float]] = []
-    for x, y in points:
-        while len(chain) > 1:
-            (ax, ay), (bx, by) = chain[-2:]
-            if (bx - ax) * (y - ay) > (by - ay) * (x - ax):
-                break
-            chain.pop()
-        chain.append((x, y))
-    return chain
+    return not are_separable(late, timely)
 
 
 def _estimate(cells: DataFrame) -> list[tuple[float, float]]:
@@ -155,5 +136,5 @@ def _likelihood(cells: DataFrame, coefficients: np.ndarray) -> _Likelihood:
         .selectExpr(f"array(sum(late * log_p + timely * log_q), {gradient}, {information})")
         .first()[0]
     )
-    value, slope, curvature = np.split(np.array([s or 0.0 for s in sums]), [1, 1 + len(size)])
+    value, slope, curvature = np.split(np.array(sums), [1, 1 + len(size)])
     return _Likelihood(value[0], slope, curvature.reshape(len(size), len(size)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import wall_clock
-from reelreport.operators.extract import copy_lookup, film_lookup
+from reelreport.operators.extract import copy_lookup, film_data_lookup
 from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
@@ -34,7 +34,7 @@ def checkouts(sources: Sources, rentals: DataFrame) -> DataFrame:
     return join_lookups(
         rentals,
         copy_lookup(sources.inventory),
-        film_lookup(sources.film, "rental_rate", "rental_duration"),
+        film_data_lookup(sources.film, "rental_rate", "rental_duration"),
         spread_by="rental_id",
     )
 

@@ -49,7 +49,7 @@ def film_catalog(sources: Sources) -> DataFrame:
     """Each film once per link to a known genre."""
     links = join_lookups(
         sources.film_category,
-        film_lookup(sources.film, *_FILM_COLUMNS),
+        film_data_lookup(sources.film, *_FILM_COLUMNS),
         Lookup(_genres(sources), "category_id"),
         spread_by="film_id",
     )
@@ -72,7 +72,7 @@ def copy_lookup(inventory: DataFrame, how: str = "inner") -> Lookup:
     return Lookup(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", how)
 
 
-def film_lookup(film: DataFrame, *columns: str) -> Lookup:
+def film_data_lookup(film: DataFrame, *columns: str) -> Lookup:
     """Keeps the rows of known films and gives them these columns of the film."""
     return Lookup(film.select("film_id", *columns), "film_id")
 
@@ -99,7 +99,7 @@ def trace_detail(sources: Sources, rentals: DataFrame) -> DataFrame:
         payments,
         Lookup(rentals, "rental_id"),
         copy_lookup(sources.inventory),
-        film_lookup(sources.film, *_FILM_COLUMNS),
+        film_data_lookup(sources.film, *_FILM_COLUMNS),
         Lookup(sources.film_category.select("film_id", "category_id"), "film_id"),
         Lookup(_genres(sources), "category_id"),
         spread_by="payment_id",

@@ -128,9 +128,10 @@ def split_by_likeness(
     """
     if not is_small(others) and others.count() > MAX_FINGERPRINTS:
         return rows, rows.where("false")
-    fingerprint = f"xxhash64({', '.join(columns)})"
-    known = F.broadcast(others.selectExpr(f"{fingerprint} AS known_fingerprint"))
-    alike = F.expr(f"{fingerprint} = known_fingerprint")
+    types = dict(rows.dtypes)
+    same_types = ", ".join(f"try_cast({column} AS {types[column]})" for column in columns)
+    known = F.broadcast(others.selectExpr(f"xxhash64({same_types}) AS known_fingerprint"))
+    alike = F.expr(f"xxhash64({', '.join(columns)}) = known_fingerprint")
     return rows.join(known, alike, "semi"), rows.join(known, alike, "anti")
 
 

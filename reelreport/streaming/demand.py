@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 from reelreport.functions.days import nearest_days, time_kept
 from reelreport.functions.lateness import overkept
 from reelreport.functions.periods import TRAILING_DAYS, trailing_reach
-from reelreport.operators.extract import copy_lookup, film_lookup
+from reelreport.operators.extract import copy_lookup, film_data_lookup
 from reelreport.operators.joins import join_lookups
 from reelreport.schemas import BIGINT, schema_of
 from reelreport.sources.store import Snapshot, Table, TableStore
@@ -39,7 +39,7 @@ def rolling_demand(sources: Sources, rentals: DataFrame, days: int = TRAILING_DA
         last.alias("last_date"),
         nearest_days(time_kept()).alias("days_rented"),
     )
-    lookups = copy_lookup(sources.inventory), film_lookup(sources.film, "rental_duration")
+    lookups = copy_lookup(sources.inventory), film_data_lookup(sources.film, "rental_duration")
     daily = (
         join_lookups(returns, *lookups, spread_by="rental_id")
         .groupBy("store_id", "first_date", "last_date")

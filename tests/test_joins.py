@@ -77,7 +77,7 @@ def test_large_sources_are_never_broadcast_and_film_joins_share_one_shuffle(wide
 
 
 def test_nothing_is_broadcast_beyond_the_limit_on_fingerprints(wide, monkeypatch):
-    rows, others = wide.range(10), wide.range(3)
+    rows, others = wide.range(10), wide.range(3).selectExpr("int(id) AS id")
     alike, unlike = joins.split_by_likeness(rows, others, ["id"])
     assert (alike.count(), unlike.count()) == (3, 7)
     assert "Exchange hashpartitioning" not in plan_of(unlike)

@@ -15,6 +15,7 @@ from reelreport.models.demand_factors import fit_demand_factors
 from reelreport.models.forecast import forecast_shares
 from reelreport.models.late_odds import fit_late_odds
 from reelreport.models.segments import segment_films
+from reelreport.models.separation import are_separable
 from reelreport.models.store_effects import adjusted_days_by_store
 from reelreport.queries import estimating
 from reelreport.queries.season_sql import IN_SUMMER, MICROS_KEPT
@@ -103,6 +104,15 @@ def test_late_odds_without_a_unique_finite_maximum_are_null(spark, films):
     assert {row[1:] for row in fit_late_odds(summary_of(spark, films)).collect()} == {(None, None)}
 
 
+def test_separability_equals_a_search_through_all_directions_of_a_grid():
+    dice = np.random.default_rng(0)
+    directions = np.array([(a, b) for a in range(-3, 4) for b in range(-3, 4) if a or b]).T
+    for _ in range(2000):
+        one, other = (dice.integers(0, 4, (dice.integers(1, 5), 2)) for _ in range(2))
+        parted = ((one @ directions).min(0) >= (other @ directions).max(0)).any()
+        assert are_separable([*map(tuple, one)], [*map(tuple, other)]) == parted
+
+
 def dense_store_effects(rentals):
     """Store effects from (film, store, days), with each linked set's constant fixed explicitly."""
     films, stores, days = zip(*rentals)
