@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelreport.functions.lateness import overpaid
 from reelreport.functions.numbers import money_total
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.extract import copy_lookup, payments_near, returned_in
+from reelreport.operators.extract import copy_lookup, extract_detail, payments_near, returned_in
 from reelreport.operators.joins import join_lookups
 from reelreport.sources.tables import Sources
 
@@ -37,13 +37,14 @@ def demand_by_attribute(
     )
 
 
-def store_genre_rating_totals(detail: DataFrame) -> DataFrame:
+def store_genre_rating_totals(sources: Sources, window: ReportWindow) -> DataFrame:
     """Rows, late rows and distinct rentals for every subset of store, genre and rating.
 
     A cube with a distinct count would shuffle each row eight times. But an extracted rental has
     one store and one rating, so distinct counts add up across those two. The rentals are counted
     just twice, with and without genre, and the other subtotals are sums of that small result.
     """
+    detail = extract_detail(sources, window)
     store, genre, rating = "store_id", "genre_name", "rating"
     with_and_without_genre = [[store, rating, genre], [store, rating]]
     finest = detail.groupingSets(with_and_without_genre, store, rating, genre).agg(

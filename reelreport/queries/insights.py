@@ -50,7 +50,7 @@ def demand_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_genre_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and late returns for every combination and subtotal of store, genre and rating."""
-    return demand.store_genre_rating_totals(summer_detail(spark, data_dir))
+    return demand.store_genre_rating_totals(Sources.from_parquet(spark, data_dir), SUMMER)
 
 
 def film_summary_per_rental(spark: SparkSession, data_dir: str) -> DataFrame:

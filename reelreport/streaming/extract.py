@@ -73,12 +73,14 @@ def _prepare(snapshot: Snapshot, window: ReportWindow, layout: Layout) -> Snapsh
 
 
 def _remember(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-    def arrived(side: str) -> DataFrame:
-        return batch.select(f"{side}.*").where("rental_id IS NOT NULL")
-
+    """Of a rental outside the window only the id is kept, which ends its payments' wait."""
+    in_window = window_of(snapshot).holds("rental.return_date")
+    facts = (F.when(in_window, batch.rental[name]).alias(name) for name in _RENTAL.names[1:])
+    rentals = batch.select("rental.rental_id", *facts).where("rental_id IS NOT NULL")
+    payments = batch.select("payment.*").where("rental_id IS NOT NULL")
     return snapshot.side_by_side(
-        lambda now: now.append(RENTALS_SEEN, arrived("rental")),
-        lambda now: now.append(PAYMENTS_WAITING, arrived("payment")),
+        lambda now: now.append(RENTALS_SEEN, rentals),
+        lambda now: now.append(PAYMENTS_WAITING, payments),
     )
 
 

@@ -7,11 +7,22 @@ from datetime import date
 import pytest
 
 from reelreport import ReportWindow
-from reelreport.cli import main
+from reelreport.cli import analyses, main
 from reelreport.plans.archive import QUARTERLY_SUMMARY
 from reelreport.schemas import CHANGE, ENTRY, SOURCE_SCHEMAS
+from reelreport.streaming.alerts import rental_events
 from tests.compare import bag
-from tests.tables import NO_ROW, SHOP_DETAIL, SHOP_ROWS, SHOP_SUMMARY, altered, change, write_rows
+from tests.tables import (
+    NO_ROW,
+    SHOP_DETAIL,
+    SHOP_ROWS,
+    SHOP_SUMMARY,
+    altered,
+    change,
+    feed,
+    shop,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -81,3 +92,42 @@ def test_jobs_on_the_sources_alone(run, store):
     assert store.latest().partition_values(QUARTERLY_SUMMARY, "quarter") == {20052}
     run("backfill {shop} --archive {tmp}/tables")
     assert store.latest().partition_values(QUARTERLY_SUMMARY, "quarter") == {20052, 20053}
+
+
+def test_a_refresh_from_exported_dumps(run, report):
+    run("export {tmp}/dumps {shop}")
+    run("refresh 2005-05-24 2005-08-23 {report} --sources {tmp}/dumps --format csv")
+    assert bag(report.read().summary()) == Counter(SHOP_SUMMARY)
+
+
+def rows_shown(printed):
+    return sum(line.startswith("|") for line in printed.splitlines()) - 1
+
+
+def test_every_analysis_runs_even_on_a_report_with_a_blank_row(spark, run, report):
+    run("refresh 2005-05-24 2005-08-23 {report} {shop}")
+    report.apply_changes(feed(spark, change(1, "INSERT", new=NO_ROW)))
+    for name in analyses.OF_THE_SUMMARY | analyses.OF_THE_DETAIL:
+        assert rows_shown(run(f"analyse {name} {{report}}")) > 0
+    for name in analyses.OF_A_WINDOW:
+        assert rows_shown(run(f"analyse-window {name} 2005-07-01 2005-08-01 {{shop}}")) > 0
+
+
+def test_jobs_for_a_run_date(run):
+    assert rows_shown(run("overdue {shop} --as-of 2005-07-14")) == 2
+    assert rows_shown(run("forecast {shop} --as-of 2005-07-14")) == 6
+    run("train-late-risk {shop} --model {tmp}/model --as-of 2005-08-01")
+    assert rows_shown(run("score-late-risk {shop} --model {tmp}/model --as-of 2005-08-01")) == 2
+
+
+def test_jobs_that_follow_arriving_rentals(spark, run, report, tmp_path):
+    for name in ("rental", "payment"):
+        write_rows(tmp_path / name / "1.parquet", SOURCE_SCHEMAS[name], SHOP_ROWS[name])
+    rental_events(shop(spark).rental).write.parquet(str(tmp_path / "events"))
+    rentals = " {shop} --input {tmp}/rental"
+
+    run("follow-rentals 2005-05-24 2005-08-23 {report} --payments {tmp}/payment" + rentals)
+    assert bag(report.read().summary()) == Counter(SHOP_SUMMARY)
+    assert rows_shown(run("track-demand --tables {tmp}/live --show 20" + rentals)) == 20
+    assert rows_shown(run("track-hits --tables {tmp}/live" + rentals)) == 6
+    assert rows_shown(run("watch-overdue --tables {tmp}/live {shop} --input {tmp}/events")) == 5
