@@ -34,7 +34,7 @@ def audit_sources(sources: Sources) -> DataFrame:
     """One row per check, with the rows checked and the violations found.
 
     The large tables are not joined. Those that share an id are stacked and tallied per id, which
-    checks references in both directions at once and folds a hot id before the shuffle.
+    finds stray ids in both directions at once and folds a hot id before the shuffle.
     """
     genres = sources.category.selectExpr("category_id", "1 AS known")
     links = sources.film_category.groupBy("film_id", "category_id").agg(F.count("*").alias("links"))

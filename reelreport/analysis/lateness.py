@@ -34,8 +34,8 @@ def late_returns(detail: DataFrame) -> DataFrame:
 
 def late_rule_agreement(detail: DataFrame) -> DataFrame:
     """Per store, how often paying more than the rate and keeping the film too long coincide."""
-    judged = detail.select("store_id", overpaid().alias("paid"), overkept().alias("kept"))
-    return judged.groupBy("store_id").agg(
+    flagged = detail.select("store_id", overpaid().alias("paid"), overkept().alias("kept"))
+    return flagged.groupBy("store_id").agg(
         F.expr("count_if(paid AND kept) AS overpaid_and_overkept"),
         F.expr("count_if(paid AND NOT kept) AS overpaid_only"),
         F.expr("count_if(NOT paid AND kept) AS overkept_only"),

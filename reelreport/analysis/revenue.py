@@ -34,6 +34,7 @@ def store_revenue(sources: Sources, window: ReportWindow) -> DataFrame:
         money_total("amount_paid").alias("revenue"),
         money_total(F.when(overpaid(), surcharge())).alias("surcharges"),
     )
+    # The ranking sees one row per store, however many payments there are.
     return stores.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("revenue"))))
 
 

@@ -11,6 +11,7 @@ from reelreport.cli.options import RESULT, SOURCES, WINDOW, command, read_source
 from reelreport.functions.periods import ReportWindow
 from reelreport.plans.report import Report
 from reelreport.schemas import DETAIL_COLUMNS, INPUT_SCHEMAS
+from reelreport.sources.housekeeping import unused_folders
 from reelreport.sources.store import TableStore
 
 
@@ -116,7 +117,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that no recent version needs."""
     age = timedelta(days=args.older_than_days)
-    for folder in TableStore(spark, args.report).unused_folders(args.keep_versions, age):
+    for folder in unused_folders(TableStore(spark, args.report), args.keep_versions, age):
         print(folder)
 
 

@@ -1,6 +1,6 @@
 """What makes a detail row late.
 
-The report judges by money: a row is late when more than the film's rate was paid. That is not the
+The report goes by money: a row is late when more than the film's rate was paid. That is not the
 same as keeping the film too long, since fees get waived and damage is charged on timely returns.
 """
 
@@ -21,7 +21,7 @@ def overkept() -> Column:
 
 
 def is_late() -> Column:
-    """The report's late flag. It is never null: a row that cannot be judged is not late."""
+    """The report's late flag. It is never null: a row without an amount or rate is not late."""
     return F.coalesce(overpaid(), F.lit(False))
 
 

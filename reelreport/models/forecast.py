@@ -26,7 +26,7 @@ PRIORS = (1.0, 0.25, 2.0, 4.0)
 def forecast_shares(sources: Sources, quarter_start: date) -> DataFrame:
     """Each film's ``predicted_share`` of a quarter's rentals, from earlier rentals alone.
 
-    ``actual_share`` is there to judge the forecast by, once that quarter has rentals.
+    ``actual_share`` is there to check the forecast against, once that quarter has rentals.
     """
     films = materialize(_quarterly_counts(sources, quarter_start), "film-quarters")
     counted = [name for name in films.columns if name != "film_id"]

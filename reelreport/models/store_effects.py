@@ -21,7 +21,7 @@ from reelreport.operators.joins import Lookup, join_lookups
 from reelreport.operators.sizes import is_small
 from reelreport.sources.scratch import materialize
 
-# The fit ends when the stores' mean residuals are this small, in days, by root mean square.
+# The fit ends when the stores' mean residuals are this small next to their mean days.
 TOLERANCE = 1e-11
 MAX_STEPS = 1_000
 
@@ -57,13 +57,13 @@ def _solve(cells: DataFrame) -> DataFrame:
     for _ in range(MAX_STEPS):
         pushed = materialize(_with_excess(cells, stores, "direction", "n * direction"), "step")
         sums = pushed.selectExpr(
-            "sum(rentals) AS rentals",
+            "sum(rentals * (1 + mean_days * mean_days)) AS scale",
             "sum(residual * residual / rentals) AS misfit",
             "sum(direction * excess) AS curvature",
             "sum(residual * excess / rentals) AS overlap",
             "sum(excess * excess / rentals) AS push",
         ).first()
-        if not sums.rentals or sums.misfit <= sums.rentals * TOLERANCE**2 or sums.curvature <= 0:
+        if not sums.scale or sums.misfit <= sums.scale * TOLERANCE**2 or sums.curvature <= 0:
             return stores.select(*plain.columns, "adjusted_days")
         stride = sums.misfit / sums.curvature
         momentum = (stride * sums.push - sums.overlap) / sums.curvature

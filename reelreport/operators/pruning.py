@@ -30,7 +30,7 @@ def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> D
     """Drop stored rows that differ from all ``others`` in an id column, if ``others`` are few.
 
     Their ids become a filter by which Parquet skips whole files and pages of a sorted table. It
-    is made of ranges, because Parquet judges a long IN list only by its least and greatest value.
+    is made of ranges, because Parquet tests a long IN list only by its least and greatest value.
     Some rows that match nothing remain, so this only ever precedes the real join.
     """
     if is_small(rows):

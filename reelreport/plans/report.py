@@ -24,6 +24,7 @@ from reelreport.plans import edits, incremental, refresh, tables, top_list, upke
 from reelreport.plans.tables import Layout
 from reelreport.schemas import SUMMARY_MEASURES
 from reelreport.session import small_table
+from reelreport.sources import housekeeping
 from reelreport.sources.store import Snapshot, Step, TableStore
 from reelreport.sources.tables import Sources
 
@@ -221,9 +222,9 @@ class Report:
         """From now on, publish the ``count`` most-rented films with every version."""
         return self._publish("keep top list", top_list.keep_top_list, count)
 
-    def compact(self, max_folders: int = 8) -> ReportVersion:
+    def compact(self, max_folders: int = housekeeping.MAX_FOLDERS) -> ReportVersion:
         """Merge the small files that many appends leave behind. No reader sees a difference."""
-        return self._publish("compact", Snapshot.compact, max_folders)
+        return self._publish("compact", housekeeping.compact, max_folders)
 
     def _publish(self, action: str, step: Step, *arguments: object) -> ReportVersion:
         return ReportVersion(self.store.publish(action, top_list.with_top_list(step), *arguments))

@@ -6,6 +6,7 @@ import re
 import time
 from datetime import timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +34,9 @@ class Folder:
             matches = [match for match in matches if match.getModificationTime() <= latest_millis]
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def bytes_in(self, name: str) -> int:
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def make_folder(self, name: str) -> None:
         self._fs.mkdirs(self._resolve(name))
 
@@ -55,5 +59,5 @@ class Folder:
         finally:
             stream.close()
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelreport.sources.housekeeping import compact
 from reelreport.sources.scratch import temporary_scratch
 from reelreport.sources.store import Snapshot, TableStore
 
@@ -25,10 +26,12 @@ class StreamOptions:
 
     ``every`` is a trigger interval such as '1 minute'. Without it, the stream takes in what has
     arrived and stops. ``after_batch`` is called with each batch's number once it is published.
+    Every batch leaves small files, which are merged after each ``batches_per_compaction``.
     """
 
     every: str | None = None
     after_batch: Callable[[int, Snapshot], None] | None = None
+    batches_per_compaction: int = 32
 
 
 def publish_stream(
@@ -51,6 +54,8 @@ def publish_stream(
             published = store.publish(name, merge_once, batch, f"{name} {query_id}", number)
         if options.after_batch:
             options.after_batch(number, published)
+        if (number + 1) % options.batches_per_compaction == 0:
+            store.publish("compact", compact)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     return (

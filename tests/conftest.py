@@ -68,7 +68,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, empty_dir):
-    """In turn: tables large enough to judge an estimate by, awkward ones and empty ones."""
+    """In turn: tables large enough to test an estimate on, awkward ones and empty ones."""
     folders = {"sample": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}
     return folders[request.param]
 

@@ -10,6 +10,7 @@ import pytest
 
 from reelreport.schemas import BIGINT, schema_of
 from reelreport.session import run_together
+from reelreport.sources import housekeeping
 from reelreport.sources import store as store_module
 from reelreport.sources.scratch import materialize, shared_folder, temporary_scratch
 from reelreport.sources.store import MissingTable, PublishConflict, Table, TableStore
@@ -87,21 +88,23 @@ def test_no_update_is_lost_among_racing_writers(spark, store):
     assert (store.latest().version, store.latest().notes["count"]) == (30, 30)
 
 
-def test_compaction_rewrites_only_scattered_partitions(store):
+def test_compaction_merges_only_small_folders_of_crowded_partitions(store, monkeypatch):
     scattered = add(add(add(store.latest(), 2), 2, 3), 4, 5)
-    compacted = scattered.compact(max_folders=2)
+    compacted = housekeeping.compact(scattered, max_folders=2)
     assert ids(compacted) == [0, 1, 2, 4]
     assert len(compacted.folders("numbers", parity={0})) == 1
     assert compacted.folders("numbers", parity={1}) == scattered.folders("numbers", parity={1})
+    monkeypatch.setattr(housekeeping, "FULL_FOLDER_BYTES", 1)
+    assert housekeeping.compact(scattered, max_folders=2) == scattered
 
 
 def test_unused_folders_spare_kept_versions_and_recent_writes(spark, store):
     (old_folder,) = store.publish("add", add, 1).folders("numbers")
     store.publish("replace", lambda now: now.overwrite("numbers", spark.range(3)))
-    (unused,) = store.unused_folders(1, timedelta(0))
+    (unused,) = housekeeping.unused_folders(store, 1, timedelta(0))
     assert store.folder.path_of(old_folder).startswith(unused)
-    assert store.unused_folders(2, timedelta(0)) == []
-    assert store.unused_folders(1, timedelta(hours=1)) == []
+    assert housekeeping.unused_folders(store, 2, timedelta(0)) == []
+    assert housekeeping.unused_folders(store, 1, timedelta(hours=1)) == []
 
 
 def test_a_store_can_live_under_a_path_with_spaces(spark, tmp_path):

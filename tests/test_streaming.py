@@ -2,18 +2,22 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from itertools import count
+from threading import Semaphore
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelreport.schemas import CHANGE, ENTRY, SOURCE_SCHEMAS
 from reelreport.session import small_table
+from reelreport.sources.store import Table
 from reelreport.streaming import alerts, demand, edits, extract, hits
 from reelreport.streaming.replay import watch_folder
-from reelreport.streaming.runner import StreamOptions
+from reelreport.streaming.runner import StreamOptions, publish_stream
 from tests import model
 from tests.compare import bag
 from tests.tables import (
@@ -54,6 +58,22 @@ def inbox(spark, tmp_path):
     return lambda schema: Inbox(spark, next(folders), schema)
 
 
+@contextmanager
+def running(start, **options):
+    """Keeps a stream going, and gives a function that waits until its next batch is published."""
+    published = Semaphore(0)
+    query = start(StreamOptions("50 milliseconds", lambda *_: published.release(), **options))
+
+    def await_batch():
+        assert published.acquire(timeout=120), query.exception()
+
+    try:
+        yield await_batch
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def await_crash(query):
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         query.awaitTermination()
@@ -67,20 +87,34 @@ def test_a_running_stream_keeps_the_report_right_through_a_refresh(spark, report
     its_update = change(4, "UPDATE", NO_ROW, OMEGA, at=cutoff)
 
     def assert_applied(*applied):
-        query.processAllAvailable()
         assert bag(report.read().summary()) == model.summarized(model.changed(SHOP_DETAIL, applied))
 
     report.refresh(shop(spark), WINDOW)
-    query = edits.follow_changes(report, changes.stream, StreamOptions(every="100 milliseconds"))
-    try:
+    with running(partial(edits.follow_changes, report, changes.stream)) as await_batch:
         changes.drop(early, its_update)
+        await_batch()
         assert_applied(early, its_update)
         report.refresh(shop(spark), WINDOW, effective_at=cutoff)
         assert_applied(its_update)
         changes.drop(early, early_but_slow, insert, its_update)
+        await_batch()
         assert_applied(insert, its_update)
-    finally:
-        query.stop()
+
+
+def test_a_long_stream_merges_its_own_small_files(store, inbox):
+    schema = SOURCE_SCHEMAS["category"]
+    genres = inbox(schema)
+
+    def merge(snapshot, batch):
+        return snapshot.create("genres", Table(schema)).append("genres", batch)
+
+    start = partial(publish_stream, genres.stream, store, "copy", merge)
+    with running(start, batches_per_compaction=10) as await_batch:
+        for number in range(11):
+            genres.drop((number, None))
+            await_batch()
+    assert len(store.latest().folders("genres")) == 2
+    assert bag(store.latest().read("genres")) == Counter((number, None) for number in range(11))
 
 
 def test_entries_are_stored_once_across_a_crash(report, inbox):
