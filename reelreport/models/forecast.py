@@ -8,10 +8,11 @@ by forecasting the last known quarter from the ones before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import add_quarters, wall_clock
@@ -19,8 +20,15 @@ from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
 
 QUARTERS_BACK = 4
-DECAYS = (1.0, 0.7, 0.4)
-PRIORS = (1.0, 0.25, 2.0, 4.0)
+
+
+class Settings(NamedTuple):
+    decay: float
+    prior: float
+
+
+# The first also serves when there is no past quarter to learn from.
+CANDIDATES = [Settings(decay, prior) for decay in (1.0, 0.7, 0.4) for prior in (1, 0.25, 2, 4)]
 
 
 def forecast_shares(sources: Sources, quarter_start: date) -> DataFrame:
@@ -34,18 +42,16 @@ def forecast_shares(sources: Sources, quarter_start: date) -> DataFrame:
         "count(*) AS films", *(f"coalesce(sum({name}), 0) AS {name}" for name in counted)
     ).first()
 
-    settings = list(product(DECAYS, PRIORS))
-    backtests = [_demand_sql(totals, 2, *setting) for setting in settings]
-    forecasts = [_demand_sql(totals, 1, *setting) for setting in settings]
-    shares = dict(zip(backtests + forecasts, _as_shares(films, backtests + forecasts)))
-    errors = films.selectExpr(
-        *(f"sum(abs({shares[sql]} - {_share_sql(totals, 'back_1')}))" for sql in backtests)
-    ).first()
-    best = min(range(len(settings)), key=lambda i: errors[i] or 0.0)
-    return films.selectExpr(
-        "film_id",
-        f"{_share_sql(totals, 'back_0')} AS actual_share",
-        f"{shares[forecasts[best]]} AS predicted_share",
+    def actual_share(quarters_back: int) -> Column:
+        name = f"back_{quarters_back}"
+        return F.col(name) / max(totals[name], 1)
+
+    backtests = _predicted_shares(films, totals, CANDIDATES, quarters_back=1)
+    errors = films.agg(*(F.sum(F.abs(share - actual_share(1))) for share in backtests)).first()
+    best, _ = min(zip(CANDIDATES, errors), key=lambda tried: tried[1] or 0)
+    (forecast,) = _predicted_shares(films, totals, [best], quarters_back=0)
+    return films.select(
+        "film_id", actual_share(0).alias("actual_share"), forecast.alias("predicted_share")
     )
 
 
@@ -68,22 +74,24 @@ def _quarterly_counts(sources: Sources, quarter_start: date) -> DataFrame:
     return sources.film.select("film_id").join(per_film, "film_id", "left").fillna(0)
 
 
-def _demand_sql(totals: Row, newest: int, decay: float, prior: float) -> str:
-    """SQL for a film's expected demand, up to a common factor, from ``back_<newest>`` and older."""
-    weights = {f"back_{n}": decay ** (n - newest) for n in range(newest, QUARTERS_BACK + 1)}
-    all_seen = sum(weight * totals[name] for name, weight in weights.items())
-    if not all_seen:
-        return "double(copies)" if totals.copies else "1D"
-    seen = "(" + " + ".join(f"{weight}D * {name}" for name, weight in weights.items()) + ")"
-    by_stock = f"(copies * {all_seen / totals.copies}D)"
-    pull = f"{prior}D / ({prior}D + greatest({seen}, {by_stock}))"
-    return f"({seen} + ({by_stock} - {seen}) * {pull})"
-
+def _predicted_shares(
+    films: DataFrame, totals: Row, candidates: Sequence[Settings], quarters_back: int
+) -> list[Column]:
+    """Each candidate's forecast for the quarter ``quarters_back``, from the quarters before it."""
+    demands = [_demand(totals, settings, quarters_back + 1) for settings in candidates]
+    sums = films.agg(*map(F.sum, demands)).first()
+    return [demand / (total or 1) for demand, total in zip(demands, sums)]
 
-def _as_shares(films: DataFrame, demands: list[str]) -> list[str]:
-    sums = films.selectExpr(*(f"sum({sql})" for sql in demands)).first()
-    return [f"{sql} / {total or 1.0}D" for sql, total in zip(demands, sums)]
 
-
-def _share_sql(totals: Row, name: str) -> str:
-    return f"{name} / {totals[name] or 1}D"
+def _demand(totals: Row, settings: Settings, newest: int) -> Column:
+    """A film's expected demand, up to a common factor, from ``back_<newest>`` and older."""
+    weights = {
+        f"back_{n}": settings.decay ** (n - newest) for n in range(newest, QUARTERS_BACK + 1)
+    }
+    all_seen = sum(weight * totals[name] for name, weight in weights.items())
+    if not all_seen:
+        return F.col("copies") if totals.copies else F.lit(1)
+    seen = sum(weight * F.col(name) for name, weight in weights.items())
+    by_stock = F.col("copies") * (all_seen / totals.copies)
+    pull = settings.prior / (settings.prior + F.greatest(seen, by_stock))
+    return seen + (by_stock - seen) * pull

@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import wall_clock
@@ -25,7 +25,7 @@ PARTIES = ("customer_id", "film_id", "store_id")
 # A record is weighed against this many rentals of ordinary behaviour, so a short one says little.
 PRIOR_RENTALS = 20
 
-_RECORDS = "party string, id bigint, rentals bigint, late_rentals bigint"
+_RECORDS = "party string, id bigint, late bigint, timely bigint"
 _FEATURES = ("log_days_allowed", "days_unknown", "rate_unknown", *(f"{p}_odds" for p in PARTIES))
 
 
@@ -64,13 +64,13 @@ def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> Non
         examples.withColumn("everyone", F.lit(0))
         .unpivot("label", [*PARTIES, "everyone"], "party", "id")
         .groupBy("party", "id")
-        .agg(F.count("*").alias("rentals"), F.sum("label").alias("late_rentals"))
+        .agg(F.sum("label").alias("late"), F.sum(1 - F.col("label")).alias("timely"))
     )
     records.write.partitionBy("party").parquet(f"{path}/records")
 
     # One neutral example of each outcome keeps the fit defined for a chain with no history yet.
     neutral = spark.range(2, numPartitions=1).selectExpr("id", *("0D" for _ in _FEATURES))
-    features = _with_features(examples, path, leave_out="label").select("label", *_FEATURES)
+    features = _with_features(examples, path, in_records=True).select("label", *_FEATURES)
     classifier = LogisticRegression(regParam=1e-4, tol=1e-3, probabilityCol="chances")
     classifier.fit(_assembled(features.union(neutral))).save(f"{path}/classifier")
 
@@ -86,33 +86,27 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*_FEATURES)))
 
 
-def _with_features(rentals: DataFrame, path: str, leave_out: str | None = None) -> DataFrame:
-    """Add the model's inputs. In training, a rental's own label is left out of the records."""
+def _with_features(rentals: DataFrame, path: str, in_records: bool = False) -> DataFrame:
+    """Add the model's inputs. A rental that is ``in_records`` itself is taken out of them."""
     records = rentals.sparkSession.read.schema(_RECORDS).parquet(f"{path}/records")
     overall = records.where("party = 'everyone'").first()
-    usual = (overall.late_rentals + 1) / (overall.rentals + 2) if overall else 0.5
-    lookups = (
-        Lookup(
-            records.where(F.col("party") == party).selectExpr(
-                f"id AS {party}",
-                f"late_rentals AS {party}_late",
-                f"rentals - late_rentals AS {party}_timely",
-            ),
-            party,
-            "left",
-        )
-        for party in PARTIES
-    )
-    own_late, own_timely = (leave_out, f"(1 - {leave_out})") if leave_out else (0, 0)
-    return join_lookups(rentals, *lookups, spread_by="rental_id").selectExpr(
-        "*",
-        "log1p(greatest(rental_duration, 0)) AS log_days_allowed",
-        "double(rental_duration IS NULL) AS days_unknown",
-        "double(rental_rate IS NULL) AS rate_unknown",
-        *(
-            f"log1p(coalesce({party}_late - {own_late}, 0) / {PRIOR_RENTALS * usual}D)"
-            f" - log1p(coalesce({party}_timely - {own_timely}, 0) / {PRIOR_RENTALS * (1 - usual)}D)"
-            f" AS {party}_odds"
-            for party in PARTIES
-        ),
+    usual_share = (overall.late + 1) / (overall.late + overall.timely + 2) if overall else 0.5
+    own_late, own_timely = (F.col("label"), 1 - F.col("label")) if in_records else (0, 0)
+
+    def record_of(party: str) -> Lookup:
+        columns = f"id AS {party}", f"struct(late, timely) AS {party}_record"
+        return Lookup(records.where(F.col("party") == party).selectExpr(*columns), party, "left")
+
+    def log_odds_beyond_usual(record: Column) -> Column:
+        late = (record["late"] - own_late) / (PRIOR_RENTALS * usual_share)
+        timely = (record["timely"] - own_timely) / (PRIOR_RENTALS * (1 - usual_share))
+        return F.coalesce(F.log1p(late) - F.log1p(timely), F.lit(0.0))
+
+    return join_lookups(rentals, *map(record_of, PARTIES), spread_by="rental_id").withColumns(
+        {
+            "log_days_allowed": F.log1p(F.greatest("rental_duration", F.lit(0))),
+            "days_unknown": F.isnull("rental_duration").cast("double"),
+            "rate_unknown": F.isnull("rental_rate").cast("double"),
+            **{f"{p}_odds": log_odds_beyond_usual(F.col(f"{p}_record")) for p in PARTIES},
+        }
     )
