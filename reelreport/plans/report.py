@@ -38,6 +38,10 @@ class ReportVersion:
 
     snapshot: Snapshot
 
+    @property
+    def number(self) -> int:
+        return self.snapshot.version
+
     @property
     def exists(self) -> bool:
         return tables.SUMMARY in self.snapshot
@@ -52,6 +56,16 @@ class ReportVersion:
     def summary(self) -> DataFrame:
         return tables.read_summary(self.snapshot)
 
+    def extracted(self, since: ReportVersion | None = None) -> DataFrame:
+        """The detail rows that came from the sources, unedited, with payment id and return date.
+
+        With ``since``, only those that were written after that version.
+        """
+        snapshot = self.snapshot
+        if since is not None:
+            snapshot = snapshot.added_since(since.snapshot, tables.EXTRACTED)
+        return snapshot.read(tables.EXTRACTED)
+
     def top_films(self, count: int = popularity.TOP) -> DataFrame:
         """The most-rented films with their ``position``, from the kept list if that is enough."""
         if count <= self.snapshot.notes.get("top_count", -1):

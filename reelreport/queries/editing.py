@@ -140,7 +140,7 @@ def concurrent_report_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Report(spark, path).apply_changes(change_feed(spark, data_dir)),
         lambda: Report(spark, path).load_entries(typed_entries(spark, data_dir)),
     )
-    versions = range(1, reader.read().snapshot.version + 1)
+    versions = range(1, reader.read().number + 1)
     return reduce(DataFrame.union, (_audit(reader.read(version)) for version in versions))
 
 
@@ -151,7 +151,7 @@ def _summary_after(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
 
 def _audit(version: ReportVersion) -> DataFrame:
     return version.health().select(
-        F.lit(version.snapshot.version).alias("version"),
+        F.lit(version.number).alias("version"),
         F.lit(version.snapshot.notes["action"]).alias("writer"),
         "*",
     )

@@ -17,7 +17,6 @@ from reelreport.operators.joins import join_nulls_equal
 from reelreport.plans.archive import backfill_quarters
 from reelreport.plans.refresh import stage_detail
 from reelreport.plans.report import Report, ReportVersion
-from reelreport.plans.tables import EXTRACTED
 from reelreport.queries.season import (
     REPORT_DATE,
     SAMPLE_FILM,
@@ -153,11 +152,11 @@ def rolling_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     old = report.rolling_refresh(sources, REPORT_DATE)
     new = report.advance(sources, REPORT_DATE + timedelta(days=7))
 
-    removed = old.snapshot.read(EXTRACTED).where(~new.window.holds())
-    added = new.snapshot.added_since(old.snapshot, EXTRACTED).read(EXTRACTED)
+    removed = old.extracted().where(~new.window.holds())
+    added = new.extracted(since=old).where(~old.window.holds())
     traffic = (
         removed.selectExpr(*SUMMARY_KEYS, "1 AS went", "0 AS came")
-        .union(added.where(~old.window.holds()).selectExpr(*SUMMARY_KEYS, "0", "1"))
+        .union(added.selectExpr(*SUMMARY_KEYS, "0", "1"))
         .union(new.summary().selectExpr(*SUMMARY_KEYS, "0", "0"))
         .groupBy(*SUMMARY_KEYS)
         .agg(F.sum("went").alias("rows_removed"), F.sum("came").alias("rows_added"))
@@ -174,7 +173,7 @@ def late_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = report.refresh(replace(sources, payment=sources.payment.where(~is_later)), SUMMER)
     merged = report.merge_payments(sources, sources.payment.where(is_later))
 
-    added = merged.snapshot.added_since(loaded.snapshot, EXTRACTED).read(EXTRACTED)
+    added = merged.extracted(since=loaded)
     counts = added.groupBy(*SUMMARY_KEYS).agg(F.count("*").alias("rows_merged"))
     return join_nulls_equal(merged.summary(), counts, SUMMARY_KEYS, "left").fillna(0, "rows_merged")
 

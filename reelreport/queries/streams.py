@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelreport.plans.report import Report
-from reelreport.plans.tables import EXTRACTED, Layout
+from reelreport.plans.tables import Layout
 from reelreport.queries.season import (
     SUMMER,
     change_feed,
@@ -85,7 +85,7 @@ def stream_detail_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     streams = replace(sources, rental=rentals.stream, payment=payments.stream)
     layout = Layout.sized_for(sources.rental)
     play(partial(extract_continuously, report, streams, SUMMER, layout=layout), rentals, payments)
-    return report.store.latest().read(EXTRACTED).select(*DETAIL_COLUMNS, "payment_id")
+    return report.read().extracted().select(*DETAIL_COLUMNS, "payment_id")
 
 
 def stream_entry_intake(spark: SparkSession, data_dir: str) -> DataFrame:

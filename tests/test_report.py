@@ -119,12 +119,12 @@ def test_the_summary_follows_a_run_of_statements(spark, loaded):
 def test_a_statement_with_a_bad_value_changes_nothing(loaded):
     with pytest.raises(SparkRuntimeException, match="amount_paid cannot hold"):
         loaded.update("true", {"amount_paid": "amount_paid * 200"})
-    assert loaded.read().snapshot.version == 1
+    assert loaded.read().number == 1
 
 
 def test_edits_without_effect_publish_no_version(loaded):
     loaded.update("true", {"title": "title"})
-    assert loaded.delete("amount_paid < 0").snapshot.version == 1
+    assert loaded.delete("amount_paid < 0").number == 1
 
 
 def test_an_edit_rewrites_no_detail_and_only_its_films_summary_bucket(loaded):
