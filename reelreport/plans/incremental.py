@@ -61,7 +61,8 @@ def advance_window(snapshot: Snapshot, sources: Sources, window: ReportWindow) -
 
     new_days = ReportWindow(max(old.later_date, window.earlier_date), window.later_date)
     new_rentals = returned_in(sources.rental, new_days).where(~old.holds("return_date"))
-    grown = trimmed.append(EXTRACTED, trace_detail(sources, new_rentals))
+    # Written out, the few new rentals are no longer taken for as large as their table.
+    grown = trimmed.append(EXTRACTED, trace_detail(sources, materialize(new_rentals, "returns")))
     added = grown.added_since(trimmed, EXTRACTED)
 
     expired = snapshot.read(EXTRACTED, return_period=expiring).where(is_expired)

@@ -56,14 +56,14 @@ class ReportVersion:
     def summary(self) -> DataFrame:
         return tables.read_summary(self.snapshot)
 
-    def extracted(self, since: ReportVersion | None = None) -> DataFrame:
+    def extracted(self, unshared_with: ReportVersion | None = None) -> DataFrame:
         """The detail rows that came from the sources, unedited, with payment id and return date.
 
-        With ``since``, only those that were written after that version.
+        With ``unshared_with``, only those in files which that version doesn't have.
         """
         snapshot = self.snapshot
-        if since is not None:
-            snapshot = snapshot.added_since(since.snapshot, tables.EXTRACTED)
+        if unshared_with is not None:
+            snapshot = snapshot.added_since(unshared_with.snapshot, tables.EXTRACTED)
         return snapshot.read(tables.EXTRACTED)
 
     def top_films(self, count: int = popularity.TOP) -> DataFrame:

@@ -152,8 +152,8 @@ def rolling_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     old = report.rolling_refresh(sources, REPORT_DATE)
     new = report.advance(sources, REPORT_DATE + timedelta(days=7))
 
-    removed = old.extracted().where(~new.window.holds())
-    added = new.extracted(since=old).where(~old.window.holds())
+    removed = old.extracted(unshared_with=new).where(~new.window.holds())
+    added = new.extracted(unshared_with=old).where(~old.window.holds())
     traffic = (
         removed.selectExpr(*SUMMARY_KEYS, "1 AS went", "0 AS came")
         .union(added.selectExpr(*SUMMARY_KEYS, "0", "1"))
@@ -173,7 +173,7 @@ def late_payment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = report.refresh(replace(sources, payment=sources.payment.where(~is_later)), SUMMER)
     merged = report.merge_payments(sources, sources.payment.where(is_later))
 
-    added = merged.extracted(since=loaded)
+    added = merged.extracted(unshared_with=loaded)
     counts = added.groupBy(*SUMMARY_KEYS).agg(F.count("*").alias("rows_merged"))
     return join_nulls_equal(merged.summary(), counts, SUMMARY_KEYS, "left").fillna(0, "rows_merged")
 
