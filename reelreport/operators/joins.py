@@ -12,6 +12,7 @@ whose partitioning the next join or aggregate reuses, which is just how the film
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence, Set
+from functools import partial
 from itertools import compress
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelreport.operators.pruning import narrow_scan
 from reelreport.operators.sizes import estimated_bytes, is_small, shuffle_partitions
+from reelreport.session import run_together
 from reelreport.sources.scratch import materialize
 
 SAMPLE_BYTES = 2 << 20
@@ -93,17 +95,19 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -
     fraction = min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows)))
     sample = rows.sample(fraction, seed=0).withColumn("sampled", F.lit(1))
     all_keys = {lookup.key for lookup in lookups}
-    hot_keys: dict[str, list] = {}
+    samples: dict[str, DataFrame] = {}
     for table, key, how in lookups:
-        if key in keys - hot_keys.keys():
-            if len(hot_keys) + 1 < len(keys):
-                ahead = sorted(all_keys.intersection(sample.columns) - hot_keys.keys())
-                counted = sample.groupBy(ahead).agg(F.sum("sampled").alias("sampled"))
-                sample = materialize(counted, "sample")
-            hot_keys[key] = _frequent_values(sample, key)
+        if key in keys - samples.keys():
+            if len(samples) + 1 < len(keys):
+                ahead = sorted(all_keys.intersection(sample.columns) - samples.keys())
+                sample = sample.groupBy(ahead).agg(F.sum("sampled").alias("sampled"))
+                # After a join, only a written copy lets Spark see that the sample is still small.
+                sample = sample if is_small(sample) else materialize(sample, "sample")
+            samples[key] = sample
         if how == "inner" or all_keys.intersection(table.columns) != {key}:
             sample = sample.join(table, key)
-    return hot_keys
+    counts = (partial(_frequent_values, sample, key) for key, sample in samples.items())
+    return dict(zip(samples, run_together(rows.sparkSession, *counts)))
 
 
 def _frequent_values(sample: DataFrame, key: str) -> list:
