@@ -1,5 +1,4 @@
 """Statistical models of demand and lateness.
 
-Spark makes every pass over the data. Only sums of fixed size, such as an 8 by 8 matrix, are
-collected.
+Spark makes every pass over the data. Only small totals, such as an 8 by 8 matrix, are collected.
 """

@@ -75,7 +75,10 @@ def read_hit_films(snapshot: Snapshot, share: float = HIT_SHARE) -> DataFrame:
 
 
 def _shrink(counts: DataFrame, group: Sequence[Column | str], counters: int) -> DataFrame:
-    """Keep each group's largest counts, less the largest one that is dropped."""
+    """Lower all counts of a group by its ``counters + 1``-th largest, and drop those used up.
+
+    The first row always stays, and carries the whole group's ``seen``.
+    """
     ranked = Window.partitionBy(*group).orderBy(F.desc("rentals"), "film_id")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -86,7 +89,7 @@ def _shrink(counts: DataFrame, group: Sequence[Column | str], counters: int) ->
                 "all_seen": F.sum("seen").over(whole),
             }
         )
-        .where(F.col("place") <= counters)
+        .where("place = 1 OR rentals > coalesce(dropped, 0)")
         .selectExpr(
             "store_id",
             "film_id",
