@@ -72,15 +72,15 @@ def _join_salted(
     salt_columns: list[str] = []
     for table, key, how in lookups:
         keeps_nulls = how == "left" and key in hot_keys
-        if not hot_keys.get(key) and not keeps_nulls:
+        if not (hot_keys.get(key) or keeps_nulls) or is_small(table):
             rows = rows.join(table, key, how)
             continue
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
         is_hot, salt = F.col(key).isin(hot_keys[key]), f"salt_of_{key}"
         if salt not in salt_columns:
             salt_columns.append(salt)
-            dealt = F.pmod(F.hash(spread_by), F.lit(salts))
-            rows = rows.withColumn(salt, F.when(is_hot | F.isnull(key), dealt).otherwise(0))
+            dealt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts)))
+            rows = rows.withColumn(salt, F.coalesce(dealt, F.lit(0)))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
         rows = rows.join(table, [key, salt], how)

@@ -122,3 +122,10 @@ def test_a_table_without_statistics_is_sized_by_counting(spark):
     rows = spark.createDataFrame([(1,), (2,)], "id bigint")
     assert not is_small(rows)
     assert 0 < estimated_bytes(rows) < 1000
+
+
+def test_a_broadcast_lookup_is_not_multiplied_by_the_salt_of_its_key(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    large, small = spark.range(2_000_000).toDF("key"), spark.range(5).toDF("key")
+    plan = plan_of(join_lookups(rows, Lookup(large, "key"), Lookup(small, "key"), spread_by="id"))
+    assert (plan.count("Generate explode"), plan.count("BroadcastHashJoin")) == (1, 1)
