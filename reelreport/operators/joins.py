@@ -94,17 +94,18 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -
     """
     fraction = min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows)))
     sample = rows.sample(fraction, seed=0).withColumn("sampled", F.lit(1))
-    all_keys = {lookup.key for lookup in lookups}
     samples: dict[str, DataFrame] = {}
-    for table, key, how in lookups:
+    for step, (table, key, how) in enumerate(lookups):
+        keys_ahead = {lookup.key for lookup in lookups[step:]}
         if key in keys - samples.keys():
             if len(samples) + 1 < len(keys):
-                ahead = sorted(all_keys.intersection(sample.columns) - samples.keys())
-                sample = sample.groupBy(ahead).agg(F.sum("sampled").alias("sampled"))
+                carried = [column for column in sample.columns if column in keys_ahead]
+                sample = sample.groupBy(carried).agg(F.sum("sampled").alias("sampled"))
                 # After a join, only a written copy lets Spark see that the sample is still small.
                 sample = sample if is_small(sample) else materialize(sample, "sample")
             samples[key] = sample
-        if how == "inner" or all_keys.intersection(table.columns) != {key}:
+        supplies_a_key = keys_ahead.intersection(table.columns) != {key}
+        if how == "inner" or supplies_a_key:
             sample = sample.join(table, key)
     counts = (partial(_frequent_values, sample, key) for key, sample in samples.items())
     return dict(zip(samples, run_together(rows.sparkSession, *counts)))

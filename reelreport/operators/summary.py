@@ -65,8 +65,10 @@ def summarize_by_quarter(traced_detail: DataFrame) -> DataFrame:
     return summarize(dated, within=["quarter_start"])
 
 
-def paired_groups(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The groups of two summaries, with the ``compared`` columns of each.
+def differing_groups(
+    old: DataFrame, new: DataFrame, compared: Sequence[str] = SUMMARY_MEASURES
+) -> DataFrame:
+    """The groups in which two summaries differ, with the ``compared`` columns of each.
 
     These come as the structs ``old`` and ``new``; the side that lacks a group is null.
     """
@@ -79,17 +81,11 @@ def paired_groups(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> Da
     return (
         side(old, "old")
         .join(side(new, "new"), F.expr(same_group), "full")
+        .where("old IS DISTINCT FROM new")
         .selectExpr(*keys, "old", "new")
     )
 
 
-def differing_groups(
-    old: DataFrame, new: DataFrame, compared: Sequence[str] = SUMMARY_MEASURES
-) -> DataFrame:
-    """Those ``paired_groups`` whose two sides are not the same."""
-    return paired_groups(old, new, compared).where("old IS DISTINCT FROM new")
-
-
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The summary rows that were added, removed or altered, with their measures on both sides."""
     return differing_groups(old, new).selectExpr(

@@ -13,16 +13,9 @@ from reelreport.analysis import popularity
 from reelreport.functions.days import register_days_rented
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.conform import refused_fields
-from reelreport.operators.summary import (
-    paired_groups,
-    summarize,
-    summary_changes,
-    total_up,
-    with_measures,
-)
+from reelreport.operators.summary import summarize, summary_changes
 from reelreport.plans import edits, incremental, refresh, tables, top_list, upkeep
 from reelreport.plans.tables import Layout
-from reelreport.schemas import SUMMARY_MEASURES
 from reelreport.session import small_table
 from reelreport.sources import housekeeping
 from reelreport.sources.store import Snapshot, Step, TableStore
@@ -96,14 +89,17 @@ class ReportVersion:
         """The summary groups that disagree with the detail; none in a sound report."""
         return upkeep.describe_drift(self.summary(), summarize(self.detail()))
 
-    def health(self) -> DataFrame:
-        """One row: the rows of each table, and the number of groups in which they disagree."""
-        true = with_measures(total_up(self.detail()))
-        stored = self.snapshot.read(tables.SUMMARY)
-        return paired_groups(stored, true, (*SUMMARY_MEASURES, "detail_rows")).selectExpr(
-            "coalesce(sum(new.detail_rows), 0) AS detail_rows",
-            "count(old) AS summary_rows",
-            "count_if(old IS DISTINCT FROM new) AS drifted_groups",
+    def audit(self, previous: ReportVersion) -> DataFrame:
+        """One row: the job that made this version, the rows it wrote, and the groups that drift."""
+        fresh = self.snapshot
+        for part in (tables.EXTRACTED, tables.EDITS):
+            fresh = fresh.added_since(previous.snapshot, part)
+        written = tables.read_detail_moves(fresh).select("copies")
+        findings = written.unionByName(self.drift().select("problem"), allowMissingColumns=True)
+        return findings.agg(
+            F.lit(self.snapshot.notes["action"]).alias("writer"),
+            F.expr("coalesce(sum(abs(copies)), 0) AS rows_written"),
+            F.count("problem").alias("drifted_groups"),
         )
 
     def summary_changes_since(self, earlier: ReportVersion) -> DataFrame:

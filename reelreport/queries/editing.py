@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,11 +129,13 @@ def change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_report_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a refresh, the change feed and the entry load at once, and audit every version.
 
-    One row per published version, which is every state that a reader can have seen: the job that
-    wrote it, the size of both tables, and the summary groups that disagree with the detail.
+    The versions are all the states that a reader can have seen. Each gives one row: the job that
+    published it, the detail rows that it added or removed, and the summary groups that then
+    disagreed with the detail. None of this depends on who wins the race.
     """
     sources, path = Sources.from_parquet(spark, data_dir), scratch_path(spark, "report")
     reader = Report(spark, path)
+    empty = reader.create()
     reader.refresh(sources, SUMMER)
     run_together(
         spark,
@@ -140,18 +143,10 @@ def concurrent_report_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Report(spark, path).apply_changes(change_feed(spark, data_dir)),
         lambda: Report(spark, path).load_entries(typed_entries(spark, data_dir)),
     )
-    versions = range(1, reader.read().number + 1)
-    return reduce(DataFrame.union, (_audit(reader.read(version)) for version in versions))
+    versions = map(reader.read, range(empty.number, reader.read().number + 1))
+    return reduce(DataFrame.union, (later.audit(earlier) for earlier, later in pairwise(versions)))
 
 
 def _summary_after(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
     feed = change_feed(spark, data_dir).where(F.col("op") == op)
     return summer_report(spark, data_dir).apply_changes(feed).summary()
-
-
-def _audit(version: ReportVersion) -> DataFrame:
-    return version.health().select(
-        F.lit(version.number).alias("version"),
-        F.lit(version.snapshot.notes["action"]).alias("writer"),
-        "*",
-    )

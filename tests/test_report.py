@@ -14,12 +14,13 @@ from reelreport import Layout, Report, ReportWindow
 from reelreport.plans import upkeep
 from reelreport.plans.refresh import stage_detail
 from reelreport.plans.tables import EXTRACTED, SUMMARY
+from reelreport.queries import editing_sql, loading_sql, season_sql
 from reelreport.queries.editing import concurrent_report_writers
 from reelreport.schemas import DETAIL, ENTRY
 from reelreport.session import small_table
 from reelreport.sources.store import MissingTable
 from tests import model
-from tests.compare import bag, plan_of
+from tests.compare import bag, exact, plan_of
 from tests.tables import (
     NO_ROW,
     SHOP_DETAIL,
@@ -113,7 +114,8 @@ def test_the_summary_follows_a_run_of_statements(spark, loaded):
 
     without_film = insert("9998,1,1,,Unknown,Action,2006,60,G,0.99,1.99,3,4")
     assert rows_of(without_film, None) == summary_rows(",Action,Unknown,3,0,1,4,1,0")
-    assert tuple(without_film.health().first()) == (10, 6, 0)
+    assert without_film.table_sizes().collect() == [("detail", True, 10), ("summary", True, 6)]
+    assert without_film.drift().isEmpty()
 
 
 def test_a_statement_with_a_bad_value_changes_nothing(loaded):
@@ -178,6 +180,7 @@ def test_refreshing_one_film_leaves_the_others_stale(spark, loaded):
     def drifted(version):
         return {row.film_id: row.problem for row in version.drift().collect()}
 
+    assert stale.audit(loaded.read(1)).collect() == [("apply changes", 3, 3)]
     assert drifted(stale) == {1000: "extra", 1: "stale", None: "missing"}
     assert drifted(loaded.refresh_film(1000)) == {1: "stale", None: "missing"}
     assert drifted(loaded.refresh_film(None)) == {1: "stale"}
@@ -239,8 +242,16 @@ def test_sql_users_see_both_tables_and_the_days_function(spark, loaded):
     assert spark.sql(f"SELECT * FROM quarterly_detailed_report WHERE {six_days}").count() == 2
 
 
-def test_readers_never_see_concurrent_writers_disagree(spark, data_root):
-    versions = concurrent_report_writers(spark, f"{data_root}/sf0.001").collect()
-    writers = Counter(version.writer for version in versions)
-    assert writers == {"refresh": 2, "apply changes": 1, "load entries": 1}
-    assert all(version.detail_rows > 0 and version.drifted_groups == 0 for version in versions)
+def test_concurrent_writers_each_write_once_and_never_leave_the_tables_apart(spark, awkward_dir):
+    ((summer, trailing, moves, entries),) = exact(
+        awkward_dir,
+        f"""
+        SELECT (SELECT count(*) FROM {season_sql.DETAIL}),
+            (SELECT sum(times_rented) FROM ({loading_sql.TRAILING_SUMMARY})),
+            (SELECT count(*) FROM (FROM {season_sql.ADDED} UNION ALL FROM {season_sql.REMOVED})),
+            (SELECT count(*) FROM ({editing_sql.ACCEPTED_ENTRIES}))
+        """,
+    )
+    refreshes = [("refresh", summer, 0), ("refresh", trailing, 0)]
+    edits = [("apply changes", moves, 0), ("load entries", entries, 0)]
+    assert bag(concurrent_report_writers(spark, awkward_dir)) == Counter(refreshes + edits)
