@@ -101,7 +101,7 @@ def _score_late_risk(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("backfill", "--archive", *SOURCES, "--quarter")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Store a summary for each calendar quarter that has none yet."""
+    """Store a summary for each calendar quarter that has no final one yet."""
     store, sources = TableStore(spark, args.archive), read_sources(spark, args)
     if args.quarter:
         store.publish("rebuild quarter", rebuild_quarters, sources, [quarter_number(args.quarter)])

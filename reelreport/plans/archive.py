@@ -29,26 +29,29 @@ def rebuild_quarters(snapshot: Snapshot, sources: Sources, quarters: Collection[
     """Replace the summaries of these quarters, by ``quarter_number``, and leave all others be."""
     rentals = sources.rental.where(F.expr(_return_quarter_sql(sources)).isin(*quarters))
     summaries = summarize_by_quarter(trace_detail(sources, rentals))
-    built = sorted({*snapshot.notes.get("quarters_built", ()), *quarters})
-    return (
-        snapshot.create(QUARTERLY_SUMMARY, _by_quarter(summaries))
-        .overwrite(QUARTERLY_SUMMARY, summaries, quarter=quarters)
-        .noting(quarters_built=built)
-    )
+    snapshot = snapshot.create(QUARTERLY_SUMMARY, _by_quarter(summaries))
+    return snapshot.overwrite(QUARTERLY_SUMMARY, summaries, quarter=quarters)
 
 
 def backfill_quarters(store: TableStore, sources: Sources, quarters_per_step: int = 8) -> DataFrame:
-    """Build the summary of every quarter with returns that lacks one, and return all summaries.
+    """Build the summary of every quarter with returns that lacks a final one; return all summaries.
 
     Each step scans the sources once and is published on its own, so a stopped backfill resumes
-    after its last finished step. Larger steps mean fewer scans and more to redo.
+    after its last finished step. Larger steps mean fewer scans and more to redo. The newest quarter
+    may still be running, so its summary isn't final and the next backfill builds it again.
     """
     returned = sources.rental.selectExpr(f"{_return_quarter_sql(sources)} AS quarter").dropna()
     wanted = {row.quarter for row in returned.distinct().collect()}
-    missing = sorted(wanted - set(store.latest().notes.get("quarters_built", ())))
+
+    def build(snapshot: Snapshot, quarters: list[int]) -> Snapshot:
+        ended = (quarter for quarter in quarters if quarter < max(wanted))
+        final = sorted({*snapshot.notes.get("final_quarters", ()), *ended})
+        return rebuild_quarters(snapshot, sources, quarters).noting(final_quarters=final)
+
+    missing = sorted(wanted.difference(store.latest().notes.get("final_quarters", ())))
     while missing or QUARTERLY_SUMMARY not in store.latest():
         step, missing = missing[:quarters_per_step], missing[quarters_per_step:]
-        store.publish("backfill", rebuild_quarters, sources, step)
+        store.publish("backfill", build, step)
     return store.latest().read(QUARTERLY_SUMMARY)
 
 
