@@ -11,12 +11,13 @@ whose partitioning the next join or aggregate reuses, which is just how the film
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence, Set
 from functools import partial
 from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.operators.pruning import narrow_scan
@@ -26,9 +27,14 @@ from reelreport.sources.scratch import materialize
 
 SAMPLE_BYTES = 2 << 20
 MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
 MAX_FINGERPRINTS = 2_000_000
 
+# A hot key is cut into pieces so small that this many fill an average shuffle partition.
+SALTS_PER_PARTITION = 16
+
+# For each hot value of a key, the number of salts that it gets.
+Salts = Mapping[int, int]
+
 
 class Lookup(NamedTuple):
     """A table with few rows per value of the id ``key``. ``how`` is inner, left, semi or anti."""
@@ -62,7 +68,7 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame
 
 
 def _join_salted(
-    rows: DataFrame, lookups: Sequence[Lookup], hot_keys: Mapping[str, list], spread_by: str
+    rows: DataFrame, lookups: Sequence[Lookup], hot_keys: Mapping[str, Salts], spread_by: str
 ) -> DataFrame:
     """The salt is deterministic, so a rerun task sends each row where its first attempt did.
 
@@ -75,19 +81,27 @@ def _join_salted(
         if not (hot_keys.get(key) or keeps_nulls) or is_small(table):
             rows = rows.join(table, key, how)
             continue
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-        is_hot, salt = F.col(key).isin(hot_keys[key]), f"salt_of_{key}"
+        salts, salt = _number_of_salts(key, hot_keys[key]), f"salt_of_{key}"
         if salt not in salt_columns:
             salt_columns.append(salt)
-            dealt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts)))
+            all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+            dealt = F.pmod(F.hash(spread_by), F.when(F.isnull(key), all_salts).otherwise(salts))
             rows = rows.withColumn(salt, F.coalesce(dealt, F.lit(0)))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
         rows = rows.join(table, [key, salt], how)
     return rows.drop(*salt_columns) if salt_columns else rows
 
 
-def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -> dict[str, list]:
+def _number_of_salts(key: str, hot: Salts) -> Column:
+    """How many salts a row's key has: one, unless it is hot."""
+    if not hot:
+        return F.lit(1)
+    salts_by_value = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts_by_value = salts_by_value.cast("map<bigint, int>")
+    return F.when(F.col(key).isin(*hot), salts_by_value[F.col(key)]).otherwise(1)
+
+
+def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -> dict[str, Salts]:
     """The hot values of each of ``keys``, from a sample that is sent down the same joins.
 
     The sample travels as counts per key, so it has no skew of its own.
@@ -107,19 +121,20 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -
         supplies_a_key = keys_ahead.intersection(table.columns) != {key}
         if how == "inner" or supplies_a_key:
             sample = sample.join(table, key)
-    counts = (partial(_frequent_values, sample, key) for key, sample in samples.items())
+    counts = (partial(_salts_needed, sample, key) for key, sample in samples.items())
     return dict(zip(samples, run_together(rows.sparkSession, *counts)))
 
 
-def _frequent_values(sample: DataFrame, key: str) -> list:
-    """The values that would each fill over half a shuffle partition."""
+def _salts_needed(sample: DataFrame, key: str) -> Salts:
+    """The values that would each fill over half a shuffle partition, hottest first."""
     counts = sample.where(F.isnotnull(key)).rollup(key).agg(F.sum("sampled").alias("n"))
     largest = counts.orderBy(F.desc("n"), F.asc_nulls_first(key)).take(1 + MAX_HOT_KEYS)
     if not largest:
         return []
     total, *values = largest
-    half_a_partition = total.n / (2 * shuffle_partitions(sample))
-    return [row[key] for row in values if row.n > max(1, half_a_partition)]
+    partition = total.n / shuffle_partitions(sample)
+    hot = (row for row in values if row.n > max(1, partition / 2))
+    return {row[key]: math.ceil(SALTS_PER_PARTITION * row.n / partition) for row in hot}
 
 
 def split_by_likeness(
