@@ -51,3 +51,14 @@ def test_peak_of_a_hot_film_equals_a_count_at_every_instant(cluster_like):
     )
     peak_at = max(level, key=level.get)
     assert bag(peaks) == Counter([(1, 1, level[peak_at], peak_at), (2, 1, 0, None)])
+
+
+def test_a_mass_handover_at_one_instant_is_no_peak_even_across_blocks(cluster_like):
+    start, handover = datetime(2005, 1, 1), datetime(2005, 1, 2)
+    going_out = [(rental_id, 1, None, handover, None) for rental_id in range(200)]
+    coming_back = [(rental_id, 1, None, start, handover) for rental_id in range(200, 400)]
+    peaks = peak_copies_out(
+        small_table(cluster_like, going_out + coming_back, SOURCE_SCHEMAS["rental"]),
+        small_table(cluster_like, [(1, 1, 1)], SOURCE_SCHEMAS["inventory"]),
+    )
+    assert peaks.collect() == [(1, 1, 200, start)]

@@ -168,9 +168,10 @@ def test_the_layout_grows_with_the_rentals_up_to_a_limit(spark):
 
 
 def test_a_waiting_removal_takes_a_row_that_comes_by_another_route(spark, loaded):
-    loaded.apply_changes(feed(spark, change(1, "DELETE", NO_ROW)))
-    inserted = loaded.insert(small_table(spark, [NO_ROW, NO_ROW], DETAIL))
-    assert_holds(inserted, [*SHOP_DETAIL, NO_ROW])
+    new_row = altered(ALPHA, film_id=77)
+    loaded.apply_changes(feed(spark, change(1, "DELETE", new_row)))
+    inserted = loaded.insert(small_table(spark, [new_row, new_row], DETAIL))
+    assert_holds(inserted, [*SHOP_DETAIL, new_row])
 
 
 def test_refreshing_one_film_leaves_the_others_stale(spark, loaded):
@@ -221,17 +222,17 @@ def test_a_film_lookup_opens_one_bucket_and_pushes_its_filter_down(loaded):
 
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_the_kept_top_list_follows_every_kind_of_write(request, session, tmp_path):
-    def leader(version):
-        return [row.film_id for row in version.top_films(1).collect()]
+    def leaders(version):
+        return [row.film_id for row in version.top_films(2).collect()]
 
     spark = request.getfixturevalue(session)
     loaded = Report(spark, str(tmp_path))
     loaded.refresh(shop(spark), WINDOW)
-    assert leader(loaded.keep_top_list(2)) == [1]
-    assert leader(loaded.delete("film_id IN (1, 2)")) == [3]
-    assert leader(loaded.refresh(shop(spark), WINDOW)) == [1]
+    assert leaders(loaded.keep_top_list(2)) == [1, 2]
+    assert leaders(loaded.delete("film_id IN (1, 2)")) == [3, 1000]
+    assert leaders(loaded.refresh(shop(spark), WINDOW)) == [1, 2]
     assert loaded.read().top_films(4).count() == 4
-    assert leader(loaded.truncate()) == []
+    assert leaders(loaded.truncate()) == []
 
 
 def test_sql_users_see_both_tables_and_the_days_function(spark, loaded):

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelreport.schemas import CHANGE, ENTRY, SOURCE_SCHEMAS
 from reelreport.session import small_table
+from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Table
 from reelreport.streaming import alerts, demand, edits, extract, hits
 from reelreport.streaming.replay import watch_folder
@@ -204,3 +205,14 @@ def test_hit_counters_stay_bounded_and_within_their_error(spark, store, inbox):
     for row in found:
         assert row.store_rentals == len(films)
         assert 0 <= true[row.film_id] - row.estimated_rentals < len(films) / counters
+
+
+def test_a_film_that_trickles_in_displaces_the_early_leaders(spark):
+    def counts(*films):
+        rows = [(1, film_id, rentals, rentals) for film_id, rentals in films]
+        return small_table(spark, rows, "store_id long, film_id long, rentals long, seen long")
+
+    state = counts((1, 2), (2, 2))
+    for _ in range(6):
+        state = materialize(hits.merge_counters(state.union(counts((9, 1))), 2), "counters")
+    assert state.collect() == [(1, 9, 4, 10)]
