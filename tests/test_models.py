@@ -188,15 +188,24 @@ def test_late_risk_ignores_what_happens_after_the_cutoff(sample_sources, tmp_pat
 
     is_later, rental = "rental_date >= '2005-08-23'", sample_sources.rental
     backdated = F.expr(f"IF({is_later}, TIMESTAMP_NTZ '2005-01-01', return_date)")
+    surcharges = rental.where(is_later).selectExpr("rental_id", "999.99 AS amount")
     tampered = replace(
         sample_sources,
         rental=rental.withColumn("return_date", backdated),
-        payment=sample_sources.payment.join(rental.where(is_later), "rental_id", "anti"),
+        payment=sample_sources.payment.unionByName(surcharges, allowMissingColumns=True),
     )
     untampered = probabilities(sample_sources, "a")
     assert probabilities(tampered, "b") == pytest.approx(untampered, abs=1e-9)
 
 
+def test_late_risk_is_not_fooled_by_customers_who_rent_only_once(sample_sources, tmp_path):
+    rental = sample_sources.rental.withColumn("customer_id", F.col("rental_id"))
+    sources = replace(sample_sources, rental=rental)
+    late_risk.train_late_risk(sources, WINDOW.later_date, str(tmp_path))
+    scored = late_risk.score_late_risk(late_risk.checkouts(sources, rental), str(tmp_path))
+    assert scored.where("probability > 0.9").isEmpty()
+
+
 def test_forecast_shares_are_a_distribution_next_to_the_true_one(spark, data_dir):
     shares = {row.film_id: row for row in estimating.next_quarter_demand(spark, data_dir).collect()}
     films = exact(

@@ -220,6 +220,13 @@ def test_a_film_lookup_opens_one_bucket_and_pushes_its_filter_down(loaded):
     assert loaded.read().film_detail(404).isEmpty()
 
 
+@pytest.mark.parametrize("film_id", [-5, 2**63 - 1, None])
+def test_a_film_lookup_finds_any_id(loaded, film_id):
+    moved = loaded.update("film_id = 1000", {"film_id": F.lit(film_id)})
+    assert moved.film_detail(film_id).collect() == [altered(OMEGA, film_id=film_id)]
+    assert moved.film_detail(1000).isEmpty()
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_the_kept_top_list_follows_every_kind_of_write(request, session, tmp_path):
     def leaders(version):

@@ -86,6 +86,7 @@ def test_a_running_stream_keeps_the_report_right_through_a_refresh(spark, report
     early_but_slow = change(2, "DELETE", ALPHA)
     insert = change(3, "INSERT", new=NO_ROW, at=cutoff)
     its_update = change(4, "UPDATE", NO_ROW, OMEGA, at=cutoff)
+    another_insert = change(5, "INSERT", new=ALPHA, at=cutoff)
 
     def assert_applied(*applied):
         assert bag(report.read().summary()) == model.summarized(model.changed(SHOP_DETAIL, applied))
@@ -97,9 +98,9 @@ def test_a_running_stream_keeps_the_report_right_through_a_refresh(spark, report
         assert_applied(early, its_update)
         report.refresh(shop(spark), WINDOW, effective_at=cutoff)
         assert_applied(its_update)
-        changes.drop(early, early_but_slow, insert, its_update)
+        changes.drop(early, early_but_slow, insert, its_update, another_insert)
         await_batch()
-        assert_applied(insert, its_update)
+        assert_applied(insert, its_update, another_insert)
 
 
 def test_a_long_stream_merges_its_own_small_files(store, inbox):
@@ -187,6 +188,8 @@ def test_an_alert_opens_when_the_clock_passes_and_closes_on_return(spark, store,
         2,10,return,2005-06-04
     """)
     assert alerts_after("3,10,checkout,2005-06-04 00:00:01") == [(1, 1, 1, due, None)]
+    assert alerts_after("5,10,checkout,2005-06-03") == [(1, 1, 1, due, None)]
+    assert alerts_after("5,10,return,2005-06-05") == [(1, 1, 1, due, None)]
     assert alerts_after("1,10,return,2005-07-01") == [(1, 1, 1, due, datetime(2005, 7, 1))]
 
 
