@@ -175,7 +175,10 @@ class Report:
         return self.refresh(sources, window, run_id=run_id, effective_at=effective_at)
 
     def advance(self, sources: Sources, as_of: date | None = None) -> ReportVersion:
-        """Reach the result of ``rolling_refresh`` by touching only the days that come and go."""
+        """Like ``rolling_refresh``, but touching only the days that come and go.
+
+        Payments posted meanwhile for the days that stay still need ``merge_payments``.
+        """
         window = ReportWindow.trailing(as_of)
         return self._publish("advance", incremental.advance_window, sources, window)
 
