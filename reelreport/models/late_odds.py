@@ -104,7 +104,8 @@ def _maximise(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         slopes, previous = axes.T @ here.gradient, distance
         distance = np.sqrt(np.sum(slopes**2 / curvatures)) if curvatures.min() > 0 else np.inf
         if distance <= TOLERANCE or previous <= distance <= STALL_TOLERANCE:
-            return coefficients + axes @ (slopes / curvatures), axes / curvatures @ axes.T
+            best = coefficients + axes @ (slopes / curvatures)
+            return best, np.linalg.inv(_likelihood(cells, best).information)
         step = axes @ (slopes / np.maximum(curvatures, np.abs(slopes) / radius + _ROUNDING**2))
         there = _likelihood(cells, coefficients + step)
         if there.value >= here.value - _ROUNDING * abs(here.value):
