@@ -15,20 +15,24 @@ def _with_words(text: str = "text") -> str:
     """
 
 
+def _phrases(length: int) -> str:
+    """The ``length`` words from each place on. Near a text's end they are not ``complete``."""
+    return f"""
+        SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase,
+            count(*) OVER ahead = {length} AS complete
+        FROM placed
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING
+        )
+    """
+
+
 def _covered_places(length: int, scope: str) -> str:
     """The places of the words in every ``length`` words that occur twice within ``scope``."""
     return f"""
         SELECT DISTINCT doc_id, place + unnest(range({length})) AS place
         FROM (
-            FROM (
-                SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase
-                FROM placed
-                WINDOW ahead AS (
-                    PARTITION BY doc_id ORDER BY place
-                    ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING
-                )
-                QUALIFY count(*) OVER ahead = {length}
-            )
+            FROM ({_phrases(length)}) WHERE complete
             QUALIFY count(*) OVER (PARTITION BY {scope}) > 1
         )
     """
@@ -46,20 +50,14 @@ WORDS_OUTSIDE_REPEATED_PASSAGES = f"""
 """
 
 NEAR_DUPLICATE_COMPONENTS = f"""
-    WITH RECURSIVE split AS ({_with_words(_LOWER_CASE)}),
-    sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[place + 1:place + 5], ' ')
-            FOR place IN range(greatest(len(words) - 4, least(len(words), 1)))
-        ]) AS shingles
-        FROM split
-    ),
+    WITH RECURSIVE split AS ({_with_words(_LOWER_CASE)}), placed AS ({_PLACED}),
     members AS MATERIALIZED (
-        SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+        SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+        FROM (SELECT DISTINCT doc_id, phrase FROM ({_phrases(5)}) WHERE complete OR place = 0)
     ),
     links AS MATERIALIZED (
         SELECT a.doc_id, b.doc_id AS partner
-        FROM members AS a JOIN members AS b USING (shingle)
+        FROM members AS a JOIN members AS b USING (phrase)
         GROUP BY a.doc_id, b.doc_id, a.size, b.size
         HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
     ),
@@ -67,8 +65,8 @@ NEAR_DUPLICATE_COMPONENTS = f"""
         SELECT doc_id, doc_id AS origin FROM documents
         UNION SELECT partner, origin FROM reached JOIN links USING (doc_id)
     )
-    SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id
-    FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, min(origin) AS component_id
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id) GROUP BY ALL
 """
 
 RULE_AND_HOST_VERDICTS = f"""
