@@ -1,9 +1,9 @@
 """Forecasting each film's share of next quarter's rentals.
 
 Most films go out only a few times a quarter, so last quarter's share is largely noise. The model
-pools a film's past quarters, older ones fading by ``decay``, and pulls thin records toward what
-the film's stock suggests, as if that were ``prior`` rentals of evidence. Both settings are learned
-by forecasting the last known quarter from the ones before it.
+pools all of a film's past quarters, older ones fading by ``decay``, and pulls thin records toward
+what the film's stock suggests, as if that were ``prior`` rentals of evidence. Both settings are
+learned by forecasting the last quarter with rentals from the ones before it.
 """
 
 from __future__ import annotations
@@ -15,79 +15,83 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelreport.functions.periods import add_quarters, wall_clock
 from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
 
-QUARTERS_BACK = 4
-
 
 class Settings(NamedTuple):
     decay: float
     prior: float
 
 
+DECAYS = (1.0, 0.7, 0.4)
+
 # The first also serves when there is no past quarter to learn from.
-CANDIDATES = [Settings(decay, prior) for decay in (1.0, 0.7, 0.4) for prior in (1, 0.25, 2, 4)]
+CANDIDATES = [Settings(decay, prior) for decay in DECAYS for prior in (1, 0.25, 2, 4)]
 
 
 def forecast_shares(sources: Sources, quarter_start: date) -> DataFrame:
-    """Each film's ``predicted_share`` of a quarter's rentals, from earlier rentals alone.
+    """Each film's ``predicted_share`` of a quarter's rentals, from all earlier rentals alone.
 
     ``actual_share`` is there to check the forecast against, once that quarter has rentals.
     """
-    films = materialize(_quarterly_counts(sources, quarter_start), "film-quarters")
-    counted = [name for name in films.columns if name != "film_id"]
-    totals = films.selectExpr(
-        "count(*) AS films", *(f"coalesce(sum({name}), 0) AS {name}" for name in counted)
-    ).first()
-
-    def actual_share(quarters_back: int) -> Column:
-        name = f"back_{quarters_back}"
+    films = materialize(_film_records(sources, quarter_start), "film-records")
+    counted = (name for name in films.columns if name != "film_id")
+    totals = films.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in counted)).first()
+
+    def share(name: str) -> Column:
         return F.col(name) / max(totals[name], 1)
 
-    backtests = _predicted_shares(films, totals, CANDIDATES, quarters_back=1)
-    errors = films.agg(*(F.sum(F.abs(share - actual_share(1))) for share in backtests)).first()
+    backtests = _predicted_shares(films, totals, CANDIDATES, with_latest=False)
+    errors = films.agg(*(F.sum(F.abs(tried - share("latest"))) for tried in backtests)).first()
     best, _ = min(zip(CANDIDATES, errors), key=lambda tried: tried[1] or 0)
-    (forecast,) = _predicted_shares(films, totals, [best], quarters_back=0)
+    (forecast,) = _predicted_shares(films, totals, [best], with_latest=True)
     return films.select(
-        "film_id", actual_share(0).alias("actual_share"), forecast.alias("predicted_share")
+        "film_id", share("actual").alias("actual_share"), forecast.alias("predicted_share")
     )
 
 
-def _quarterly_counts(sources: Sources, quarter_start: date) -> DataFrame:
-    """Each film's ``copies``, and as ``back_n`` its checkouts n quarters before the given one."""
-    started = F.col("rental_date")
-    borders = [wall_clock(add_quarters(quarter_start, 1 - n)) for n in range(QUARTERS_BACK + 2)]
-    names = [f"back_{n}" for n in range(QUARTERS_BACK + 1)]
-    per_copy = sources.rental.groupBy("inventory_id").agg(
-        *(
-            F.count_if((started >= start) & (started < end)).alias(name)
-            for name, end, start in zip(names, borders, borders[1:])
-        )
+def _film_records(sources: Sources, quarter_start: date) -> DataFrame:
+    """Each film's ``copies`` and checkouts.
+
+    ``actual`` counts those of the given quarter, ``latest`` those of the last earlier one with any
+    rentals, and ``older_n`` all before that, faded by the n-th decay.
+    """
+    number = quarter_start.year * 4 + (quarter_start.month + 2) // 3
+    back = F.expr(f"{number} - year(rental_date) * 4 - quarter(rental_date) AS back")
+    quarters = (
+        sources.rental.groupBy("inventory_id", back)
+        .count()
+        .join(sources.inventory, "inventory_id")
+        .groupBy("film_id", "back")
+        .agg(F.sum("count").alias("n"))
     )
-    per_film = (
-        sources.inventory.join(per_copy, "inventory_id", "left")
-        .groupBy("film_id")
-        .agg(F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in names))
+    quarters = materialize(quarters.where("back >= 0"), "film-quarters")
+    (latest,) = quarters.where("back > 0").selectExpr("nvl(min(back), 1)").first()
+    faded = f"sum(n * pow({{}}, back - {latest + 1})) FILTER (WHERE back > {latest}) AS older_{{}}"
+    checkouts = quarters.groupBy("film_id").agg(
+        F.expr("sum(n) FILTER (WHERE back = 0) AS actual"),
+        F.expr(f"sum(n) FILTER (WHERE back = {latest}) AS latest"),
+        *(F.expr(faded.format(decay, place)) for place, decay in enumerate(DECAYS)),
     )
-    return sources.film.select("film_id").join(per_film, "film_id", "left").fillna(0)
+    stock = sources.inventory.groupBy("film_id").agg(F.count("*").alias("copies"))
+    films = sources.film.select("film_id")
+    return films.join(stock, "film_id", "left").join(checkouts, "film_id", "left").fillna(0)
 
 
 def _predicted_shares(
-    films: DataFrame, totals: Row, candidates: Sequence[Settings], quarters_back: int
+    films: DataFrame, totals: Row, candidates: Sequence[Settings], with_latest: bool
 ) -> list[Column]:
-    """Each candidate's forecast for the quarter ``quarters_back``, from the quarters before it."""
-    demands = [_demand(totals, settings, quarters_back + 1) for settings in candidates]
+    """Each candidate's forecast for what follows the older quarters, or the latest one too."""
+    demands = [_demand(totals, settings, with_latest) for settings in candidates]
     sums = films.agg(*map(F.sum, demands)).first()
     return [demand / (total or 1) for demand, total in zip(demands, sums)]
 
 
-def _demand(totals: Row, settings: Settings, newest: int) -> Column:
-    """A film's expected demand, up to a common factor, from ``back_<newest>`` and older."""
-    weights = {
-        f"back_{n}": settings.decay ** (n - newest) for n in range(newest, QUARTERS_BACK + 1)
-    }
+def _demand(totals: Row, settings: Settings, with_latest: bool) -> Column:
+    """A film's expected demand, up to a common factor."""
+    older = f"older_{DECAYS.index(settings.decay)}"
+    weights = {"latest": 1, older: settings.decay} if with_latest else {older: 1}
     all_seen = sum(weight * totals[name] for name, weight in weights.items())
     if not all_seen:
         return F.col("copies") if totals.copies else F.lit(1)

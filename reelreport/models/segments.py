@@ -18,6 +18,7 @@ TRAITS = ("log1p(times_rented)", "double(average_days_rented)", "double(percenta
 # Spread-out starts tend to spend centres on outliers, and random ones to miss them; try both.
 STARTS = ("k-means||", "k-means||", "random")
 MAX_ATTEMPTS = 5
+MAX_STEPS = 300
 
 
 def segment_films(summary: DataFrame, segments: int = 5) -> DataFrame:
@@ -48,14 +49,15 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """The tightest of several converged fits, among those that leave no segment empty."""
 
     def fit_from(start: str, seed: int) -> KMeansModel:
-        settings = {"weightCol": "count", "predictionCol": "segment", "maxIter": 300}
+        settings = {"weightCol": "count", "predictionCol": "segment", "maxIter": MAX_STEPS}
         return KMeans(k=segments, initMode=start, seed=seed, **settings).fit(points)
 
     possible, seeds = min(segments, points.count()), count()
     for _ in range(MAX_ATTEMPTS):
         fits = (partial(fit_from, start, next(seeds)) for start in STARTS)
         models = run_together(points.sparkSession, *fits)
-        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+        converged = (model for model in models if model.summary.numIter < MAX_STEPS)
+        for model in sorted(converged, key=lambda model: model.summary.trainingCost):
             if sum(size > 0 for size in model.summary.clusterSizes) == possible:
                 return model
-    raise RuntimeError(f"no start filled {possible} segments")
+    raise RuntimeError(f"no start converged to {possible} segments")

@@ -244,6 +244,22 @@ def test_forecast_without_history_follows_the_stock(sample_sources):
     assert shares.agg(F.sum("predicted_share")).first()[0] == pytest.approx(1)
 
 
+def test_forecast_learns_from_history_however_old(sample_sources):
+    past = replace(sample_sources, rental=sample_sources.rental.where("rental_date < '2005-10-01'"))
+    at_once, years_later = (
+        dict(forecast_shares(past, date(year, 10, 1)).drop("actual_share").collect())
+        for year in (2005, 2007)
+    )
+    assert years_later == pytest.approx(at_once)
+
+
+def test_segments_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("reelreport.models.segments.MAX_STEPS", 1)
+    monkeypatch.setattr("reelreport.models.segments.MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="converged"):
+        segment_films(summary_of(spark, [(rented, 0, 3) for rented in range(1, 60)]))
+
+
 def test_segments_are_compact_and_settled(spark, data_dir):
     traits = "ln(1 + times_rented), average_days_rented, percentage_returned_late"
     known = f"{SUMMARY_SQL} WHERE average_days_rented IS NOT NULL"
