@@ -17,7 +17,8 @@ from reelreport.session import run_together
 from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
 
-# A file with line breaks inside its fields cannot be split, so each must be one task's worth.
+# A file with text, and so perhaps line breaks in its fields, cannot be split.
+# Each must be one task's worth.
 ROWS_PER_FILE = 2_000_000
 
 _BYTE_FOR_BYTE = "ISO-8859-1"
@@ -65,13 +66,16 @@ def _read_strictly(spark: SparkSession, path: str, schema: StructType, line_end:
     It reads a quoted ``nullValue`` as null, so that is set to a marker which no text equals. It
     drops commas from decimals, turning 1,50 into 150, so those are read as text and cast. And it
     papers over invalid UTF-8, so text is read byte for byte and decoded afterwards.
+
+    Only text can hold a line break. A table without any is read line by line, in as many tasks
+    as its files are large.
     """
     as_read = {f.name: TEXT if isinstance(f.dataType, DecimalType) else f.dataType for f in schema}
     reader = spark.read.schema(schema_of(**as_read)).options(
         **_DIALECT,
         encoding=_BYTE_FOR_BYTE,
         lineSep=line_end,
-        multiLine=True,
+        multiLine=any(field.dataType == TEXT for field in schema),
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",

@@ -55,6 +55,16 @@ def test_the_report_runs_from_a_plain_database_export(spark, report, tmp_path, l
     assert bag(report.refresh(sources, WINDOW).summary()) == Counter(SHOP_SUMMARY)
 
 
+def test_one_large_file_without_text_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    lines = ["payment_id,rental_id,amount,payment_date", *(f"{i},1,0.99," for i in range(10_000))]
+    payment = read_dumps(session, export_by_hand(tmp_path, payment="\n".join(lines))).payment
+    one_file_per_task = payment.inputFiles()
+    assert len(one_file_per_task) > 3
+    assert sorted(row.payment_id for row in payment.collect()) == list(range(10_000))
+
+
 @pytest.mark.parametrize(
     "table, text",
     [
