@@ -107,6 +107,8 @@ def quarterly_top_films(summaries: DataFrame, count: int = TOP) -> DataFrame:
     )
     best = placed.where(F.col("position") <= count)
     same_film = ["quarter_start", "film_id", "genre_name"]
+    # There are ``count`` rows per quarter, so they can be broadcast to cut the others down.
+    previous = join_nulls_equal(previous, F.broadcast(best.select(same_film)), same_film, "semi")
     return join_nulls_equal(best, previous, same_film, "left").selectExpr(
         "quarter_start",
         "CAST(position AS INT) AS position",
