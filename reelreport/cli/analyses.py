@@ -14,7 +14,7 @@ from reelreport.functions.periods import ReportWindow, add_quarters, wall_clock
 from reelreport.models import demand_factors, forecast, late_odds, late_risk, segments
 from reelreport.plans.archive import backfill_quarters, quarter_number, rebuild_quarters
 from reelreport.plans.report import Report
-from reelreport.queries import editing, estimating, insights, loading, streams
+from reelreport.queries import editing, estimating, insights, keeping, loading, streams
 from reelreport.sources.dumps import write_dumps
 from reelreport.sources.store import TableStore
 
@@ -45,7 +45,7 @@ OF_A_WINDOW = {
 }
 READY_MADE_QUERIES = {
     name: function
-    for module in (loading, editing, insights, estimating, streams)
+    for module in (loading, editing, keeping, insights, estimating, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -99,14 +99,14 @@ def _score_late_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     return late_risk.score_late_risk(late_risk.checkouts(sources, rentals), args.model)
 
 
-@command("backfill", "--archive", *SOURCES, "--quarter")
+@command("backfill", "--archive", *SOURCES, "--quarter", "--run-id", "--closed-before")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Store a summary for each calendar quarter that has no final one yet."""
+    """Rebuild the stored summary of each calendar quarter."""
     store, sources = TableStore(spark, args.archive), read_sources(spark, args)
     if args.quarter:
         store.publish("rebuild quarter", rebuild_quarters, sources, [quarter_number(args.quarter)])
     else:
-        backfill_quarters(store, sources)
+        backfill_quarters(store, sources, run_id=args.run_id, closed_before=args.closed_before)
 
 
 @command("export", "folder", *SOURCES)

@@ -29,7 +29,7 @@ def _run_date(text: str) -> date:
 
 OPTIONS = {
     "--report": dict(required=True, help="folder of the stored report"),
-    "--archive": dict(required=True, help="folder of the quarterly summaries"),
+    "--archive": dict(required=True, help="folder of the archive"),
     "--tables": dict(required=True, help="folder in which the job keeps its tables"),
     "--model": dict(required=True, help="folder of the saved model"),
     "--sources": dict(required=True, help="folder, or catalog namespace, of the source tables"),
@@ -39,7 +39,13 @@ OPTIONS = {
     "--output": dict(help="write the result to this new Parquet folder instead of showing it"),
     "--show": dict(type=int, default=50, help="rows to show (default: %(default)s)"),
     "--as-of": dict(type=_run_date, default="today", help="the run date (default: today)"),
-    "--run-id": dict(help="names this run, so that a restart can reuse its finished detail"),
+    "--run-id": dict(help="names this run, so that a restart can reuse its finished steps"),
+    "--closed-before": dict(type=date.fromisoformat, help="leave earlier quarters as they are"),
+    "--rentals": dict(help="take the rentals from this archive, kept by merge-rentals"),
+    "--namespace": dict(default="default", help="catalog namespace (default: %(default)s)"),
+    "--free-beyond": dict(
+        type=int, metavar="VERSIONS", help="remove this run's files that only older versions need"
+    ),
     "--effective-at": dict(
         type=datetime.fromisoformat, help="keep feed changes committed from this time on"
     ),

@@ -3,39 +3,46 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelreport.cli.options import RESULT, SOURCES, WINDOW, command, read_sources
 from reelreport.functions.periods import ReportWindow
+from reelreport.plans.rental_archive import archived_rentals, merge_export
 from reelreport.plans.report import Report
 from reelreport.schemas import DETAIL_COLUMNS, INPUT_SCHEMAS
 from reelreport.sources.housekeeping import unused_folders
 from reelreport.sources.store import TableStore
 
+RELOAD = ("--report", *SOURCES, "--rentals", "--run-id", "--effective-at")
 
-@command("refresh", *WINDOW, "--report", *SOURCES, "--run-id", "--effective-at")
+
+@command("refresh", *WINDOW, *RELOAD)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both report tables for the returns between two dates."""
-    window = ReportWindow(args.earlier_date, args.later_date)
-    Report(spark, args.report).refresh(
-        read_sources(spark, args), window, run_id=args.run_id, effective_at=args.effective_at
-    )
+    _reload(spark, args, ReportWindow(args.earlier_date, args.later_date))
 
 
-@command("rolling-refresh", "--report", *SOURCES, "--as-of", "--run-id", "--effective-at")
+@command("rolling-refresh", "--as-of", *RELOAD)
 def _rolling_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both report tables for the 90 days up to the run date."""
-    Report(spark, args.report).rolling_refresh(
-        read_sources(spark, args), args.as_of, run_id=args.run_id, effective_at=args.effective_at
-    )
+    _reload(spark, args, ReportWindow.trailing(args.as_of))
 
 
-@command("advance", "--report", *SOURCES, "--as-of")
+@command("advance", "--report", *SOURCES, "--rentals", "--as-of")
 def _advance(spark: SparkSession, args: Namespace) -> None:
     """Move the 90-day report on to the run date, without reloading the days that stay."""
-    Report(spark, args.report).advance(read_sources(spark, args), args.as_of)
+    sources = _sources_for(spark, args, ReportWindow.trailing(args.as_of))
+    Report(spark, args.report).advance(sources, args.as_of)
+
+
+@command("merge-rentals", "--archive", "--input")
+def _merge_rentals(spark: SparkSession, args: Namespace) -> None:
+    """Merge an export of the rental table into an archive that is kept by day of return."""
+    export = _input(spark, args, "rental")
+    TableStore(spark, args.archive).publish("merge rentals", merge_export, export)
 
 
 @command("merge-payments", "--report", *SOURCES, "--input")
@@ -109,7 +116,7 @@ def _drop(spark: SparkSession, args: Namespace) -> None:
 
 @command("compact", "--report")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that many edits leave behind."""
+    """Fold all edits into the report's tables, so that they read as if freshly loaded."""
     Report(spark, args.report).compact()
 
 
@@ -133,6 +140,12 @@ def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return Report(spark, args.report).read().film_detail(args.film_id)
 
 
+@command("register-sql", "--report", "--namespace")
+def _register_sql(spark: SparkSession, args: Namespace) -> None:
+    """Name the report's tables and function in the catalog, and keep the names current."""
+    Report(spark, args.report).register_sql(args.namespace)
+
+
 @command("sql", "statement", "--report", *RESULT)
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the views quarterly_detailed_report and quarterly_summary_report."""
@@ -140,5 +153,18 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _reload(spark: SparkSession, args: Namespace, window: ReportWindow) -> None:
+    report, sources = Report(spark, args.report), _sources_for(spark, args, window)
+    report.refresh(sources, window, run_id=args.run_id, effective_at=args.effective_at)
+
+
+def _sources_for(spark: SparkSession, args: Namespace, window: ReportWindow) -> Sources:
+    sources = read_sources(spark, args)
+    if not args.rentals:
+        return sources
+    archive = TableStore(spark, args.rentals).latest()
+    return replace(sources, rental=archived_rentals(archive, window))
+
+
 def _input(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(args.input)

@@ -20,21 +20,21 @@ from reelreport.streaming import alerts, demand, edits, extract, hits
 from reelreport.streaming.replay import watch_folder
 from reelreport.streaming.runner import StreamOptions
 
-STREAM = ("--input", "--every")
+STREAM = ("--input", "--every", "--free-beyond")
 
 
 @command("follow-changes", "--report", *STREAM)
 def _follow_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge detail changes into the report as they arrive."""
     report, changes = Report(spark, args.report), _arriving(spark, args.input, "detail_change")
-    edits.follow_changes(report, changes, StreamOptions(args.every)).awaitTermination()
+    edits.follow_changes(report, changes, _options(args)).awaitTermination()
 
 
 @command("follow-entries", "--report", *STREAM)
 def _follow_entries(spark: SparkSession, args: Namespace) -> None:
     """Check and add hand-typed entries as they arrive."""
     report, entries = Report(spark, args.report), _arriving(spark, args.input, "detail_entry")
-    edits.take_in_entries(report, entries, StreamOptions(args.every)).awaitTermination()
+    edits.take_in_entries(report, entries, _options(args)).awaitTermination()
 
 
 @command("follow-rentals", *WINDOW, "--report", *SOURCES, *STREAM, "--payments")
@@ -47,7 +47,7 @@ def _follow_rentals(spark: SparkSession, args: Namespace) -> None:
         payment=_arriving(spark, args.payments, "payment"),
     )
     report, layout = Report(spark, args.report), Layout.sized_for(sources.rental)
-    query = extract.extract_continuously(report, streams, window, StreamOptions(args.every), layout)
+    query = extract.extract_continuously(report, streams, window, _options(args), layout)
     query.awaitTermination()
 
 
@@ -56,7 +56,7 @@ def _track_demand(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each store's returns of the trailing 90 days current as rentals arrive."""
     store = TableStore(spark, args.tables)
     streams = replace(read_sources(spark, args), rental=_arriving(spark, args.input, "rental"))
-    demand.track_rolling_demand(store, streams, StreamOptions(args.every)).awaitTermination()
+    demand.track_rolling_demand(store, streams, _options(args)).awaitTermination()
     return store.latest().read(demand.ROLLING_DEMAND)
 
 
@@ -65,7 +65,7 @@ def _track_hits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Spot each store's hit films as rentals arrive."""
     store, inventory = TableStore(spark, args.tables), read_sources(spark, args).inventory
     rentals = _arriving(spark, args.input, "rental")
-    hits.track_hit_films(store, rentals, inventory, StreamOptions(args.every)).awaitTermination()
+    hits.track_hit_films(store, rentals, inventory, _options(args)).awaitTermination()
     return hits.read_hit_films(store.latest())
 
 
@@ -74,9 +74,13 @@ def _watch_overdue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Open and close overdue alerts as checkout and return events arrive."""
     store, sources = TableStore(spark, args.tables), read_sources(spark, args)
     events = watch_folder(spark, args.input, alerts.EVENT)
-    alerts.watch_for_overdue(store, sources, events, StreamOptions(args.every)).awaitTermination()
+    alerts.watch_for_overdue(store, sources, events, _options(args)).awaitTermination()
     return alerts.read_alerts(store.latest())
 
 
+def _options(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.every, keep_versions=args.free_beyond)
+
+
 def _arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return watch_folder(spark, folder, INPUT_SCHEMAS[table])

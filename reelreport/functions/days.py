@@ -54,13 +54,15 @@ def days_rented(span: Column) -> Column:
     return as_days_rented(nearest_days(span))
 
 
-def register_days_rented(spark: SparkSession) -> None:
+def register_days_rented(spark: SparkSession, namespace: str | None = None) -> None:
     """Offer ``days_rented`` to SQL as ``rented_days_elapsed(interval)``, replacing any earlier one.
 
-    It is a SQL function, so Spark inlines it into the calling query's generated code.
+    It is a SQL function, so Spark inlines it into the calling query's generated code. In a
+    ``namespace`` of the catalog all sessions know it, and otherwise only this one.
     """
+    kind, prefix = ("FUNCTION", f"{namespace}.") if namespace else ("TEMPORARY FUNCTION", "")
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {SQL_FUNCTION_NAME}(span {_FULL_SPAN})
+        CREATE OR REPLACE {kind} {prefix}{SQL_FUNCTION_NAME}(span {_FULL_SPAN})
         RETURNS SMALLINT
         RETURN CASE WHEN span IS NOT NULL THEN coalesce(
             try_cast(

@@ -2,8 +2,8 @@
 
 Every edit is reduced to *moves*: whole detail rows with a signed ``copies`` count, +1 for a row
 that comes and -1 for one that goes. A row occurs as often as its counts add up to, and never less
-than zero times. Addition doesn't care about order, so edits may arrive in any order and any
-batching, and a removal that comes before its row simply waits for it.
+than zero times. Addition doesn't care about order, so a feed may arrive in any order and any
+batching, and a removal that comes before its row waits for the change that adds it.
 """
 
 from __future__ import annotations
@@ -63,22 +63,38 @@ def apply_moves(detail: DataFrame, moves: DataFrame) -> DataFrame:
     """The detail after the moves. Only rows that may lose a copy are grouped and counted."""
     moves = moves.select(*DETAIL_COLUMNS, "copies")
     contested, safe = split_by_likeness(detail, moves.where("copies < 0"), DETAIL_COLUMNS)
-    survivors = net_moves(as_moves(contested).unionByName(moves)).where("copies > 0")
-    return safe.select(*DETAIL_COLUMNS).unionByName(_write_out_copies(survivors))
+    survivors = write_out_copies(net_moves(as_moves(contested).unionByName(moves)))
+    return safe.select(*DETAIL_COLUMNS).unionByName(survivors)
 
 
-def effective_moves(held: DataFrame, moves: DataFrame) -> DataFrame:
-    """What ``moves`` really add to and take from a detail whose history is the moves ``held``.
+def write_out_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times. A huge count is first cut into runs for many tasks."""
+    run_length = f"least(copies - done, {COPIES_PER_RUN})"
+    return (
+        counted.where("copies > 0")
+        .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L))"))
+        .repartition(shuffle_partitions(counted), "done", *DETAIL_COLUMNS)
+        .withColumn("copy", F.expr(f"explode(sequence(1L, {run_length}))"))
+        .select(*DETAIL_COLUMNS)
+    )
+
 
-    A removal has no effect while its row is missing, and then swallows that row when it comes.
+def effective_moves(held: DataFrame, feed: DataFrame) -> DataFrame:
+    """What a feed's moves really add and take as ``copies``, and the change in ``waiting``.
+
+    ``held`` adds up to the ``copies`` of each row that the feed removes, and to the removals
+    ``waiting`` for each row that it adds. A removal that finds no row waits, and cancels the next
+    equal row that the feed adds. Rows that come by any other route never meet it.
     """
-    held, _ = split_by_likeness(held, moves, DETAIL_COLUMNS)
+    moved = feed.selectExpr(*DETAIL_COLUMNS, "copies AS moved")
+    sums = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("copies", "waiting", "moved"))
+    effect = "IF(moved > 0, greatest(moved - waiting, 0), greatest(moved, -copies))"
     return (
-        held.selectExpr(*DETAIL_COLUMNS, "copies AS held", "0L AS moved")
-        .unionByName(moves.selectExpr(*DETAIL_COLUMNS, "0L AS held", "copies AS moved"))
+        held.unionByName(moved, allowMissingColumns=True)
         .groupBy(*DETAIL_COLUMNS)
-        .agg(F.expr("greatest(sum(held + moved), 0) - greatest(sum(held), 0) AS copies"))
-        .where("copies != 0")
+        .agg(*sums)
+        .where("moved != 0")
+        .selectExpr(*DETAIL_COLUMNS, f"{effect} AS copies", f"{effect} - moved AS waiting")
     )
 
 
@@ -117,19 +133,3 @@ def _out_and_in(leaving: list[str], arriving: list[str]) -> str:
         f"stack(2, {', '.join(leaving)}, -1L, {', '.join(arriving)}, 1L)"
         f" AS ({', '.join(DETAIL_COLUMNS)}, copies)"
     )
-
-
-def _write_out_copies(counted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times. A huge count is first cut into runs for many tasks."""
-    runs = (
-        counted.where(f"copies > {COPIES_PER_RUN}")
-        .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L))"))
-        .repartition(shuffle_partitions(counted), "done", *DETAIL_COLUMNS)
-        .selectExpr(*DETAIL_COLUMNS, f"least(copies - done, {COPIES_PER_RUN}) AS copies")
-    )
-    return (
-        counted.where(f"copies <= {COPIES_PER_RUN}")
-        .unionByName(runs)
-        .withColumn("copy", F.expr("explode(sequence(1L, copies))"))
-        .select(*DETAIL_COLUMNS)
-    )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelreport.functions.days import as_days_rented, nearest_days, time_kept
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.joins import Lookup, join_lookups
-from reelreport.operators.pruning import within_range_of
+from reelreport.operators.pruning import narrow_scan
 from reelreport.operators.sizes import is_small
 from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
+from reelreport.sources.scratch import materialize
 from reelreport.sources.tables import Sources
 
 # Detail rows with the two source columns by which they can later be found again.
@@ -37,12 +38,11 @@ def returned_in(rental: DataFrame, window: ReportWindow) -> DataFrame:
 def payments_near(sources: Sources, rentals: DataFrame) -> DataFrame:
     """The payments that may belong to ``rentals``, with their amount as ``amount_paid``.
 
-    Finding the rentals' id range takes a scan, which pays off only on a long, partitioned history.
+    Finding the rentals' id ranges takes a scan, which pays off only on a long, partitioned history.
     """
-    payments = sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
     if is_partitioned_by_day(sources.rental):
-        return within_range_of(payments, rentals, "rental_id")
-    return payments
+        return narrow_scan(_payments(sources), rentals, ["rental_id"])
+    return _payments(sources)
 
 
 def film_catalog(sources: Sources) -> DataFrame:
@@ -83,6 +83,9 @@ def trace_detail(sources: Sources, rentals: DataFrame) -> DataFrame:
     All joins are inner, so a rental yields one row per payment and genre link, and none if it
     lacks either. The film's text joins last: the shuffles before it carry only ids and numbers,
     and the rows leave grouped by film, as the summary wants them.
+
+    Rentals and payments are scanned once each. Of large tables, the wanted rentals are written
+    out first. That copy tells which payments need not be read or shuffled, and which keys are hot.
     """
     rentals = rentals.select(
         "rental_id",
@@ -91,19 +94,23 @@ def trace_detail(sources: Sources, rentals: DataFrame) -> DataFrame:
         "return_date",
         nearest_days(time_kept()).alias("days"),
     )
-    payments = payments_near(sources, rentals)
-    if is_small(payments) and is_small(rentals):
-        # Broadcasting one would leave all that follows to the single task that scans the other.
-        payments = payments.hint("shuffle_hash")
-    joined = join_lookups(
-        payments,
-        Lookup(rentals, "rental_id"),
+    payments = _payments(sources)
+    lookups = (
         copy_lookup(sources.inventory),
         film_data_lookup(sources.film, *_FILM_COLUMNS),
         Lookup(sources.film_category.select("film_id", "category_id"), "film_id"),
         Lookup(_genres(sources), "category_id"),
-        spread_by="payment_id",
     )
+    if is_small(payments):
+        if is_small(rentals):
+            # Broadcasting one would leave all that follows to the single task that scans the other.
+            payments = payments.hint("shuffle_hash")
+        by_rental = Lookup(rentals, "rental_id")
+        joined = join_lookups(payments, by_rental, *lookups, spread_by="payment_id")
+    else:
+        rentals = rentals if is_small(rentals) else materialize(rentals, "rentals")
+        paid = narrow_scan(payments, rentals, ["rental_id"]).join(rentals, "rental_id")
+        joined = join_lookups(paid, *lookups, spread_by="payment_id", keys_as_in=rentals)
     return joined.withColumn("days_rented", as_days_rented(F.col("days"))).select(
         *TRACED_DETAIL.names, "rental_date"
     )
@@ -119,5 +126,9 @@ def extract_detail(sources: Sources, window: ReportWindow) -> DataFrame:
     return trace_window(sources, window).select(*DETAIL_COLUMNS)
 
 
+def _payments(sources: Sources) -> DataFrame:
+    return sources.payment.selectExpr("payment_id", "rental_id", "amount AS amount_paid")
+
+
 def _genres(sources: Sources) -> DataFrame:
     return sources.category.selectExpr("category_id", "name AS genre_name")

@@ -26,7 +26,6 @@ from reelreport.session import run_together
 from reelreport.sources.scratch import materialize
 
 SAMPLE_BYTES = 2 << 20
-MAX_HOT_KEYS = 1_000
 MAX_FINGERPRINTS = 2_000_000
 
 # A hot key is cut into pieces so small that this many fill an average shuffle partition.
@@ -44,10 +43,13 @@ class Lookup(NamedTuple):
     how: str = "inner"
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame:
+def join_lookups(
+    rows: DataFrame, *lookups: Lookup, spread_by: str, keys_as_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to each lookup in turn. A key may be a column of an earlier lookup.
 
     A hot key's rows are dealt out by the column ``spread_by``, which should have many values.
+    Hot keys are found in a sample of ``rows``, or of ``keys_as_in`` if that is cheaper to read.
     Sizes and samples only steer where rows go: the result is always that of the plain joins.
     """
     large = [not is_small(lookup.table) for lookup in lookups]
@@ -55,7 +57,8 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: str) -> DataFrame
         return _join_salted(rows, lookups, {}, spread_by)
     if not is_small(rows):
         shuffled_keys = {lookup.key for lookup in compress(lookups, large)}
-        return _join_salted(rows, lookups, _find_hot_keys(rows, lookups, shuffled_keys), spread_by)
+        hot_keys = _find_hot_keys(keys_as_in or rows, lookups, shuffled_keys)
+        return _join_salted(rows, lookups, hot_keys, spread_by)
 
     # A small batch is broadcast to each large table in turn, which is then scanned, not shuffled.
     table, key, how = lookups[0]
@@ -128,43 +131,68 @@ def _find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup], keys: Set[str]) -
 def _salts_needed(sample: DataFrame, key: str) -> Salts:
     """The values that would each fill over half a shuffle partition, hottest first."""
     counts = sample.where(F.isnotnull(key)).rollup(key).agg(F.sum("sampled").alias("n"))
-    largest = counts.orderBy(F.desc("n"), F.asc_nulls_first(key)).take(1 + MAX_HOT_KEYS)
+    as_many_as_can_be_hot = 2 * shuffle_partitions(sample)
+    largest = counts.orderBy(F.desc("n"), F.asc_nulls_first(key)).take(1 + as_many_as_can_be_hot)
     if not largest:
-        return []
+        return {}
     total, *values = largest
     partition = total.n / shuffle_partitions(sample)
     hot = (row for row in values if row.n > max(1, partition / 2))
     return {row[key]: math.ceil(SALTS_PER_PARTITION * row.n / partition) for row in hot}
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether an 8-byte fingerprint of every row can be broadcast."""
+    return is_small(rows) or rows.count() <= MAX_FINGERPRINTS
+
+
 def split_by_likeness(
     rows: DataFrame, others: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that may agree with one of ``others`` in ``columns``, and those that surely don't.
 
     This lets a grouping step leave most of a large table unshuffled. The test is a broadcast of
-    8-byte fingerprints. When ``others`` are too many for that, every row counts as a possible
-    match. So callers must compare the columns themselves, which makes collisions harmless too.
+    fingerprints. When ``others`` are too many for that, every row counts as a possible match. So
+    callers must compare the columns themselves, which makes collisions harmless too.
     """
-    if not is_small(others) and others.count() > MAX_FINGERPRINTS:
+    if not are_few(others):
         return rows, rows.where("false")
+    return _split(rows, others, columns, "broadcast")
+
+
+def split_by_fingerprint(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_by_likeness``, but as sharp for many ``others``, at the price of a shuffle."""
+    return _split(rows, others, columns, "broadcast" if are_few(others) else "merge")
+
+
+def _split(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], strategy: str
+) -> tuple[DataFrame, DataFrame]:
     types = dict(rows.dtypes)
     same_types = ", ".join(f"try_cast({column} AS {types[column]})" for column in columns)
-    known = F.broadcast(others.selectExpr(f"xxhash64({same_types}) AS known_fingerprint"))
+    known = others.selectExpr(f"xxhash64({same_types}) AS known_fingerprint").hint(strategy)
     alike = F.expr(f"xxhash64({', '.join(columns)}) = known_fingerprint")
     return rows.join(known, alike, "semi"), rows.join(known, alike, "anti")
 
 
-def not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` does not occur in ``known``.
+def named_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history that may share their id with a batch, for a join that follows.
 
-    An anti join cannot broadcast its left side. So when a small batch meets a long history, the
-    history is first cut down to the batch's keys, which scans it without shuffling it.
+    Files that hold no such id are skipped. If the batch is small, the rest is cut down to its ids
+    too, which scans the history without shuffling it.
     """
-    known = known.select(key)
-    if not is_small(known) and is_small(rows.select(key)):
-        known = narrow_scan(known, rows, [key]).join(rows.select(key), key, "semi")
-    return rows.join(known, key, "anti")
+    if is_small(history):
+        return history
+    ids = batch.select(key)
+    history = narrow_scan(history, ids, [key])
+    return history.join(ids, key, "semi") if is_small(ids) else history
+
+
+def not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``known``, which may be a long history."""
+    return rows.join(named_by(known.select(key), rows, key), key, "anti")
 
 
 def join_nulls_equal(

@@ -13,42 +13,46 @@ from reelreport.operators.sizes import is_small
 MAX_ROWS = 5_000
 MAX_RANGES = 48
 
-
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Drop the rows of a large table whose id lies outside the range that ``others`` span.
-
-    Rental ids rise with time, so a quarter's rentals span a small part of a long history, and the
-    rest need be neither read nor shuffled. Were the ids in no order, nothing would be dropped.
-    """
-    if is_small(rows):
-        return rows
-    lowest, highest = others.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(lowest, highest))
+Range = tuple[int, int]
 
 
 def narrow_scan(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop stored rows that differ from all ``others`` in an id column, if ``others`` are few.
+    """Drop the rows of a large table that lie far from all ``others`` in an id column.
 
     Their ids become a filter by which Parquet skips whole files and pages of a sorted table. It
     is made of ranges, because Parquet tests a long IN list only by its least and greatest value.
-    Some rows that match nothing remain, so this only ever precedes the real join.
+    A stray id gets a range of its own. Nulls and some other rows that match nothing remain, so
+    this only ever precedes the real join.
     """
     if is_small(rows):
         return rows
     few = others.select(*columns).take(MAX_ROWS + 1)
-    if len(few) > MAX_ROWS:
-        return rows
     for column in columns:
-        ranges = covering_ranges(sorted({row[column] for row in few} - {None}), MAX_RANGES)
+        if len(few) <= MAX_ROWS:
+            taken = [(value, value) for value in {row[column] for row in few} - {None}]
+        else:
+            taken = _taken_stretches(others, column)
+        ranges = covering_ranges(sorted(taken), MAX_RANGES)
         tests = [f"{column} >= {low:d} AND {column} <= {high:d}" for low, high in ranges]
         rows = rows.where(" OR ".join([f"{column} IS NULL", *tests]))
     return rows
 
 
-def covering_ranges(ids: Sequence[int], count: int) -> list[tuple[int, int]]:
-    """At most ``count`` ranges that hold all the sorted ids, parted at the widest gaps."""
-    if not ids:
+def covering_ranges(taken: Sequence[Range], count: int) -> list[Range]:
+    """At most ``count`` ranges that hold all the sorted ones, parted at the widest gaps."""
+    if not taken:
         return []
-    gaps = sorted(sorted(pairwise(ids), key=lambda gap: gap[0] - gap[1])[: count - 1])
-    borders = [ids[0], *(border for gap in gaps for border in gap), ids[-1]]
+    gaps = ((before[1], after[0]) for before, after in pairwise(taken))
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: count - 1])
+    borders = [taken[0][0], *(border for gap in widest for border in gap), taken[-1][1]]
     return list(zip(borders[::2], borders[1::2]))
+
+
+def _taken_stretches(rows: DataFrame, column: str) -> list[Range]:
+    """The least and greatest of the ids that share their sign, length and first three digits.
+
+    One pass gives a close outline of the ids at any scale, in under 40,000 rows.
+    """
+    digits = F.col(column).cast("string")
+    stretches = rows.where(F.isnotnull(column)).groupBy(F.length(digits), digits.substr(1, 3))
+    return [row[2:] for row in stretches.agg(F.min(column), F.max(column)).collect()]

@@ -14,44 +14,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.lateness import days_over, overpaid
-from reelreport.functions.numbers import percentage, rounded_mean
 from reelreport.functions.periods import quarter_of
-from reelreport.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEASURES, WHOLE_DAYS
+from reelreport.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEASURES
 
 TOTALS = ("detail_rows", "late_rows", "days_count", "days_sum", "overrun_count", "overrun_sum")
 
 
+def _rounded_mean(total: str, count: str) -> str:
+    return f"IF({count} > 0, 2 * {total} DIV {count} - {total} DIV {count}, NULL)"
+
+
+# Rows without a film are totalled, but don't count as rentals.
+_RENTED = "IF(film_id IS NULL, 0, detail_rows)"
+MEASURES_SQL = (
+    f"{_RENTED} AS times_rented",
+    "late_rows AS times_returned_late",
+    f"{_rounded_mean('days_sum', 'days_count')}::DECIMAL(10, 0) AS average_days_rented",
+    f"nvl({_rounded_mean('overrun_sum', 'overrun_count')}, 0)::DECIMAL(10, 0)"
+    " AS average_days_returned_late",
+    f"(nvl({_rounded_mean('10000 * late_rows', _RENTED)}, 0) * 0.01)::DECIMAL(5, 2)"
+    " AS percentage_returned_late",
+)
+
+
 def total_up(detail: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The additive totals of each summary group, separately for each value of ``within``."""
     keys = (*within, *SUMMARY_KEYS)
     return _add_up(detail.select(*keys, *_contributions(F.expr("1L"))), keys)
 
 
-def adjust_totals(totals: DataFrame, moves: DataFrame) -> DataFrame:
-    """The totals after adding each detail row of ``moves`` as often as its ``copies`` say.
+def total_moves(moves: DataFrame) -> DataFrame:
+    """What the totals gain when each detail row is added ``copies`` times; negative takes away."""
+    return _add_up(moves.select(*SUMMARY_KEYS, *_contributions(F.col("copies"))), SUMMARY_KEYS)
 
-    Negative copies take the row out, and a group left without rows disappears.
-    """
-    differences = moves.select(*SUMMARY_KEYS, *_contributions(F.col("copies")))
-    both = totals.select(*SUMMARY_KEYS, *TOTALS).unionByName(differences)
-    return _add_up(both, SUMMARY_KEYS).where("detail_rows > 0")
+
+def add_totals(totals: DataFrame, others: DataFrame) -> DataFrame:
+    """The sum of two sets of totals, group by group."""
+    columns = (*SUMMARY_KEYS, *TOTALS)
+    return _add_up(totals.select(*columns).union(others.select(*columns)), SUMMARY_KEYS)
+
+
+def subtract_totals(totals: DataFrame, others: DataFrame) -> DataFrame:
+    """What must be added to ``others`` to give ``totals``."""
+    return add_totals(totals, others.selectExpr(*SUMMARY_KEYS, *(f"-{t} AS {t}" for t in TOTALS)))
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
-    """Add the five measures. Rows without a film are totalled, but don't count as rentals."""
-    times_rented = F.expr("IF(film_id IS NULL, 0, detail_rows)")
-    late_rows = F.col("late_rows")
-    mean_days = rounded_mean(F.col("days_sum"), F.col("days_count"))
-    mean_overrun = rounded_mean(F.col("overrun_sum"), F.col("overrun_count"))
-    return totals.withColumns(
-        {
-            "times_rented": times_rented,
-            "times_returned_late": late_rows,
-            "average_days_rented": mean_days.cast(WHOLE_DAYS),
-            "average_days_returned_late": F.coalesce(mean_overrun, F.lit(0)).cast(WHOLE_DAYS),
-            "percentage_returned_late": percentage(late_rows, times_rented),
-        }
-    )
+    """Add the five measures, each rounded once from the exact quotient."""
+    return totals.selectExpr("*", *MEASURES_SQL)
 
 
 def summarize(detail: DataFrame, within: Sequence[str] = ()) -> DataFrame:

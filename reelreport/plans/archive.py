@@ -33,26 +33,43 @@ def rebuild_quarters(snapshot: Snapshot, sources: Sources, quarters: Collection[
     return snapshot.overwrite(QUARTERLY_SUMMARY, summaries, quarter=quarters)
 
 
-def backfill_quarters(store: TableStore, sources: Sources, quarters_per_step: int = 8) -> DataFrame:
-    """Build the summary of every quarter with returns that lacks a final one; return all summaries.
-
-    Each step scans the sources once and is published on its own, so a stopped backfill resumes
-    after its last finished step. Larger steps mean fewer scans and more to redo. The newest quarter
-    may still be running, so its summary isn't final and the next backfill builds it again.
+def backfill_quarters(
+    store: TableStore,
+    sources: Sources,
+    quarters_per_step: int = 8,
+    *,
+    run_id: str | None = None,
+    closed_before: date | None = None,
+) -> DataFrame:
+    """Rebuild the summary of every quarter from the sources, and return all stored summaries.
+
+    Late payments can change any quarter, so only the caller can tell that some are final: those
+    before the quarter of ``closed_before`` stay as they are.
+
+    Each step scans the sources once and is published on its own. A stopped backfill that is run
+    again under the same ``run_id`` resumes after its last finished step. Larger steps mean fewer
+    scans and more to redo.
     """
+    live = store.latest()
     returned = sources.rental.selectExpr(f"{_return_quarter_sql(sources)} AS quarter").dropna()
     wanted = {row.quarter for row in returned.distinct().collect()}
-
-    def build(snapshot: Snapshot, quarters: list[int]) -> Snapshot:
-        ended = (quarter for quarter in quarters if quarter < max(wanted))
-        final = sorted({*snapshot.notes.get("final_quarters", ()), *ended})
-        return rebuild_quarters(snapshot, sources, quarters).noting(final_quarters=final)
-
-    missing = sorted(wanted.difference(store.latest().notes.get("final_quarters", ())))
-    while missing or QUARTERLY_SUMMARY not in store.latest():
-        step, missing = missing[:quarters_per_step], missing[quarters_per_step:]
-        store.publish("backfill", build, step)
-    return store.latest().read(QUARTERLY_SUMMARY)
+    if QUARTERLY_SUMMARY in live:
+        wanted |= live.partition_values(QUARTERLY_SUMMARY, "quarter")
+    if closed_before:
+        wanted = {quarter for quarter in wanted if quarter >= quarter_number(closed_before)}
+    stopped_run, next_quarter = live.notes.get("backfill", (None, None))
+    if run_id is not None and run_id == stopped_run:
+        wanted = {quarter for quarter in wanted if quarter >= next_quarter}
+
+    def build(snapshot: Snapshot, quarters: list[int], rest: list[int]) -> Snapshot:
+        progress = [run_id, rest[0]] if rest else None
+        return rebuild_quarters(snapshot, sources, quarters).noting(backfill=progress)
+
+    rest = sorted(wanted)
+    while rest or QUARTERLY_SUMMARY not in live:
+        step, rest = rest[:quarters_per_step], rest[quarters_per_step:]
+        live = store.publish("backfill", build, step, rest)
+    return live.read(QUARTERLY_SUMMARY)
 
 
 def record_film_history(snapshot: Snapshot, detail: DataFrame, changes: DataFrame) -> Snapshot:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelreport.functions.periods import wall_clock
-from reelreport.operators.changes import as_moves, feed_moves, net_moves, update_moves
+from reelreport.operators.changes import (
+    as_moves,
+    effective_moves,
+    feed_moves,
+    net_moves,
+    update_moves,
+)
 from reelreport.operators.conform import (
     REFUSED_ENTRY,
     accepted_entries,
@@ -16,9 +22,20 @@ from reelreport.operators.conform import (
     conform_rows,
     refused_entries,
 )
-from reelreport.operators.joins import not_among
-from reelreport.plans.tables import EDIT_ORIGIN, EDITS, read_detail
+from reelreport.operators.joins import not_among, split_by_likeness
+from reelreport.operators.pruning import narrow_scan
+from reelreport.plans.folding import fold_excess
+from reelreport.plans.tables import (
+    CHANGE_LOG,
+    EDITS,
+    LOADED_ENTRIES,
+    ROW_ORDER,
+    STORED,
+    WAITING,
+    read_detail,
+)
 from reelreport.plans.upkeep import follow_moves
+from reelreport.schemas import DETAIL_COLUMNS
 from reelreport.sources.store import Snapshot, Table
 
 QUARANTINE = "quarantine"
@@ -51,15 +68,35 @@ def apply_changes(snapshot: Snapshot, changes: DataFrame, defer_summary: bool =
     """Merge a batch of the change feed. Changes that were merged before have no second effect."""
     if "edits_from" in snapshot.notes:
         changes = changes.where(F.col("changed_at") >= wall_clock(snapshot.notes["edits_from"]))
-    fresh = not_among(changes, snapshot.read(EDITS), "change_id")
-    return record_moves(snapshot.noting(feed_applied=True), feed_moves(fresh), defer_summary)
+    return merge_feed(snapshot, feed_moves(changes), defer_summary)
+
+
+def merge_feed(snapshot: Snapshot, moves: DataFrame, defer_summary: bool = False) -> Snapshot:
+    """Log a feed's moves, and record the effect of those that the log didn't have.
+
+    The log is written first and read back, so the moves are computed once, even across lost races.
+    Its folders name the buckets that the batch removes from. Only those are opened, and only where
+    they hold the removed films and rentals.
+    """
+    logged = snapshot.append(CHANGE_LOG, moves)
+    batch = logged.added_since(snapshot, CHANGE_LOG)
+    moves, buckets = batch.read(CHANGE_LOG), batch.partition_values(CHANGE_LOG, "removes_from")
+    stored = _rows_like(snapshot, STORED, moves.where("copies < 0"), film_bucket=buckets)
+    edits = _rows_like(snapshot.adding(EDITS, snapshot.parts(WAITING)), EDITS, moves)
+    held = edits.unionByName(as_moves(stored), allowMissingColumns=True)
+
+    fresh = not_among(moves, snapshot.read(CHANGE_LOG), "change_id")
+    edited = record_moves(logged, effective_moves(held, fresh), defer_summary)
+    return snapshot if edited == logged and fresh.isEmpty() else edited
 
 
 def load_entries(snapshot: Snapshot, entries: DataFrame) -> Snapshot:
     """Add the valid hand-typed entries to the detail and the others to quarantine, each id once."""
-    accepted = accepted_entries(not_among(entries, snapshot.read(EDITS), "entry_id")).distinct()
+    fresh = not_among(entries, snapshot.read(LOADED_ENTRIES), "entry_id")
+    accepted = accepted_entries(fresh).distinct()
     return snapshot.side_by_side(
-        lambda now: record_moves(now, accepted.withColumn("copies", F.lit(1))),
+        lambda now: record_moves(now, as_moves(accepted)),
+        lambda now: now.append(LOADED_ENTRIES, accepted),
         lambda now: quarantine_refused(now, entries),
     )
 
@@ -79,19 +116,23 @@ def quarantine_refused(snapshot: Snapshot, entries: DataFrame) -> Snapshot:
 def record_moves(snapshot: Snapshot, moves: DataFrame, defer_summary: bool = False) -> Snapshot:
     """Append moves to the detail and let the summary follow, unless that is deferred.
 
-    The summary step reads the moves back. So they are computed once, Spark knows their true size,
-    and their folders name the affected film buckets at no cost.
+    The summary step reads the moves back, so they are computed once.
     """
-    unknown = (
-        f"CAST(NULL AS {data_type.simpleString()}) AS {name}"
-        for name, data_type in EDIT_ORIGIN.items()
-        if name not in moves.columns
-    )
-    edited = snapshot.append(EDITS, moves.selectExpr("*", *unknown))
-    written = edited.added_since(snapshot, EDITS)
-    buckets = written.partition_values(EDITS, "film_bucket")
-    if not buckets:
+    if "waiting" not in moves.columns:
+        moves = moves.withColumn("waiting", F.lit(0))
+    edited = snapshot.append(EDITS, moves)
+    if edited == snapshot:
         return snapshot
     if defer_summary:
-        return edited.noting(summary_stale=True)
-    return follow_moves(snapshot, edited, written.read(EDITS), buckets)
+        return fold_excess(edited.noting(summary_stale=True))
+    return follow_moves(edited, edited.added_since(snapshot, EDITS).read(EDITS))
+
+
+def _rows_like(
+    snapshot: Snapshot, table: str, moves: DataFrame, **partitions: Container[int]
+) -> DataFrame:
+    """The table's rows that equal one of ``moves``, and perhaps some others."""
+    rows = snapshot.read(table, **partitions)
+    if not snapshot.parts(table, **partitions):
+        return rows
+    return split_by_likeness(narrow_scan(rows, moves, ROW_ORDER), moves, DETAIL_COLUMNS)[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,17 @@ from reelreport.functions.periods import ReportWindow, wall_clock
 from reelreport.operators.changes import as_moves
 from reelreport.operators.extract import returned_in, trace_detail, trace_window
 from reelreport.operators.joins import not_among
-from reelreport.plans.tables import EDITS, EXTRACTED, covering, layout_of, window_of
+from reelreport.plans.tables import (
+    DISPLACED,
+    EDITS,
+    PERIOD_OF_EDITS,
+    STORED,
+    TRACES_OF_EDITS,
+    covering,
+    layout_of,
+    read_extracted,
+    window_of,
+)
 from reelreport.plans.upkeep import follow_moves
 from reelreport.schemas import DETAIL_COLUMNS
 from reelreport.sources.scratch import materialize
@@ -21,10 +32,10 @@ from reelreport.sources.tables import Sources
 
 def append_extracted(snapshot: Snapshot, traced: DataFrame) -> Snapshot:
     """Add rows from ``trace_detail`` to the detail and upsert their films in the summary."""
-    grown = snapshot.append(EXTRACTED, traced)
-    written = grown.added_since(snapshot, EXTRACTED)
-    buckets = written.partition_values(EXTRACTED, "film_bucket")
-    return follow_moves(snapshot, grown, as_moves(written.read(EXTRACTED)), buckets)
+    grown = snapshot.append(STORED, traced)
+    if grown == snapshot:
+        return snapshot
+    return follow_moves(grown, as_moves(grown.added_since(snapshot, STORED).read(STORED)))
 
 
 def merge_payments(snapshot: Snapshot, sources: Sources, payments: DataFrame) -> Snapshot:
@@ -32,7 +43,7 @@ def merge_payments(snapshot: Snapshot, sources: Sources, payments: DataFrame) ->
     if snapshot.notes.get("streamed"):
         raise ValueError("this report takes its payments from a stream; send these there too")
     payments = payments.select("payment_id", "rental_id", "amount")
-    fresh = not_among(payments, snapshot.read(EXTRACTED), "payment_id")
+    fresh = not_among(payments, read_extracted(snapshot), "payment_id")
     sources = replace(sources, payment=materialize(fresh.dropDuplicates(["payment_id"]), "fresh"))
     return append_extracted(snapshot, trace_window(sources, window_of(snapshot)))
 
@@ -52,25 +63,23 @@ def advance_window(snapshot: Snapshot, sources: Sources, window: ReportWindow) -
     if window.earlier_date < old.earlier_date or window.later_date < old.later_date:
         raise ValueError(f"cannot advance from {old} back to {window}; run a full refresh")
 
+    restored = snapshot.adding(STORED, snapshot.parts(DISPLACED))
+    restored = reduce(Snapshot.truncate, TRACES_OF_EDITS, restored)
     first_period = layout_of(snapshot).period_of(window.earlier_date)
-    periods = snapshot.partition_values(EXTRACTED, "return_period")
-    expiring = {period for period in periods if period <= first_period}
-    is_expired = F.col("return_date") < wall_clock(window.earlier_date)
-    survivors = snapshot.read(EXTRACTED, return_period={first_period}).where(~is_expired)
-    trimmed = snapshot.truncate(EDITS).overwrite(EXTRACTED, survivors, return_period=expiring)
+    expiring = range(PERIOD_OF_EDITS, first_period + 1)
+    stays = F.coalesce(F.col("return_date") >= wall_clock(window.earlier_date), F.lit(False))
+    survivors = restored.read(STORED, return_period={first_period}).where(stays)
+    trimmed = restored.overwrite(STORED, survivors, return_period=expiring)
 
     new_days = ReportWindow(max(old.later_date, window.earlier_date), window.later_date)
     new_rentals = returned_in(sources.rental, new_days).where(~old.holds("return_date"))
     # Written out, the few new rentals are no longer taken for as large as their table.
-    grown = trimmed.append(EXTRACTED, trace_detail(sources, materialize(new_rentals, "returns")))
-    added = grown.added_since(trimmed, EXTRACTED)
+    grown = trimmed.append(STORED, trace_detail(sources, materialize(new_rentals, "returns")))
 
-    expired = snapshot.read(EXTRACTED, return_period=expiring).where(is_expired)
-    undone = snapshot.read(EDITS).selectExpr(*DETAIL_COLUMNS, "-copies AS copies")
-    moves = as_moves(added.read(EXTRACTED)).union(as_moves(expired, copies=-1)).union(undone)
-    buckets = (
-        added.partition_values(EXTRACTED, "film_bucket")
-        | snapshot.partition_values(EXTRACTED, "film_bucket", return_period=expiring)
-        | snapshot.partition_values(EDITS, "film_bucket")
+    moves = (
+        as_moves(grown.added_since(trimmed, STORED).read(STORED)),
+        as_moves(snapshot.read(DISPLACED)),
+        as_moves(restored.read(STORED, return_period=expiring).where(~stays), copies=-1),
+        snapshot.read(EDITS).selectExpr(*DETAIL_COLUMNS, "-copies AS copies"),
     )
-    return covering(follow_moves(snapshot, grown, moves, buckets), window).noting(feed_applied=None)
+    return covering(follow_moves(grown, reduce(DataFrame.union, moves)), window)

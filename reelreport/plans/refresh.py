@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from reelreport.functions.periods import ReportWindow, wall_clock
 from reelreport.operators.extract import trace_window
-from reelreport.plans.edits import record_moves
+from reelreport.plans.edits import merge_feed
 from reelreport.plans.tables import (
-    EDITS,
-    EXTRACTED,
+    CHANGE_LOG,
     REPORT_TABLES,
+    STORED,
     Layout,
     covering,
     create_report,
@@ -40,11 +40,11 @@ def stage_detail(
     draft = covering(empty, window).noting(summary_stale=True)
     ticket, live = {"run_id": run_id, **draft.notes}, store.latest()
     if live.notes.get("staged") == ticket:
-        return draft.put(EXTRACTED, live.table(STAGED))
+        return draft.put(STORED, live.table(STAGED))
 
-    draft = draft.append(EXTRACTED, trace_window(sources, window))
+    draft = draft.append(STORED, trace_window(sources, window))
     if run_id is not None:
-        detail = draft.table(EXTRACTED)
+        detail = draft.table(STORED)
         store.publish("stage detail", lambda now: now.put(STAGED, detail).noting(staged=ticket))
     return draft
 
@@ -62,7 +62,7 @@ def swap_in(live: Snapshot, draft: Snapshot, effective_at: datetime | None = Non
         return swapped
 
     swapped = swapped.noting(edits_from=str(effective_at))
-    if not live.notes.get("feed_applied"):
+    if CHANGE_LOG not in live or not live.parts(CHANGE_LOG):
         return swapped
-    later = live.read(EDITS).where(F.col("changed_at") >= wall_clock(effective_at))
-    return record_moves(swapped.noting(feed_applied=True), later)
+    later = live.read(CHANGE_LOG).where(F.col("changed_at") >= wall_clock(effective_at))
+    return merge_feed(swapped, later.distinct())

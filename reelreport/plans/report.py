@@ -14,16 +14,22 @@ from reelreport.functions.days import register_days_rented
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.conform import refused_fields
 from reelreport.operators.summary import summarize, summary_changes
-from reelreport.plans import edits, incremental, refresh, tables, top_list, upkeep
+from reelreport.plans import (
+    edits,
+    folding,
+    incremental,
+    refresh,
+    sql_names,
+    tables,
+    top_list,
+    upkeep,
+)
 from reelreport.plans.tables import Layout
 from reelreport.session import small_table
 from reelreport.sources import housekeeping
 from reelreport.sources.store import Snapshot, Step, TableStore
 from reelreport.sources.tables import Sources
 
-DETAIL_VIEW = "quarterly_detailed_report"
-SUMMARY_VIEW = "quarterly_summary_report"
-
 
 @dataclass(frozen=True)
 class ReportVersion:
@@ -55,9 +61,9 @@ class ReportVersion:
         With ``unshared_with``, only those in files which that version doesn't have.
         """
         snapshot = self.snapshot
-        if unshared_with is not None:
-            snapshot = snapshot.added_since(unshared_with.snapshot, tables.EXTRACTED)
-        return snapshot.read(tables.EXTRACTED)
+        for name in (tables.STORED, tables.DISPLACED) if unshared_with else ():
+            snapshot = snapshot.added_since(unshared_with.snapshot, name)
+        return tables.read_extracted(snapshot)
 
     def top_films(self, count: int = popularity.TOP) -> DataFrame:
         """The most-rented films with their ``position``, from the kept list if that is enough."""
@@ -91,10 +97,12 @@ class ReportVersion:
 
     def audit(self, previous: ReportVersion) -> DataFrame:
         """One row: the job that made this version, the rows it wrote, and the groups that drift."""
-        fresh = self.snapshot
-        for part in (tables.EXTRACTED, tables.EDITS):
-            fresh = fresh.added_since(previous.snapshot, part)
-        written = tables.read_detail_moves(fresh).select("copies")
+        for name in (tables.CHANGE_LOG, tables.LOADED_ENTRIES, tables.EDITS, tables.STORED):
+            fresh = self.snapshot.added_since(previous.snapshot, name)
+            if fresh.parts(name):
+                break
+        written = fresh.read(name)
+        written = written.selectExpr("copies" if "copies" in written.columns else "1L AS copies")
         findings = written.unionByName(self.drift().select("problem"), allowMissingColumns=True)
         return findings.agg(
             F.lit(self.snapshot.notes["action"]).alias("writer"),
@@ -107,9 +115,9 @@ class ReportVersion:
         return summary_changes(*tables.read_unshared_summaries(earlier.snapshot, self.snapshot))
 
     def register_sql(self) -> None:
-        """Offer this version to SQL as two temporary views, along with the days-kept function."""
-        self.detail().createOrReplaceTempView(DETAIL_VIEW)
-        self.summary().createOrReplaceTempView(SUMMARY_VIEW)
+        """Pin the SQL names to this version, in this session alone. It needs no write access."""
+        self.detail().createOrReplaceTempView(sql_names.DETAIL_VIEW)
+        self.summary().createOrReplaceTempView(sql_names.SUMMARY_VIEW)
         register_days_rented(self.snapshot.store.spark)
 
 
@@ -124,7 +132,7 @@ class Report:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = TableStore(spark, path)
+        self.store = TableStore(spark, path, on_publish=sql_names.renew_names)
 
     def read(self, version: int | None = None) -> ReportVersion:
         """The newest version, or an earlier one by number."""
@@ -236,8 +244,17 @@ class Report:
         return self._publish("keep top list", top_list.keep_top_list, count)
 
     def compact(self, max_folders: int = housekeeping.MAX_FOLDERS) -> ReportVersion:
-        """Merge the small files that many appends leave behind. No reader sees a difference."""
-        return self._publish("compact", housekeeping.compact, max_folders)
+        """Fold all edits in, so that both tables read as if freshly loaded. No row changes."""
+        return self._publish("compact", folding.compact_report, max_folders)
+
+    def free(self, keep_versions: int = 1) -> list[str]:
+        """Remove the folders that this object wrote and the newest versions don't need."""
+        return housekeeping.free_superseded(self.store, keep_versions)
+
+    def register_sql(self, namespace: str = "default") -> None:
+        """Name both tables and the days-kept function in the catalog. The names stay current."""
+        named = self.store.publish("name", lambda now: now.noting(sql_namespace=namespace))
+        sql_names.declare_names(named)
 
     def _publish(self, action: str, step: Step, *arguments: object) -> ReportVersion:
         return ReportVersion(self.store.publish(action, top_list.with_top_list(step), *arguments))

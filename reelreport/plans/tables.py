@@ -1,52 +1,71 @@
 """How the report is stored, and creating, emptying, dropping and reading its tables.
 
-The detail table is kept in two parts. EXTRACTED holds the rows that came from the sources. EDITS
-holds every later edit as signed moves, so that an edit writes only its own rows, however large its
-film is. Readers see the sum of the two. The summary is stored whole, ready to read.
+An edit writes only its own rows, however large its film is. It appends signed moves to EDITS and
+the signed totals of those to DIFFERENCES, and readers add them to the STORED detail and the
+SUMMARY. ``folding`` later merges them in, after which both tables are plain scans again.
 
-All three are partitioned by a bucket of the film id, so work on a few films touches few folders.
+These tables are partitioned by a bucket of the film id, so work on few films touches few folders.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Container
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.changes import apply_moves, as_moves
+from reelreport.operators.changes import apply_moves
 from reelreport.operators.extract import TRACED_DETAIL
+from reelreport.operators.joins import split_by_likeness
 from reelreport.operators.sizes import estimated_bytes
-from reelreport.operators.summary import TOTALS
-from reelreport.schemas import BIGINT, DETAIL, DETAIL_COLUMNS, WALL_CLOCK, schema_of, types_of
+from reelreport.operators.summary import TOTALS, add_totals, with_measures
+from reelreport.schemas import (
+    BIGINT,
+    DETAIL,
+    DETAIL_COLUMNS,
+    SUMMARY_KEYS,
+    WALL_CLOCK,
+    schema_of,
+    types_of,
+)
 from reelreport.schemas import SUMMARY as SUMMARY_SCHEMA
 from reelreport.sources.store import MissingTable, Snapshot, Table
 
-EXTRACTED = "detail"
+# What readers see.
+STORED = "detail"
 EDITS = "detail_edits"
 SUMMARY = "summary"
-REPORT_TABLES = (EXTRACTED, EDITS, SUMMARY)
+DIFFERENCES = "summary_differences"
+
+# What only writers need: the source rows that folded edits replaced, the feed's removals that have
+# not met their row yet, and the feed's moves and the entry ids that must not be applied again.
+DISPLACED = "displaced_rows"
+WAITING = "waiting_removals"
+CHANGE_LOG = "applied_changes"
+LOADED_ENTRIES = "loaded_entries"
+
+TRACES_OF_EDITS = (EDITS, DISPLACED, WAITING, CHANGE_LOG, LOADED_ENTRIES)
+REPORT_TABLES = (STORED, SUMMARY, DIFFERENCES, *TRACES_OF_EDITS)
 ROW_ORDER = ["film_id", "rental_id"]
 
 # What is published along with the tables:
 #   layout         the Layout of their partitions
 #   window         the dates that the detail was extracted for
 #   edits_from     the commit time before which feed changes are discarded
-#   feed_applied   EDITS holds feed changes, so a removal may still be waiting for its row
 #   streamed       the detail is being filled from streams of rentals and payments
 #   summary_stale  the detail has changed without the summary following
-REPORT_NOTES = ("layout", "window", "edits_from", "feed_applied", "streamed", "summary_stale")
-
-# Where a move came from. The ids are also the record of what has been applied already.
-EDIT_ORIGIN = {"change_id": BIGINT, "changed_at": WALL_CLOCK, "entry_id": BIGINT}
+REPORT_NOTES = ("layout", "window", "edits_from", "streamed", "summary_stale")
 
 INPUT_BYTES_PER_BUCKET = 1 << 30
 FEW_FILM_BUCKETS = 3
 MAX_FILM_BUCKETS = 1021
 
+# Rows that edits made have no return date. They lie in a period before all others.
+PERIOD_OF_EDITS = -(10**9)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -69,7 +88,7 @@ class Layout:
 
     @property
     def period_sql(self) -> str:
-        return f"floor(unix_date(date(return_date)) / {self.period_days})"
+        return f"nvl(floor(unix_date(date(return_date)) / {self.period_days}), {PERIOD_OF_EDITS})"
 
     def bucket_of(self, film_id: int | None) -> int:
         return (film_id or 0) % self.film_buckets
@@ -84,15 +103,26 @@ def create_report(snapshot: Snapshot, layout: Layout) -> Snapshot:
         return snapshot
     by_film = {"film_bucket": layout.bucket_sql}
     by_return_and_film = {"return_period": layout.period_sql, **by_film}
-    edits = schema_of(**types_of(DETAIL), copies=BIGINT, **EDIT_ORIGIN)
-    summary = schema_of(**types_of(SUMMARY_SCHEMA), **dict.fromkeys(TOTALS, BIGINT))
+    by_removal = {"removes_from": f"IF(copies < 0, {layout.bucket_sql}, -1)"}
     clustered = layout.film_buckets > FEW_FILM_BUCKETS
-    return (
-        snapshot.create(EXTRACTED, Table(TRACED_DETAIL, by_return_and_film, ROW_ORDER, clustered))
-        .create(EDITS, Table(edits, by_film, ROW_ORDER, clustered))
-        .create(SUMMARY, Table(summary, by_film, ["film_id"], clustered))
-        .noting(layout=asdict(layout))
-    )
+
+    move, totals = {**types_of(DETAIL), "copies": BIGINT}, dict.fromkeys(TOTALS, BIGINT)
+    logged_move = schema_of(**move, change_id=BIGINT, changed_at=WALL_CLOCK)
+    summary = schema_of(**types_of(SUMMARY_SCHEMA), **totals)
+    difference = schema_of(**{key: summary[key].dataType for key in SUMMARY_KEYS}, **totals)
+    rows = Table(TRACED_DETAIL, by_return_and_film, ROW_ORDER, clustered)
+    edits = Table(schema_of(**move, waiting=BIGINT), by_film, ROW_ORDER, clustered)
+    declared = {
+        STORED: rows,
+        DISPLACED: rows,
+        EDITS: edits,
+        WAITING: edits,
+        CHANGE_LOG: Table(logged_move, by_removal, ["change_id"], clustered),
+        LOADED_ENTRIES: Table(schema_of(entry_id=BIGINT), sort_by=["entry_id"]),
+        SUMMARY: Table(summary, by_film, ["film_id"], clustered),
+        DIFFERENCES: Table(difference, by_film, ["film_id"], clustered),
+    }
+    return replace(snapshot, tables={**snapshot.tables, **declared}).noting(layout=asdict(layout))
 
 
 def drop_report(snapshot: Snapshot) -> Snapshot:
@@ -113,6 +143,12 @@ def layout_of(snapshot: Snapshot) -> Layout:
     return Layout(**snapshot.notes["layout"])
 
 
+def buckets_of(snapshot: Snapshot, rows: DataFrame) -> set[int]:
+    """The film buckets in which some of ``rows`` belong."""
+    buckets = rows.selectExpr(layout_of(snapshot).bucket_sql).distinct()
+    return {bucket for (bucket,) in buckets.collect()}
+
+
 def window_of(snapshot: Snapshot) -> ReportWindow:
     """The window that the stored detail covers; an empty one if it was never loaded."""
     dates = snapshot.notes.get("window")
@@ -127,24 +163,39 @@ def covering(snapshot: Snapshot, window: ReportWindow) -> Snapshot:
 
 def read_detail(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
     """The 13-column detail with all edits applied."""
-    extracted = snapshot.read(EXTRACTED, **partitions).select(*DETAIL_COLUMNS)
-    if not snapshot.folders(EDITS, **partitions):
-        return extracted
-    return apply_moves(extracted, snapshot.read(EDITS, **partitions))
+    stored = snapshot.read(STORED, **partitions).select(*DETAIL_COLUMNS)
+    if not snapshot.parts(EDITS, **partitions):
+        return stored
+    return apply_moves(stored, snapshot.read(EDITS, **partitions))
+
+
+def read_extracted(snapshot: Snapshot) -> DataFrame:
+    """The rows that came from the sources, unedited, with their payment id and return date."""
+    unedited = snapshot.truncate(STORED, return_period={PERIOD_OF_EDITS})
+    return unedited.adding(STORED, snapshot.parts(DISPLACED)).read(STORED)
 
 
-def read_detail_moves(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
-    """Everything ever added to or taken from the detail, as moves."""
-    edits = snapshot.read(EDITS, **partitions).select(*DETAIL_COLUMNS, "copies")
-    return as_moves(snapshot.read(EXTRACTED, **partitions)).unionByName(edits)
+def read_totals(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
+    """The summary with its unrounded totals. Only the films with differences are added up."""
+    stored = snapshot.read(SUMMARY, **partitions)
+    if not snapshot.parts(DIFFERENCES, **partitions):
+        return stored
+    differences = snapshot.read(DIFFERENCES, **partitions)
+    affected, others = split_by_likeness(stored, differences, ["film_id"])
+    adjusted = add_totals(affected, differences).where("detail_rows > 0")
+    return others.unionByName(with_measures(adjusted))
 
 
-def read_summary(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
+def read_summary(snapshot: Snapshot) -> DataFrame:
     """The 9-column summary."""
-    return snapshot.read(SUMMARY, **partitions).select(SUMMARY_SCHEMA.names)
+    return read_totals(snapshot).select(SUMMARY_SCHEMA.names)
 
 
-def read_unshared_summaries(one: Snapshot, other: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The summaries of two versions, without the buckets that are the same files in both."""
-    only_one, only_other = one.added_since(other, SUMMARY), other.added_since(one, SUMMARY)
-    return read_summary(only_one), read_summary(only_other)
+def read_unshared_summaries(earlier: Snapshot, later: Snapshot) -> list[DataFrame]:
+    """The summaries of two versions, without the films that are the same files in both."""
+    summaries = [read_summary(earlier), read_summary(later)]
+    news = later.added_since(earlier, DIFFERENCES)
+    appended = earlier.adding(DIFFERENCES, news.parts(DIFFERENCES))
+    if any(appended.table(name) != later.table(name) for name in (SUMMARY, DIFFERENCES)):
+        return summaries
+    return [split_by_likeness(rows, news.read(DIFFERENCES), ["film_id"])[0] for rows in summaries]

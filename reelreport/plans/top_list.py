@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelreport.analysis.popularity import top_films
 from reelreport.operators.sizes import is_small
-from reelreport.plans.tables import SUMMARY, read_summary
+from reelreport.plans.tables import DIFFERENCES, SUMMARY, read_summary
 from reelreport.sources.store import Snapshot, Step, Table
 
 TOP_FILMS = "top_films"
@@ -25,7 +25,8 @@ def with_top_list(step: Step) -> Step:
 
     def extended(snapshot: Snapshot, *arguments: object) -> Snapshot:
         result = step(snapshot, *arguments)
-        changed = result.tables.get(SUMMARY) != snapshot.tables.get(SUMMARY)
+        watched = (SUMMARY, DIFFERENCES)
+        changed = any(result.tables.get(name) != snapshot.tables.get(name) for name in watched)
         return _relist(result) if changed and "top_count" in result.notes else result
 
     return extended

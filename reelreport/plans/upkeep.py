@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelreport.operators.changes import effective_moves
-from reelreport.operators.joins import split_by_likeness
-from reelreport.operators.pruning import narrow_scan
 from reelreport.operators.summary import (
     TOTALS,
-    adjust_totals,
     differing_groups,
+    subtract_totals,
+    total_moves,
     total_up,
     with_measures,
 )
-from reelreport.plans.tables import ROW_ORDER, SUMMARY, layout_of, read_detail, read_detail_moves
+from reelreport.plans.folding import fold_excess
+from reelreport.plans.tables import (
+    DIFFERENCES,
+    SUMMARY,
+    buckets_of,
+    layout_of,
+    read_detail,
+    read_totals,
+)
 from reelreport.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
 from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot
@@ -28,7 +32,7 @@ ALL_FILMS = -1
 def rebuild_summary(snapshot: Snapshot) -> Snapshot:
     """Replace every summary row from the stored detail."""
     rebuilt = with_measures(total_up(read_detail(snapshot)))
-    return snapshot.overwrite(SUMMARY, rebuilt).noting(summary_stale=None)
+    return snapshot.overwrite(SUMMARY, rebuilt).truncate(DIFFERENCES).noting(summary_stale=None)
 
 
 def refresh_film(snapshot: Snapshot, film_id: int | None) -> Snapshot:
@@ -37,9 +41,9 @@ def refresh_film(snapshot: Snapshot, film_id: int | None) -> Snapshot:
         return rebuild_summary(snapshot)
     buckets = {layout_of(snapshot).bucket_of(film_id)}
     is_film = F.col("film_id").eqNullSafe(film_id)
-    others = snapshot.read(SUMMARY, film_bucket=buckets).where(~is_film)
-    fresh = with_measures(total_up(read_detail(snapshot, film_bucket=buckets).where(is_film)))
-    return snapshot.overwrite(SUMMARY, others.unionByName(fresh), film_bucket=buckets)
+    stale = read_totals(snapshot, film_bucket=buckets).where(is_film)
+    fresh = total_up(read_detail(snapshot, film_bucket=buckets).where(is_film))
+    return _adjust(snapshot, subtract_totals(fresh, stale))
 
 
 def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
@@ -48,30 +52,19 @@ def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
     The films are picked after totalling, so a hot film never meets a shuffle join row by row.
     Where they are few enough to broadcast, Spark moves the pick down to the scan.
     """
-    buckets = _buckets_of(snapshot, films)
-    totals = total_up(read_detail(snapshot, film_bucket=buckets))
-    return _replace_films(snapshot, films, buckets, totals)
+    buckets = buckets_of(snapshot, films)
+    fresh = total_up(read_detail(snapshot, film_bucket=buckets))
+    return _replace_films(snapshot, films, read_totals(snapshot, film_bucket=buckets), fresh)
 
 
-def follow_moves(
-    before: Snapshot, after: Snapshot, moves: DataFrame, buckets: Collection[int]
-) -> Snapshot:
-    """Adjust the summary of ``after`` for the ``moves`` that made its detail from ``before``.
+def follow_moves(snapshot: Snapshot, moves: DataFrame) -> Snapshot:
+    """Adjust the summary for ``moves`` that the detail has just taken.
 
-    Only the moves are totalled; a film's other rows are not. The stored detail is consulted only
-    once a feed is involved, as only a feed can remove a row that isn't there.
+    Only the moves are totalled and only their films are written. Neither table is read.
     """
-    if not buckets:
-        return after
-    if after.notes.get("summary_stale"):
-        return refresh_films(after, moves)
-    stored = before.read(SUMMARY, film_bucket=buckets)
-    affected, others = split_by_likeness(stored, moves, ["film_id"])
-    if after.notes.get("feed_applied"):
-        held = narrow_scan(read_detail_moves(before, film_bucket=buckets), moves, ROW_ORDER)
-        moves = effective_moves(held, moves)
-    adjusted = with_measures(adjust_totals(affected, moves))
-    return after.overwrite(SUMMARY, others.unionByName(adjusted), film_bucket=buckets)
+    if snapshot.notes.get("summary_stale"):
+        return refresh_films(snapshot, moves)
+    return _adjust(snapshot, total_moves(moves))
 
 
 def repair_summary(snapshot: Snapshot) -> Snapshot:
@@ -79,12 +72,10 @@ def repair_summary(snapshot: Snapshot) -> Snapshot:
 
     The unrounded totals are compared too, since a wrong one would surface with a later edit.
     """
-    totals = materialize(total_up(read_detail(snapshot)), "true-totals")
-    compared = (*SUMMARY_MEASURES, *TOTALS)
-    wrong = differing_groups(snapshot.read(SUMMARY), with_measures(totals), compared)
+    stored, true = read_totals(snapshot), materialize(total_up(read_detail(snapshot)), "totals")
+    wrong = differing_groups(stored, with_measures(true), (*SUMMARY_MEASURES, *TOTALS))
     films = materialize(wrong.select("film_id"), "drifted-films")
-    repaired = _replace_films(snapshot, films, _buckets_of(snapshot, films), totals)
-    return repaired.noting(summary_stale=None)
+    return _replace_films(snapshot, films, stored, true).noting(summary_stale=None)
 
 
 def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
@@ -98,19 +89,14 @@ def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     )
 
 
-def _buckets_of(snapshot: Snapshot, films: DataFrame) -> set[int]:
-    buckets = films.selectExpr(layout_of(snapshot).bucket_sql).distinct()
-    return {bucket for (bucket,) in buckets.collect()}
-
-
 def _replace_films(
-    snapshot: Snapshot, films: DataFrame, buckets: Collection[int], totals: DataFrame
+    snapshot: Snapshot, films: DataFrame, stale: DataFrame, fresh: DataFrame
 ) -> Snapshot:
-    """Rewrite the films' buckets, taking their rows from ``totals``. Other buckets stay."""
-    if not buckets:
-        return snapshot
     wanted = films.selectExpr("film_id AS wanted_film").distinct()
     is_wanted = F.expr("film_id <=> wanted_film")
-    others = snapshot.read(SUMMARY, film_bucket=buckets).join(wanted, is_wanted, "anti")
-    fresh = with_measures(totals.join(wanted, is_wanted, "semi"))
-    return snapshot.overwrite(SUMMARY, others.unionByName(fresh), film_bucket=buckets)
+    stale, fresh = (totals.join(wanted, is_wanted, "semi") for totals in (stale, fresh))
+    return _adjust(snapshot, subtract_totals(fresh, stale))
+
+
+def _adjust(snapshot: Snapshot, differences: DataFrame) -> Snapshot:
+    return fold_excess(snapshot.append(DIFFERENCES, differences))

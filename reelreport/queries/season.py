@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,17 @@ from reelreport.functions.periods import ReportWindow
 from reelreport.operators.extract import extract_detail
 from reelreport.operators.summary import summarize
 from reelreport.plans.report import Report
+from reelreport.session import run_together
 from reelreport.sources.scratch import scratch_path
 from reelreport.sources.store import TableStore
 from reelreport.sources.tables import Sources, read_table
+from reelreport.streaming.replay import DELIVERIES, Replay
 
 REPORT_DATE = date(2005, 8, 23)
 SUMMER = ReportWindow(date(2005, 5, 24), REPORT_DATE)
 SPRING = ReportWindow(date(2005, 2, 23), SUMMER.earlier_date)
+HANDOVER = datetime(2005, 10, 1)
+NEXT_REPORT_DATE = date(2005, 11, 21)
 SAMPLE_FILM = 1000
 
 
@@ -35,6 +40,18 @@ def summer_report(spark: SparkSession, data_dir: str, defer_summary: bool = Fals
     return report
 
 
+def summer_report_and_feed(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> tuple[Report, Replay]:
+    """A new summer report, and the change feed ready to be replayed out of order."""
+    report, feed = run_together(
+        spark,
+        partial(summer_report, spark, data_dir),
+        partial(Replay.shuffled, change_feed(spark, data_dir), "change_id", deliveries),
+    )
+    return report, feed
+
+
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detail_change")
 

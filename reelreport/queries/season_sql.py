@@ -86,10 +86,10 @@ ADDED = _images("new", "INSERT")
 REMOVED = _images("old", "DELETE")
 
 
-def changed_detail(using: str = "true") -> str:
+def changed_detail(using: str = "true", detail: str = DETAIL) -> str:
     """The detail after the changes that meet the condition ``using``."""
     return f"""(
-        (FROM {DETAIL} UNION ALL SELECT {COLUMNS} FROM {ADDED} WHERE {using})
+        (FROM {detail} UNION ALL SELECT {COLUMNS} FROM {ADDED} WHERE {using})
         EXCEPT ALL SELECT {COLUMNS} FROM {REMOVED} WHERE {using}
     )"""
 

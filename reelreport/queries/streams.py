@@ -3,70 +3,45 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelreport.plans.report import Report
 from reelreport.plans.tables import Layout
 from reelreport.queries.season import (
+    HANDOVER,
     SUMMER,
-    change_feed,
     new_report,
     new_store,
-    summer_report,
+    summer_report_and_feed,
     typed_entries,
 )
 from reelreport.schemas import DETAIL_COLUMNS
 from reelreport.session import run_together
-from reelreport.sources.store import Snapshot
 from reelreport.sources.tables import Sources
 from reelreport.streaming import alerts, demand, edits, hits
 from reelreport.streaming.extract import extract_continuously
-from reelreport.streaming.replay import DELIVERIES, Replay, play
-from reelreport.streaming.runner import StreamOptions
-
-HANDOVER = datetime(2005, 10, 1)
-
-
-class PlannedStop(Exception):
-    """Ends a stream at its worst moment: a batch is published, but its progress not yet saved."""
+from reelreport.streaming.replay import Replay, play
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after the change feed has arrived as a stream, out of order."""
-    report, feed = _report_and_feed(spark, data_dir)
+    report, feed = summer_report_and_feed(spark, data_dir)
     play(partial(edits.follow_changes, report, feed.stream), feed)
     return report.read().summary()
 
 
 def stream_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of the ten most-rented films, as the last batch of changes left it."""
-    report, feed = _report_and_feed(spark, data_dir)
+    report, feed = summer_report_and_feed(spark, data_dir)
     report.keep_top_list()
     play(partial(edits.follow_changes, report, feed.stream), feed)
     return report.read().top_films()
 
 
-def stream_detail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored detail after a change stream that fails in a middle batch and is restarted."""
-    report, feed = _report_and_feed(spark, data_dir, deliveries=4)
-    follow = partial(edits.follow_changes, report, feed.stream)
-    play(follow, feed, deliveries=[0])
-    try:
-        play(partial(follow, StreamOptions(after_batch=_stop)), feed, deliveries=[1])
-    except StreamingQueryException as failure:
-        if PlannedStop.__name__ not in str(failure):
-            raise
-    play(follow, feed, deliveries=[2, 3])
-    return report.read().detail()
-
-
 def stream_refresh_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary when a full refresh takes effect in the middle of the change stream."""
-    report, feed = _report_and_feed(spark, data_dir)
+    report, feed = summer_report_and_feed(spark, data_dir)
     follow = partial(edits.follow_changes, report, feed.stream)
     play(follow, feed, deliveries=[0])
     report.refresh(Sources.from_parquet(spark, data_dir), SUMMER, effective_at=HANDOVER)
@@ -120,18 +95,3 @@ def approx_hit_films(spark: SparkSession, data_dir: str) -> DataFrame:
     rentals = Replay.shuffled(sources.rental, "rental_id")
     play(partial(hits.track_hit_films, store, rentals.stream, sources.inventory), rentals)
     return hits.read_hit_films(store.latest())
-
-
-def _report_and_feed(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
-) -> tuple[Report, Replay]:
-    report, feed = run_together(
-        spark,
-        partial(summer_report, spark, data_dir),
-        partial(Replay.shuffled, change_feed(spark, data_dir), "change_id", deliveries),
-    )
-    return report, feed
-
-
-def _stop(batch_number: int, published: Snapshot) -> None:
-    raise PlannedStop(f"after batch {batch_number} published version {published.version}")

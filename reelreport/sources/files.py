@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import time
+import uuid
 from datetime import timedelta
+from functools import partial
+from itertools import compress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,7 +17,8 @@ class Folder:
     """A folder on the cluster's file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(root).toString()
@@ -25,14 +29,23 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def glob_of(self, pattern: str) -> str:
+        """Like ``path_of``, but only ``pattern`` can hold wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path) + f"/{pattern}"
+
     def find(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
         """The sorted names that match a glob pattern."""
-        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{root}/{pattern}")) or ()
+        matches = self._fs.globStatus(self._hadoop_path(self.glob_of(pattern)))
+        if not matches:
+            return []
+        # One call fetches all paths; asking the JVM for each would take seconds for thousands.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        in_braces = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{in_braces[1:-1]}".split(f",{self.path}/")[1:]
         if older_than is not None:
             latest_millis = 1000 * (time.time() - older_than.total_seconds())
-            matches = [match for match in matches if match.getModificationTime() <= latest_millis]
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+            names = compress(names, (m.getModificationTime() <= latest_millis for m in matches))
+        return sorted(names)
 
     def bytes_in(self, name: str) -> int:
         return self._fs.getContentSummary(self._resolve(name)).getLength()
@@ -61,3 +74,18 @@ class Folder:
 
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
+
+
+class OwnFolder(Folder):
+    """A folder under a newly made-up name: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._resolve(""), True)
+
+    def remove_at_exit(self) -> None:
+        self.make_folder("")
+        self._fs.deleteOnExit(self._resolve(""))

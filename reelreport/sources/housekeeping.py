@@ -2,49 +2,56 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
-from reelreport.sources.store import WRITE_PREFIX, Snapshot, TableStore, partition_path
+from reelreport.sources.store import WRITE_PREFIX, Snapshot, TableStore
 
 MAX_FOLDERS = 8
 
-# A folder of this size is never merged again, so a row is rewritten only a few times.
-FULL_FOLDER_BYTES = 128 << 20
-
 
 def compact(snapshot: Snapshot, max_folders: int = MAX_FOLDERS) -> Snapshot:
-    """Merge the small folders of each partition that has more than ``max_folders`` of them."""
-    bytes_in = snapshot.store.folder.bytes_in
+    """Merge the small folders of each table that has more than ``max_folders`` of them.
+
+    A folder that outweighs all smaller ones together stays, so a row is rewritten only when its
+    folder at least doubles.
+    """
     for name, table in snapshot.tables.items():
-        crowded = _crowded(table.folders, max_folders)
-        small = _crowded([f for f in crowded if bytes_in(f) < FULL_FOLDER_BYTES], max_folders)
-        if small:
+        if len(table.parts) <= max_folders:
+            continue
+        size = {part.folder: snapshot.store.folder.bytes_in(part.folder) for part in table.parts}
+        small = sorted(table.parts, key=lambda part: size[part.folder])
+        while small and 2 * size[small[-1].folder] > sum(size[part.folder] for part in small):
+            small.pop()
+        if len(small) > max_folders:
             rows = snapshot.holding(name, small).read(name)
-            rest = snapshot.holding(name, sorted(set(table.folders) - set(small)))
+            rest = snapshot.holding(name, [part for part in table.parts if part not in small])
             snapshot = rest.append(name, rows if table.clustered else rows.hint("rebalance"))
     return snapshot
 
 
+def free_superseded(store: TableStore, keep_versions: int) -> list[str]:
+    """Remove and name the folders that ``store`` itself wrote and no recent version needs.
+
+    That is all that a long-running stream piles up. What earlier runs wrote is never removed
+    here; ``unused_folders`` lists it.
+    """
+    return store.remove_own_folders(sparing=_needed_folders(store, keep_versions))
+
+
 def unused_folders(store: TableStore, keep_versions: int, older_than: timedelta) -> list[str]:
     """The data folders that none of the newest versions needs, for a retention job to remove.
 
     ``older_than`` must exceed the longest job, whose folders are unpublished while it runs.
     """
-    if keep_versions < 1:
-        raise ValueError("the newest version must be kept")
-    newest = store.latest().version
-    needed = {
-        "/".join(folder.split("/")[:2])
-        for version in range(max(0, newest - keep_versions) + 1, newest + 1)
-        for table in store.at(version).tables.values()
-        for folder in table.folders
-    }
+    needed = set(_needed_folders(store, keep_versions))
     written = store.folder.find(f"*/{WRITE_PREFIX}*", older_than)
     return [store.folder.path_of(folder) for folder in written if folder not in needed]
 
 
-def _crowded(folders: Sequence[str], max_folders: int) -> list[str]:
-    per_partition = Counter(map(partition_path, folders))
-    return [folder for folder in folders if per_partition[partition_path(folder)] > max_folders]
+def _needed_folders(store: TableStore, keep_versions: int) -> Iterator[str]:
+    if keep_versions < 1:
+        raise ValueError("the newest version must be kept")
+    newest = store.latest().version
+    for version in range(max(0, newest - keep_versions) + 1, newest + 1):
+        yield from store.at(version).all_folders()

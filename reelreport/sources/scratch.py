@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelreport.sources.files import Folder
+from reelreport.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,20 +22,6 @@ _application_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-class _OwnFolder(Folder):
-    """A newly made folder with a unique name: the only kind that the library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/reelreport-{uuid.uuid4().hex}")
-        self.make_folder("")
-
-    def remove(self) -> None:
-        self._fs.delete(self._resolve(""), True)
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._resolve(""))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -43,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelreport-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -55,7 +41,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the block's intermediate results when it ends, so that a stream doesn't hoard them."""
-    folder = _OwnFolder(spark, _application_folder(spark))
+    folder = OwnFolder(spark, _application_folder(spark), "batch-")
     outer = _temporary_folder.set(folder.path)
     try:
         yield
@@ -78,7 +64,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_folders:
-        folder = _OwnFolder(spark, shared)
+        folder = OwnFolder(spark, shared, "reelreport-")
         folder.remove_at_exit()
         _application_folders[shared] = folder.path
     return _application_folders[shared]

@@ -1,21 +1,26 @@
 """Alerts for rentals that pass their due time, from a stream of checkouts and returns.
 
-One table holds the rentals of interest, partitioned by status. A batch rewrites only the unsettled
-ones, which are about as many as there are copies out. Closed alerts are appended and never touched
-again, and a rental that came back on time leaves no trace.
+One table holds the rentals of interest, partitioned by a status that can only rise. A batch looks
+up just the rentals that it names or that fall due, and appends their new status. So copies that
+were lost long ago cost it nothing. Superseded rows are dropped when the stream compacts its files,
+and a rental that came back on time then leaves no trace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DateType
 
 from reelreport.functions.days import due_at
 from reelreport.operators.extract import copy_lookup
-from reelreport.operators.joins import Lookup, join_lookups
+from reelreport.operators.joins import Lookup, join_lookups, not_among
+from reelreport.operators.pruning import narrow_scan
+from reelreport.operators.sizes import is_small
 from reelreport.schemas import BIGINT, INT, TEXT, WALL_CLOCK, schema_of
+from reelreport.sources.housekeeping import compact
+from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot, Table, TableStore
 from reelreport.sources.tables import Sources
 from reelreport.streaming.runner import StreamOptions, publish_stream
@@ -23,7 +28,7 @@ from reelreport.streaming.runner import StreamOptions, publish_stream
 EVENT = schema_of(rental_id=BIGINT, inventory_id=BIGINT, kind=TEXT, event_time=WALL_CLOCK)
 
 WATCHED_RENTALS = "watched_rentals"
-PENDING, OPEN, CLOSED = 0, 1, 2
+PENDING, OPEN, CLOSED, ON_TIME = range(4)
 
 _FACTS = {
     "film_id": BIGINT,
@@ -32,7 +37,11 @@ _FACTS = {
     "closed_at": WALL_CLOCK,
     "checked_out": BooleanType(),
 }
-_TABLE = Table(schema_of(rental_id=BIGINT, **_FACTS, status=INT), partition_by={"stage": "status"})
+_TABLE = Table(
+    schema_of(rental_id=BIGINT, **_FACTS, status=INT, due_day=DateType()),
+    partition_by={"stage": "status"},
+    sort_by=["rental_id"],
+)
 
 
 def rental_events(rental: DataFrame) -> DataFrame:
@@ -50,12 +59,12 @@ def watch_for_overdue(
         return _take_events(snapshot, sources, batch)
 
     store.publish("create", Snapshot.create, WATCHED_RENTALS, _TABLE)
-    return publish_stream(events, store, "overdue", merge, options)
+    return publish_stream(events, store, "overdue", merge, options, tidy=_drop_superseded)
 
 
 def read_alerts(snapshot: Snapshot) -> DataFrame:
     """All alerts so far. ``closed_at`` is null while the copy is still out."""
-    alerts = snapshot.read(WATCHED_RENTALS, stage={OPEN, CLOSED})
+    alerts = _still_at(snapshot, OPEN).union(snapshot.read(WATCHED_RENTALS, stage={CLOSED}))
     return alerts.select("rental_id", "film_id", "store_id", "due_at", "closed_at")
 
 
@@ -76,19 +85,46 @@ def _take_events(snapshot: Snapshot, sources: Sources, events: DataFrame) -> Sna
     status = (
         F.when(
             F.expr("checked_out AND closed_at IS NOT NULL"),
-            F.when(F.expr("closed_at > due_at"), CLOSED),
+            F.when(F.expr("closed_at > due_at"), CLOSED).otherwise(ON_TIME),
         )
         .when(F.col("due_at") < F.lit(clock).cast(WALL_CLOCK), OPEN)
         .otherwise(PENDING)
     )
-    unsettled = {PENDING, OPEN}
+    pending = snapshot.read(WATCHED_RENTALS, stage={PENDING})
+    falling_due = pending.where(_due_between(snapshot.notes.get("clock"), clock))
+    touched = events.select("rental_id").union(falling_due.select("rental_id"))
     rentals = (
-        snapshot.read(WATCHED_RENTALS, stage=unsettled)
+        _earlier_rows(snapshot, touched)
         .unionByName(checkouts, allowMissingColumns=True)
         .unionByName(returns, allowMissingColumns=True)
         .groupBy("rental_id")
-        .agg(*(F.max(fact).alias(fact) for fact in _FACTS))
-        .withColumn("status", status)
-        .where("status IS NOT NULL")
+        .agg(*(F.max(fact).alias(fact) for fact in _FACTS), F.max("status").alias("old_status"))
+        .withColumns({"status": status, "due_day": F.col("due_at").cast("date")})
+        .where(f"status != nvl(old_status, {ON_TIME})")
     )
-    return snapshot.overwrite(WATCHED_RENTALS, rentals, stage=unsettled).noting(clock=clock)
+    return snapshot.append(WATCHED_RENTALS, rentals).noting(clock=clock)
+
+
+def _due_between(start: str | None, end: str | None) -> Column:
+    """It tests the day as well as the time, because Parquet can skip files only by the day."""
+    start, end = (F.lit(time).cast(WALL_CLOCK) for time in (start, end))
+    by_day = F.col("due_day").between(start.cast("date"), end.cast("date"))
+    return by_day & F.col("due_at").between(start, end)
+
+
+def _earlier_rows(snapshot: Snapshot, rentals: DataFrame) -> DataFrame:
+    watched = snapshot.read(WATCHED_RENTALS)
+    if not is_small(watched):
+        rentals = materialize(rentals, "touched-rentals")
+    return narrow_scan(watched, rentals, ["rental_id"]).join(rentals, "rental_id", "semi")
+
+
+def _still_at(snapshot: Snapshot, status: int) -> DataFrame:
+    """The rows of the rentals that have not moved on from ``status``."""
+    later = snapshot.read(WATCHED_RENTALS, stage=range(status + 1, ON_TIME + 1))
+    return not_among(snapshot.read(WATCHED_RENTALS, stage={status}), later, "rental_id")
+
+
+def _drop_superseded(snapshot: Snapshot) -> Snapshot:
+    unsettled = _still_at(snapshot, PENDING).union(_still_at(snapshot, OPEN))
+    return compact(snapshot.overwrite(WATCHED_RENTALS, unsettled, stage={PENDING, OPEN, ON_TIME}))

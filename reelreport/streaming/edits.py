@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelreport.plans.edits import QUARANTINE, apply_changes, create_quarantine, load_entries
 from reelreport.plans.report import Report
-from reelreport.plans.tables import EDITS
+from reelreport.plans.tables import LOADED_ENTRIES
 from reelreport.plans.top_list import with_top_list
 from reelreport.sources.store import Snapshot
 from reelreport.streaming.runner import StreamOptions, publish_stream
@@ -34,7 +34,7 @@ def take_in_entries(
 
 def entry_outcomes(snapshot: Snapshot) -> DataFrame:
     """Where each entry was stored, and for a refused one the names of its invalid fields."""
-    accepted = snapshot.read(EDITS).where("entry_id IS NOT NULL")
+    accepted = snapshot.read(LOADED_ENTRIES)
     refused = snapshot.read(QUARANTINE).selectExpr(
         "entry_id", "false AS accepted", "array_join(faults.field, ',') AS bad_fields"
     )

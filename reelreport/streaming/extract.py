@@ -2,12 +2,14 @@
 
 A payment may come before its rental or months after it, and none may be dropped, so no watermark
 can bound what has to be remembered. It is kept as compressed Parquet instead: the rentals seen,
-and only those payments that are still waiting for theirs.
+and the payments that came before theirs. A batch only appends to both, and reads just the ranges
+of ids that it names. Payments that have found their rental are dropped when the stream compacts.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelreport.functions.periods import ReportWindow
 from reelreport.operators.extract import trace_window
-from reelreport.operators.joins import Lookup, join_lookups
-from reelreport.operators.pruning import within_range_of
+from reelreport.operators.joins import Lookup, join_lookups, named_by
+from reelreport.operators.pruning import narrow_scan
 from reelreport.plans.incremental import append_extracted
 from reelreport.plans.report import Report
 from reelreport.plans.tables import Layout, covering, create_report, window_of
 from reelreport.plans.top_list import with_top_list
 from reelreport.schemas import AMOUNT, BIGINT, WALL_CLOCK, schema_of
+from reelreport.session import run_together
+from reelreport.sources.housekeeping import compact
+from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot, Table
 from reelreport.sources.tables import Sources
 from reelreport.streaming.runner import StreamOptions, publish_stream
@@ -54,9 +59,17 @@ def extract_continuously(
     def merge(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
         if not snapshot.notes.get("streamed") or window_of(snapshot) != window:
             raise ValueError("another job has reloaded this report; the streams would repeat rows")
-        return _match(snapshot, _remember(snapshot, batch), sources)
+        return _match(snapshot, batch, sources)
 
-    return publish_stream(arrivals, report.store, "extract", with_top_list(merge), options)
+    merge = with_top_list(merge)
+    return publish_stream(arrivals, report.store, "extract", merge, options, tidy=_drop_matched)
+
+
+def waiting_payments(snapshot: Snapshot) -> DataFrame:
+    """The payments whose rental has not arrived."""
+    payments = snapshot.read(PAYMENTS_WAITING)
+    rentals = named_by(snapshot.read(RENTALS_SEEN), payments, "rental_id")
+    return _by_rental(payments, rentals, "anti")
 
 
 def _prepare(snapshot: Snapshot, window: ReportWindow, layout: Layout) -> Snapshot:
@@ -72,32 +85,38 @@ def _prepare(snapshot: Snapshot, window: ReportWindow, layout: Layout) -> Snapsh
     )
 
 
-def _remember(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-    """Of a rental outside the window only the id is kept, which ends its payments' wait."""
-    in_window = window_of(snapshot).holds("rental.return_date")
-    facts = (F.when(in_window, batch.rental[name]).alias(name) for name in _RENTAL.names[1:])
-    rentals = batch.select("rental.rental_id", *facts).where("rental_id IS NOT NULL")
-    payments = batch.select("payment.*").where("rental_id IS NOT NULL")
-    return snapshot.side_by_side(
-        lambda now: now.append(RENTALS_SEEN, rentals),
-        lambda now: now.append(PAYMENTS_WAITING, payments),
-    )
+def _match(before: Snapshot, batch: DataFrame, sources: Sources) -> Snapshot:
+    """Add the payments whose rental is now known to the report, and let the other new ones wait.
 
-
-def _match(before: Snapshot, after: Snapshot, sources: Sources) -> Snapshot:
-    """Move the waiting payments whose rental is known into the report.
-
-    Older payments can only match new rentals. So of the earlier rentals, only the range of ids
-    that the new payments name is needed.
+    A rental arrives once, so earlier payments can only match new rentals, and earlier rentals only
+    new payments. Of a rental outside the window only the id is kept, which ends its payments' wait.
     """
+    window = window_of(before)
+    in_window = window.holds("rental.return_date")
+    facts = (F.when(in_window, batch.rental[name]).alias(name) for name in _RENTAL.names[1:])
+    arrived = batch.select("rental.rental_id", *facts).where("rental_id IS NOT NULL")
+    after, new_payments = run_together(
+        before.store.spark,
+        partial(before.append, RENTALS_SEEN, arrived),
+        partial(materialize, batch.select("payment.*").where("rental_id IS NOT NULL"), "payments"),
+    )
     new_rentals = after.added_since(before, RENTALS_SEEN).read(RENTALS_SEEN)
-    new_payments = after.added_since(before, PAYMENTS_WAITING).read(PAYMENTS_WAITING)
-    named = within_range_of(before.read(RENTALS_SEEN), new_payments, "rental_id")
-    rentals, payments = new_rentals.unionByName(named), after.read(PAYMENTS_WAITING)
-    rows = trace_window(replace(sources, rental=rentals, payment=payments), window_of(after))
-    no_rental = Lookup(rentals.select("rental_id"), "rental_id", "anti")
-    still_waiting = join_lookups(payments, no_rental, spread_by="payment_id")
+    old_rentals = named_by(before.read(RENTALS_SEEN), new_payments, "rental_id")
+    old_payments = narrow_scan(before.read(PAYMENTS_WAITING), new_rentals, ["rental_id"])
+
+    rentals = new_rentals.unionByName(old_rentals)
+    payments = new_payments.unionByName(_by_rental(old_payments, new_rentals, "semi"))
+    rows = trace_window(replace(sources, rental=rentals, payment=payments), window)
     return after.side_by_side(
         lambda now: append_extracted(now, rows),
-        lambda now: now.overwrite(PAYMENTS_WAITING, still_waiting),
+        lambda now: now.append(PAYMENTS_WAITING, _by_rental(new_payments, rentals, "anti")),
     )
+
+
+def _by_rental(payments: DataFrame, rentals: DataFrame, how: str) -> DataFrame:
+    known = Lookup(rentals.select("rental_id"), "rental_id", how)
+    return join_lookups(payments, known, spread_by="payment_id")
+
+
+def _drop_matched(snapshot: Snapshot) -> Snapshot:
+    return compact(snapshot.overwrite(PAYMENTS_WAITING, waiting_payments(snapshot)))

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelreport.sources.housekeeping import compact
+from reelreport.sources.housekeeping import compact, free_superseded
 from reelreport.sources.scratch import temporary_scratch
-from reelreport.sources.store import Snapshot, TableStore
+from reelreport.sources.store import Snapshot, Step, TableStore
 
 Merge = Callable[[Snapshot, DataFrame], Snapshot]
 
@@ -26,21 +26,29 @@ class StreamOptions:
 
     ``every`` is a trigger interval such as '1 minute'. Without it, the stream takes in what has
     arrived and stops. ``after_batch`` is called with each batch's number once it is published.
-    Every batch leaves small files, which are merged after each ``batches_per_compaction``.
+    Every batch leaves small files, which are merged after each ``batches_per_compaction``. With
+    ``keep_versions``, the stream then removes those of its own files that only older versions need.
     """
 
     every: str | None = None
     after_batch: Callable[[int, Snapshot], None] | None = None
     batches_per_compaction: int = 32
+    keep_versions: int | None = None
 
 
 def publish_stream(
-    stream: DataFrame, store: TableStore, name: str, merge: Merge, options: StreamOptions
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    merge: Merge,
+    options: StreamOptions,
+    tidy: Step = compact,
 ) -> StreamingQuery:
     """Publish ``merge(snapshot, batch)`` for each batch, resuming where ``name`` last stopped.
 
     Spark delivers a batch again if it fails before saving its progress. The batch's number is
-    published with its results, so the second delivery is recognised and skipped.
+    published with its results, so the second delivery is recognised and skipped. ``tidy`` is the
+    step that compacts the tables.
     """
 
     def merge_once(snapshot: Snapshot, batch: DataFrame, progress: str, number: int) -> Snapshot:
@@ -55,7 +63,10 @@ def publish_stream(
         if options.after_batch:
             options.after_batch(number, published)
         if (number + 1) % options.batches_per_compaction == 0:
-            store.publish("compact", compact)
+            with temporary_scratch(store.spark):
+                store.publish("compact", tidy)
+            if options.keep_versions:
+                free_superseded(store, options.keep_versions)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     return (

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 
 from reelreport import Report, Sources, build_session
 from reelreport.sources.store import TableStore
-from tests.tables import write_awkward_tables, write_empty_tables
+from tests.tables import WINDOW, shop, write_awkward_tables, write_empty_tables
 
 settings.register_profile(
     "spark",
@@ -53,6 +53,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -86,3 +88,9 @@ def store(spark, tmp_path):
 @pytest.fixture
 def report(spark, tmp_path):
     return Report(spark, str(tmp_path / "report"))
+
+
+@pytest.fixture
+def loaded(spark, report):
+    report.refresh(shop(spark), WINDOW)
+    return report

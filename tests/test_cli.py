@@ -100,6 +100,14 @@ def test_a_refresh_from_exported_dumps(run, report):
     assert bag(report.read().summary()) == Counter(SHOP_SUMMARY)
 
 
+def test_a_refresh_from_archived_rentals_under_sql_names(spark, run):
+    spark.sql("CREATE NAMESPACE shop")
+    run("merge-rentals --archive {tmp}/rentals --input {tmp}/shop/rental.parquet")
+    run("register-sql {report} --namespace shop")
+    run("refresh 2005-05-24 2005-08-23 {report} {shop} --rentals {tmp}/rentals")
+    assert bag(spark.table("shop.quarterly_summary_report")) == Counter(SHOP_SUMMARY)
+
+
 def rows_shown(printed):
     return sum(line.startswith("|") for line in printed.splitlines()) - 1
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -15,6 +16,7 @@ from reelreport.operators.extract import extract_detail, payments_near, returned
 from reelreport.operators.summary import summarize
 from reelreport.schemas import DETAIL, SOURCE_SCHEMAS, SUMMARY
 from tests.compare import bag
+from tests.events import PlanFigures, event_log
 from tests.tables import SHOP_DETAIL, SHOP_SUMMARY, WINDOW, shop
 
 
@@ -60,10 +62,23 @@ def test_a_history_partitioned_by_return_day_is_pruned_with_its_payments(cluster
     (folder / "return_day=2005-05-23" / "broken.parquet").write_text("made up for the test")
     rental = cluster_like.read.schema(SOURCE_SCHEMAS["rental"]).parquet(str(folder))
     sources, returned = replace(sources, rental=rental), returned_in(rental, WINDOW)
-    assert (returned.count(), payments_near(sources, returned).count()) == (9, 11)
+    assert (returned.count(), payments_near(sources, returned).count()) == (9, 9)
     assert bag(extract_detail(sources, WINDOW)) == Counter(SHOP_DETAIL)
 
 
+def test_large_rentals_and_payments_are_scanned_once_and_cut_before_the_shuffle(
+    cluster_like, data_root, tmp_path
+):
+    sources = Sources.from_parquet(cluster_like, f"{data_root}/sf0.01")
+    with event_log(cluster_like, tmp_path):
+        extract_detail(sources, WINDOW).write.format("noop").mode("append").save()
+    figures, payments = PlanFigures(tmp_path), sources.payment.count()
+    scanned = partial(figures.total, "number of output rows", "Scan")
+    assert scanned("/rental.parquet") == sources.rental.count()
+    assert scanned("/payment.parquet") == payments
+    assert 0 < figures.total("shuffle records written", "Exchange", "/payment") < payments / 2
+
+
 def test_sources_from_a_catalog_are_widened_to_the_declared_types(spark):
     for name, table in vars(shop(spark)).items():
         ids = {column: F.col(column).cast("int") for column in table.columns if "_id" in column}

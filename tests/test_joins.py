@@ -88,19 +88,31 @@ def test_nothing_is_broadcast_beyond_the_limit_on_fingerprints(wide, monkeypatch
     assert "Broadcast" not in plan_of(alike)
 
 
-def test_a_scan_is_narrowed_only_by_few_values_and_keeps_nulls(wide):
+def test_a_scan_is_narrowed_by_few_values_and_keeps_nulls(wide):
     rows = small_table(wide, [(1,), (2,), (None,)], "id bigint")
     assert set(bag(pruning.narrow_scan(rows, wide.range(2), ["id"]))) == {(1,), (None,)}
-    many = wide.range(5, 6 + pruning.MAX_ROWS)
-    assert pruning.narrow_scan(rows, many, ["id"]).count() == 3
+
+
+def test_stray_ids_among_many_do_not_undo_the_narrowing(wide):
+    strays = small_table(wide, [(-(2**63),), (7,), (None,), (2**63 - 1,)], "id bigint")
+    many = wide.range(50_000, 50_001 + pruning.MAX_ROWS).union(strays)
+    assert pruning.narrow_scan(wide.range(100_000), many, ["id"]).count() == pruning.MAX_ROWS + 2
 
 
 def test_ids_are_covered_by_ranges_parted_at_the_widest_gaps():
-    assert pruning.covering_ranges([-9, 1, 2, 4, 50, 51], 3) == [(-9, -9), (1, 4), (50, 51)]
-    assert pruning.covering_ranges([1, 2], 3) == [(1, 1), (2, 2)]
+    taken = [(-9, -9), (1, 2), (4, 40), (50, 51)]
+    assert pruning.covering_ranges(taken, 3) == [(-9, -9), (1, 40), (50, 51)]
+    assert pruning.covering_ranges(taken, 9) == taken
     assert pruning.covering_ranges([], 3) == []
 
 
+def test_with_many_partitions_over_a_thousand_keys_can_be_hot(wide, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda rows: 20_000)
+    sample = wide.range(1500).selectExpr("id AS key", "10 AS sampled")
+    assert len(joins._salts_needed(sample, "key")) == 1500
+    assert joins._salts_needed(sample.where("false"), "key") == {}
+
+
 def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(spark):
     fresh = joins.not_among(spark.range(-2, 2), spark.range(5_000_000), "id")
     assert sorted(row.id for row in fresh.collect()) == [-2, -1]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from reelreport import Layout, Report, ReportWindow
 from reelreport.plans import upkeep
 from reelreport.plans.refresh import stage_detail
-from reelreport.plans.tables import EXTRACTED, SUMMARY
+from reelreport.plans.tables import DIFFERENCES, STORED, SUMMARY
 from reelreport.queries import editing_sql, loading_sql, season_sql
 from reelreport.queries.editing import concurrent_report_writers
 from reelreport.schemas import DETAIL, ENTRY
 from reelreport.session import small_table
 from reelreport.sources.store import MissingTable
 from tests import model
-from tests.compare import bag, exact, plan_of
+from tests.compare import assert_holds, bag, exact, plan_of
 from tests.tables import (
     NO_ROW,
     SHOP_DETAIL,
@@ -38,17 +39,6 @@ JULY = ReportWindow(date(2005, 7, 1), date(2005, 8, 1))
 ALPHA, OMEGA = SHOP_DETAIL[0], SHOP_DETAIL[-1]
 
 
-@pytest.fixture
-def loaded(spark, report):
-    report.refresh(shop(spark), WINDOW)
-    return report
-
-
-def assert_holds(version, detail):
-    assert bag(version.detail()) == Counter(detail)
-    assert bag(version.summary()) == model.summarized(Counter(detail))
-
-
 def test_a_refresh_leaves_nothing_of_wider_windows_or_edits(spark, report):
     report.refresh(shop(spark), ReportWindow(date(2005, 1, 1), date(2006, 1, 1)))
     report.apply_changes(feed(spark, change(1, "UPDATE", ALPHA, NO_ROW)))
@@ -76,7 +66,7 @@ def test_only_a_restart_of_the_same_run_reuses_its_detail(spark, report, run_id,
     staged = stage_detail(report.store, shop(spark), JULY, run_id="a")
     assert not report.read().exists
     finished = Report(spark, report.store.folder.path).refresh(shop(spark), window, run_id=run_id)
-    assert (finished.snapshot.folders(EXTRACTED) == staged.folders(EXTRACTED)) == reused
+    assert (finished.snapshot.parts(STORED) == staged.parts(STORED)) == reused
     assert_holds(finished, SHOP_DETAIL[5:] if window == JULY else SHOP_DETAIL)
 
 
@@ -129,11 +119,11 @@ def test_edits_without_effect_publish_no_version(loaded):
     assert loaded.delete("amount_paid < 0").number == 1
 
 
-def test_an_edit_rewrites_no_detail_and_only_its_films_summary_bucket(loaded):
-    before, after = loaded.read().snapshot, loaded.delete("rental_id = 6").snapshot
-    assert after.folders(EXTRACTED) == before.folders(EXTRACTED)
-    rewritten = after.added_since(before, SUMMARY).partition_values(SUMMARY, "film_bucket")
-    assert rewritten == {Layout().bucket_of(2)}
+def test_an_edit_rewrites_nothing_and_writes_summary_rows_for_its_own_film_only(loaded):
+    before, after = loaded.read().snapshot, loaded.delete("rental_id = 1").snapshot
+    assert all(after.parts(name) == before.parts(name) for name in (STORED, SUMMARY))
+    assert Layout().bucket_of(1) == Layout().bucket_of(1000)
+    assert [row.film_id for row in after.read(DIFFERENCES).collect()] == [1]
 
 
 ROWS = st.sampled_from(
@@ -167,11 +157,20 @@ def test_the_layout_grows_with_the_rentals_up_to_a_limit(spark):
     assert [layout.film_buckets for layout in layouts] == [3, 75, 1021]
 
 
-def test_a_waiting_removal_takes_a_row_that_comes_by_another_route(spark, loaded):
-    new_row = altered(ALPHA, film_id=77)
-    loaded.apply_changes(feed(spark, change(1, "DELETE", new_row)))
-    inserted = loaded.insert(small_table(spark, [new_row, new_row], DETAIL))
-    assert_holds(inserted, [*SHOP_DETAIL, new_row])
+def test_a_waiting_removal_takes_no_row_that_comes_by_another_route(spark, report):
+    sources, typed = shop(spark), tuple(map(str, OMEGA))
+    report.refresh(replace(sources, payment=sources.payment.where("rental_id != 11")), WINDOW)
+    others, nearly = SHOP_DETAIL[:-1], altered(OMEGA, store_id=77)
+    report.apply_changes(feed(spark, change(1, "DELETE", OMEGA), change(2, "INSERT", new=nearly)))
+
+    report.insert(small_table(spark, [OMEGA], DETAIL))
+    report.load_entries(small_table(spark, [(1, *typed)], ENTRY))
+    report.merge_payments(sources, sources.payment)
+    assert_holds(report.update("store_id = 77", {"store_id": "2"}), others + [OMEGA] * 4)
+
+    met, spared = change(3, "INSERT", new=OMEGA), change(4, "INSERT", new=OMEGA)
+    assert_holds(report.apply_changes(feed(spark, met)), others + [OMEGA] * 4)
+    assert_holds(report.apply_changes(feed(spark, spared)), others + [OMEGA] * 5)
 
 
 def test_refreshing_one_film_leaves_the_others_stale(spark, loaded):
@@ -243,7 +242,8 @@ def test_the_kept_top_list_follows_every_kind_of_write(request, session, tmp_pat
 
 
 def test_sql_users_see_both_tables_and_the_days_function(spark, loaded):
-    loaded.read().register_sql()
+    spark = spark.newSession()
+    Report(spark, loaded.store.folder.path).read().register_sql()
     best = "SELECT * FROM quarterly_summary_report ORDER BY times_rented DESC"
     assert tuple(spark.sql(best).first()) == SHOP_SUMMARY[0]
     six_days = "days_rented = rented_days_elapsed(INTERVAL 132 HOURS)"

@@ -14,6 +14,7 @@ from reelreport.sources import housekeeping
 from reelreport.sources import store as store_module
 from reelreport.sources.scratch import materialize, shared_folder, temporary_scratch
 from reelreport.sources.store import MissingTable, PublishConflict, Table, TableStore
+from tests.compare import files_of, plan_of
 
 NUMBERS = Table(schema_of(id=BIGINT), {"parity": "id % 2"}, ["id"])
 
@@ -50,7 +51,7 @@ def test_an_emptied_partition_disappears_and_the_others_keep_their_files(store):
     before = add(store.latest(), 6)
     after = before.overwrite("numbers", before.read("numbers").where("id < 0"), parity={0})
     assert ids(after) == [1, 3, 5]
-    assert after.folders("numbers") == before.folders("numbers", parity={1})
+    assert files_of(after, "numbers") == files_of(before, "numbers", parity={1})
 
 
 def test_a_writer_that_loses_the_race_runs_again_on_the_winners_version(spark, store):
@@ -88,18 +89,46 @@ def test_no_update_is_lost_among_racing_writers(spark, store):
     assert (store.latest().version, store.latest().notes["count"]) == (30, 30)
 
 
-def test_compaction_merges_only_small_folders_of_crowded_partitions(store, monkeypatch):
-    scattered = add(add(add(store.latest(), 2), 2, 3), 4, 5)
+def test_a_written_folder_is_read_by_one_path_however_many_partitions_it_has(store):
+    assert "InMemoryFileIndex(1 paths)" in plan_of(add(store.latest(), 6).read("numbers"))
+
+
+def test_two_partition_columns_may_leave_a_folder_without_files(spark, store):
+    table = Table(NUMBERS.schema, {"parity": "id % 2", "sign": "int(signum(id))"})
+    odd = store.latest().create("numbers", table).append("numbers", spark.range(-1, 1))
+    odd = odd.truncate("numbers", parity={0})
+    assert (ids(odd, sign={-1}), ids(odd, sign={0})) == ([-1], [])
+
+
+def test_an_unknown_version_is_an_error(store):
+    with pytest.raises(LookupError, match="no version 3"):
+        store.at(3)
+
+
+def test_compaction_merges_many_small_folders_and_leaves_a_large_one(store):
+    large = add(store.latest(), 10, 20_000)
+    scattered = add(add(add(large, 1), 2, 3), 4, 5)
     compacted = housekeeping.compact(scattered, max_folders=2)
-    assert ids(compacted) == [0, 1, 2, 4]
-    assert len(compacted.folders("numbers", parity={0})) == 1
-    assert compacted.folders("numbers", parity={1}) == scattered.folders("numbers", parity={1})
-    monkeypatch.setattr(housekeeping, "FULL_FOLDER_BYTES", 1)
-    assert housekeeping.compact(scattered, max_folders=2) == scattered
+    assert ids(compacted) == [0, 2, 4, *range(10, 20_000)]
+    assert compacted.parts("numbers")[:-1] == large.parts("numbers")
+    assert housekeeping.compact(scattered, max_folders=3) == scattered
+
+
+def test_freeing_removes_only_what_the_same_store_wrote_and_superseded(spark, store):
+    def replace_all(snapshot):
+        return snapshot.overwrite("numbers", spark.range(3))
+
+    foreign = TableStore(spark, store.folder.path).publish("add", add, 1)
+    own, unpublished = store.publish("replace", replace_all), add(foreign, 7, 8)
+    store.publish("replace", replace_all)
+    assert housekeeping.free_superseded(store, keep_versions=2) == []
+    assert set(housekeeping.free_superseded(store, keep_versions=1)) == own.all_folders()
+    assert not any(map(store.folder.exists, own.all_folders()))
+    assert (ids(unpublished), ids(store.latest())) == ([0, 7], [0, 1, 2])
 
 
 def test_unused_folders_spare_kept_versions_and_recent_writes(spark, store):
-    (old_folder,) = store.publish("add", add, 1).folders("numbers")
+    (old_folder,) = store.publish("add", add, 1).all_folders()
     store.publish("replace", lambda now: now.overwrite("numbers", spark.range(3)))
     (unused,) = housekeeping.unused_folders(store, 1, timedelta(0))
     assert store.folder.path_of(old_folder).startswith(unused)

@@ -20,7 +20,7 @@ from reelreport.streaming import alerts, demand, edits, extract, hits
 from reelreport.streaming.replay import watch_folder
 from reelreport.streaming.runner import StreamOptions, publish_stream
 from tests import model
-from tests.compare import bag
+from tests.compare import bag, files_of
 from tests.tables import (
     NO_ROW,
     SHOP_DETAIL,
@@ -36,6 +36,7 @@ from tests.tables import (
 
 ALPHA, OMEGA = SHOP_DETAIL[0], SHOP_DETAIL[-1]
 CRASH = StreamOptions(after_batch=lambda number, published: 1 / 0)
+COMPACTING = StreamOptions(batches_per_compaction=1)
 
 
 class Inbox:
@@ -103,7 +104,7 @@ def test_a_running_stream_keeps_the_report_right_through_a_refresh(spark, report
         assert_applied(insert, its_update, another_insert)
 
 
-def test_a_long_stream_merges_its_own_small_files(store, inbox):
+def test_a_long_stream_merges_and_frees_its_own_small_files(store, inbox):
     schema = SOURCE_SCHEMAS["category"]
     genres = inbox(schema)
 
@@ -111,14 +112,27 @@ def test_a_long_stream_merges_its_own_small_files(store, inbox):
         return snapshot.create("genres", Table(schema)).append("genres", batch)
 
     start = partial(publish_stream, genres.stream, store, "copy", merge)
-    with running(start, batches_per_compaction=10) as await_batch:
+    with running(start, batches_per_compaction=10, keep_versions=1) as await_batch:
         for number in range(11):
             genres.drop((number, None))
             await_batch()
-    assert len(store.latest().folders("genres")) == 2
+    assert len(store.latest().parts("genres")) == len(store.folder.find("genres/*")) == 2
     assert bag(store.latest().read("genres")) == Counter((number, None) for number in range(11))
 
 
+def test_changes_are_applied_once_across_a_crash(spark, report, inbox):
+    changes = inbox(CHANGE)
+    first = change(1, "UPDATE", ALPHA, OMEGA), change(2, "DELETE", NO_ROW)
+    second = change(3, "INSERT", new=NO_ROW), change(4, "DELETE", OMEGA)
+    report.refresh(shop(spark), WINDOW)
+    changes.drop(*first)
+    await_crash(edits.follow_changes(report, changes.stream, CRASH))
+    changes.drop(*second)
+    edits.follow_changes(report, changes.stream).awaitTermination()
+    assert bag(report.read().detail()) == model.changed(SHOP_DETAIL, first + second)
+    assert report.read().drift().isEmpty()
+
+
 def test_entries_are_stored_once_across_a_crash(report, inbox):
     entries, typed = inbox(ENTRY), tuple(map(str, ALPHA))
     entries.drop((1, *typed), (2, *altered(typed, length="", rating="?")))
@@ -142,7 +156,7 @@ def test_detail_rows_appear_as_soon_as_rental_and_payment_have_both_arrived(spar
     rentals.drop(SHOP_ROWS["rental"][0], *SHOP_ROWS["rental"][8:])
     extract.extract_continuously(report, streams, WINDOW).awaitTermination()
     assert bag(report.read().detail()) == Counter([*SHOP_DETAIL[:2], OMEGA])
-    assert report.store.latest().read(extract.PAYMENTS_WAITING).isEmpty()
+    assert extract.waiting_payments(report.store.latest()).isEmpty()
 
     payments.drop(*SHOP_ROWS["payment"][2:9])
     extract.extract_continuously(report, streams, WINDOW).awaitTermination()
@@ -155,6 +169,26 @@ def test_detail_rows_appear_as_soon_as_rental_and_payment_have_both_arrived(spar
         extract.extract_continuously(report, streams, WINDOW).awaitTermination()
 
 
+def test_a_small_batch_leaves_old_orphan_payments_untouched(spark, report, inbox):
+    rentals, payments = inbox(SOURCE_SCHEMAS["rental"]), inbox(SOURCE_SCHEMAS["payment"])
+    streams = replace(shop(spark), rental=rentals.stream, payment=payments.stream)
+
+    def waiting_after_batch(options):
+        extract.extract_continuously(report, streams, WINDOW, options).awaitTermination()
+        return report.store.latest().read(extract.PAYMENTS_WAITING)
+
+    payments.drop(*((i, -i, None, None) for i in range(100, 3100)), *SHOP_ROWS["payment"][:2])
+    old_files = set(waiting_after_batch(StreamOptions()).inputFiles())
+    rentals.drop(SHOP_ROWS["rental"][0])
+    waiting = waiting_after_batch(StreamOptions())
+    assert old_files <= set(waiting.inputFiles()) and waiting.count() == 3002
+
+    rentals.drop(SHOP_ROWS["rental"][1])
+    payments.drop((99, *SHOP_ROWS["payment"][0][1:]))
+    assert waiting_after_batch(COMPACTING).count() == 3000
+    assert bag(report.read().detail()) == Counter([ALPHA, ALPHA, SHOP_DETAIL[1]])
+
+
 def test_a_replayed_batch_is_not_added_to_the_rolling_demand_twice(spark, store, inbox):
     sources, rentals = shop(spark), inbox(SOURCE_SCHEMAS["rental"])
     streams = replace(sources, rental=rentals.stream)
@@ -162,14 +196,14 @@ def test_a_replayed_batch_is_not_added_to_the_rolling_demand_twice(spark, store,
 
     rentals.drop(*(row for row in SHOP_ROWS["rental"] if row not in august))
     await_crash(demand.track_rolling_demand(store, streams, CRASH))
-    spring = store.latest().folders(demand.ROLLING_DEMAND, quarter={20052})
+    spring = files_of(store.latest(), demand.ROLLING_DEMAND, quarter={20052})
     rentals.drop(*august)
     demand.track_rolling_demand(store, streams).awaitTermination()
 
     stored = bag(store.latest().read(demand.ROLLING_DEMAND))
     assert stored == bag(demand.rolling_demand(sources, sources.rental))
     assert (date(2005, 8, 23), 1, 4, 1) in stored
-    assert spring and store.latest().folders(demand.ROLLING_DEMAND, quarter={20052}) == spring
+    assert spring and files_of(store.latest(), demand.ROLLING_DEMAND, quarter={20052}) == spring
 
 
 def test_an_alert_opens_when_the_clock_passes_and_closes_on_return(spark, store, inbox):
@@ -193,6 +227,25 @@ def test_an_alert_opens_when_the_clock_passes_and_closes_on_return(spark, store,
     assert alerts_after("1,10,return,2005-07-01") == [(1, 1, 1, due, datetime(2005, 7, 1))]
 
 
+def test_a_small_batch_leaves_old_lost_rentals_untouched(spark, store, inbox):
+    events, june = inbox(alerts.EVENT), partial(datetime, 2005, 6)
+
+    def watched_after(*arrivals, options=StreamOptions()):
+        events.drop(*arrivals)
+        alerts.watch_for_overdue(store, shop(spark), events.stream, options).awaitTermination()
+        return store.latest().read(alerts.WATCHED_RENTALS)
+
+    lost = [(rental_id, 10, "checkout", june(1)) for rental_id in range(3000)]
+    old_files = set(watched_after(*lost, (-1, 10, "checkout", june(20))).inputFiles())
+    watched = watched_after((7, 10, "return", june(21)), (-1, 10, "return", june(21)))
+    assert old_files <= set(watched.inputFiles()) and watched.count() == 3003
+
+    compacted = watched_after((8, 10, "return", june(30)), options=COMPACTING)
+    closed_at = dict(alerts.read_alerts(store.latest()).select("rental_id", "closed_at").collect())
+    assert closed_at == {**dict.fromkeys(range(3000)), 7: june(21), 8: june(30)}
+    assert compacted.count() == 3000
+
+
 def test_hit_counters_stay_bounded_and_within_their_error(spark, store, inbox):
     dice, counters, share = random.Random(0), 20, 0.1
     films = [*range(2, 1500), *[0] * 700, *[1] * 300, *(dice.randrange(30) for _ in range(502))]
