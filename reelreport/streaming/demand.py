@@ -62,7 +62,7 @@ def track_rolling_demand(
         grown = snapshot.append(ROLLING_DEMAND, rolling_demand(sources, batch))
         written = grown.added_since(snapshot, ROLLING_DEMAND)
         changed = written.partition_values(ROLLING_DEMAND, "quarter")
-        overlapping = snapshot.partition_values(ROLLING_DEMAND, "quarter", quarter=changed)
+        overlapping = changed & snapshot.partition_values(ROLLING_DEMAND, "quarter")
         if not overlapping:
             return grown
         merged = _add_up(grown.read(ROLLING_DEMAND, quarter=overlapping))
