@@ -80,25 +80,23 @@ def with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(lists, "doc")
 
 
-def annotate_spans(corpus: Corpus, ranges: DataFrame) -> DataFrame:
-    """Merge the ranges ``(doc, start, end)`` that touch, and add them to their documents.
-
-    The new columns are ``spans``, a list in text order, and ``n_removed``, their total length.
-    """
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Make one range of the ranges ``(doc, start, end)`` that overlap or touch."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start"))
-    merged = (
+    return (
         ranges.withColumn("opening", opening)
         .select("doc", F.max("opening").over(in_order).alias("start"), "end")
         .groupBy("doc", "start")
         .agg(F.max("end").alias("end"))
-        .groupBy("doc")
-        .agg(
-            F.expr("sort_array(collect_list(struct(start, end))) AS spans"),
-            F.expr("sum(end - start) AS n_removed"),
-        )
     )
+
+
+def annotate_spans(corpus: Corpus, ranges: DataFrame) -> DataFrame:
+    """Add the merged ranges to their documents: as ``spans`` in text order, and ``n_removed``."""
+    spans = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
+    merged = merge_ranges(ranges).groupBy("doc").agg(spans, F.expr("sum(end - start) AS n_removed"))
     return corpus.annotate(settle(merged, "spans")).withColumns(
         {"spans": F.coalesce("spans", F.array()), "n_removed": F.coalesce("n_removed", F.lit(0))}
     )

@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from reelreport.llm.arrays import members_of, offsets_of
 from reelreport.llm.batches import Columns, Slice, map_slices, per_row, sorted_groups, utf8
-from reelreport.llm.corpus import Corpus, annotate_spans, settle, with_places
+from reelreport.llm.corpus import Corpus, annotate_spans, merge_ranges, settle, with_places
 from reelreport.llm.minimizers import minimizer_runs
 from reelreport.llm.suffix_sort import repeated_starts
 
@@ -52,7 +52,7 @@ def remove_repeated_bytes(
         raise ValueError("a match needs at least two bytes")
     corpus = Corpus(docs)
     starts = _repeated_runs(corpus.texts(), length, length - length // 6, bucket_bytes)
-    ranges = starts.selectExpr("doc", "start", f"start + windows + {length - 1} AS end")
+    ranges = starts.selectExpr("doc", "start", f"end + {length - 1} AS end")
     affected = F.when(F.col("n_removed") > 0, utf8("text"))
     kept_bytes = per_row(_bytes_outside, "binary", affected, "spans")
     kept_text = per_row(_characters_outside, "string", affected, "spans")
@@ -65,7 +65,7 @@ def remove_repeated_bytes(
 
 
 def _repeated_runs(texts: DataFrame, length: int, choices: int, bucket_bytes: int) -> DataFrame:
-    """Runs ``(doc, start, windows)`` of positions at which repeated strings start."""
+    """Ranges ``(doc, start, end)`` of positions at which repeated strings start."""
     pieces = settle(_cut(texts, length, choices), "pieces")
     one_example = (F.first(name).alias(name) for name in ("doc", "start", "windows", "echoes"))
     variants = pieces.groupBy("bucket", "digest").agg(F.count("*").alias("copies"), *one_example)
@@ -83,13 +83,16 @@ def _repeated_runs(texts: DataFrame, length: int, choices: int, bucket_bytes: in
     crowded = contested.where("crowded").select("doc", "text")
     if not crowded.isEmpty():
         fewer = max(choices // NARROWING, 1)
-        found = found.unionByName(_repeated_runs(crowded, length, fewer, bucket_bytes))
-
-    in_part = found.join(contested.select("doc", "digest"), "doc").drop("doc")
-    whole = variants.where("copies > 1").selectExpr("digest", "0 AS start", "windows")
-    repeats = settle(whole.unionByName(in_part).withColumnRenamed("start", "shift"), "repeats")
-    located = pieces.drop("windows").join(repeats, "digest")
-    return located.selectExpr("doc", "start + shift AS start", "windows")
+        deeper = merge_ranges(_repeated_runs(crowded, length, fewer, bucket_bytes))
+        found = found.unionByName(settle(deeper, "deeper-repeats"))
+
+    in_part = found.join(contested.where("copies = 1").select("doc", "digest"), "doc").drop("doc")
+    whole = variants.where("copies > 1").selectExpr("digest", "0 AS start", "windows AS end")
+    return (
+        pieces.withColumnRenamed("start", "shift")
+        .join(settle(whole.unionByName(in_part), "repeats"), "digest")
+        .selectExpr("doc", "shift + start AS start", "shift + end AS end")
+    )
 
 
 def _cut(texts: DataFrame, length: int, choices: int) -> DataFrame:
@@ -119,8 +122,8 @@ def _read(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
         ranges = zip(rows.tolist(), places["start"].tolist(), ends.tolist())
         return {**places, "text": [part.texts[row][start:end] for row, start, end in ranges]}
 
-    wanted = with_places(texts, pieces.drop("copies", "echoes"))
-    schema = "bucket long, digest binary, crowded boolean, text binary"
+    wanted = with_places(texts, pieces.drop("echoes"))
+    schema = "bucket long, digest binary, copies long, crowded boolean, text binary"
     read = map_slices(wanted, read_pieces, schema)
     return read.withColumn("doc", F.monotonically_increasing_id())
 
@@ -140,7 +143,7 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
             yield _repeats_within(shard, length)
 
     by_bucket = pieces.select("bucket", "doc", "text").repartition("bucket")
-    schema = "doc long, start int, windows int"
+    schema = "doc long, start int, end int"
     return by_bucket.sortWithinPartitions("bucket").mapInArrow(sort_shards, schema)
 
 
@@ -155,7 +158,7 @@ def _repeats_within(shard: list[tuple[int, int, bytes]], length: int) -> pa.Reco
         {
             "doc": np.array(docs)[piece[firsts]],
             "start": place[firsts].astype(np.int32),
-            "windows": (ends - firsts).astype(np.int32),
+            "end": (place[ends - 1] + 1).astype(np.int32),
         }
     )
 
