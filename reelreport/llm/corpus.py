@@ -97,7 +97,8 @@ def annotate_spans(corpus: Corpus, ranges: DataFrame) -> DataFrame:
     """Add the merged ranges to their documents: as ``spans`` in text order, and ``n_removed``."""
     spans = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
     merged = merge_ranges(ranges).groupBy("doc").agg(spans, F.expr("sum(end - start) AS n_removed"))
-    return corpus.annotate(settle(merged, "spans")).withColumns(
+    # Lists take ten times their file size in memory, so Spark's size check must not broadcast them.
+    return corpus.annotate(settle(merged, "spans").hint("shuffle_hash")).withColumns(
         {"spans": F.coalesce("spans", F.array()), "n_removed": F.coalesce("n_removed", F.lit(0))}
     )
 
