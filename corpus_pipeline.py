@@ -23,6 +23,9 @@ from reelreport.llm.queries import DOCUMENT_COLUMNS, SOURCE_WEIGHTS, read_corpus
 from reelreport.llm.suffix_dedup import remove_repeated_bytes
 from reelreport.session import build_session
 
+# About fifty words: a repeated passage of that length is no coincidence.
+REPEAT_BYTES = 300
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, among them null and empty texts.
@@ -47,7 +50,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     is_cut = F.col("n_removed") > 0
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
     return (
-        remove_repeated_bytes(docs)
+        remove_repeated_bytes(docs, REPEAT_BYTES)
         .where(~is_cut | (F.col("n_removed") < F.octet_length("text")))
         .withColumns({"text": F.col("kept_text"), "n_chars": n_chars})
         .select(*DOCUMENT_COLUMNS)
