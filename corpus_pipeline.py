@@ -14,7 +14,6 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreport.llm.corpus import settle
 from reelreport.llm.decontamination import find_contamination
 from reelreport.llm.languages import identify_languages, learn_dictionaries
 from reelreport.llm.mixing import mix_sources, repeating_weights, write_out_epochs
@@ -22,6 +21,7 @@ from reelreport.llm.near_duplicates import group_near_duplicates
 from reelreport.llm.queries import DOCUMENT_COLUMNS, SOURCE_WEIGHTS, read_corpus_table
 from reelreport.llm.suffix_dedup import remove_repeated_bytes
 from reelreport.session import build_session
+from reelreport.sources.scratch import scratch_path, temporary_scratch
 
 # About fifty words: a repeated passage of that length is no coincidence.
 REPEAT_BYTES = 300
@@ -83,10 +83,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A stage's own intermediate tables are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        result = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
