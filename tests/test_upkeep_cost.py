@@ -7,8 +7,6 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
-import pytest
-
 from reelreport import Report
 from reelreport.operators import joins
 from reelreport.plans import edits, tables
