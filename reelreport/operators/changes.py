@@ -69,12 +69,16 @@ def apply_moves(detail: DataFrame, moves: DataFrame) -> DataFrame:
 
 def write_out_copies(counted: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times. A huge count is first cut into runs for many tasks."""
-    run_length = f"least(copies - done, {COPIES_PER_RUN})"
-    return (
-        counted.where("copies > 0")
+    runs = (
+        counted.where(f"copies > {COPIES_PER_RUN}")
         .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L))"))
         .repartition(shuffle_partitions(counted), "done", *DETAIL_COLUMNS)
-        .withColumn("copy", F.expr(f"explode(sequence(1L, {run_length}))"))
+        .selectExpr(*DETAIL_COLUMNS, f"least(copies - done, {COPIES_PER_RUN}) AS copies")
+    )
+    return (
+        counted.where(f"copies BETWEEN 1 AND {COPIES_PER_RUN}")
+        .unionByName(runs)
+        .withColumn("copy", F.expr("explode(sequence(1L, copies))"))
         .select(*DETAIL_COLUMNS)
     )
 

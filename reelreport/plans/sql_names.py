@@ -10,6 +10,7 @@ from __future__ import annotations
 from threading import Lock
 
 from reelreport.functions.days import register_days_rented
+from reelreport.operators.changes import COPIES_PER_RUN
 from reelreport.operators.summary import MEASURES_SQL, TOTALS
 from reelreport.plans.tables import DIFFERENCES, EDITS, STORED, SUMMARY
 from reelreport.schemas import DETAIL_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEYS
@@ -52,6 +53,7 @@ def _detail_sql(snapshot: Snapshot) -> str:
     row = ", ".join(DETAIL_COLUMNS)
     if not snapshot.parts(EDITS):
         return f"SELECT {row} FROM ({snapshot.as_sql(STORED)})"
+    tasks = snapshot.store.spark.conf.get("spark.sql.shuffle.partitions")
     return f"""
         WITH stored AS ({snapshot.as_sql(STORED)}), edits AS ({snapshot.as_sql(EDITS)}),
         removed AS (SELECT xxhash64({row}) AS fingerprint FROM edits WHERE copies < 0),
@@ -59,13 +61,18 @@ def _detail_sql(snapshot: Snapshot) -> str:
             SELECT /*+ BROADCAST(removed) */ {row}, 1L AS copies
             FROM stored SEMI JOIN removed ON xxhash64({row}) = fingerprint
             UNION ALL SELECT {row}, copies FROM edits
+        ),
+        counted AS (SELECT {row}, sum(copies) AS held FROM moves GROUP BY {row}),
+        runs AS (
+            SELECT * FROM counted WHERE held BETWEEN 1 AND {COPIES_PER_RUN}
+            UNION ALL
+            SELECT /*+ REPARTITION({tasks}) */ {row}, least(held - done, {COPIES_PER_RUN})
+            FROM counted LATERAL VIEW explode(sequence(0L, held - 1, {COPIES_PER_RUN}L)) cut AS done
+            WHERE held > {COPIES_PER_RUN}
         )
         SELECT /*+ BROADCAST(removed) */ {row}
         FROM stored ANTI JOIN removed ON xxhash64({row}) = fingerprint
-        UNION ALL
-        SELECT {row} FROM (
-            SELECT {row}, sum(copies) AS held FROM moves GROUP BY {row} HAVING held > 0
-        ) LATERAL VIEW explode(sequence(1L, held)) repeats
+        UNION ALL SELECT {row} FROM runs LATERAL VIEW explode(sequence(1L, held)) repeats
     """
 
 

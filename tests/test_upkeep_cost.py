@@ -122,6 +122,13 @@ def test_an_insert_that_loses_a_race_writes_nothing_again(spark, loaded):
     assert_holds(loaded.read(), [*SHOP_DETAIL[:-1], STRANGER])
 
 
+def test_an_entry_load_that_loses_a_race_writes_nothing_again(spark, loaded):
+    entry = small_table(spark, [(1, *NO_ROW)], ENTRY)
+    written = lose_one_race(loaded, lambda fast: fast.delete("true"), edits.load_entries, entry)
+    assert set(written.values()) == {1}
+    assert_holds(loaded.read(), [NO_ROW])
+
+
 def test_a_feed_that_loses_a_race_reuses_its_moves_and_reconsiders_their_effect(spark, loaded):
     shared = change(1, "INSERT", new=STRANGER)
     won, lost = (feed(spark, shared, change(number, "DELETE", OMEGA)) for number in (2, 3))
