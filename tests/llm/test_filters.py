@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +79,12 @@ def test_the_longest_rule_decides_and_otherwise_the_list(cluster_like, max_block
     assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == expected
 
 
+def test_without_rules_and_list_every_page_is_allowed(spark):
+    pages = small_table(spark, [(1, "http://shop.net/")], "page_id long, url string")
+    rules = small_table(spark, [], "host string, path string, verdict string")
+    assert filter_urls(pages, rules, pages.limit(0)).first().verdict == "allow"
+
+
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark):
     labelled = [(prose(80, seed, lang), lang) for seed in range(20) for lang in ("north", "south")]
     dictionaries = learn_dictionaries(small_table(spark, labelled, "text string, lang string"))

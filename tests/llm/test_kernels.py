@@ -62,7 +62,8 @@ def test_suffixes_are_sorted_and_repeats_found(monkeypatch, data, depth, at_once
 
     whole = prefixes[: len(data) - depth + 1]
     repeated = suffix_sort.repeated_starts(data, np.arange(len(data)) < len(whole), depth)
-    assert np.flatnonzero(repeated).tolist() == [n for n, s in enumerate(whole) if whole.count(s) > 1]
+    expected = [at for at, string in enumerate(whole) if whole.count(string) > 1]
+    assert np.flatnonzero(repeated).tolist() == expected
 
 
 TOKENS = st.lists(st.sampled_from([[0], [1], [None], [0, 1] * 5, list(range(20))]), max_size=8)
@@ -78,7 +79,8 @@ def test_tiles_are_those_of_the_plain_greedy_rule(item, doc, min_match):
 @often
 @given(TEXTS)
 def test_hashed_and_spelled_shingle_sets_have_the_true_size(texts):
-    expected, encoded = [len(brute_force.shingle_set(t)) for t in texts], [t.encode() for t in texts]
+    expected = [len(brute_force.shingle_set(text)) for text in texts]
+    encoded = [text.encode() for text in texts]
     assert HashedSets(encoded, 5).sizes.tolist() == expected
     assert [len(shingles(text, 5)) for text in encoded] == expected
 
