@@ -54,9 +54,11 @@ def add_totals(totals: DataFrame, others: DataFrame) -> DataFrame:
     return _add_up(totals.select(*columns).union(others.select(*columns)), SUMMARY_KEYS)
 
 
-def subtract_totals(totals: DataFrame, others: DataFrame) -> DataFrame:
-    """What must be added to ``others`` to give ``totals``."""
-    return add_totals(totals, others.selectExpr(*SUMMARY_KEYS, *(f"-{t} AS {t}" for t in TOTALS)))
+def total_moves_beyond(moves: DataFrame, totals: DataFrame) -> DataFrame:
+    """What must be added to ``totals`` to give those of ``moves``."""
+    gains = moves.select(*SUMMARY_KEYS, *_contributions(F.col("copies")))
+    losses = totals.selectExpr(*SUMMARY_KEYS, *(f"-{name}" for name in TOTALS))
+    return _add_up(gains.union(losses), SUMMARY_KEYS)
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
@@ -123,4 +125,4 @@ def _contributions(copies: Column) -> list[Column]:
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))

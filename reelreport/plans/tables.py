@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reelreport.functions.periods import ReportWindow
-from reelreport.operators.changes import apply_moves
+from reelreport.operators.changes import apply_moves, as_moves
 from reelreport.operators.extract import TRACED_DETAIL
 from reelreport.operators.joins import split_by_likeness
 from reelreport.operators.sizes import estimated_bytes
@@ -169,6 +169,14 @@ def read_detail(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
     return apply_moves(stored, snapshot.read(EDITS, **partitions))
 
 
+def read_detail_moves(snapshot: Snapshot, **partitions: Container[int]) -> DataFrame:
+    """Moves that add up to the detail. Totals can be taken of them without applying the edits."""
+    stored = as_moves(snapshot.read(STORED, **partitions))
+    if not snapshot.parts(EDITS, **partitions):
+        return stored
+    return stored.union(snapshot.read(EDITS, **partitions).drop("waiting"))
+
+
 def read_extracted(snapshot: Snapshot) -> DataFrame:
     """The rows that came from the sources, unedited, with their payment id and return date."""
     unedited = snapshot.truncate(STORED, return_period={PERIOD_OF_EDITS})

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelreport.operators.joins import join_nulls_equal
 from reelreport.operators.summary import (
     TOTALS,
     differing_groups,
-    subtract_totals,
     total_moves,
-    total_up,
+    total_moves_beyond,
     with_measures,
 )
 from reelreport.plans.folding import fold_excess
@@ -19,7 +19,7 @@ from reelreport.plans.tables import (
     SUMMARY,
     buckets_of,
     layout_of,
-    read_detail,
+    read_detail_moves,
     read_totals,
 )
 from reelreport.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
@@ -31,7 +31,7 @@ ALL_FILMS = -1
 
 def rebuild_summary(snapshot: Snapshot) -> Snapshot:
     """Replace every summary row from the stored detail."""
-    rebuilt = with_measures(total_up(read_detail(snapshot)))
+    rebuilt = with_measures(_true_totals(snapshot))
     return snapshot.overwrite(SUMMARY, rebuilt).truncate(DIFFERENCES).noting(summary_stale=None)
 
 
@@ -42,8 +42,8 @@ def refresh_film(snapshot: Snapshot, film_id: int | None) -> Snapshot:
     buckets = {layout_of(snapshot).bucket_of(film_id)}
     is_film = F.col("film_id").eqNullSafe(film_id)
     stale = read_totals(snapshot, film_bucket=buckets).where(is_film)
-    fresh = total_up(read_detail(snapshot, film_bucket=buckets).where(is_film))
-    return _adjust(snapshot, subtract_totals(fresh, stale))
+    detail = read_detail_moves(snapshot, film_bucket=buckets).where(is_film)
+    return _adjust(snapshot, total_moves_beyond(detail, stale))
 
 
 def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
@@ -53,8 +53,11 @@ def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
     Where they are few enough to broadcast, Spark moves the pick down to the scan.
     """
     buckets = buckets_of(snapshot, films)
-    fresh = total_up(read_detail(snapshot, film_bucket=buckets))
-    return _replace_films(snapshot, films, read_totals(snapshot, film_bucket=buckets), fresh)
+    differences = total_moves_beyond(
+        read_detail_moves(snapshot, film_bucket=buckets), read_totals(snapshot, film_bucket=buckets)
+    )
+    wanted = films.select("film_id").distinct()
+    return _adjust(snapshot, join_nulls_equal(differences, wanted, ["film_id"], "semi"))
 
 
 def follow_moves(snapshot: Snapshot, moves: DataFrame) -> Snapshot:
@@ -68,14 +71,14 @@ def follow_moves(snapshot: Snapshot, moves: DataFrame) -> Snapshot:
 
 
 def repair_summary(snapshot: Snapshot) -> Snapshot:
-    """Replace the rows of every film whose stored summary disagrees with the stored detail.
+    """Put right every stored summary row that disagrees with the stored detail.
 
     The unrounded totals are compared too, since a wrong one would surface with a later edit.
     """
-    stored, true = read_totals(snapshot), materialize(total_up(read_detail(snapshot)), "totals")
-    wrong = differing_groups(stored, with_measures(true), (*SUMMARY_MEASURES, *TOTALS))
-    films = materialize(wrong.select("film_id"), "drifted-films")
-    return _replace_films(snapshot, films, stored, true).noting(summary_stale=None)
+    true = with_measures(_true_totals(snapshot))
+    wrong = differing_groups(read_totals(snapshot), true, (*SUMMARY_MEASURES, *TOTALS))
+    gaps = (f"nvl(new.{name}, 0) - nvl(old.{name}, 0) AS {name}" for name in TOTALS)
+    return _adjust(snapshot, wrong.selectExpr(*SUMMARY_KEYS, *gaps)).noting(summary_stale=None)
 
 
 def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
@@ -89,13 +92,8 @@ def describe_drift(stored: DataFrame, true: DataFrame) -> DataFrame:
     )
 
 
-def _replace_films(
-    snapshot: Snapshot, films: DataFrame, stale: DataFrame, fresh: DataFrame
-) -> Snapshot:
-    wanted = films.selectExpr("film_id AS wanted_film").distinct()
-    is_wanted = F.expr("film_id <=> wanted_film")
-    stale, fresh = (totals.join(wanted, is_wanted, "semi") for totals in (stale, fresh))
-    return _adjust(snapshot, subtract_totals(fresh, stale))
+def _true_totals(snapshot: Snapshot) -> DataFrame:
+    return total_moves(read_detail_moves(snapshot)).where("detail_rows > 0")
 
 
 def _adjust(snapshot: Snapshot, differences: DataFrame) -> Snapshot:

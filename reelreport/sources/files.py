@@ -60,7 +60,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
