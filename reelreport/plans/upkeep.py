@@ -23,7 +23,6 @@ from reelreport.plans.tables import (
     read_totals,
 )
 from reelreport.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
-from reelreport.sources.scratch import materialize
 from reelreport.sources.store import Snapshot
 
 ALL_FILMS = -1
