@@ -1,12 +1,14 @@
 """Verifying near-duplicate candidates on their words, without listing the pairs of a group.
 
 First every document is compared with one *pivot*: the most popular set in the lists that it must
-read. The followers that prove alike form the pivot's *close* clan and are connected already. That
-settles a group of near copies in linear time, however large it is. The rest form its loose clan.
-
-Then the clans are cut into blocks of bounded size. A document visits each block that holds one of
-its candidates, unless both lie in the same close clan, and is compared with the whole block at
-once. No link is lost that could join two groups, but only as many are kept as connect them.
+read. The followers that prove alike are the pivot's *family* and are connected already. That
+settles a group of near copies in linear time, however large it is.
+
+Then the documents are packed into blocks of bounded size. A large family is a *close* clan with
+blocks of its own. Small families and loners share those of a loose clan, that of the most popular
+set with which they have any segment in common. A document visits each block that holds one of its
+candidates from another family, and is compared with the whole block at once. No link is lost that
+could join two groups, but only as many are kept as connect them.
 """
 
 from __future__ import annotations
@@ -42,23 +44,17 @@ class Likeness(NamedTuple):
 def verified_links(texts: DataFrame, entries: DataFrame, likeness: Likeness) -> DataFrame:
     """True links ``(doc, partner)`` that connect all that the candidates in ``entries`` connect.
 
-    A candidate of a document is one whose ``home`` list it has ``sought``. Each true pair must be
-    a candidate in both directions.
+    A candidate of a document is one whose ``home`` list it has ``sought``, which is a home list
+    of its own or the bitwise complement of one. Each true pair must be a candidate both ways.
     """
     followers = _follow_pivots(texts, entries, likeness)
-    clans = followers.groupBy("close", "pivot").agg(
-        F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts")
-    )
-    placed = followers.join(settle(clans, "clans"), ["close", "pivot"]).selectExpr(
-        "doc", "bytes", "struct(close, pivot) AS clan", "pmod(xxhash64(doc), parts) AS part"
-    )
-    placed = settle(placed, "blocks")
+    placed = _pack_blocks(followers)
     by_visit = _compare_blocks(texts, placed, _plan_visits(entries, placed), likeness)
-    return followers.where("close").selectExpr("doc", "pivot AS partner").union(by_visit)
+    return followers.selectExpr("doc", "family AS partner").union(by_visit)
 
 
 def _follow_pivots(texts: DataFrame, entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document's ``pivot``, whether it is ``close`` to it, and its size in ``bytes``."""
+    """Each document's ``family``, its size in ``bytes``, and the ``hub`` of its loose clan."""
 
     def are_alike(text: bytes, other: bytes) -> bool:
         if text == other:
@@ -66,37 +62,77 @@ def _follow_pivots(texts: DataFrame, entries: DataFrame, likeness: Likeness) ->
         one, two = shingles(text, likeness.width), shingles(other, likeness.width)
         return likeness.holds(len(one & two), len(one) + len(two))
 
-    leaders = entries.groupBy(F.col("home").alias("sought")).agg(
-        F.max(F.struct("popularity", "doc")).alias("leader")
-    )
+    segments = entries.where("whole")
+    leaders = segments.groupBy("home").agg(F.max(F.struct("popularity", "doc")).alias("leader"))
     pairs = (
-        entries.join(settle(leaders, "leaders"), "sought")
+        segments.join(settle(leaders, "leaders"), "home")
         .groupBy("doc")
-        .agg(F.max("leader").doc.alias("pivot"))
+        .agg(
+            F.expr("nvl(max(IF(sought = home, leader, NULL)), max(leader)).doc AS pivot"),
+            F.max("leader").doc.alias("hub"),
+        )
         .join(texts, "doc")
         .join(texts.toDF("pivot", "pivot_text"), "pivot")
     )
-    close = per_row(are_alike, "boolean", "text", "pivot_text").alias("close")
-    return settle(pairs.select("doc", "pivot", close, F.length("text").alias("bytes")), "followers")
+    is_close = per_row(are_alike, "boolean", "text", "pivot_text")
+    family = F.when(is_close, F.col("pivot")).otherwise(F.col("doc")).alias("family")
+    return settle(pairs.select("doc", family, F.length("text").alias("bytes"), "hub"), "followers")
+
+
+def _pack_blocks(followers: DataFrame) -> DataFrame:
+    """Give each document a block: a ``clan`` and one ``part`` of that."""
+    sizes = followers.groupBy("family").agg(F.sum("bytes").alias("family_bytes"))
+    large = settle(sizes.where(F.col("family_bytes") > BLOCK_BYTES), "large-families")
+    close = F.isnotnull("family_bytes")
+    head = F.when(close, F.col("family")).otherwise(F.col("hub"))
+    members = followers.join(large, "family", "left").select(
+        "doc", "family", "bytes", F.struct(close.alias("close"), head.alias("head")).alias("clan")
+    )
+    clans = members.groupBy("clan").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
+    part = F.pmod(F.xxhash64("doc"), "parts")
+    return settle(members.join(settle(clans, "clans"), "clan").withColumn("part", part), "blocks")
 
 
 def _plan_visits(entries: DataFrame, placed: DataFrame) -> DataFrame:
     """The blocks ``(clan, part)`` that each document must visit.
 
     Of two blocks only the earlier visits the later, and loose clans come first. Clans are matched
-    before their blocks, so that the members of a close clan pass over all of it in one step.
+    before their blocks, so that the members of a close clan pass over all of it in one step. A row
+    names up to 64 blocks, a ``shelf`` of them, by the bits of a ``mask``.
     """
+
+    def summed_up(rows: DataFrame, *keys: str) -> DataFrame:
+        families = F.min("least").alias("least"), F.max("most").alias("most")
+        return rows.groupBy(*keys).agg(*families, F.bit_or("mask").alias("mask"))
+
     located = entries.join(placed, "doc")
-    blocks = settle(located.selectExpr("home AS sought", "clan", "part").distinct(), "list-blocks")
-    clans = settle(blocks.drop("part").distinct(), "list-clans")
+    held = located.selectExpr(
+        "home AS sought",
+        "greatest(home, ~home) AS signature",
+        "clan",
+        "part DIV 64 AS shelf",
+        "shiftleft(1L, int(part % 64)) AS mask",
+        "family AS least",
+        "family AS most",
+    )
+    mixed = settle(summed_up(held, "signature").where("least < most").select("signature"), "mixed")
+    shelves = settle(summed_up(held.join(mixed, "signature"), "sought", "clan", "shelf"), "shelves")
+    clans = settle(summed_up(shelves, "sought", "clan"), "list-clans")
+    parts_to_visit = """
+        filter(sequence(64 * shelf, 64 * shelf + 63), part ->
+            getbit(mask, int(part % 64)) = 1 AND (clan > own_clan OR part >= own_part))
+    """
     visits = (
-        located.selectExpr("doc", "bytes", "sought", "clan AS own_clan", "part AS own_part")
+        located.withColumnsRenamed({"clan": "own_clan", "part": "own_part"})
         .join(clans, "sought")
-        .where("clan > own_clan OR clan = own_clan AND NOT clan.close")
-        .join(blocks, ["sought", "clan"])
-        .where("clan > own_clan OR part >= own_part")
+        .where("(least != family OR most != family) AND clan >= own_clan")
+        .drop("least", "most", "mask")
+        .join(shelves, ["sought", "clan"])
+        .groupBy("doc", "bytes", "own_clan", "own_part", "clan", "shelf")
+        .agg(F.bit_or("mask").alias("mask"))
+        .selectExpr("doc", "bytes", "clan", f"explode({parts_to_visit}) AS part")
     )
-    return settle(visits.select("doc", "bytes", "clan", "part").distinct(), "visits")
+    return settle(visits, "visits")
 
 
 def _compare_blocks(

@@ -63,8 +63,8 @@ def allocate_lookups(index: DataFrame) -> DataFrame:
 
     Each segment offers two proofs, the second only with the first, at the price of the lists that
     they read. A set may leave out its ``spare`` dearest ones. The result has rows ``(doc, home,
-    sought, popularity)``: a list that holds the set, perhaps one that it must read, and how many
-    other sets share an average segment with it.
+    whole, sought, popularity)``: a list that holds the set, whether for a whole segment, perhaps a
+    list that it must read, and how many other sets share an average segment with it.
     """
     lists = index.groupBy("signature").agg(
         F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions")
@@ -93,12 +93,14 @@ def allocate_lookups(index: DataFrame) -> DataFrame:
         .select(
             "doc",
             "home",
+            "whole",
+            "proof",
             "sought",
             F.max(F.col("shared") / F.col("segments")).over(per_doc).alias("popularity"),
             F.count("sought").over(per_doc).alias("reads"),
         )
-        .where("reads > 0")
-        .drop("reads")
+        .where("reads > 0 AND (proof = 1 OR NOT whole OR sought IS NOT NULL)")
+        .drop("reads", "proof")
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from reelreport.llm import link_verification
 from reelreport.llm.components import connected_components
 from reelreport.llm.corpus import Corpus
-from reelreport.llm.link_verification import Likeness
+from reelreport.llm.link_verification import Likeness, verified_links
 from reelreport.llm.near_duplicates import allocate_lookups, group_near_duplicates
 from reelreport.llm.passage_dedup import compact_walks, remove_repeated_passages, verify_unitigs
 from reelreport.llm.suffix_dedup import remove_repeated_bytes
@@ -93,11 +93,20 @@ def test_a_set_reads_its_shortest_lists(spark):
     common, rare = 100, 200
     index = [(doc, 1, 2, 2, 0, True, common) for doc in range(50)]
     index += [(doc, 1, 2, 2, 1, True, rare) for doc in (1, 2)]
-    schema = "doc long, band int, segments int, spare int, segment int, whole boolean, signature long"
-    read = allocate_lookups(small_table(spark, index, schema)).select("doc", "sought").dropna()
+    place = "doc long, band int, segments int, spare int, segment int"
+    index = small_table(spark, index, f"{place}, whole boolean, signature long")
+    read = allocate_lookups(index).select("doc", "sought").dropna()
     assert sorted(read.collect()) == [(1, rare), (2, rare)]
 
 
+def test_a_pair_that_meets_only_through_a_deletion_is_linked(spark):
+    texts = Corpus(documents(spark, [prose(50, 0), prose(51, 0)])).texts()
+    entries = [(0, 10, True, ~10, 0.0), (1, ~10, False, 10, 0.0), (1, 20, True, None, 0.0)]
+    schema = "doc long, home long, whole boolean, sought long, popularity double"
+    links = verified_links(texts, small_table(spark, entries, schema), Likeness())
+    assert links.where("doc != partner").collect() == [(0, 1)]
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = random.Random(0).sample(range(100, 200), 100)
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50)), (70, 70)]
