@@ -20,6 +20,9 @@ from reelreport.llm.arrays import offsets_of, starts_run
 # Text is worked on in slices of about this size, so that the arrays made of it stay in the cache.
 SLICE_BYTES = 1 << 19
 
+# Spark's default batches of 64 MB are held several times over, by the JVM and by each worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Columns = Mapping[str, Sequence | np.ndarray]
 Made = TypeVar("Made")
 
@@ -67,8 +70,7 @@ def map_slices(texts: DataFrame, work: Callable[[Slice], Columns], schema: str)
             for first, end in _slice_borders(batch["text"]):
                 yield pa.RecordBatch.from_pydict(work(Slice(batch[first:end])), arrow_schema)
 
-    run.__name__ = work.__name__
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(_for_tasks(run, work), schema)
 
 
 def measure_texts(text: Column, work: Callable[[list[bytes]], Columns], schema: str) -> Column:
@@ -80,8 +82,7 @@ def measure_texts(text: Column, work: Callable[[list[bytes]], Columns], schema:
         slices = [pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in figures]
         return pa.concat_batches(slices).to_struct_array()
 
-    run.__name__ = work.__name__
-    return F.arrow_udf(run, schema)(text)
+    return F.arrow_udf(_for_tasks(run, work), schema)(text)
 
 
 def per_row(work: Callable[..., Any], result_type: str, *columns: Column | str) -> Column:
@@ -92,8 +93,7 @@ def per_row(work: Callable[..., Any], result_type: str, *columns: Column | str)
         rows = ([value.as_py() for value in row] for row in zip(*arrays))
         return pa.array([None if row[0] is None else work(*row) for row in rows], arrow_type)
 
-    run.__name__ = work.__name__
-    return F.arrow_udf(run, result_type)(*columns)
+    return F.arrow_udf(_for_tasks(run, work), result_type)(*columns)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -103,6 +103,15 @@ def sorted_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     return (list(group) for _, group in groupby(rows, itemgetter(0)))
 
 
+def _for_tasks(run: Callable, work: Callable) -> Callable:
+    """Name ``run`` after its work in plans, and keep batches small unless the user has set them."""
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    run.__name__ = work.__name__
+    return run
+
+
 def _slice_borders(texts: pa.Array) -> Iterator[tuple[int, int]]:
     bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     return pairwise([*np.flatnonzero(starts_run(bytes_before // SLICE_BYTES)).tolist(), len(texts)])
