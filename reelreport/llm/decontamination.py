@@ -5,6 +5,10 @@ Bloom filter of the items' seeds keeps almost all of the corpus out of that join
 shares enough seeds is then covered with tiles (``tiling``), and the share of the item that the
 tiles cover decides. A tile consists of seeds, so the shared seeds are all that the tiling needs of
 a document: the corpus is read once, and its texts are not shuffled.
+
+A stock phrase such as "which of the following" would pair each document that has it with each item
+that has it. So an item's most widely shared seeds open no pair, as long as they cover too little
+of it to make a leak. They are looked up afterwards, for the pairs that its other seeds opened.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import re
 import string
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelreport.llm.arrays import run_hashes
@@ -59,7 +63,7 @@ def find_contamination(
     items = benchmark.groupBy(utf8("text").alias("text")).agg(F.min("item_id").alias("item_id"))
     items = settle(items.withColumn("item", F.monotonically_increasing_id()), "items")
     corpus = Corpus(docs)
-    pairs = _shared_seeds(corpus.texts(), items.selectExpr("item AS doc", "text"), min_match)
+    pairs = candidate_pairs(corpus.texts(), items, min_match, min_coverage)
 
     # No tiling can cover more than the seeds do, or use a document's token twice.
     promising = pairs.where(F.size("seeds") * min_match / F.col("tokens") >= min_coverage)
@@ -84,23 +88,54 @@ def find_contamination(
     )
 
 
-def _shared_seeds(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """Per ``doc`` and ``item``: the item's ``tokens``, and where both have each shared seed."""
-    item_seeds = (
-        _seeds(items, length)
-        .groupBy("seed", "hash", F.col("doc").alias("item"), "tokens")
-        .agg(F.min("place").alias("in_item"))
-    )
-    item_seeds = settle(item_seeds, "item-seeds")
+def candidate_pairs(
+    texts: DataFrame, items: DataFrame, length: int, min_coverage: float
+) -> DataFrame:
+    """The texts ``(doc, text)`` and items ``(item, text)`` that share more than stock phrases.
+
+    Each pair has the item's ``tokens``, and as ``seeds`` where both have each shared seed.
+    """
+    item_seeds = settle(_item_seeds(items, length, min_coverage), "item-seeds")
+    doc_seeds = _seeds(texts, length, among=BlockedBloomFilter(item_seeds.select("hash")))
+    doc_seeds = settle(doc_seeds.selectExpr("doc", "seed", "place AS in_doc"), "document-seeds")
+
+    telling = doc_seeds.join(item_seeds.where("NOT stock"), "seed")
+    opened = settle(telling.select("doc", "item").distinct(), "pairs")
+    stock = opened.join(item_seeds.where("stock"), "item").join(doc_seeds, ["doc", "seed"])
     return (
-        _seeds(texts, length, among=BlockedBloomFilter(item_seeds.select("hash")))
-        .selectExpr("doc", "seed", "place AS in_doc")
-        .join(item_seeds, "seed")
+        telling.unionByName(stock)
         .groupBy("doc", "item", "tokens")
         .agg(F.collect_list(F.struct("in_doc", "in_item")).alias("seeds"))
     )
 
 
+def _item_seeds(items: DataFrame, length: int, min_coverage: float) -> DataFrame:
+    """Each item's different seeds, with their first place and whether they are ``stock``.
+
+    Seeds are taken in the order of their uses in all items, until their tokens make up
+    ``min_coverage``. Those with more uses than the last one taken are the stock ones.
+    """
+    seeds = _seeds(items.selectExpr("item AS doc", "text"), length).withColumnRenamed("doc", "item")
+    seeds = settle(seeds, "seed-places")
+    uses = settle(seeds.groupBy("seed").agg(F.count("*").alias("uses")), "seed-uses")
+    seeds = seeds.join(uses, "seed")
+    covered = F.count("*").over(Window.partitionBy("item").orderBy(F.desc("uses")))
+    last_taken = (
+        seeds.withColumn("token", F.expr(f"explode(sequence(place, place + {length - 1}))"))
+        .groupBy("item", "tokens", "token")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("coverage", covered / F.col("tokens"))
+        .where(F.col("coverage") >= min_coverage)
+        .groupBy("item")
+        .agg(F.max("uses").alias("last_uses"))
+    )
+    return (
+        seeds.join(last_taken, "item")
+        .groupBy("seed", "hash", "item", "tokens", F.expr("uses > last_uses AS stock"))
+        .agg(F.min("place").alias("in_item"))
+    )
+
+
 def _seeds(texts: DataFrame, length: int, among: BlockedBloomFilter | None = None) -> DataFrame:
     def list_seeds(part: Slice) -> Columns:
         words = Words([_normalized(text) for text in part.texts])
