@@ -11,6 +11,7 @@ from reelreport.llm.arrays import members_of, mix, offsets_of
 # A word, as a regular expression. ``bytes.split`` parts words at the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,8 +48,10 @@ class Words:
 
     def spell(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words from each first up to its end, joined by single spaces."""
+        spaced = self._data.translate(_TO_SPACES)
         ranges = zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())
-        return [b" ".join(self._data[start:end].split()) for start, end in ranges]
+        passages = (spaced[start:end] for start, end in ranges)
+        return [b" ".join(passage.split()) if b"  " in passage else passage for passage in passages]
 
     def _block_hashes(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         eight_bytes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))

@@ -33,6 +33,18 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(hashes, expected, strict=True))) == len(set(hashes)) == len(set(expected))
 
 
+@often
+@given(TEXTS, st.integers(1, 4))
+def test_a_passage_is_spelled_with_single_spaces(texts, length):
+    found = Words([text.encode() for text in texts])
+    _, firsts = found.windows(length)
+    assert found.spell(firsts, firsts + length) == [
+        " ".join(words[first : first + length]).encode()
+        for words in map(brute_force.split, texts)
+        for first in range(len(words) - length + 1)
+    ]
+
+
 @often
 @given(st.lists(BYTES.map(b"".join), min_size=1, max_size=4), st.integers(1, 9), st.integers(3, 50))
 def test_runs_hold_every_window_once_and_equal_ones_in_one_bucket(texts, choices, longest):
