@@ -8,12 +8,13 @@ The folder holds ``documents.parquet`` and, where needed, ``benchmark.parquet``
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelreport.llm.batches import utf8
+from reelreport.llm.batches import Columns, measure_texts, utf8
 from reelreport.llm.decontamination import find_contamination
 from reelreport.llm.languages import identify_languages, learn_dictionaries
 from reelreport.llm.mixing import mix_sources, repeating_weights
@@ -23,7 +24,6 @@ from reelreport.llm.quality_model import score_quality
 from reelreport.llm.quality_rules import apply_quality_rules
 from reelreport.llm.suffix_dedup import remove_repeated_bytes
 from reelreport.llm.token_counts import count_tokens
-from reelreport.llm.words import WORD
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -44,12 +44,9 @@ def is_held_out() -> Column:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir))
-    kept = F.regexp_extract_all(F.coalesce("kept_text", F.lit("")), F.lit(WORD), 0)
-    return cleaned.select("doc_id", "n_removed", kept.alias("kept")).select(
-        "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
-        "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    kept = measure_texts(utf8("kept_text"), _digest_words, "words long, digest string")
+    return cleaned.select("doc_id", "n_removed", kept.alias("kept")).selectExpr(
+        "doc_id", "kept.words + n_removed AS n_words", "n_removed", "kept.digest AS kept_sha256"
     )
 
 
@@ -117,3 +114,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     mix = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _digest_words(texts: list[bytes]) -> Columns:
+    """Each text's number of words, and the SHA-256 of those words joined by single spaces."""
+    figures = ((len(own), sha256(b" ".join(own)).hexdigest()) for own in map(bytes.split, texts))
+    return dict(zip(("words", "digest"), zip(*figures)))
