@@ -48,10 +48,14 @@ def as_moves(rows: DataFrame, copies: int = 1) -> DataFrame:
 
 
 def update_moves(rows: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
-    """Moves that replace each of ``rows`` by its updated form. Assignments see the old values."""
+    """Moves that replace each of ``rows`` by its updated form. Assignments see the old values.
+
+    A row that is itself a move is replaced as often as its ``copies`` say.
+    """
+    times = "copies" if "copies" in rows.columns else "1L"
     assigned = rows.withColumns({f"new_{name}": value for name, value in assignments.items()})
     updated = [f"new_{name}" if name in assignments else name for name in DETAIL_COLUMNS]
-    return assigned.selectExpr(_out_and_in(list(DETAIL_COLUMNS), updated))
+    return assigned.selectExpr(_out_and_in(list(DETAIL_COLUMNS), updated, times))
 
 
 def net_moves(moves: DataFrame) -> DataFrame:
@@ -132,8 +136,8 @@ def unmatched_changes(detail: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _out_and_in(leaving: list[str], arriving: list[str]) -> str:
+def _out_and_in(leaving: list[str], arriving: list[str], times: str = "1L") -> str:
     return (
-        f"stack(2, {', '.join(leaving)}, -1L, {', '.join(arriving)}, 1L)"
+        f"stack(2, {', '.join(leaving)}, -{times}, {', '.join(arriving)}, {times})"
         f" AS ({', '.join(DETAIL_COLUMNS)}, copies)"
     )

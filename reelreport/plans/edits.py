@@ -32,6 +32,7 @@ from reelreport.plans.tables import (
     ROW_ORDER,
     STORED,
     WAITING,
+    read_appended,
     read_detail,
 )
 from reelreport.plans.upkeep import follow_moves
@@ -46,22 +47,40 @@ def insert_rows(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
     return record_moves(snapshot, as_moves(conform_rows(rows)))
 
 
-def update_rows(
-    snapshot: Snapshot, condition: Column | str, assignments: Mapping[str, Column | str]
-) -> Snapshot:
-    """Set columns, to Columns or SQL expressions, in every row where ``condition`` is true."""
-    values = {
-        name: assigned_to(name, F.expr(value) if isinstance(value, str) else value)
-        for name, value in assignments.items()
-    }
-    matching = read_detail(snapshot).where(condition)
-    return record_moves(snapshot, net_moves(update_moves(matching, values)))
+class Statement:
+    """A step that edits every row where ``condition`` is true. Each object serves one publish.
 
+    It sets the columns of ``assignments``, to Columns or SQL expressions, or with None deletes.
 
-def delete_rows(snapshot: Snapshot, condition: Column | str) -> Snapshot:
-    """Remove every row where ``condition`` is true."""
-    matching = read_detail(snapshot).where(condition)
-    return record_moves(snapshot, net_moves(as_moves(matching, copies=-1)))
+    After a lost race it catches up, at a cost that follows the winners' edits and not the table.
+    Moves add up: those already written stand, and running the statement on the winners' own moves
+    corrects them. It starts over only if a winner rewrote the detail, or if it draws at random.
+    """
+
+    def __init__(self, condition: Column | str, assignments: Mapping[str, Column | str] | None):
+        self._condition, self._assignments = condition, assignments
+        self._seen: Snapshot | None = None
+        self._batches: list[DataFrame] = []
+
+    def __call__(self, snapshot: Snapshot) -> Snapshot:
+        news = None
+        if self._seen is not None and _is_deterministic(self._batches[0]):
+            news = read_appended(self._seen, snapshot, EDITS, STORED)
+        if news is None:
+            self._batches = [self._edit(as_moves(read_detail(snapshot).where(self._condition)))]
+        else:
+            self._batches.append(self._edit(net_moves(news).where(self._condition)))
+        self._seen = snapshot
+        return record_moves(snapshot, *self._batches)
+
+    def _edit(self, matching: DataFrame) -> DataFrame:
+        if self._assignments is None:
+            return net_moves(matching.withColumn("copies", -F.col("copies")))
+        values = {
+            name: assigned_to(name, F.expr(value) if isinstance(value, str) else value)
+            for name, value in self._assignments.items()
+        }
+        return net_moves(update_moves(matching, values))
 
 
 def apply_changes(snapshot: Snapshot, changes: DataFrame, defer_summary: bool = False) -> Snapshot:
@@ -86,7 +105,7 @@ def merge_feed(snapshot: Snapshot, moves: DataFrame, defer_summary: bool = False
     held = edits.unionByName(as_moves(stored), allowMissingColumns=True)
 
     fresh = not_among(moves, snapshot.read(CHANGE_LOG), "change_id")
-    edited = record_moves(logged, effective_moves(held, fresh), defer_summary)
+    edited = record_moves(logged, effective_moves(held, fresh), defer_summary=defer_summary)
     return snapshot if edited == logged and fresh.isEmpty() else edited
 
 
@@ -113,19 +132,26 @@ def quarantine_refused(snapshot: Snapshot, entries: DataFrame) -> Snapshot:
     return snapshot.append(QUARANTINE, refused_entries(fresh).distinct())
 
 
-def record_moves(snapshot: Snapshot, moves: DataFrame, defer_summary: bool = False) -> Snapshot:
+def record_moves(snapshot: Snapshot, *batches: DataFrame, defer_summary: bool = False) -> Snapshot:
     """Append moves to the detail and let the summary follow, unless that is deferred.
 
-    The summary step reads the moves back, so they are computed once.
+    The summary step reads the moves back, so they are computed once. Each batch is written and
+    totalled on its own, which lets a retry with one more batch reuse the writes of the others.
     """
-    if "waiting" not in moves.columns:
-        moves = moves.withColumn("waiting", F.lit(0))
-    edited = snapshot.append(EDITS, moves)
+    edited = snapshot
+    for moves in batches:
+        waiting = F.col("waiting") if "waiting" in moves.columns else F.lit(0)
+        edited = edited.append(EDITS, moves.withColumn("waiting", waiting))
     if edited == snapshot:
         return snapshot
     if defer_summary:
         return fold_excess(edited.noting(summary_stale=True))
-    return follow_moves(edited, edited.added_since(snapshot, EDITS).read(EDITS))
+    written = edited.added_since(snapshot, EDITS).parts(EDITS)
+    return follow_moves(edited, *(edited.holding(EDITS, [part]).read(EDITS) for part in written))
+
+
+def _is_deterministic(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().analyzed().deterministic()
 
 
 def _rows_like(

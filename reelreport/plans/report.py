@@ -202,11 +202,11 @@ class Report:
         self, condition: Column | str, assignments: Mapping[str, Column | str]
     ) -> ReportVersion:
         """Set columns of the detail rows that meet a condition. Strings are SQL expressions."""
-        return self._publish("update", edits.update_rows, condition, assignments)
+        return self._publish("update", edits.Statement(condition, assignments))
 
     def delete(self, condition: Column | str) -> ReportVersion:
         """Remove the detail rows that meet a condition."""
-        return self._publish("delete", edits.delete_rows, condition)
+        return self._publish("delete", edits.Statement(condition, None))
 
     def apply_changes(self, changes: DataFrame, *, defer_summary: bool = False) -> ReportVersion:
         """Merge a batch of the change feed, each ``change_id`` once."""

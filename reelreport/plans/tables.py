@@ -202,8 +202,15 @@ def read_summary(snapshot: Snapshot) -> DataFrame:
 def read_unshared_summaries(earlier: Snapshot, later: Snapshot) -> list[DataFrame]:
     """The summaries of two versions, without the films that are the same files in both."""
     summaries = [read_summary(earlier), read_summary(later)]
-    news = later.added_since(earlier, DIFFERENCES)
-    appended = earlier.adding(DIFFERENCES, news.parts(DIFFERENCES))
-    if any(appended.table(name) != later.table(name) for name in (SUMMARY, DIFFERENCES)):
+    news = read_appended(earlier, later, DIFFERENCES, SUMMARY)
+    if news is None:
         return summaries
-    return [split_by_likeness(rows, news.read(DIFFERENCES), ["film_id"])[0] for rows in summaries]
+    return [split_by_likeness(rows, news, ["film_id"])[0] for rows in summaries]
+
+
+def read_appended(earlier: Snapshot, later: Snapshot, pending: str, base: str) -> DataFrame | None:
+    """The rows appended to ``pending``, or None if it or ``base`` changed in any other way."""
+    news = later.added_since(earlier, pending)
+    appended = earlier.adding(pending, news.parts(pending))
+    is_all = all(appended.table(name) == later.table(name) for name in (base, pending))
+    return news.read(pending) if is_all else None

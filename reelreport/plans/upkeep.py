@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +61,14 @@ def refresh_films(snapshot: Snapshot, films: DataFrame) -> Snapshot:
     return _adjust(snapshot, join_nulls_equal(differences, wanted, ["film_id"], "semi"))
 
 
-def follow_moves(snapshot: Snapshot, moves: DataFrame) -> Snapshot:
-    """Adjust the summary for ``moves`` that the detail has just taken.
+def follow_moves(snapshot: Snapshot, *batches: DataFrame) -> Snapshot:
+    """Adjust the summary for ``batches`` of moves that the detail has just taken.
 
     Only the moves are totalled and only their films are written. Neither table is read.
     """
     if snapshot.notes.get("summary_stale"):
-        return refresh_films(snapshot, moves)
-    return _adjust(snapshot, total_moves(moves))
+        return refresh_films(snapshot, reduce(DataFrame.union, batches))
+    return _adjust(snapshot, *map(total_moves, batches))
 
 
 def repair_summary(snapshot: Snapshot) -> Snapshot:
@@ -95,5 +97,7 @@ def _true_totals(snapshot: Snapshot) -> DataFrame:
     return total_moves(read_detail_moves(snapshot)).where("detail_rows > 0")
 
 
-def _adjust(snapshot: Snapshot, differences: DataFrame) -> Snapshot:
-    return fold_excess(snapshot.append(DIFFERENCES, differences))
+def _adjust(snapshot: Snapshot, *batches: DataFrame) -> Snapshot:
+    for differences in batches:
+        snapshot = snapshot.append(DIFFERENCES, differences)
+    return fold_excess(snapshot)

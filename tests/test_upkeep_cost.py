@@ -7,6 +7,8 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from reelreport import Report
 from reelreport.operators import joins
 from reelreport.plans import edits, tables
@@ -135,3 +137,50 @@ def test_a_feed_that_loses_a_race_reuses_its_moves_and_reconsiders_their_effect(
     written = lose_one_race(loaded, lambda fast: fast.apply_changes(won), edits.apply_changes, lost)
     assert written[tables.CHANGE_LOG] == 1
     assert_holds(loaded.read(), [*SHOP_DETAIL[:-1], STRANGER])
+
+
+@pytest.mark.parametrize("assignments", [{"store_id": "store_id + 1"}, None])
+def test_a_statement_that_loses_races_reads_only_the_winners_moves(spark, loaded, assignments):
+    twin = altered(ALPHA, rental_id=500)
+    won = [
+        (change(1, "DELETE", ALPHA), change(2, "INSERT", new=twin), change(3, "INSERT", new=twin)),
+        (change(4, "INSERT", new=STRANGER),),
+        (change(5, "UPDATE", twin, STRANGER),),
+    ]
+    fast, batches = Report(spark, loaded.store.folder.path), iter(won)
+    statement = edits.Statement(f"film_id = {ALPHA[3]}", assignments)
+    stored, write, scans = files_of(loaded.read().snapshot, tables.STORED), loaded.store.write, []
+
+    def watched_write(name, table, rows):
+        scans.append(not stored.isdisjoint(rows.inputFiles()))
+        return write(name, table, rows)
+
+    def overtaken(snapshot):
+        edited = statement(snapshot)
+        if changes := next(batches, None):
+            fast.apply_changes(feed(spark, *changes))
+        return edited
+
+    loaded.store.write = watched_write
+    loaded.store.publish("slow", overtaken)
+    assert sum(scans) == 1
+
+    rows = list(model.changed(SHOP_DETAIL, sum(won, ())).elements())
+    updated = [altered(row, store_id=row[1] + 1) for row in rows if row[3] == ALPHA[3]]
+    others = [row for row in rows if row[3] != ALPHA[3]]
+    assert_holds(loaded.read(), others + updated if assignments else others)
+
+
+def test_a_statement_starts_over_if_the_winner_rewrote_the_detail(spark, loaded):
+    def edit_and_compact(fast):
+        fast.apply_changes(feed(spark, change(1, "UPDATE", ALPHA, STRANGER)))
+        fast.compact()
+
+    lose_one_race(loaded, edit_and_compact, edits.Statement("true", None))
+    assert_holds(loaded.insert(small_table(spark, [ALPHA], DETAIL)), [ALPHA])
+
+
+def test_a_statement_that_draws_at_random_starts_over(loaded):
+    statement = edits.Statement("true", {"store_id": "bigint(rand() * 1e15)"})
+    lose_one_race(loaded, lambda fast: fast.delete("true"), statement)
+    assert_holds(loaded.read(), [])
