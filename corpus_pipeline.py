@@ -19,12 +19,14 @@ from reelreport.llm.languages import identify_languages, learn_dictionaries
 from reelreport.llm.mixing import mix_sources, repeating_weights, write_out_epochs
 from reelreport.llm.near_duplicates import group_near_duplicates
 from reelreport.llm.queries import DOCUMENT_COLUMNS, SOURCE_WEIGHTS, read_corpus_table
-from reelreport.llm.suffix_dedup import remove_repeated_bytes
+from reelreport.llm.repeats import remove_repeats
+from reelreport.llm.words import WORD
 from reelreport.session import build_session
 from reelreport.sources.scratch import scratch_path, temporary_scratch
 
-# About fifty words: a repeated passage of that length is no coincidence.
+# A repeat that reaches either length is no coincidence.
 REPEAT_BYTES = 300
+REPEAT_WORDS = 51
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +45,15 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated strings out of the texts, and drop the documents that this uses up.
+    """Cut out repeats that are long in bytes or in words, and drop the texts this leaves wordless.
 
     ``n_chars`` follows a cut text. Null, empty and short texts stay as they are.
     """
-    is_cut = F.col("n_removed") > 0
+    is_cut = F.col("is_cut")
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
     return (
-        remove_repeated_bytes(docs, REPEAT_BYTES)
-        .where(~is_cut | (F.col("n_removed") < F.octet_length("text")))
+        remove_repeats(docs, REPEAT_BYTES, REPEAT_WORDS)
+        .where(~is_cut | F.col("kept_text").rlike(WORD))
         .withColumns({"text": F.col("kept_text"), "n_chars": n_chars})
         .select(*DOCUMENT_COLUMNS)
     )

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from string import ascii_letters
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,10 +60,43 @@ def later_filters_keep_null_and_empty_texts(spark):
     assert corpus_pipeline.mix_to_weights(spark, docs, folder).isEmpty()
 
 
+def after_cutting(spark, texts):
+    """What the stage leaves of each text; None for one that it drops."""
+    rows = [(n, text, None, None, len(text)) for n, text in enumerate(texts)]
+    cut = corpus_pipeline.cut_repeated_strings(spark, small_table(spark, rows, DOCUMENTS), "")
+    kept = {row.doc_id: row for row in cut.collect()}
+    assert all(row.n_chars == len(row.text) for row in kept.values())
+    return [kept[n].text if n in kept else None for n in range(len(texts))]
+
+
+def passages_of_over_fifty_words_go_however_few_bytes_they_take(spark):
+    # All texts are made up for the test.
+    shortest, fifty = " ".join(ascii_letters[:51]), " ".join(f"ñ{n}" for n in range(50))
+    left, right = (" ".join(f"{side}{n}" for n in range(30)) for side in "lr")
+    cut = {
+        f"é1 {shortest} 1é": "é1  1é",
+        f"{shortest} 2": " 2",
+        "3 " + shortest.replace(" ", "\n"): "3 ",
+        f"{shortest}\n": None,
+    }
+    too_short = [f"4 {fifty} 4", f"5 {fifty} 5", f"{left} {right}", f"{left} 6", f"7 {right}"]
+    assert after_cutting(spark, [*cut, *too_short]) == [*cut.values(), *too_short]
+
+
+def a_long_string_and_a_passage_that_overlap_both_go(spark):
+    # All texts are made up for the test.
+    head, tail = " ".join(ascii_letters[:25]), " ".join(ascii_letters[25:51])
+    long_word = "".join(map(str, range(100, 190)))
+    texts = [f"1 {head} {tail} {long_word}é1", f"2 {head} {tail} 2", f"3{tail} {long_word}ñ3"]
+    assert after_cutting(spark, texts) == ["1 1", "2  2", "33"]
+
+
 CASES = [
     every_stage_takes_effect_on_odd_rows,
     no_documents_give_an_empty_mix,
     later_filters_keep_null_and_empty_texts,
+    passages_of_over_fifty_words_go_however_few_bytes_they_take,
+    a_long_string_and_a_passage_that_overlap_both_go,
 ]
 
 
