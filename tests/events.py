@@ -55,6 +55,17 @@ class PlanFigures:
         }
         return sum(self._totals[number] for number in ids)
 
+    def overall(self, metric: str, described_by: str) -> int:
+        """A metric summed over all nodes whose description holds a text, whatever they read."""
+        ids = {
+            figure["accumulatorId"]
+            for node, _ in self._nodes
+            if described_by in node["simpleString"]
+            for figure in node["metrics"]
+            if figure["name"] == metric
+        }
+        return sum(self._totals[number] for number in ids)
+
     def _collect(self, node: dict) -> list[str]:
         scans = [scan for child in node["children"] for scan in self._collect(child)]
         scans = scans or [node["metadata"].get("Location", "")]

@@ -14,6 +14,7 @@ from reelreport.llm.near_duplicates import allocate_lookups, group_near_duplicat
 from reelreport.llm.passage_dedup import compact_walks, remove_repeated_passages, verify_unitigs
 from reelreport.llm.suffix_dedup import remove_repeated_bytes
 from reelreport.session import small_table
+from tests.events import PlanFigures, event_log
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, in_id_order, prose
 
@@ -72,6 +73,27 @@ def test_repeated_bytes_are_those_of_brute_force_when_buckets_must_be_split(clus
     assert not found.where("NOT is_valid_utf8(string(kept_bytes))").isEmpty()
 
 
+def test_a_passage_in_every_document_costs_each_only_a_few_joined_rows(spark, tmp_path):
+    # All texts are made up for the test. Pairs of them also share what precedes the passage.
+    common = prose(60, "common")
+    texts = [f"{prose(20, n // 2)} {common} {prose(20, f'own {n}')}" for n in range(900)]
+    with event_log(spark, tmp_path):
+        found = remove_repeated_bytes(documents(spark, texts), bucket_bytes=100_000)
+        found = [spans for (spans,) in in_id_order(found, "spans")]
+    assert found == brute_force.repeated_spans([text.encode() for text in texts], 400)
+    assert 0 < PlanFigures(tmp_path).overall("number of output rows", "Join") < 22 * len(texts)
+
+
+def test_a_repeat_goes_by_its_bytes_not_by_its_words(spark):
+    # All texts are made up for the test.
+    many_words = " ".join(map(str, range(100, 200)))
+    one_word = "".join(map(str, range(1000, 1100)))
+    assert (len(many_words), len(one_word)) == (399, 400)
+    texts = [f"{edge}{shared}{edge}" for shared in (many_words, one_word) for edge in "ab"]
+    found = remove_repeated_bytes(documents(spark, texts))
+    assert in_id_order(found, "n_removed") == [(0,), (0,), (400,), (400,)]
+
+
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(width=1, percent=45)])
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, likeness):
     monkeypatch.setattr(link_verification, "BLOCK_BYTES", 10_000)
