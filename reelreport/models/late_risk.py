@@ -30,13 +30,14 @@ _FEATURES = ("log_days_allowed", "days_unknown", "rate_unknown", *(f"{p}_odds" f
 
 
 def checkouts(sources: Sources, rentals: DataFrame) -> DataFrame:
-    """The rentals of known films, with all that is known when they go out."""
-    return join_lookups(
-        rentals,
-        copy_lookup(sources.inventory),
-        film_data_lookup(sources.film, "rental_rate", "rental_duration"),
-        spread_by="rental_id",
-    )
+    """The rentals of known films, with all that is known when they go out.
+
+    The copies get their film's terms first, so that the far more numerous rentals move only once.
+    """
+    copies = copy_lookup(sources.inventory)
+    terms = film_data_lookup(sources.film, "rental_rate", "rental_duration")
+    with_terms = join_lookups(copies.table, terms, spread_by=copies.key)
+    return join_lookups(rentals, Lookup(with_terms, copies.key), spread_by="rental_id")
 
 
 def with_outcome(rentals: DataFrame, payment: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> Non
     """Learn from the rentals that began and ended before ``cutoff``, and save to a new ``path``."""
     spark, moment = sources.rental.sparkSession, wall_clock(cutoff)
     began, ended = F.col("rental_date") < moment, F.col("return_date") < moment
-    finished = sources.rental.where(began & ended)
+    # A label needs only the fact of the return, and one time for all adds nothing to the shuffles.
+    finished = sources.rental.where(began & ended).withColumn("return_date", moment)
     examples = materialize(
         with_outcome(checkouts(sources, finished), sources.payment)
         .where("late IS NOT NULL")
@@ -71,6 +73,8 @@ def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> Non
     # One neutral example of each outcome keeps the fit defined for a chain with no history yet.
     neutral = spark.range(2, numPartitions=1).selectExpr("id", *("0D" for _ in _FEATURES))
     features = _with_features(examples, path, in_records=True).select("label", *_FEATURES)
+    # Fitting evaluates its input four times, and would run the joins behind it each time.
+    features = materialize(features, "late-features")
     classifier = LogisticRegression(regParam=1e-4, tol=1e-3, probabilityCol="chances")
     classifier.fit(_assembled(features.union(neutral))).save(f"{path}/classifier")
 
@@ -78,6 +82,8 @@ def train_late_risk(sources: Sources, cutoff: date | datetime, path: str) -> Non
 def score_late_risk(rentals: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` of a late return to ``checkouts``, by the model saved at ``path``."""
     classifier = LogisticRegressionModel.load(f"{path}/classifier")
+    # The search for hot keys reads the rentals too, and must not repeat the joins behind them.
+    rentals = materialize(rentals, "checkouts")
     scored = classifier.transform(_assembled(_with_features(rentals, path)))
     return scored.select(*rentals.columns, vector_to_array("chances")[1].alias("probability"))
 

@@ -35,10 +35,14 @@ class PlanFigures:
 
     def __init__(self, folder: Path):
         self._nodes, self._totals = [], Counter()
+        # Counted by task, because the jobs that fit a model report no plan.
+        self.shuffled_rows = 0
         for event in map(json.loads, (folder / "events").read_text().splitlines()):
             if "sparkPlanInfo" in event:
                 self._collect(event["sparkPlanInfo"])
             elif event["Event"] == "SparkListenerTaskEnd":
+                written = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                self.shuffled_rows += written.get("Shuffle Records Written", 0)
                 for figure in event["Task Info"]["Accumulables"]:
                     if figure.get("Metadata") == "sql":
                         self._totals[figure["ID"]] += int(figure["Update"])

@@ -23,6 +23,7 @@ from reelreport.queries.season_sql import SUMMARY as SUMMARY_SQL
 from reelreport.schemas import RATINGS, SOURCE_SCHEMAS, SUMMARY
 from reelreport.session import small_table
 from tests.compare import exact
+from tests.events import PlanFigures, event_log
 from tests.tables import WINDOW
 
 
@@ -206,6 +207,25 @@ def test_late_risk_is_not_fooled_by_customers_who_rent_only_once(sample_sources,
     assert scored.where("probability > 0.9").isEmpty()
 
 
+def test_late_risk_shuffles_each_rental_once_per_key(cluster_like, tmp_path):
+    count, start = 20_000, datetime(2005, 6, 1)
+    out = [start + timedelta(days=n % 120) for n in range(count)]
+    rows = {
+        "film": [(n, None, None, None, None, None, Decimal(3), 3 + n % 4) for n in range(20)],
+        "inventory": [(n, n % 20, n % 3) for n in range(100)],
+        "rental": [(n, n % 100, n % 97, at, at + timedelta(days=1)) for n, at in enumerate(out)],
+        "payment": [(n, n, Decimal(2 + n % 3), None) for n in range(count)],
+    }
+    for name, schema in SOURCE_SCHEMAS.items():
+        table = small_table(cluster_like, rows.get(name, []), schema)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    with event_log(cluster_like, tmp_path):
+        scored = estimating.late_return_model(cluster_like, str(tmp_path)).collect()
+    assert len(scored) == sum(at >= datetime(2005, 8, 23) for at in out)
+    # A rental moves by its copy, its own id and the three parties. A payment moves twice.
+    assert 0 < PlanFigures(tmp_path).shuffled_rows < 8 * count
+
+
 def test_forecast_shares_are_a_distribution_next_to_the_true_one(spark, data_dir):
     shares = {row.film_id: row for row in estimating.next_quarter_demand(spark, data_dir).collect()}
     films = exact(
